@@ -1,0 +1,163 @@
+"""Pearson correlations between feature columns and between the returns of co-watched symbols."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barflow.scratch import materialize
+
+# A correlation over fewer common days says too little to report.
+MIN_COMMON_DAYS = 50
+
+# Symbols are hashed into blocks of about this many; a task holds the returns of two blocks at most.
+SYMBOLS_PER_BLOCK = 128
+
+_PAIRS_AT_ONCE = 64
+
+
+def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The correlation of every two non-null columns, null where either is constant.
+
+    Each task boils its rows down to means and centred cross products with one matrix product per batch, far
+    faster than hundreds of separate aggregates. Spark merges the tasks' results (Chan et al., 1979).
+    """
+    names = sorted(columns)
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        width = len(names)
+        n, mean, products = 0, np.zeros(width), np.zeros((width, width))
+        low, high = np.full(width, np.inf), np.full(width, -np.inf)
+        for batch in batches:
+            values = batch.to_numpy(float)
+            batch_mean, share = values.mean(axis=0), len(values) / (n + len(values))
+            centred, step = values - batch_mean, batch_mean - mean
+            products += centred.T @ centred + np.outer(step, step) * n * share
+            n, mean = n + len(values), mean + step * share
+            low, high = np.minimum(low, values.min(axis=0)), np.maximum(high, values.max(axis=0))
+        if n:
+            yield pd.DataFrame([{"n": n, "mean": mean, "products": products.ravel(), "low": low, "high": high}])
+
+    summaries = rows.selectExpr(*names).mapInPandas(
+        summarise, "n bigint, mean array<double>, products array<double>, low array<double>, high array<double>"
+    )
+    return _merge_summaries(summaries, names)
+
+
+def _merge_summaries(summaries: DataFrame, names: Sequence[str]) -> DataFrame:
+    width = len(names)
+    # A summary of no rows keeps every pair in the result when there is no input at all.
+    nothing = summaries.sparkSession.range(1, numPartitions=1).selectExpr("0L AS n")
+    cells = summaries.unionByName(nothing, allowMissingColumns=True).selectExpr(
+        "*", f"explode(filter(sequence(0, {width * width - 1}), it -> it div {width} < it % {width})) AS cell"
+    )
+    pairs = cells.selectExpr(
+        f"int(cell div {width}) AS a",
+        f"cell % {width} AS b",
+        "n",
+        "products[cell] AS ab",
+        f"products[a * {width + 1}] AS aa",
+        f"products[b * {width + 1}] AS bb",
+        *(f"{figure}[{side}] AS {figure}_{side}" for figure in ("mean", "low", "high") for side in "ab"),
+    )
+    pair = "OVER (PARTITION BY a, b)"
+    centred = pairs.selectExpr(
+        "*", *(f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair}) AS d{side}" for side in "ab")
+    )
+    merged = centred.groupBy("a", "b").agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("""IF(min(low_a) < max(high_a) AND min(low_b) < max(high_b),
+                     try_divide(sum(ab + n * da * db), sqrt(sum(aa + n * da * da) * sum(bb + n * db * db))),
+                     NULL) AS correlation"""),
+    )
+    return merged.withColumn("names", F.lit(names)).selectExpr(
+        "names[a] AS column_a", "names[b] AS column_b", "n_rows", "correlation"
+    )
+
+
+def watchlist_correlations(
+    watchlists: DataFrame, returns: DataFrame, symbols_per_block: int = SYMBOLS_PER_BLOCK
+) -> DataFrame:
+    """For symbols that share a watchlist: on how many lists, and how their ``return_cc`` correlate.
+
+    The work is cut into tiles of one block of symbols by another. A list is sent to a tile as two short
+    arrays, equal ones are counted once, and only tiles that some list touches exist. Neither a very long list
+    nor a symbol on every list lands in one task, and no row per pair and day is ever made.
+    """
+    watched = returns.where("return_cc IS NOT NULL").join(
+        watchlists.select("symbol").distinct(), "symbol", "left_semi"
+    )
+    # A symbol has at most one return per calendar day, which bounds its array.
+    collected = watched.groupBy("symbol").agg(
+        F.expr("collect_list(struct(unix_date(bar_date) AS day, return_cc AS value)) AS points")
+    )
+    histories = materialize(
+        collected.where(f"size(points) >= {MIN_COMMON_DAYS}").selectExpr(
+            "symbol", "points.day AS days", "points.value AS returns"
+        )
+    )
+    n_blocks = max(math.ceil(histories.count() / symbols_per_block), 4)
+    block = f"pmod(xxhash64(symbol), {n_blocks})"
+
+    members = watchlists.join(histories, "symbol", "left_semi").selectExpr("*", f"{block} AS block")
+    pairs = materialize(_shared_lists(members))
+    tile = ["block_a", "block_b"]
+    needed = pairs.selectExpr(*tile, "explode(array(symbol_a, symbol_b)) AS symbol").distinct()
+    tile_histories = needed.join(histories, "symbol").toDF("symbol", "tile_a", "tile_b", "days", "returns")
+
+    # Tiles are small in bytes but heavy in arithmetic, so adaptive execution must not merge their tasks.
+    tasks = int(watchlists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = pairs.repartition(tasks, *tile).groupBy(*tile)
+    return tiles.cogroup(tile_histories.repartition(tasks, "tile_a", "tile_b").groupBy("tile_a", "tile_b")).applyInPandas(
+        _correlate_tile, "symbol_a string, symbol_b string, n_accounts bigint, n_days bigint, correlation double"
+    )
+
+
+def _shared_lists(members: DataFrame) -> DataFrame:
+    """The number of accounts that list both symbols of a pair, with the pair's tile."""
+    pieces = members.groupBy("account_id", "block").agg(F.expr("sort_array(collect_set(symbol)) AS symbols"))
+    tiles = pieces.toDF("account_id", "block_a", "symbols_a").join(
+        pieces.toDF("account_id", "block_b", "symbols_b"), "account_id"
+    )
+    useful = tiles.where("block_a < block_b OR (block_a = block_b AND size(symbols_a) > 1)")
+    counted = useful.groupBy("block_a", "block_b", "symbols_a", "symbols_b").count()
+    symbols = counted.selectExpr("*", "explode(symbols_a) AS one").selectExpr("*", "explode(symbols_b) AS other")
+    pairs = symbols.where("block_a < block_b OR one < other").selectExpr(
+        "block_a", "block_b", "least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "count"
+    )
+    return pairs.groupBy("block_a", "block_b", "symbol_a", "symbol_b").agg(F.sum("count").alias("n_accounts"))
+
+
+def _correlate_tile(pairs: pd.DataFrame, histories: pd.DataFrame) -> pd.DataFrame:
+    days, day_places = np.unique(np.concatenate(histories["days"].tolist()), return_inverse=True)
+    owners = np.repeat(np.arange(len(histories)), histories["days"].map(len))
+    grid = np.full((len(histories), len(days)), np.nan)
+    grid[owners, day_places] = np.concatenate(histories["returns"].tolist())
+
+    symbols = pd.Index(histories["symbol"])
+    a, b = symbols.get_indexer(pairs["symbol_a"]), symbols.get_indexer(pairs["symbol_b"])
+    n_days, correlation = np.zeros(len(pairs), np.int64), np.zeros(len(pairs))
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        chunk = slice(start, start + _PAIRS_AT_ONCE)
+        n_days[chunk], correlation[chunk] = _pearson_by_row(grid[a[chunk]], grid[b[chunk]])
+    result = pairs[["symbol_a", "symbol_b", "n_accounts"]].assign(n_days=n_days, correlation=correlation)
+    return result[n_days >= MIN_COMMON_DAYS]
+
+
+def _pearson_by_row(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count and correlate the places at which both rows have a value; a constant row gives NaN."""
+    common = ~(np.isnan(x) | np.isnan(y))
+    n, first = common.sum(axis=1), common.argmax(axis=1)[:, None]
+    # Measuring from one of a row's own values makes a constant row exactly zero.
+    x, y = (np.where(common, side - np.take_along_axis(side, first, axis=1), 0.0) for side in (x, y))
+
+    def centred_product(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", u, v) - u.sum(axis=1) * v.sum(axis=1) / n
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return n, centred_product(x, y) / np.sqrt(centred_product(x, x) * centred_product(y, y))
