@@ -37,4 +37,5 @@ def fixed_point(value: Column | str, places: int, thousands: bool = False) -> Co
     """`value` as text with `places` decimals. A negative value keeps its minus even if it rounds to zero."""
     value = as_column(value)
     digits = F.format_string(f"%{',' if thousands else ''}.{places}f", round_exact(F.abs(value), places))
-    return F.concat(F.when(value.cast("string").startswith("-"), "-").otherwise(""), digits)
+    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
+    return F.concat(sign, F.regexp_replace(digits, "Infinity", "inf"))

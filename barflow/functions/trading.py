@@ -9,11 +9,6 @@ from barflow import rules
 from barflow.functions import as_column
 
 
-def rose(next_return: Column | str) -> Column:
-    """The label: 1 if the next return beats the threshold, else 0, also while it is unknown."""
-    return F.when(as_column(next_return) > rules.UP_THRESHOLD, 1).otherwise(0)
-
-
 def predicted_class(p_up: Column | str) -> Column:
     """The likelier class; an even chance counts as down."""
     return (as_column(p_up) > 0.5).cast("int")

@@ -36,7 +36,7 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     The audit, which remembers those bars, is written last. After a stop the same symbols are thus still
     outdated, and their rows are replaced once more.
     """
-    outdated = materialize(features.outdated_symbols(warehouse.bars.read(), warehouse.feature_audit.read()))
+    outdated = materialize(features.outdated_symbols(warehouse.bars.require(), warehouse.feature_audit.read()))
     if not outdated.isEmpty():
         with cached(features.feature_rows(warehouse.bars.read_matching(outdated))) as rows:
             warehouse.features.upsert(features.complete_rows(rows), cleared=outdated)

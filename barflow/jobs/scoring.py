@@ -16,9 +16,7 @@ def generate_signals(bars: DataFrame, warehouse: Warehouse, buy_threshold: float
     A symbol that cannot be scored stops nothing. The scoring report lists it with an ``unscored_reason``:
     ``no_complete_bar``, ``no_model``, or ``feature_mismatch`` if its model needs a feature that is not built.
     """
-    if not warehouse.models.exists():
-        raise FileNotFoundError(f"no saved models in {warehouse.models.path}; train first")
-    scores = per_symbol.score(live_features(bars), warehouse.models.read(), buy_threshold)
+    scores = per_symbol.score(live_features(bars), warehouse.models.require(), buy_threshold)
     every_symbol = bars.select("symbol").distinct().join(scores, "symbol", "left")
     explained = every_symbol.selectExpr(
         "* EXCEPT (unscored_reason)", "IF(bar_date IS NULL, 'no_complete_bar', unscored_reason) AS unscored_reason"

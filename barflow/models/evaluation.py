@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.trading import size_pct
-from barflow.operators.indicators import with_indicators
+from barflow.operators.indicators import with_returns
 from barflow.operators.series import Series
 from barflow.scratch import materialize
 
 
 def outcomes(scores: DataFrame, bars: DataFrame) -> DataFrame:
     """Each score with the return of its symbol's next bar. Scores without a next bar have no outcome yet."""
-    labels = with_indicators(bars).select("symbol", "bar_date", "next_return", "target")
+    labels = with_returns(bars).select("symbol", "bar_date", "next_return", "target")
     joined = scores.join(labels.where("next_return IS NOT NULL"), ["symbol", "bar_date"])
     return joined.selectExpr("*", "prediction = target AS is_correct")
 

@@ -18,6 +18,7 @@ from barflow.models import trees
 from barflow.models.evaluation import compare_algorithms
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.operators.features import temporal_split, with_class_weights
+from barflow.operators.partitioning import spread
 from barflow.sources import schemas
 
 _CANDIDATE_SCHEMA = f"""symbol string, algo string, n_train bigint, {schemas.ENSEMBLE},
@@ -34,11 +35,11 @@ def fit_candidates(features: DataFrame, settings: ModelSettings = DEFAULT_SETTIN
     """
 
     def fit(key: tuple[str, str], rows: pd.DataFrame) -> pd.DataFrame:
+        if rows.loc[rows["is_train"], "target"].nunique() < 2:
+            return pd.DataFrame()
         return pd.DataFrame([_fit_one(*key, rows.sort_values("day"), settings)])
 
-    split = with_class_weights(temporal_split(features))
-    both_classes = F.expr("bit_or(IF(is_train, target + 1, 0)) OVER (PARTITION BY symbol) = 3")
-    work = split.withColumn("trainable", both_classes).where("trainable").selectExpr(
+    work = with_class_weights(temporal_split(features)).selectExpr(
         "symbol",
         "explode(array('rf', 'gb')) AS algo",
         "unix_date(bar_date) AS day",
@@ -47,12 +48,8 @@ def fit_candidates(features: DataFrame, settings: ModelSettings = DEFAULT_SETTIN
         "target",
         *MODEL_FEATURES,
     )
-    spark = features.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
-    )
-    return work.repartition(tasks, "symbol", "algo").groupBy("symbol", "algo").applyInPandas(fit, _CANDIDATE_SCHEMA)
+    fits = spread(work, "symbol", "algo", tasks_per_core=_TASKS_PER_CORE).groupBy("symbol", "algo")
+    return fits.applyInPandas(fit, _CANDIDATE_SCHEMA)
 
 
 def _fit_one(symbol: str, algo: str, rows: pd.DataFrame, settings: ModelSettings) -> dict:

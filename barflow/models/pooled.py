@@ -11,10 +11,12 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,14 @@ from barflow.models.evaluation import score_quality
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.operators.features import complete_rows, temporal_split
 from barflow.operators.indicators import with_indicators
+from barflow.operators.partitioning import spread
 from barflow.scratch import ensure_checkpoint_dir, materialize
 from barflow.session import run_together
 
 _EXAMPLE = ("symbol", "bar_date", "target", *MODEL_FEATURES)
 
-# Tree training runs a job per level. Smaller tasks would be all overhead, larger ones would not fit a cache.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 500_000
+# Every task ships a histogram per tree node, which outweighs the work on fewer rows than the minimum.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,8 @@ class TrainingSet:
         return RandomForestClassifier(
             numTrees=settings.forest_trees,
             maxDepth=settings.forest_depth,
-            featureSubsetStrategy="sqrt",
+            featureSubsetStrategy=str(math.isqrt(len(MODEL_FEATURES))),
+            cacheNodeIds=True,
             weightCol="weight",
             **_tree_options(settings),
         ).fit(self.rows)
@@ -119,7 +123,7 @@ def mark_chosen(scores: DataFrame, choices: DataFrame) -> DataFrame:
 def walk_forward(bars: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score each year's bars with a forest that learned only from labels known before that year."""
     label_year = "year(lead(bar_date) OVER (PARTITION BY symbol ORDER BY bar_date)) AS label_year"
-    rows = with_indicators(bars.selectExpr("*", label_year)).selectExpr(*_EXAMPLE, "label_year")
+    rows = with_indicators(spread(bars, "symbol").selectExpr("*", label_year)).selectExpr(*_EXAMPLE, "label_year")
     examples = materialize(complete_rows(rows))
     years = [row[0] for row in examples.select(F.year("bar_date")).distinct().collect()]
 
@@ -216,13 +220,14 @@ def logistic_baseline(features: DataFrame, penalty: float = 0.005) -> DataFrame:
     It minimises the mean log loss plus `penalty` times the squared coefficients; the intercept is free.
     """
     train, _ = split_examples(features)
-    data, terms = TrainingSet.of(train), []
+    data, coefficients = TrainingSet.of(train), {}
     if data:
         # MLlib penalises standardised coefficients, by half of regParam, but reports them per raw unit.
-        model = LogisticRegression(regParam=2 * penalty, tol=1e-9, maxIter=500).fit(data.rows)
-        moments = train.agg(*(F.expr(f"array(avg({name}), stddev_samp({name}))") for name in MODEL_FEATURES))
-        means, deviations = np.array(moments.first()).T
+        model = LogisticRegression(regParam=2 * penalty, tol=1e-7, maxIter=500).fit(data.rows)
+        moments = data.rows.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
         raw = model.coefficients.toArray()
-        coefficients = {**dict(zip(MODEL_FEATURES, raw * deviations)), "intercept": model.intercept + raw @ means}
-        terms = [(term, float(value), data.size) for term, value in coefficients.items()]
-    return features.sparkSession.createDataFrame(terms, "term string, coefficient double, n_train bigint")
+        coefficients = dict(zip(MODEL_FEATURES, raw * moments["std"].toArray()))
+        coefficients["intercept"] = model.intercept + raw @ moments["mean"].toArray()
+    terms = [{"term": term, "coefficient": value, "n_train": data.size} for term, value in coefficients.items()]
+    schema = pa.schema({"term": pa.string(), "coefficient": pa.float64(), "n_train": pa.int64()})
+    return features.sparkSession.createDataFrame(pa.Table.from_pylist(terms, schema))

@@ -18,8 +18,8 @@ from barflow.models.settings import ModelSettings
 # Forest trees grow together in groups of about this many sampled rows, which bounds a task's memory.
 _ROWS_AT_ONCE = 20_000
 
-# Smaller impurity reductions are rounding noise.
-_MIN_GAIN = 1e-12
+# Amounts below this are rounding noise.
+_NOISE = 1e-12
 
 
 class Trees(NamedTuple):
@@ -147,7 +147,7 @@ def _grow(
         sample_weight = None if weight is None else weight[samples]
         column, split_bin, split_gain = _best_splits(values, slot, target[samples], sample_weight, settings)
 
-        splits = np.flatnonzero(split_gain > _MIN_GAIN)
+        splits = np.flatnonzero(split_gain > _NOISE)
         parents = open_nodes[splits]
         feature[parents] = tried[splits, column[splits]] if draw_features else column[splits]
         last_left_bin[parents], gain[parents] = split_bin[splits], split_gain[splits]
@@ -167,21 +167,22 @@ def _best_splits(
 
     For a target of 0 and 1 the squared error is proportional to the Gini impurity.
     """
-    n_slots, n_columns = slot.max() + 1, values.shape[1]
-    shape = (settings.max_bins, n_slots, n_columns)
-    cell = ((values * n_slots + slot[:, None]) * n_columns + np.arange(n_columns)).ravel()
+    shape = (slot.max() + 1, values.shape[1], settings.max_bins)
+    first_cell = np.arange(0, math.prod(shape), settings.max_bins).reshape(shape[:2])
+    cell = (first_cell.take(slot, axis=0) + values).ravel()
 
     def left_of_split(amount: np.ndarray | None) -> np.ndarray:
-        amounts = None if amount is None else amount.repeat(n_columns)
-        return np.bincount(cell, amounts, math.prod(shape)).reshape(shape).cumsum(axis=0)
+        amounts = None if amount is None else amount.repeat(shape[1])
+        return np.bincount(cell, amounts, math.prod(shape)).reshape(shape).cumsum(axis=2)
 
     count = left_of_split(None)
-    mass = count if weight is None else left_of_split(weight)
+    mass = count.astype(float) if weight is None else left_of_split(weight)
     total = left_of_split(target if weight is None else target * weight)
-    allowed = (count >= settings.min_leaf) & (count <= count[-1] - settings.min_leaf)
-    share = mass / mass[-1]
-    gain = np.divide((total - share * total[-1]) ** 2, mass * (1 - share), out=np.zeros(shape), where=allowed)
-
-    by_node = gain.transpose(1, 0, 2).reshape(n_slots, -1)
-    split_bin, column = np.divmod(by_node.argmax(axis=1), n_columns)
-    return column, split_bin, by_node.max(axis=1)
+    node_count, node_mass, node_total = (sums[:, :1, -1:] for sums in (count, mass, total))
+    allowed = (count >= settings.min_leaf) & (count <= node_count - settings.min_leaf)
+    excess = (total - mass * (node_total / node_mass)) * allowed
+    gain = (excess * excess / (mass * (node_mass - mass) + _NOISE)).reshape(shape[0], -1)
+
+    best = gain.argmax(axis=1)
+    column, split_bin = np.divmod(best, settings.max_bins)
+    return column, split_bin, gain[np.arange(shape[0]), best] * node_mass.ravel()

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.partitioning import spread
 from barflow.scratch import materialize
 
 # A correlation over fewer common days says too little to report.
@@ -19,6 +20,7 @@ MIN_COMMON_DAYS = 50
 SYMBOLS_PER_BLOCK = 128
 
 _PAIRS_AT_ONCE = 64
+_PAIR_SCHEMA = "symbol_a string, symbol_b string, n_accounts bigint, n_days bigint, correlation double"
 
 
 def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,11 +112,11 @@ def watchlist_correlations(
     needed = pairs.selectExpr(*tile, "explode(array(symbol_a, symbol_b)) AS symbol").distinct()
     tile_histories = needed.join(histories, "symbol").toDF("symbol", "tile_a", "tile_b", "days", "returns")
 
-    # Tiles are small in bytes but heavy in arithmetic, so adaptive execution must not merge their tasks.
-    tasks = int(watchlists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = pairs.repartition(tasks, *tile).groupBy(*tile)
-    return tiles.cogroup(tile_histories.repartition(tasks, "tile_a", "tile_b").groupBy("tile_a", "tile_b")).applyInPandas(
-        _correlate_tile, "symbol_a string, symbol_b string, n_accounts bigint, n_days bigint, correlation double"
+    return (
+        spread(pairs, *tile)
+        .groupBy(*tile)
+        .cogroup(spread(tile_histories, "tile_a", "tile_b").groupBy("tile_a", "tile_b"))
+        .applyInPandas(_correlate_tile, _PAIR_SCHEMA)
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow import rules
 from barflow.columns import FEATURE_TABLE_COLUMNS, MODEL_FEATURES, OHLCV
 from barflow.operators.indicators import with_indicators
+from barflow.operators.partitioning import spread
 
 # One condition per column. With dropna's single condition over all of them, the optimizer's constraint
 # propagation takes time exponential in their number.
@@ -17,9 +18,14 @@ _IS_COMPLETE = " AND ".join(f"abs({name}) < double('inf')" for name in MODEL_FEA
 _BARS_DIGEST = f"bit_xor(xxhash64(bar_date, {', '.join(OHLCV)})) AS bars_digest"
 
 
+def daily_indicators(bars: DataFrame) -> DataFrame:
+    """Every indicator over each symbol's whole history."""
+    return with_indicators(spread(bars, "symbol"))
+
+
 def feature_rows(bars: DataFrame) -> DataFrame:
     """One row per bar with the feature table's columns, still holding nulls."""
-    return with_indicators(bars).selectExpr("symbol", "bar_date", *OHLCV, *FEATURE_TABLE_COLUMNS)
+    return daily_indicators(bars).selectExpr("symbol", "bar_date", *OHLCV, *FEATURE_TABLE_COLUMNS)
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
@@ -32,7 +38,7 @@ def feature_table(bars: DataFrame, drop_unlabeled: bool = False) -> DataFrame:
 
     A symbol's last bar has no next close. It stays with target 0 unless `drop_unlabeled` is set.
     """
-    rows = with_indicators(bars)
+    rows = daily_indicators(bars)
     if drop_unlabeled:
         rows = rows.where("next_return IS NOT NULL")
     return complete_rows(rows).selectExpr("symbol", "bar_date", *OHLCV, *FEATURE_TABLE_COLUMNS)

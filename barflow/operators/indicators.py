@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barflow.functions.trading import rose
+from barflow import rules
 from barflow.operators import ewma
 
 # Window lengths in bars, and the spans of the exponential averages.
@@ -25,6 +25,7 @@ WARM_UP_BARS = LONG + SLOPE_BARS - 1
 # Bars that any indicator can look back on; the slow exponential average reaches furthest.
 MEMORY_BARS = ewma.memory_rows(SLOW_SPAN)
 
+# Indicators that need no further window. They come last, so that the windows move narrow rows.
 _FORMULAS = (
     "(close_price - open_price) / open_price AS return_oc",
     "(open_price - previous_close) / previous_close AS overnight_gap",
@@ -37,8 +38,7 @@ _FORMULAS = (
     f"volatility_10 * sqrt({SESSIONS_PER_YEAR}) AS volatility_annual",
     "(high_price - low_price) / close_price AS intraday_range",
     "try_divide(close_price - low_price, high_price - low_price) AS close_position",
-    """CASE WHEN avg_loss > 0 THEN 100 - 100 / (1 + try_divide(avg_gain, avg_loss))
-            WHEN avg_gain > 0 THEN 100 END AS rsi""",
+    "100 * try_divide(avg_gain, avg_gain + avg_loss) AS rsi",
     "macd - macd_signal AS macd_hist",
     "macd / close_price AS macd_norm",
     "macd_signal / close_price AS macd_signal_norm",
@@ -49,56 +49,72 @@ _FORMULAS = (
 )
 
 
+def with_returns(
+    bars: DataFrame, keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("bar_date",)
+) -> DataFrame:
+    """Add ``bar_no`` from 1, the return since the previous close and to the next, and the label ``target``.
+
+    The last bar's next return is unknown, and its label is 0.
+    """
+    series = _series(keys, order)
+    neighbours = bars.selectExpr(
+        "*",
+        f"row_number() OVER ({series}) AS bar_no",
+        f"lag(close_price) OVER ({series}) AS previous_close",
+        f"lead(close_price) OVER ({series}) / close_price - 1 AS next_return",
+    )
+    return neighbours.selectExpr(
+        "*",
+        "close_price / previous_close - 1 AS return_cc",
+        f"IF(next_return > {rules.UP_THRESHOLD}D, 1, 0) AS target",
+    )
+
+
 def with_indicators(
     bars: DataFrame,
     keys: Sequence[str] = ("symbol",),
     order: Sequence[str] = ("bar_date",),
     time: str = "bar_date",
 ) -> DataFrame:
-    """Add every indicator, the weekday of `time`, ``next_return`` and ``target`` to valid bars.
+    """Add the columns of `with_returns`, every indicator and the weekday of `time` to valid bars."""
+    rolling = _with_rolling(with_returns(bars, keys, order), _series(keys, order))
+    return _with_macd(rolling, keys).selectExpr("*", *_FORMULAS, f"weekday({time}) AS day_of_week")
 
-    ``bar_no`` counts the bars of each series from 1.
-    """
-    series = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    windowed = _with_macd(_with_rolling(bars, series), keys)
-    formulas = windowed.selectExpr("*", *_FORMULAS, f"weekday({time}) AS day_of_week")
-    return formulas.withColumn("target", rose("next_return"))
+
+def _series(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
 
 def _with_rolling(bars: DataFrame, series: str) -> DataFrame:
-    """The indicators with a finite reach, in three passes that each build on the one before."""
+    """Averages and deviations that are null until their window is full, and their slopes."""
+
+    def mean(column: str, length: int) -> str:
+        return f"IF(bar_no >= {length}, avg({column}) OVER ({series} ROWS {length - 1} PRECEDING), NULL)"
 
-    def rolling(aggregate: str, length: int, first_value_at: int = 1) -> str:
-        frame = f"{aggregate} OVER ({series} ROWS {length - 1} PRECEDING)"
-        return f"IF(bar_no >= {length + first_value_at - 1}, {frame}, NULL)"
+    def volatility(length: int) -> str:
+        return f"IF(bar_no > {length}, stddev_samp(return_cc) OVER ({series} ROWS {length - 1} PRECEDING), NULL)"
 
     def slope(column: str) -> str:
         return f"try_divide({column}, lag({column}, {SLOPE_BARS}) OVER ({series})) - 1"
 
-    neighbours = bars.selectExpr(
+    moves = bars.selectExpr(
         "*",
-        f"row_number() OVER ({series}) AS bar_no",
-        f"lag(close_price) OVER ({series}) AS previous_close",
-        f"lead(close_price) OVER ({series}) / close_price - 1 AS next_return",
-    ).selectExpr(
-        "*",
-        "close_price / previous_close - 1 AS return_cc",
         # greatest skips nulls, so the first bar neither gains nor loses.
         "greatest(close_price - previous_close, 0) AS gain",
         "greatest(previous_close - close_price, 0) AS loss",
         "abs(ln(high_price / low_price)) / sqrt(4 * ln(2)) AS range_volatility",
     )
-    averages = neighbours.selectExpr(
+    averages = moves.selectExpr(
         "* EXCEPT (gain, loss, range_volatility)",
-        f"{rolling('avg(close_price)', SHORT)} AS ma_10",
-        f"{rolling('avg(close_price)', LONG)} AS ma_50",
-        f"{rolling('avg(volume)', SHORT)} AS volume_ma_10",
-        f"{rolling('avg(volume)', LONG)} AS volume_ma_50",
-        f"{rolling('stddev_samp(return_cc)', SHORT, first_value_at=2)} AS volatility_10",
-        f"{rolling('stddev_samp(return_cc)', LONG, first_value_at=2)} AS volatility_50",
-        f"{rolling('avg(range_volatility)', SHORT)} AS parkinson_vol",
-        f"{rolling('avg(gain)', RSI_BARS)} AS avg_gain",
-        f"{rolling('avg(loss)', RSI_BARS)} AS avg_loss",
+        f"{mean('close_price', SHORT)} AS ma_10",
+        f"{mean('close_price', LONG)} AS ma_50",
+        f"{mean('volume', SHORT)} AS volume_ma_10",
+        f"{mean('volume', LONG)} AS volume_ma_50",
+        f"{mean('range_volatility', SHORT)} AS parkinson_vol",
+        f"{mean('gain', RSI_BARS)} AS avg_gain",
+        f"{mean('loss', RSI_BARS)} AS avg_loss",
+        f"{volatility(SHORT)} AS volatility_10",
+        f"{volatility(LONG)} AS volatility_50",
     )
     return averages.selectExpr(
         "*",

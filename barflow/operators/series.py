@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import as_column
+from barflow.operators.partitioning import spread
 from barflow.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.barflow.series.sliceRows"
@@ -42,7 +43,7 @@ class Series:
         limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         if rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty():
             row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-            return cls(rows.repartition(*keys).distinct().withColumn("row_no", row_no), keys, order, None)
+            return cls(spread(rows, *keys).distinct().withColumn("row_no", row_no), keys, order, None)
         return cls(_numbered_by_range(rows.distinct(), keys, order), keys, order, limit)
 
     def running(self, **measures: tuple[Fold, Column | str]) -> Series:
@@ -75,7 +76,7 @@ class Series:
             return compute(self.rows, self.keys, self.order)
         first, last = f"greatest(row_no - 1 - {following}, 0)", f"(row_no - 1 + {preceding})"
         padded = self.rows.selectExpr("*", f"explode(sequence({first} div {size}, {last} div {size})) AS _slice")
-        result = compute(padded, [*self.keys, "_slice"], ["row_no"])
+        result = compute(spread(padded, *self.keys, "_slice"), [*self.keys, "_slice"], ["row_no"])
         return result.where(f"_slice = (row_no - 1) div {size}").drop("_slice")
 
 

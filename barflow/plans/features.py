@@ -9,13 +9,12 @@ from barflow.jobs import bars as bar_jobs
 from barflow.jobs import features as jobs
 from barflow.operators import feature_checks, features
 from barflow.operators.correlation import column_correlations
-from barflow.operators.indicators import with_indicators
 from barflow.sources.inputs import read_clean_bars, read_input
 from barflow.sources.warehouse import Warehouse
 
 
 def _indicators(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return with_indicators(read_clean_bars(spark, data_dir)).select("symbol", "bar_date", *columns)
+    return features.daily_indicators(read_clean_bars(spark, data_dir)).select("symbol", "bar_date", *columns)
 
 
 def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +105,7 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which a symbol's ten-bar average crosses its fifty-bar average."""
-    return feature_checks.crossovers(with_indicators(read_clean_bars(spark, data_dir)))
+    return feature_checks.crossovers(features.daily_indicators(read_clean_bars(spark, data_dir)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.columns import OHLCV
 from barflow.jobs.bars import clean_history
-from barflow.jobs.orders import load_snapshot
 from barflow.jobs.training import save_symbol_models
 from barflow.operators.features import feature_table
 from barflow.sources.inputs import read_input, stream_input
@@ -60,9 +59,8 @@ def stream_exit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's pending symbols current from the broker's feed of order changes."""
-    warehouse = Warehouse.temporary(spark)
-    load_snapshot(read_input(spark, data_dir, "broker_orders"), warehouse)
-    accounts.pending_symbols(stream_input(spark, data_dir, "order_updates"), warehouse).drain()
+    warehouse, snapshot = Warehouse.temporary(spark), read_input(spark, data_dir, "broker_orders")
+    accounts.pending_symbols(stream_input(spark, data_dir, "order_updates"), snapshot, warehouse).drain()
     return warehouse.pending_symbols.read()
 
 

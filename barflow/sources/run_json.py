@@ -38,15 +38,15 @@ def _parse_array(text: Column) -> Column:
     """A two-element array that starts with the file's runs, if the text is exactly one JSON value.
 
     Spark's parsers ignore whatever follows the first value, so the text is framed with a closing element
-    that they only reach if nothing else does. The variant parser confines a wrongly typed value to its own
-    field; the second parser takes over for repeated keys and bare NaN, which the first refuses.
+    that they only reach if nothing else does. One wrongly typed value makes ``from_json`` give up a whole
+    list; such files are read again as variants, where it only costs its own field.
     """
-    framed = F.concat(F.lit("["), text, F.lit(",[]]"))
+    document = F.concat(F.lit('{"framed":['), text, F.lit(",[]]}"))
     schema = f"array<{FILE_SCHEMA}>"
-    return F.coalesce(
-        F.try_variant_get(F.try_parse_json(framed), "$", schema),
-        F.from_json(framed, schema, {"allowSingleQuotes": "false"}),
-    )
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
+    strict = F.from_json(document, f"framed {schema}, damaged string", options)
+    lenient = F.try_variant_get(F.try_parse_json(document), "$.framed", schema)
+    return F.when(strict["damaged"].isNull(), strict["framed"]).otherwise(lenient)
 
 
 def parse_entries(files: DataFrame) -> DataFrame:

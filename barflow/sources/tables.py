@@ -95,6 +95,12 @@ class KeyedTable(_Table):
             changes = changes.withColumn("_age", age).where("_age = 1")
         return untouched.select(*self.columns).union(changes.where("_kept").select(*self.columns))
 
+    def require(self) -> DataFrame:
+        """The current rows, for a job that must not mistake a missing table for an empty one."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self.read()
+
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `wanted`, whose columns are some of the table's.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barflow.jobs.orders import load_snapshot
 from barflow.operators import orders, performance, runs
 from barflow.operators.signals import PAIR
 from barflow.scratch import materialize
@@ -11,8 +12,12 @@ from barflow.sources.warehouse import Warehouse
 from barflow.streaming.runner import Stream
 
 
-def pending_symbols(updates: DataFrame, warehouse: Warehouse) -> Stream:
-    """Apply order changes to the stored orders and recount the accounts and symbols that they touch."""
+def pending_symbols(updates: DataFrame, snapshot: DataFrame, warehouse: Warehouse) -> Stream:
+    """Apply order changes to the stored orders and recount the accounts and symbols that they touch.
+
+    On the first start, the stored orders and their counts begin from the broker's `snapshot`.
+    """
+    load_snapshot(snapshot, warehouse)
     if not warehouse.pending_symbols.exists():
         warehouse.pending_symbols.replace(orders.pending_symbols(warehouse.orders.read()))
 
