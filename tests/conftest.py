@@ -8,6 +8,7 @@ import pytest
 from barflow.operators.series import SLICE_ROWS_SETTING
 from barflow.session import build_session
 from barflow.sources.warehouse import Warehouse
+from tests.awkward_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +51,10 @@ def as_if_large(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(spark, folder)
+    return str(folder)
