@@ -48,7 +48,7 @@ def upsert_files(files: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Dat
     """
     lines = materialize(bar_csv.parse_lines(files))
     incoming = bar_csv.accepted_bars(lines)
-    changes = bars.bar_changes(warehouse.bars.read_matching(lines.select("symbol")), incoming)
+    changes = bars.bar_changes(warehouse.bars.read_matching(lines, "symbol"), incoming)
     run_together(
         warehouse.spark,
         lambda: warehouse.rejected_lines.upsert(bar_csv.rejected_lines(lines)),

@@ -12,6 +12,7 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barflow.operators.partitioning import spread
 from barflow.scratch import materialize
 from barflow.sources import schemas
 from barflow.sources.services import Broker, Retry
@@ -22,7 +23,7 @@ def outbox(warehouse: Warehouse, day: date) -> DataFrame:
     """The day's messages, numbered per account: first the cancellations, then the orders as decided."""
     cancels = warehouse.cancel_intents.read(day).selectExpr("account_id", "'cancel' AS kind", "symbol", "order_id")
     orders = warehouse.order_intents.read(day).selectExpr("* EXCEPT (run_date)", "'order' AS kind")
-    return cancels.unionByName(orders, allowMissingColumns=True).selectExpr(
+    return spread(cancels.unionByName(orders, allowMissingColumns=True), "account_id").selectExpr(
         f"left(sha2(concat_ws('/', '{day}', account_id, kind, order_id, symbol), 256), 32) AS message_id",
         "account_id",
         "bigint(row_number() OVER (PARTITION BY account_id ORDER BY kind, order_id, send_no)) AS sequence_no",
@@ -61,8 +62,7 @@ def deliver(warehouse: Warehouse, day: date, broker: Broker, retry: Retry = Retr
             yield batch.append_column("status", statuses).append_column("detail", details)
 
     unanswered = outbox(warehouse, day).join(warehouse.broker_receipts.read(day), "message_id", "left_anti")
-    tasks = warehouse.spark.sparkContext.defaultParallelism
-    in_order = unanswered.repartition(tasks, "account_id").sortWithinPartitions("account_id", "sequence_no")
+    in_order = spread(unanswered, "account_id").sortWithinPartitions("account_id", "sequence_no")
     attempts = materialize(in_order.mapInArrow(send, schemas.BROKER_RECEIPTS))
     answered = "status IN ('accepted', 'rejected')"
     receipts = warehouse.broker_receipts.append(day, attempts.where(answered))

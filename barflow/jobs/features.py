@@ -38,7 +38,7 @@ def refresh(warehouse: Warehouse) -> DataFrame:
     """
     outdated = materialize(features.outdated_symbols(warehouse.bars.require(), warehouse.feature_audit.read()))
     if not outdated.isEmpty():
-        with cached(features.feature_rows(warehouse.bars.read_matching(outdated))) as rows:
+        with cached(features.feature_rows(warehouse.bars.read_matching(outdated, "symbol"))) as rows:
             warehouse.features.upsert(features.complete_rows(rows), cleared=outdated)
             warehouse.feature_audit.upsert(features.cleanup_audit(rows), cleared=outdated)
     return warehouse.features.read()

@@ -47,5 +47,5 @@ def whole_log(warehouse: Warehouse, earlier_log: DataFrame | None = None) -> Dat
 
 
 def export_json(log: DataFrame, warehouse: Warehouse, exported_at: datetime) -> DataFrame:
-    """Replace the export with the log as JSON files, in the shape that `ingest_uploads` reads."""
-    return warehouse.publish("export/run_logs", run_json.files_per_account(log, exported_at))
+    """Replace the export with the log as JSON files, as a ``log_files`` input under ``export/``."""
+    return warehouse.publish("export/log_files.parquet", run_json.files_per_account(log, exported_at))

@@ -1 +1 @@
-"""Training, scoring and judging the classifiers that predict whether the next close rises."""
+"""Training, scoring and evaluating the classifiers that predict whether the next close rises."""

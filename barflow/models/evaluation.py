@@ -1,4 +1,4 @@
-"""Judging scores against what prices did next.
+"""Evaluating scores against what prices did next.
 
 The functions take rows with ``algo``, ``prediction``, ``p_up`` and ``target``, so they serve held-out scores
 of new models and the published scores of deployed ones alike.

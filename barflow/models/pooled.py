@@ -211,7 +211,8 @@ def _staged_totals(examples: DataFrame, model: Model | None) -> DataFrame:
                 )
 
     routed = model.setLeafCol("leaves").transform(_with_vector(examples))
-    return routed.select("is_train", "target", vector_to_array("leaves", "float32").alias("leaves")).mapInPandas(sum_up, schema)
+    leaves_reached = routed.select("is_train", "target", vector_to_array("leaves", "float32").alias("leaves"))
+    return leaves_reached.mapInPandas(sum_up, schema)
 
 
 def logistic_baseline(features: DataFrame, penalty: float = 0.005) -> DataFrame:

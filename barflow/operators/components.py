@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.joins import join_adaptively
 from barflow.scratch import materialize
 
 # Two symbols are linked if their returns correlate at least this much.
@@ -24,7 +25,7 @@ def correlated_groups(
         "node AS symbol", "coalesce(peer, node) AS group_symbol", "coalesce(n_links, 0) AS n_links"
     )
     sizes = grouped.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes.hint("rebalance"), "group_symbol").select(
+    return join_adaptively(grouped, sizes, ["group_symbol"]).select(
         "symbol", "group_symbol", "group_size", "n_links"
     )
 
@@ -51,8 +52,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_least_peer(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("peer").alias("least_peer"))
-    # The extra shuffle of the small side lets adaptive execution split the links of a hub.
-    return links.join(least.hint("rebalance"), "node")
+    return join_adaptively(links, least, ["node"])
 
 
 def _are_stars(links: DataFrame) -> bool:

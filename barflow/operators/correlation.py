@@ -128,7 +128,8 @@ def _shared_lists(members: DataFrame) -> DataFrame:
     )
     useful = tiles.where("block_a < block_b OR (block_a = block_b AND size(symbols_a) > 1)")
     counted = useful.groupBy("block_a", "block_b", "symbols_a", "symbols_b").count()
-    symbols = counted.selectExpr("*", "explode(symbols_a) AS one").selectExpr("*", "explode(symbols_b) AS other")
+    firsts = spread(counted, "symbols_a", "symbols_b").selectExpr("* EXCEPT (symbols_a)", "explode(symbols_a) AS one")
+    symbols = firsts.selectExpr("* EXCEPT (symbols_b)", "explode(symbols_b) AS other")
     pairs = symbols.where("block_a < block_b OR one < other").selectExpr(
         "block_a", "block_b", "least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "count"
     )

@@ -11,8 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _NEGLIGIBLE_WEIGHT = 1e-24
 _LARGEST_POWER = 1e200
@@ -46,17 +45,19 @@ def with_ewma(
         if not memory_rows(span) <= block_rows <= math.log(_LARGEST_POWER, 1 / _decay(span)):
             raise ValueError(f"blocks of {block_rows} rows do not suit span {span}; see memory_rows")
 
-    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    in_block = so_far.partitionBy(*keys, "ewma_block").orderBy("ewma_step")
-    in_series = before.partitionBy(*keys).orderBy("ewma_block", "ewma_step")
+    series = ", ".join(keys)
+    in_block = f"OVER (PARTITION BY {series}, ewma_block ORDER BY ewma_step ROWS UNBOUNDED PRECEDING)"
+    earlier = f"""OVER (PARTITION BY {series} ORDER BY ewma_block, ewma_step
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
-    sums, carried, means = {}, {}, {}
+    sums, carries, means = [], [], []
     for name, (column, span) in averages.items():
         d = f"{_decay(span)!r}D"
-        sums[name] = F.expr(f"sum({column} / pow({d}, ewma_step))").over(in_block)
-        closing_sum = f"IF(ewma_step = {block_rows}, {name} * pow({d}, {block_rows}), NULL)"
-        carried[f"{name}_carried"] = F.last(F.expr(closing_sum), ignorenulls=True).over(in_series)
-        total_weight = f"(1 - IF(ewma_block = 0, pow({d}, ewma_step), 0)) / (1 - {d})"
-        means[name] = F.expr(f"({name} + coalesce({name}_carried, 0)) * pow({d}, ewma_step) / ({total_weight})")
-    return rows.withColumns(sums).withColumns(carried).withColumns(means).drop(*carried)
+        power = f"pow({d}, ewma_step)"
+        sums.append(f"sum({column} / {power}) {in_block} AS {name}_sum")
+        closing_sum = f"IF(ewma_step = {block_rows}, {name}_sum * pow({d}, {block_rows}), NULL)"
+        carries.append(f"last({closing_sum}, true) {earlier} AS {name}_carry")
+        total_weight = f"(1 - IF(ewma_block = 0, {power}, 0)) / (1 - {d})"
+        means.append(f"({name}_sum + coalesce({name}_carry, 0)) * {power} / ({total_weight}) AS {name}")
+    helpers = ", ".join(f"{name}_sum, {name}_carry" for name in averages)
+    return rows.selectExpr("*", *sums).selectExpr("*", *carries).selectExpr(f"* EXCEPT ({helpers})", *means)

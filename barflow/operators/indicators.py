@@ -77,51 +77,69 @@ def with_indicators(
     time: str = "bar_date",
 ) -> DataFrame:
     """Add the columns of `with_returns`, every indicator and the weekday of `time` to valid bars."""
-    rolling = _with_rolling(with_returns(bars, keys, order), _series(keys, order))
-    return _with_macd(rolling, keys).selectExpr("*", *_FORMULAS, f"weekday({time}) AS day_of_week")
+    series = _series(keys, order)
+    rolling = _with_long_windows(_with_short_windows(with_returns(bars, keys, order), series), series)
+    windowed = _with_macd(_with_slopes(rolling, series), keys)
+    return windowed.selectExpr("*", *_FORMULAS, f"weekday({time}) AS day_of_week")
 
 
 def _series(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
 
 
-def _with_rolling(bars: DataFrame, series: str) -> DataFrame:
-    """Averages and deviations that are null until their window is full, and their slopes."""
-
-    def mean(column: str, length: int) -> str:
-        return f"IF(bar_no >= {length}, avg({column}) OVER ({series} ROWS {length - 1} PRECEDING), NULL)"
+def _with_short_windows(bars: DataFrame, series: str) -> DataFrame:
+    """Means and deviations over the last few bars, null until their window is full."""
 
-    def volatility(length: int) -> str:
-        return f"IF(bar_no > {length}, stddev_samp(return_cc) OVER ({series} ROWS {length - 1} PRECEDING), NULL)"
+    def last(length: int) -> str:
+        return f"OVER ({series} ROWS {length - 1} PRECEDING)"
 
-    def slope(column: str) -> str:
-        return f"try_divide({column}, lag({column}, {SLOPE_BARS}) OVER ({series})) - 1"
+    def mean(value: str, length: int) -> str:
+        return f"IF(bar_no >= {length}, sum({value}) {last(length)} / {length}, NULL)"
 
-    moves = bars.selectExpr(
+    return bars.selectExpr(
         "*",
+        f"{mean('close_price', SHORT)} AS ma_10",
+        f"{mean('double(volume)', SHORT)} AS volume_ma_10",
+        f"{mean('abs(ln(high_price / low_price))', SHORT)} / sqrt(4 * ln(2)) AS parkinson_vol",
+        f"{mean('return_cc', SHORT)} AS mean_return",
+        f"IF(bar_no > {SHORT}, stddev_samp(return_cc) {last(SHORT)}, NULL) AS volatility_10",
         # greatest skips nulls, so the first bar neither gains nor loses.
-        "greatest(close_price - previous_close, 0) AS gain",
-        "greatest(previous_close - close_price, 0) AS loss",
-        "abs(ln(high_price / low_price)) / sqrt(4 * ln(2)) AS range_volatility",
+        f"{mean('greatest(close_price - previous_close, 0)', RSI_BARS)} AS avg_gain",
+        f"{mean('greatest(previous_close - close_price, 0)', RSI_BARS)} AS avg_loss",
     )
-    averages = moves.selectExpr(
-        "* EXCEPT (gain, loss, range_volatility)",
-        f"{mean('close_price', SHORT)} AS ma_10",
-        f"{mean('close_price', LONG)} AS ma_50",
-        f"{mean('volume', SHORT)} AS volume_ma_10",
-        f"{mean('volume', LONG)} AS volume_ma_50",
-        f"{mean('range_volatility', SHORT)} AS parkinson_vol",
-        f"{mean('gain', RSI_BARS)} AS avg_gain",
-        f"{mean('loss', RSI_BARS)} AS avg_loss",
-        f"{volatility(SHORT)} AS volatility_10",
-        f"{volatility(LONG)} AS volatility_50",
+
+
+def _with_long_windows(bars: DataFrame, series: str) -> DataFrame:
+    """The long means and deviation, merged from the short windows that lie end to end in a long one.
+
+    Spark adds a sliding frame up afresh for every row, so this takes a fraction of the time of a long frame.
+    """
+    parts = [f"part_{n}" for n in range(LONG // SHORT)]
+    short_window = "struct(ma_10, volume_ma_10, mean_return, volatility_10)"
+    lagged = [f"lag({short_window}, {n * SHORT}) OVER ({series}) AS {part}" for n, part in enumerate(parts)]
+
+    def total(term: str) -> str:
+        return f"({' + '.join(term.format(part) for part in parts)})"
+
+    # Measured from the newest part's mean, equal returns leave exactly no variance.
+    offset = "({0}.mean_return - mean_return)"
+    within = f"{SHORT - 1} * {total('{0}.volatility_10 * {0}.volatility_10')}"
+    between = f"{SHORT} * ({total(f'{offset} * {offset}')} - {total(offset)} * {total(offset)} / {len(parts)})"
+    return bars.selectExpr("*", *lagged).selectExpr(
+        f"* EXCEPT (mean_return, {', '.join(parts)})",
+        f"{total('{0}.ma_10')} / {len(parts)} AS ma_50",
+        f"{total('{0}.volume_ma_10')} / {len(parts)} AS volume_ma_50",
+        f"sqrt(({within} + {between}) / {LONG - 1}) AS volatility_50",
     )
-    return averages.selectExpr(
-        "*",
-        f"{slope('ma_10')} AS ma_10_slope",
-        f"{slope('ma_50')} AS ma_50_slope",
-        f"{slope('volatility_10')} AS vol_change",
+
+
+def _with_slopes(bars: DataFrame, series: str) -> DataFrame:
+    slopes = {"ma_10_slope": "ma_10", "ma_50_slope": "ma_50", "vol_change": "volatility_10"}
+    changes = (
+        f"try_divide({column}, lag({column}, {SLOPE_BARS}) OVER ({series})) - 1 AS {name}"
+        for name, column in slopes.items()
     )
+    return bars.selectExpr("*", *changes)
 
 
 def _with_macd(bars: DataFrame, keys: Sequence[str]) -> DataFrame:

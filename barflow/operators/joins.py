@@ -15,16 +15,25 @@ SALTS = 16
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a `table` with few rows per key, salting each key by the column `spread_by`.
+    """Join `rows` to a far smaller `table`, salting each key by the column `spread_by`.
 
-    Adaptive execution cannot split a skewed join whose other side was just aggregated on the same key. The
-    salt splits it regardless, and leaves Spark free to split it further or to broadcast a small table.
+    The salt splits a hot key whatever comes before or after the join, and leaves Spark free to split it
+    further or to broadcast the table if it turns out small.
     """
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_adaptively(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a `table` that is too large to repeat for salting.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a table that
+    was just aggregated on the same key does not. Rebalancing it first restores that.
+    """
+    return rows.join(table.hint("rebalance"), list(keys), how)
+
+
 def asof_join(
     probes: DataFrame, marks: DataFrame, keys: Sequence[str], probe_at: str, mark_order: Sequence[str]
 ) -> DataFrame:

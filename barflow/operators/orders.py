@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.parsing import plain_decimal
 from barflow.functions.trading import is_closed
+from barflow.operators.joins import join_adaptively
 from barflow.operators.signals import PAIR
 from barflow.operators.versions import latest, superseding
 
@@ -34,35 +35,38 @@ def open_orders(orders: DataFrame) -> DataFrame:
     return orders.where(~is_closed("order_status"))
 
 
-def _with_stale_reason(orders: DataFrame, signals: DataFrame) -> DataFrame:
-    signalled = open_orders(orders).join(signals.select(*PAIR, "trade_signal"), PAIR, "left")
-    return signalled.selectExpr(
-        "*",
-        """CASE WHEN side = 'buy' AND trade_signal IS NULL THEN 'not_watched'
-                WHEN side = 'buy' AND trade_signal != 'BUY' THEN 'hold_signal' END AS reason""",
+def stale_orders(orders: DataFrame, signals: DataFrame) -> DataFrame:
+    """The open buy orders whose symbol has no BUY on their account's watchlist, with the ``reason``."""
+    buys = open_orders(orders).where("side = 'buy'")
+    signalled = join_adaptively(buys, signals.select(*PAIR, "trade_signal"), PAIR, "left")
+    return signalled.where("trade_signal IS DISTINCT FROM 'BUY'").selectExpr(
+        "order_id", *PAIR, "submitted_at", "IF(trade_signal IS NULL, 'not_watched', 'hold_signal') AS reason"
     )
 
 
-def stale_orders(orders: DataFrame, signals: DataFrame) -> DataFrame:
-    """The open buy orders whose symbol has no BUY on their account's watchlist, with the ``reason``."""
-    stale = _with_stale_reason(orders, signals).where("reason IS NOT NULL")
-    return stale.select("order_id", *PAIR, "submitted_at", "reason")
+def _open_by_side(orders: DataFrame) -> DataFrame:
+    sides = open_orders(orders).groupBy(*PAIR, "side")
+    return sides.agg(F.expr("count(*) AS n"), F.expr("min(submitted_at) AS oldest"))
 
 
-def surviving_orders(orders: DataFrame, signals: DataFrame) -> DataFrame:
-    """The open orders that are left once `stale_orders` are cancelled."""
-    return _with_stale_reason(orders, signals).where("reason IS NULL").selectExpr(*orders.columns)
+def _sum_of_sides(sides: DataFrame) -> DataFrame:
+    return sides.groupBy(*PAIR).agg(
+        F.expr("sum(n) AS n_orders"),
+        F.expr("sum(IF(side = 'buy', n, 0)) AS n_buys"),
+        F.expr("sum(IF(side = 'sell', n, 0)) AS n_sells"),
+        F.expr("min(oldest) AS oldest_submitted_at"),
+    )
 
 
 def pending_symbols(orders: DataFrame) -> DataFrame:
     """Per account and symbol with an open order, how many there are and since when."""
-    pairs = open_orders(orders).groupBy(*PAIR)
-    return pairs.agg(
-        F.expr("count(*) AS n_orders"),
-        F.expr("count_if(side = 'buy') AS n_buys"),
-        F.expr("count_if(side = 'sell') AS n_sells"),
-        F.expr("min(submitted_at) AS oldest_submitted_at"),
-    )
+    return _sum_of_sides(_open_by_side(orders))
+
+
+def pending_after_cancels(orders: DataFrame, signals: DataFrame) -> DataFrame:
+    """`pending_symbols` once the `stale_orders` are gone."""
+    sides = _open_by_side(orders).join(signals, PAIR, "left")
+    return _sum_of_sides(sides.where("side != 'buy' OR trade_signal = 'BUY'"))
 
 
 def recent_closed_orders(orders: DataFrame, count: int = RECENT_ORDERS) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barflow.session import shuffle_tasks
+
 
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Partition by `keys` into a fixed number of tasks.
@@ -12,5 +14,10 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     would merge that shuffle's partitions by their size alone and leave cores idle.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(max(shuffle_tasks(spark), tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Partition a table scan by `key` if it has fewer tasks than there are cores. A large one is not moved."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -10,6 +10,7 @@ from barflow.columns import OHLCV
 from barflow.jobs import bars as jobs
 from barflow.operators import bars
 from barflow.plans import AS_OF
+from barflow.scratch import materialize
 from barflow.sources import bar_csv
 from barflow.sources.inputs import read_clean_bars, read_input
 from barflow.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def bar_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each invalid line and unusable file among the downloads, with the reason."""
-    return bar_csv.rejected_lines(bar_csv.parse_lines(read_input(spark, data_dir, "bar_files")))
+    return bar_csv.rejected_lines(materialize(bar_csv.parse_lines(read_input(spark, data_dir, "bar_files"))))
 
 
 def clean_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from barflow.jobs import bars as bar_jobs
 from barflow.jobs import features as jobs
 from barflow.operators import feature_checks, features
 from barflow.operators.correlation import column_correlations
+from barflow.session import run_together
 from barflow.sources.inputs import read_clean_bars, read_input
 from barflow.sources.warehouse import Warehouse
 
@@ -29,8 +30,12 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored feature table up to date after new downloads, leaving untouched symbols alone."""
     warehouse = Warehouse.temporary(spark)
-    jobs.rebuild(bar_jobs.clean_history(read_input(spark, data_dir, "daily_bars"), warehouse), warehouse)
-    bar_jobs.upsert_files(read_input(spark, data_dir, "bar_files"), warehouse)
+    earlier_bars = bar_jobs.clean_history(read_input(spark, data_dir, "daily_bars"), warehouse)
+    run_together(
+        spark,
+        lambda: jobs.rebuild(earlier_bars, warehouse),
+        lambda: bar_jobs.upsert_files(read_input(spark, data_dir, "bar_files"), warehouse),
+    )
     return jobs.refresh(warehouse)
 
 

@@ -1,4 +1,4 @@
-"""Queries that judge the scores which deployed models have published."""
+"""Queries that evaluate the scores which deployed models have published."""
 
 from __future__ import annotations
 

@@ -41,7 +41,7 @@ def stale_order_cancels(spark: SparkSession, data_dir: str, as_of: datetime = AS
 def pending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the symbols on which each account still has an open order after stale buys are cancelled."""
     broker_orders = read_input(spark, data_dir, "broker_orders")
-    return orders.pending_symbols(orders.surviving_orders(broker_orders, watchlist_signals(spark, data_dir)))
+    return orders.pending_after_cancels(broker_orders, watchlist_signals(spark, data_dir))
 
 
 def position_exits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -30,6 +31,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution is not going to resize.
+
+    It is ``spark.sql.shuffle.partitions`` where that was set. Spark's default is too many for one machine
+    and too few for a large cluster.
+    """
+    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if chosen := spark.conf.get(key, None):
+        return int(chosen)
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(int(spark.conf.get(key)), context.defaultParallelism)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -13,6 +13,7 @@ from barflow import rules
 from barflow.columns import OHLCV, PRICES
 from barflow.functions.arithmetic import finite_positive
 from barflow.functions.parsing import leading_date, plain_decimal, whole_number
+from barflow.operators.partitioning import on_all_cores
 from barflow.operators.versions import latest
 
 # Header names and the bar columns that they hold, in the order of exported files.
@@ -61,8 +62,10 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
     ``reason`` says what is wrong with the line or file and is null on valid lines. ``in_range`` is false for
     valid lines before the history's start or from the day of the download on, whose bar is unfinished.
+
+    Store the result before filtering it, or Spark parses each line anew for every term of the filter.
     """
-    lines = _with_layout(files).selectExpr(
+    lines = _with_layout(on_all_cores(files, "file_id")).selectExpr(
         "* EXCEPT (lines, header)",
         """inline_outer(filter(
                transform(lines, (line, i) -> struct(i + 1 AS line_no, line AS line)),

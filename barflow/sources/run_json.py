@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.operators.partitioning import on_all_cores
 from barflow.operators.series import Series
 from barflow.sources import schemas, storage
 from barflow.sources.tables import no_rows
@@ -51,7 +52,7 @@ def _parse_array(text: Column) -> Column:
 
 def parse_entries(files: DataFrame) -> DataFrame:
     """One row per run, shaped like the run log, or one row with a ``reason`` for an unusable file."""
-    parsed = files.select(
+    parsed = on_all_cores(files, "file_id").select(
         "file_id",
         "account_id",
         F.expr("coalesce(json_text, '') = '' AS is_empty"),

@@ -101,20 +101,19 @@ class KeyedTable(_Table):
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self.read()
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted`, whose columns are some of the table's.
+    def read_matching(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The current rows whose value in `column` occurs in the same column of `wanted`.
 
-        Files are sorted by key, so a short list of wanted values lets Parquet skip nearly all of them.
+        Files are sorted by key. Naming the values, or their range if they are many, lets Parquet skip most.
         """
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        rows, leading = self.read(), wanted.columns[0]
-        values = [row[0] for row in wanted.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)]
-        if len(values) <= MAX_PUSHED_KEYS:
-            rows = rows.where(F.col(leading).isin(values))
-            if len(wanted.columns) == 1:
-                return rows
-        return rows.join(wanted.distinct(), wanted.columns, "left_semi").select(*self.columns)
+        values = wanted.select(column).distinct()
+        listed = [row[0] for row in values.take(MAX_PUSHED_KEYS + 1)]
+        if len(listed) <= MAX_PUSHED_KEYS:
+            return self.read().where(F.col(column).isin(listed))
+        in_range = F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
+        return self.read().where(in_range).join(values, column, "left_semi").select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

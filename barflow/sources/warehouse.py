@@ -48,7 +48,7 @@ class Warehouse:
         self.decisions = daily("decisions", schemas.DECISIONS, "account_id", "symbol")
         self.order_intents = daily("order_intents", schemas.ORDER_INTENTS, "account_id", "symbol")
         self.broker_receipts = daily("broker_receipts", schemas.BROKER_RECEIPTS, "message_id")
-        self.run_log_json = daily("run_log_json", schemas.LOG_FILES, "account_id")
+        self.run_log_json = daily("outbox/log_files.parquet", schemas.LOG_FILES, "account_id")
         self.run_log = Journal(spark, self.path("run_log"), schemas.STORED_RUNS, ("account_id", "run_time"))
 
     @classmethod

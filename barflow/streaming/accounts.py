@@ -22,13 +22,12 @@ def pending_symbols(updates: DataFrame, snapshot: DataFrame, warehouse: Warehous
         warehouse.pending_symbols.replace(orders.pending_symbols(warehouse.orders.read()))
 
     def store(batch: DataFrame) -> None:
-        stored = warehouse.orders.read()
-        changes = materialize(orders.order_changes(stored, batch))
+        replaced = materialize(warehouse.orders.read_matching(batch, "order_id"))
+        changes = orders.order_changes(replaced, batch)
         # An update may move an order to another account or symbol, which touches its old pair as well.
-        replaced = stored.join(changes, "order_id", "left_semi")
-        touched = materialize(batch.select(*PAIR).union(replaced.select(*PAIR)).distinct())
-        current = stored.join(changes, "order_id", "left_anti").unionByName(changes)
-        recounted = orders.pending_symbols(current.join(touched, PAIR, "left_semi"))
+        touched = batch.select(*PAIR).union(replaced.select(*PAIR)).distinct()
+        unchanged = orders.open_orders(warehouse.orders.read()).join(changes, "order_id", "left_anti")
+        recounted = orders.pending_symbols(unchanged.unionByName(changes)).join(touched, PAIR, "left_semi")
         # The orders go last, so that a replayed batch can still see the pairs that they are leaving.
         warehouse.pending_symbols.upsert(recounted, cleared=touched)
         warehouse.orders.upsert(changes)

@@ -26,9 +26,9 @@ def live_features(downloads: DataFrame, warehouse: Warehouse) -> Stream:
 
     def store(batch: DataFrame) -> None:
         touched = batch.select("symbol").distinct()
-        stored = warehouse.raw_bars.read_matching(touched)
+        stored = warehouse.raw_bars.read_matching(touched, "symbol")
         warehouse.raw_bars.upsert(superseding(bars.last_fetched(batch), stored, bars.BAR_KEY, ["fetched_at"]))
-        current = bars.valid_bars(warehouse.raw_bars.read_matching(touched))
+        current = bars.valid_bars(warehouse.raw_bars.read_matching(touched, "symbol"))
         warehouse.live_features.upsert(features.live_features(current), cleared=touched)
 
     return Stream("live_features", downloads, store, warehouse)
@@ -40,8 +40,8 @@ def model_signals(files: DataFrame, warehouse: Warehouse) -> Stream:
     def store(batch: DataFrame) -> None:
         incoming, _ = upsert_files(batch, warehouse)
         touched = incoming.select("symbol").distinct()
-        live = features.live_features(warehouse.bars.read_matching(touched))
-        scores = per_symbol.score(live, warehouse.models.read_matching(touched))
+        live = features.live_features(warehouse.bars.read_matching(touched, "symbol"))
+        scores = per_symbol.score(live, warehouse.models.read_matching(touched, "symbol"))
         signals = touched.join(scores, "symbol", "left").selectExpr(
             "symbol",
             "bar_date",

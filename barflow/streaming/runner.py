@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow import scratch
+from barflow.session import default_settings, shuffle_tasks
 from barflow.sources.warehouse import Warehouse
 
+# The set of rows already seen grows with the feed, so it must not be kept on the executors' heap.
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -23,14 +27,20 @@ class Stream:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at the interval `every`, such as ``30 seconds``, or else until caught up."""
+        spark = self.warehouse.spark
 
         def store(batch: DataFrame, _batch_id: int) -> None:
-            with scratch.scope(self.warehouse.spark):
+            with scratch.scope(spark):
                 self.store_batch(batch)
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=self.warehouse.path(f"checkpoints/{self.name}"))
+        state_settings = {
+            "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE,
+            "spark.sql.shuffle.partitions": str(shuffle_tasks(spark)),
+        }
+        with default_settings(spark, state_settings):
+            return writer.start(checkpointLocation=self.warehouse.path(f"checkpoints/{self.name}"))
 
     def drain(self) -> None:
         """Process all input that has arrived so far."""

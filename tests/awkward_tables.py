@@ -138,7 +138,8 @@ class _Maker(random.Random):
         return self.with_copies(rows + [(-n - 1, *score) for n, score in enumerate(newest)])
 
     def accounts(self):
-        return [(n, self.choice(["ACTIVE", None]), self.amount(-9e3, 9e4), self.amount(9e4, 11e4), None) for n in ACCOUNTS]
+        statuses = ["ACTIVE", None]
+        return [(n, self.choice(statuses), self.amount(-9e3, 9e4), self.amount(9e4, 11e4), None) for n in ACCOUNTS]
 
     def watchlists(self):
         return [(n, rank * 2, self.symbol()) for n in [*ACCOUNTS[:-1], 99] for rank in range(self.randrange(1, 12))]

@@ -63,8 +63,8 @@ def test_asof_join_takes_the_last_mark_at_or_before(spark, either_path):
 def test_lookup_spreads_a_hot_key_without_changing_the_join(spark, as_if_large):
     rows = spark.range(400).selectExpr("id", "IF(id = 0, 'other', 'hot') AS key")
     joined = lookup(rows, frame(spark, "key string, value int", [("hot", 1)]), ["key"], "id")
-    figures = joined.withColumn("task", F.spark_partition_id()).selectExpr("count(*)", "sum(value)", "count(DISTINCT task)")
-    assert tuple(figures.first()) == (400, 399, 4)
+    placed = joined.withColumn("task", F.spark_partition_id())
+    assert tuple(placed.selectExpr("count(*)", "sum(value)", "count(DISTINCT task)").first()) == (400, 399, 4)
 
 
 def test_realized_profit_matches_a_queue_of_lots(spark, either_path):

@@ -61,7 +61,7 @@ def test_read_matching(spark, table, monkeypatch, most_pushed):
     monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", most_pushed)
     table.replace(frame(spark, SCHEMA, [("a", 1), ("b", 2), ("c", 3)]))
     wanted = frame(spark, "key string", [("a",), ("a",), ("c",), ("z",)])
-    assert tuples(table.read_matching(wanted)) == [("a", 1), ("c", 3)]
+    assert tuples(table.read_matching(wanted, "key")) == [("a", 1), ("c", 3)]
 
 
 def test_in_a_journal_the_first_write_of_a_day_stands(spark, tmp_path):
