@@ -54,7 +54,9 @@ class TrainingSet:
         busy_cores = min(math.ceil(size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
         tasks = max(busy_cores, math.ceil(size / _MAX_ROWS_PER_TASK))
         laid_out = examples.repartition(tasks, "symbol", "bar_date").sortWithinPartitions("symbol", "bar_date")
-        weight = f"{size} / (2 * IF(target = 1, {counts[1]}L, {counts[0]}L)) AS weight"
+        # Weights that are whole multiples of a power of two add up alike in any order of tasks.
+        down, up = (round(size / (2 * counts[label]) * 2**16) / 2**16 for label in (0, 1))
+        weight = f"IF(target = 1, {up!r}D, {down!r}D) AS weight"
         return cls(_with_vector(laid_out).selectExpr("features", "double(target) AS label", weight), size)
 
     def fit_forest(self, settings: ModelSettings) -> Model:

@@ -15,7 +15,7 @@ import numpy as np
 
 from barflow.models.settings import ModelSettings
 
-# Forest trees grow together in groups of about this many sampled rows, which bounds a task's memory.
+# About this many pairs of a row and a tree are worked on at once, which bounds a task's memory.
 _ROWS_AT_ONCE = 20_000
 
 # Amounts below this are rounding noise.
@@ -47,11 +47,13 @@ class Trees(NamedTuple):
 
     def leaf_sums(self, x: np.ndarray, depth: int) -> np.ndarray:
         """For each row of `x`, the sum of its leaf values over all trees."""
-        rows = np.arange(len(x))
-        nodes = np.repeat(self.roots[:, None], len(x), axis=1)
-        for _ in range(depth):
-            nodes = self.left_child[nodes] + (x[rows, self.split_feature[nodes]] > self.threshold[nodes])
-        return self.node_value[nodes].sum(axis=0)
+        sums = []
+        for rows in np.array_split(np.arange(len(x)), len(x) * len(self.roots) // _ROWS_AT_ONCE + 1):
+            nodes = np.repeat(self.roots[:, None], len(rows), axis=1)
+            for _ in range(depth):
+                nodes = self.left_child[nodes] + (x[rows, self.split_feature[nodes]] > self.threshold[nodes])
+            sums.append(self.node_value[nodes].sum(axis=0))
+        return np.concatenate(sums)
 
     def importances(self, n_features: int) -> np.ndarray:
         """Each feature's share of the impurity reduction; all 0 if nothing was split."""

@@ -12,6 +12,7 @@ from barflow.operators.joins import lookup
 from barflow.operators.series import Series
 from barflow.operators.signals import PAIR
 from barflow.operators.trades import TRADE_ORDER, good_trades, latest_prices
+from barflow.operators.versions import earliest
 from barflow.scratch import materialize
 
 # How many trades, or blocks of trades, make up a block on the next level of the exit search.
@@ -63,52 +64,42 @@ def first_exit_triggers(positions: DataFrame, feed: DataFrame, block_size: int =
     every level it enters at most two blocks: the one in which it was opened, and the first later one whose
     prices reach a bound.
     """
-    numbered = Series.of(good_trades(feed).drop("shares"), ["symbol"], TRADE_ORDER).rows
-    trades = materialize(numbered).selectExpr(
-        "symbol",
-        "row_no - 1 AS block",
-        "trade_id",
-        "price AS low",
-        "price AS high",
-        "traded_at AS first_at",
-        "traded_at AS last_at",
-    )
-    longest = trades.agg(F.max("block") + 1).first()[0] or 0
-    levels = [trades]
-    while block_size ** len(levels) < longest:
-        levels.append(_enclosing_blocks(levels[-1], block_size))
-
+    numbered = materialize(Series.of(good_trades(feed).drop("shares"), ["symbol"], TRADE_ORDER).rows)
+    trades = numbered.selectExpr("*", f"(row_no - 1) div {block_size} AS parent")
     holding = [*PAIR, "entry_price", "opened_at"]
     entered = long_holdings(positions).selectExpr(*holding, "0L AS parent")
-    for blocks in reversed(levels[1:]):
-        reached = _reached_children(entered, blocks, block_size)
+    for blocks in reversed(_block_levels(trades, block_size)):
+        reached = lookup(entered, blocks, ["symbol", "parent"], "account_id", "inner").where(
+            f"last_at > opened_at AND {_reaches_a_bound('low', 'high')}"
+        )
         firsts = reached.groupBy(*holding, F.expr("first_at > opened_at")).agg(F.min("block").alias("parent"))
         entered = firsts.select(*holding, "parent")
 
-    # Only blocks that some holding entered are worth repeating for the salted join.
-    wanted = entered.selectExpr("symbol AS wanted_symbol", "parent AS wanted_parent").distinct()
-    near = trades.join(
-        wanted, F.expr(f"symbol = wanted_symbol AND block div {block_size} = wanted_parent"), "left_semi"
-    )
-    alert = "struct(trade_id, first_at AS traded_at, low AS price, low / entry_price - 1 AS pnl)"
-    alerts = _reached_children(entered, near, block_size).groupBy(*PAIR)
-    earliest = alerts.agg(F.expr(f"min_by({alert}, block) AS alert")).select(*PAIR, "alert.*")
-    return earliest.withColumn("reason", exit_reason("pnl"))
-
-
-def _enclosing_blocks(blocks: DataFrame, block_size: int) -> DataFrame:
-    return blocks.groupBy("symbol", F.expr(f"block div {block_size} AS block")).agg(
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
+    triggers = entered.join(trades, ["symbol", "parent"]).where(
+        f"traded_at > opened_at AND {_reaches_a_bound('price', 'price')}"
     )
+    alerts = triggers.selectExpr(*PAIR, "trade_id", "traded_at", "price", "price / entry_price - 1 AS pnl", "row_no")
+    return earliest(alerts, PAIR, ["row_no"]).drop("row_no").withColumn("reason", exit_reason("pnl"))
+
+
+def _reaches_a_bound(low: str, high: str) -> str:
+    return f"({low} / entry_price - 1 <= {rules.STOP_LOSS}D OR {high} / entry_price - 1 >= {rules.TAKE_PROFIT}D)"
 
 
-def _reached_children(entered: DataFrame, blocks: DataFrame, block_size: int) -> DataFrame:
-    """Pair each holding with those blocks inside its ``parent`` that may hold a trigger for it."""
-    children = blocks.selectExpr("*", f"block div {block_size} AS parent")
-    return lookup(entered, children, ["symbol", "parent"], "account_id", "inner").where(
-        f"""last_at > opened_at AND (low / entry_price - 1 <= {rules.STOP_LOSS}D
-                                     OR high / entry_price - 1 >= {rules.TAKE_PROFIT}D)"""
+def _block_levels(trades: DataFrame, block_size: int) -> list[DataFrame]:
+    """Blocks of trades, blocks of those blocks and so on, until each symbol's top level has a single parent."""
+    longest = trades.agg(F.max("row_no")).first()[0] or 0
+    children = trades.selectExpr(
+        "symbol", "parent", "price AS low", "price AS high", "traded_at AS first_at", "traded_at AS last_at"
     )
+    levels = []
+    while block_size ** (len(levels) + 1) < longest:
+        blocks = children.groupBy("symbol", F.col("parent").alias("block")).agg(
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+        )
+        children = blocks.selectExpr("*", f"block div {block_size} AS parent")
+        levels.append(children)
+    return levels

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barflow.operators.bars import clean_bars
 from barflow.operators.decisions import Book
@@ -16,11 +17,12 @@ OPTIONAL_INPUTS = ("run_log", "log_files")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table with its declared schema."""
+    """An input table with its declared columns and no others, however its folder is partitioned."""
     path = f"{data_dir}/{table}.parquet"
     if table in OPTIONAL_INPUTS and not storage.exists(spark, path):
         return no_rows(spark, INPUTS[table])
-    return spark.read.schema(INPUTS[table]).parquet(path)
+    schema = StructType.fromDDL(INPUTS[table])
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -44,12 +45,14 @@ class Journal(_Table):
         """All rows; none if nothing was written yet."""
         if not storage.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
         new = rows.join(self.read(), list(self.keys), "left_anti")
-        new.select(*self.columns).write.mode("append").parquet(self.path)
+        # Each attempt gets a folder of its own. In a shared one, Spark would also commit the finished tasks of
+        # an earlier write that was killed, and their rows would appear twice.
+        new.select(*self.columns).write.parquet(f"{self.path}/attempt={uuid.uuid4()}")
 
 
 class DailyJournal(_Table):

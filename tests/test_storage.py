@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from barflow import scratch
 from barflow.sources import tables
-from barflow.sources.tables import DailyJournal, KeyedTable
+from barflow.sources.tables import DailyJournal, Journal, KeyedTable
 from tests.builders import frame
 from tests.compare import tuples
 
@@ -70,7 +70,19 @@ def test_in_a_journal_the_first_write_of_a_day_stands(spark, tmp_path):
     journal.append(monday, frame(spark, SCHEMA, [("a", 1)]))
     journal.append(tuesday, frame(spark, SCHEMA, [("a", 2)]))
     journal.append(monday, frame(spark, SCHEMA, [("a", 9), ("b", 9)]))
-    assert tuples(spark.read.parquet(journal.path)) == [("a", 1, monday), ("a", 2, tuesday), ("b", 9, monday)]
+    every_day = spark.read.parquet(journal.path).drop("attempt")
+    assert tuples(every_day) == [("a", 1, monday), ("a", 2, tuesday), ("b", 9, monday)]
+
+
+def test_a_journal_ignores_the_finished_tasks_of_a_killed_write(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"), SCHEMA, ["key"])
+    journal.append(frame(spark, SCHEMA, [("a", 1)]))
+    # This is what a process leaves behind when it is killed between its last task and its commit.
+    [folder] = {file.parent for file in Path(journal.path).rglob("*.parquet")}
+    rows = frame(spark, SCHEMA, [("b", 2)])
+    rows.write.parquet(str(folder / "_temporary" / "0" / "task_202407011300000000_0001_m_000000"))
+    journal.append(rows)
+    assert tuples(journal.read()) == [("a", 1), ("b", 2)]
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
