@@ -56,6 +56,7 @@ _OPTIONS = {
     "--skip-unquoted": {"action": "store_true", "help": "without a price, buy nothing instead of one share"},
     "--every": {"help": "keep running with this interval, such as '30 seconds' (default: stop when caught up)"},
     "--files-per-batch": {"type": int, "help": "most input files in one batch"},
+    "--horizon": {"help": "for minute-bars and account-figures: forget and ignore rows older than, say, '3 days'"},
     "--output": {"help": "new Parquet folder for the result (default: show the first rows)"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -70,6 +71,10 @@ def _command(*options: str) -> Callable[[Callable], Callable]:
     return mark
 
 
+def _accepts(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters
+
+
 class Commands:
     """One method per command. If it returns rows, the first of them are shown."""
 
@@ -203,24 +208,27 @@ class Commands:
         sections = report.write_report(*book, log, self._input("index_bars"), self.now.date(), self.warehouse)
         return sections["summary"]
 
-    @_command("stream", "--inputs", "--warehouse", "--every", "--files-per-batch")
+    @_command("stream", "--inputs", "--warehouse", "--every", "--files-per-batch", "--horizon")
     def stream(self) -> None:
         """Start or resume a stream."""
         define, followed, *beside = STREAMS[self.args.stream]
         rows = inputs.stream_input(self.spark, self.args.inputs, followed, self.args.files_per_batch)
-        define(rows, *map(self._input, beside), self.warehouse).start(self.args.every).awaitTermination()
+        options = {"horizon": self.args.horizon} if _accepts(define, "horizon") else {}
+        stream = define(rows, *map(self._input, beside), self.warehouse, **options)
+        stream.start(self.args.every).awaitTermination()
 
     @_command("query", "--inputs", "--at", "--output")
     def query(self) -> DataFrame | None:
         """Run a named query."""
         function = QUERIES[self.args.query]
-        timing = {"as_of": self.now} if "as_of" in inspect.signature(function).parameters else {}
+        timing = {"as_of": self.now} if _accepts(function, "as_of") else {}
         result = function(self.spark, self.args.inputs, **timing)
         return result.write.parquet(self.args.output) if self.args.output else result
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barflow", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, method in vars(Commands).items():
         if hasattr(method, "options"):
@@ -236,6 +244,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("barflow").setLevel(logging.INFO)
-    result = args.run(Commands(SparkSession.getActiveSession() or build_session(), args))
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.run(Commands(SparkSession.getActiveSession() or build_session(settings=settings), args))
     if result is not None:
         result.show(truncate=False)

@@ -34,7 +34,7 @@ def round_exact(value: Column | str, places: int) -> Column:
 
 
 def fixed_point(value: Column | str, places: int, thousands: bool = False) -> Column:
-    """`value` as text with `places` decimals. A negative value keeps its minus even if it rounds to zero."""
+    """`value` as text with `places` decimals. A negative value keeps its minus even when shown as zero."""
     value = as_column(value)
     digits = F.format_string(f"%{',' if thousands else ''}.{places}f", round_exact(F.abs(value), places))
     sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")

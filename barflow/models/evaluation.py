@@ -79,13 +79,13 @@ def score_quality(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     levels = scores.groupBy(*keys, "p_up").agg(
         F.expr("count_if(target = 1) AS ups"),
         F.expr("count_if(target = 0) AS downs"),
-        F.expr("count_if(prediction = target) AS right"),
+        F.expr("count_if(prediction = target) AS n_right"),
     )
     ranked = Series.of(materialize(levels), keys, ["p_up"]).running(downs_so_far=(F.sum, "downs")).rows
     return ranked.groupBy(*keys).agg(
         F.expr("sum(ups + downs) AS n_scores"),
         F.expr("sum(ups) / sum(ups + downs) AS up_rate"),
-        F.expr("sum(right) / sum(ups + downs) AS accuracy"),
+        F.expr("sum(n_right) / sum(ups + downs) AS accuracy"),
         F.expr("sum(ups * (1 - p_up) * (1 - p_up) + downs * p_up * p_up) / sum(ups + downs) AS brier"),
         F.expr("try_divide(sum(ups * (downs_so_far - downs / 2)), double(sum(ups)) * sum(downs)) AS auc"),
     )

@@ -3,34 +3,26 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import product
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.columns import MODEL_FEATURES
 from barflow.functions.trading import predicted_class
-from barflow.models.evaluation import score_quality
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
-from barflow.operators.features import complete_rows, temporal_split
-from barflow.operators.indicators import with_indicators
-from barflow.operators.partitioning import spread
+from barflow.operators.features import temporal_split
 from barflow.scratch import ensure_checkpoint_dir, materialize
-from barflow.session import run_together
+from barflow.session import no_rows, run_together
 
-_EXAMPLE = ("symbol", "bar_date", "target", *MODEL_FEATURES)
+EXAMPLE_COLUMNS = ("symbol", "bar_date", "target", *MODEL_FEATURES)
+
+_SCORE_SCHEMA = "symbol string, bar_date date, algo string, target int, prediction int, p_up double"
 
 # Every task ships a histogram per tree node, which outweighs the work on fewer rows than the minimum.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 500_000
@@ -57,9 +49,10 @@ class TrainingSet:
         # Weights that are whole multiples of a power of two add up alike in any order of tasks.
         down, up = (round(size / (2 * counts[label]) * 2**16) / 2**16 for label in (0, 1))
         weight = f"IF(target = 1, {up!r}D, {down!r}D) AS weight"
-        return cls(_with_vector(laid_out).selectExpr("features", "double(target) AS label", weight), size)
+        return cls(with_vector(laid_out).selectExpr("features", "double(target) AS label", weight), size)
 
     def fit_forest(self, settings: ModelSettings) -> Model:
+        """A random forest with balanced classes."""
         return RandomForestClassifier(
             numTrees=settings.forest_trees,
             maxDepth=settings.forest_depth,
@@ -70,6 +63,7 @@ class TrainingSet:
         ).fit(self.rows)
 
     def fit_boosting(self, settings: ModelSettings) -> Model:
+        """Unweighted gradient-boosted trees. MLlib checkpoints their growing lineage as it goes."""
         return GBTClassifier(
             maxIter=settings.boosting_trees,
             maxDepth=settings.boosting_depth,
@@ -82,23 +76,14 @@ def _tree_options(settings: ModelSettings) -> dict[str, int]:
     return {"minInstancesPerNode": settings.min_leaf, "maxBins": settings.max_bins, "seed": settings.seed}
 
 
-def _with_vector(examples: DataFrame) -> DataFrame:
+def with_vector(examples: DataFrame) -> DataFrame:
+    """Add the model features as the vector ``features``."""
     return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(examples)
 
 
-def score(examples: DataFrame, model: Model | None) -> DataFrame:
-    """Replace the features of each row by ``prediction`` and ``p_up``. Without a model there are no rows."""
-    others = [name for name in examples.columns if name not in MODEL_FEATURES]
-    if model is None:
-        scored = examples.limit(0).withColumn("p_up", F.lit(0.0))
-    else:
-        scored = model.transform(_with_vector(examples)).withColumn("p_up", vector_to_array("probability")[1])
-    return scored.select(*others, predicted_class("p_up").alias("prediction"), "p_up")
-
-
 def split_examples(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training and the test rows of a feature table, stored because every fit reads them many times."""
-    examples = materialize(temporal_split(features).selectExpr(*_EXAMPLE, "is_train"))
+    examples = materialize(temporal_split(features).selectExpr(*EXAMPLE_COLUMNS, "is_train"))
     return examples.where("is_train").drop("is_train"), examples.where("NOT is_train").drop("is_train")
 
 
@@ -111,126 +96,14 @@ def fit_both(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> di
     return dict(zip(("rf", "gb"), run_together(train.sparkSession, *fits)))
 
 
-def score_both(test: DataFrame, models: dict[str, Model]) -> DataFrame:
-    """One row per example and algorithm."""
-    scores = [score(test, models.get(algo)).withColumn("algo", F.lit(algo)) for algo in ("rf", "gb")]
-    return reduce(DataFrame.union, scores).select("symbol", "bar_date", "algo", "target", "prediction", "p_up")
-
-
-def mark_chosen(scores: DataFrame, choices: DataFrame) -> DataFrame:
-    """Flag the scores of each symbol's better algorithm, given the result of `compare_algorithms`."""
-    return scores.join(choices, "symbol").selectExpr(*scores.columns, "algo = best_algo AS chosen")
-
-
-def walk_forward(bars: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Score each year's bars with a forest that learned only from labels known before that year."""
-    label_year = "year(lead(bar_date) OVER (PARTITION BY symbol ORDER BY bar_date)) AS label_year"
-    rows = with_indicators(spread(bars, "symbol").selectExpr("*", label_year)).selectExpr(*_EXAMPLE, "label_year")
-    examples = materialize(complete_rows(rows))
-    years = [row[0] for row in examples.select(F.year("bar_date")).distinct().collect()]
-
-    def scores_of(year: int, data: TrainingSet | None) -> DataFrame:
-        scored = score(examples.where(f"year(bar_date) = {year}"), data and data.fit_forest(settings))
-        n_train = f"{data.size if data else 0}L AS n_train"
-        return scored.selectExpr("symbol", "bar_date", n_train, "target", "prediction", "p_up")
-
-    def validate(year: int) -> DataFrame:
-        # Storing the scores at once lets go of the year's forest.
-        return materialize(scores_of(year, TrainingSet.of(examples.where(f"label_year < {year}"))))
-
-    largest_first = (partial(validate, year) for year in sorted(years, reverse=True))
-    return reduce(DataFrame.union, run_together(bars.sparkSession, *largest_first), scores_of(0, None))
-
-
-def tune_forest(
-    features: DataFrame,
-    depths: Sequence[int] = (5, 10),
-    leaf_sizes: Sequence[int] = (20, 100),
-    settings: ModelSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """Compare forest settings on the newest part of the training rows; the test rows stay unseen."""
-    fit_rows, validation = split_examples(temporal_split(features).where("is_train").selectExpr(*_EXAMPLE))
-    data = TrainingSet.of(fit_rows)
-
-    def validate(depth: int, leaf_size: int) -> DataFrame:
-        model = data and data.fit_forest(replace(settings, forest_depth=depth, min_leaf=leaf_size))
-        setting = {"max_depth": F.lit(depth), "min_leaf": F.lit(leaf_size)}
-        return materialize(score(validation, model).withColumns(setting))
-
-    trials = (partial(validate, *setting) for setting in product(depths, leaf_sizes))
-    scores = reduce(DataFrame.union, run_together(features.sparkSession, *trials))
-    quality = score_quality(scores, ["max_depth", "min_leaf"]).selectExpr(
-        "max_depth", "min_leaf", f"{data.size if data else 0}L AS n_fit", "n_scores AS n_validate", "accuracy", "auc"
-    )
-    return _mark_best(quality, "(-accuracy, max_depth, -min_leaf)")
-
-
-def _mark_best(rows: DataFrame, least: str) -> DataFrame:
-    rows = materialize(rows)
-    return rows.withColumn("is_best", F.expr(least) == rows.agg(F.expr(f"min({least})")).scalar())
+def score(examples: DataFrame, model: Model) -> DataFrame:
+    """Replace the features of each row by ``prediction`` and ``p_up``."""
+    others = [name for name in examples.columns if name not in MODEL_FEATURES]
+    scored = model.transform(with_vector(examples)).withColumn("p_up", vector_to_array("probability")[1])
+    return scored.select(*others, predicted_class("p_up").alias("prediction"), "p_up")
 
 
-def loss_curve(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The log loss on both sides and the test accuracy of the boosted model, cut after each of its trees."""
-    train, test = split_examples(features)
-    data = TrainingSet.of(train)
-    examples = train.withColumn("is_train", F.lit(True)).union(test.withColumn("is_train", F.lit(False)))
-    totals = _staged_totals(examples, data and data.fit_boosting(settings))
-    curve = totals.groupBy("round_no").agg(
-        F.expr("sum(n) FILTER (WHERE is_train) AS n_train"),
-        F.expr("sum(n) FILTER (WHERE NOT is_train) AS n_test"),
-        F.expr("sum(loss) FILTER (WHERE is_train) / n_train AS train_loss"),
-        F.expr("sum(loss) FILTER (WHERE NOT is_train) / n_test AS test_loss"),
-        F.expr("sum(right) FILTER (WHERE NOT is_train) / n_test AS test_accuracy"),
-    )
-    return _mark_best(curve, "(test_loss, round_no)")
-
-
-def _staged_totals(examples: DataFrame, model: Model | None) -> DataFrame:
-    """Partial sums of loss and right predictions per side and number of trees, in one pass over the rows."""
-    schema = "is_train boolean, round_no int, n bigint, loss double, right bigint"
-    if model is None:
-        return examples.sparkSession.createDataFrame([], schema)
-    # A tree's text lists its leaves in the order in which MLlib numbers them.
-    leaves = [re.findall(r"Predict: (\S+)", text) for text in model.toDebugString.split("  Tree ")[1:]]
-    first_leaf = np.cumsum([0, *map(len, leaves[:-1])])
-    # MLlib's boosted trees add up to half the log odds.
-    log_odds = np.concatenate([2 * weight * np.array(it, float) for weight, it in zip(model.treeWeights, leaves)])
-
-    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for is_train, side in batch.groupby("is_train"):
-                margins = log_odds[np.stack(side["leaves"].tolist()).astype(int) + first_leaf].cumsum(axis=1)
-                is_up = side["target"].to_numpy()[:, None] == 1
-                yield pd.DataFrame(
-                    {
-                        "is_train": is_train,
-                        "round_no": np.arange(len(first_leaf)) + 1,
-                        "n": len(side),
-                        "loss": np.logaddexp(0, np.where(is_up, -margins, margins)).sum(axis=0),
-                        "right": ((margins > 0) == is_up).sum(axis=0),
-                    }
-                )
-
-    routed = model.setLeafCol("leaves").transform(_with_vector(examples))
-    leaves_reached = routed.select("is_train", "target", vector_to_array("leaves", "float32").alias("leaves"))
-    return leaves_reached.mapInPandas(sum_up, schema)
-
-
-def logistic_baseline(features: DataFrame, penalty: float = 0.005) -> DataFrame:
-    """Coefficients, per standard deviation of each feature, of a logistic model of the training rows.
-
-    It minimises the mean log loss plus `penalty` times the squared coefficients; the intercept is free.
-    """
-    train, _ = split_examples(features)
-    data, coefficients = TrainingSet.of(train), {}
-    if data:
-        # MLlib penalises standardised coefficients, by half of regParam, but reports them per raw unit.
-        model = LogisticRegression(regParam=2 * penalty, tol=1e-7, maxIter=500).fit(data.rows)
-        moments = data.rows.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
-        raw = model.coefficients.toArray()
-        coefficients = dict(zip(MODEL_FEATURES, raw * moments["std"].toArray()))
-        coefficients["intercept"] = model.intercept + raw @ moments["mean"].toArray()
-    terms = [{"term": term, "coefficient": value, "n_train": data.size} for term, value in coefficients.items()]
-    schema = pa.schema({"term": pa.string(), "coefficient": pa.float64(), "n_train": pa.int64()})
-    return features.sparkSession.createDataFrame(pa.Table.from_pylist(terms, schema))
+def score_both(examples: DataFrame, models: dict[str, Model]) -> DataFrame:
+    """One row per example and algorithm."""
+    scores = (score(examples, model).withColumn("algo", F.lit(algo)) for algo, model in models.items())
+    return reduce(DataFrame.unionByName, scores, no_rows(examples.sparkSession, _SCORE_SCHEMA))

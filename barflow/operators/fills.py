@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.parsing import leading_date, plain_decimal, positive_decimal
+from barflow.functions.times import seconds_between
 from barflow.operators.joins import asof_join
 from barflow.operators.series import Series
 from barflow.operators.signals import PAIR
@@ -26,14 +27,14 @@ def slippage(orders: DataFrame, feed: DataFrame) -> DataFrame:
     )
     quotes = good_trades(feed).drop("shares")
     quoted = asof_join(fills.where("fill_price IS NOT NULL"), quotes, ["symbol"], "submitted_at", TRADE_ORDER)
-    return quoted.selectExpr(
+    return quoted.withColumn("age", seconds_between("traded_at", "submitted_at")).selectExpr(
         "order_id",
         *PAIR,
         "side",
         "fill_price",
         "trade_id",
         "price AS market_price",
-        "double(CAST(submitted_at - traded_at AS decimal(18, 6))) AS quote_age_seconds",
+        "double(age) AS quote_age_seconds",
         "(fill_price / price - 1) * IF(side = 'sell', -10000, 10000) AS slippage_bps",
     )
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow import rules
-from barflow.functions.arithmetic import finite_positive, percent_change
+from barflow.functions.arithmetic import percent_change
 from barflow.functions.parsing import plain_decimal
 from barflow.operators.joins import lookup
+from barflow.operators.market_index import usable_closes, with_nearest_closes
 from barflow.operators.runs import ACTION_COUNTS, RUN_ORDER, dated_values, run_figures
 from barflow.operators.series import Series
 from barflow.operators.versions import latest
@@ -39,28 +40,29 @@ def account_summary(accounts: DataFrame, positions: DataFrame) -> DataFrame:
     return account_returns(accounts).join(holdings, "account_id", "left").fillna(0, ["n_positions"])
 
 
-def account_history(figures: DataFrame) -> DataFrame:
-    """Sum up `run_figures` per account in one aggregation, each run once. Works on a stream too.
+def _value_aggregates() -> list[Column]:
+    """Figures over an account's dated runs, in which an unreadable portfolio value counts as 0.
 
-    All runs count towards the counts; only dated ones towards the rest, an unreadable value as 0.
-    ``drawdown_pct`` is the spread between the extremes in whichever order they came; `worst_drawdown` follows
+    ``drawdown_pct`` is the spread between the extremes in whichever order they came. `worst_drawdown` follows
     time instead.
     """
     value = "IF(run_date IS NULL, NULL, coalesce(value, 0))"
-    recency = "IF(run_date IS NULL, NULL, (run_time, run_id))"
-    accounts = figures.distinct().groupBy("account_id")
-    history = accounts.agg(
-        F.expr("count(*) AS n_runs"),
-        *(F.sum(name).alias(name) for name in ACTION_COUNTS),
+    return [
         F.expr("count(run_date) AS n_dated_runs"),
         F.expr("min(run_date) AS first_run_date"),
         F.expr("max(run_date) AS latest_run_date"),
-        F.expr(f"max_by(run_time, {recency}) AS latest_run_time"),
-        F.expr(f"max_by({value}, {recency}) AS latest_value"),
+        F.expr("max(run_time) FILTER (WHERE run_date IS NOT NULL) AS latest_run_time"),
+        F.expr(f"max_by({value}, (run_time, run_id)) FILTER (WHERE run_date IS NOT NULL) AS latest_value"),
         F.expr(f"max({value}) AS peak_value"),
         F.expr(f"min({value}) AS lowest_value"),
-    )
-    return history.withColumn("drawdown_pct", percent_change("lowest_value", "peak_value"))
+        percent_change(F.expr(f"min({value})"), F.expr(f"max({value})")).alias("drawdown_pct"),
+    ]
+
+
+def account_history(figures: DataFrame) -> DataFrame:
+    """Sum up `run_figures` per account in one aggregation, each run once. Works on a stream too."""
+    counts = [F.count("*").alias("n_runs"), *(F.sum(name).alias(name) for name in ACTION_COUNTS)]
+    return figures.distinct().groupBy("account_id").agg(*counts, *_value_aggregates())
 
 
 def action_counts(accounts: DataFrame, log: DataFrame) -> DataFrame:
@@ -71,10 +73,9 @@ def action_counts(accounts: DataFrame, log: DataFrame) -> DataFrame:
 
 def risk_metrics(log: DataFrame) -> DataFrame:
     """The peak, lowest value and spread between them of each account with enough dated runs."""
-    # The decisions play no part here, and leaving them out keeps the nested column from being read.
-    figures = dated_values(log).withColumns({name: F.lit(0) for name in ACTION_COUNTS})
-    history = account_history(figures).where(f"n_runs >= {MIN_RUNS}")
-    return history.select("account_id", "n_runs", *RISK_COLUMNS)
+    history = dated_values(log).distinct().groupBy("account_id").agg(*_value_aggregates())
+    enough = history.where(f"n_dated_runs >= {MIN_RUNS}")
+    return enough.selectExpr("account_id", "n_dated_runs AS n_runs", *RISK_COLUMNS)
 
 
 def equity_curve(log: DataFrame) -> DataFrame:
@@ -108,44 +109,10 @@ def worst_drawdown(log: DataFrame) -> DataFrame:
     return recoveries.agg(F.expr(f"min(run_date) FILTER (WHERE {recovered}) AS recovery_date")).drop("trough_at")
 
 
-def index_closes(index_bars: DataFrame) -> DataFrame:
-    """The index's usable closes, at most one per calendar day."""
-    newest = latest(index_bars.select("bar_date", "close_price", "fetched_at"), ["bar_date"], ["fetched_at"])
-    return newest.where(finite_positive("close_price")).drop("fetched_at")
-
-
-def with_nearest_closes(rows: DataFrame, day: Column, closes: DataFrame) -> DataFrame:
-    """Add the index's last close up to `day`, its first close from `day` on, and its final close.
-
-    The closes are spread over all days between the first and the last, which turns both searches into one
-    join on equal dates. That calendar has a row per day whatever the size of the data, and is broadcast.
-    """
-    ordered = closes.agg(F.expr("sort_array(collect_list(struct(bar_date, close_price))) AS closes"))
-    neighbours = ordered.selectExpr(
-        """inline(transform(closes, (it, i) -> struct(it AS this, get(closes, i + 1) AS next,
-                                                      element_at(closes, -1).close_price AS final_close)))"""
-    )
-    calendar = neighbours.selectExpr(
-        "*", "explode(sequence(this.bar_date, coalesce(next.bar_date - 1, this.bar_date))) AS calendar_day"
-    )
-    span = closes.agg(F.expr("struct(min(bar_date) AS first, max(bar_date) AS last)")).scalar()
-    clamped = F.least(F.greatest(day, span["first"]), span["last"])
-    matched = rows.withColumns({"day": day, "calendar_day": clamped}).join(
-        F.broadcast(calendar), "calendar_day", "left"
-    )
-    return matched.selectExpr(
-        *rows.columns,
-        "IF(this.bar_date <= day, this.close_price, NULL) AS close_up_to",
-        """CASE WHEN this.bar_date >= day THEN this.close_price
-                WHEN next.bar_date >= day THEN next.close_price END AS close_from""",
-        "final_close",
-    )
-
-
 def with_benchmark(rows: DataFrame, index_bars: DataFrame, report_date: date) -> DataFrame:
     """Compare ``total_return_pct`` with holding the index from ``first_run_date`` until the report date."""
-    closes = index_closes(index_bars.where(f"bar_date < DATE '{report_date}'"))
-    held = with_nearest_closes(rows, F.col("first_run_date"), closes).selectExpr(
+    closes = usable_closes(index_bars.where(f"bar_date < DATE '{report_date}'"))
+    held = with_nearest_closes(rows, "first_run_date", closes).selectExpr(
         *rows.columns, "close_from AS index_start", "IF(close_from IS NULL, NULL, final_close) AS index_end"
     )
     return held.withColumn("index_return_pct", percent_change("index_end", "index_start")).selectExpr(
@@ -190,7 +157,7 @@ def equity_versus_index(log: DataFrame, index_bars: DataFrame) -> DataFrame:
     # One row per account and day is left, so the calendar bounds the window below.
     days = latest(dated_values(log).where("value > 0"), ["account_id", "run_date"], RUN_ORDER)
     series = "PARTITION BY account_id ORDER BY run_date ROWS UNBOUNDED PRECEDING"
-    paired = with_nearest_closes(days, F.col("run_date"), index_closes(index_bars)).selectExpr(
+    paired = with_nearest_closes(days, "run_date", usable_closes(index_bars)).selectExpr(
         "account_id",
         "run_date",
         "value AS equity",

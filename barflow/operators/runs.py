@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow import rules
@@ -37,15 +37,15 @@ REASON_PHRASES = {
 }
 
 
-def count_where(items: str, condition: str = "true") -> str:
-    """SQL for the number of elements ``it`` of a possibly null list that meet the condition."""
-    return f"bigint(coalesce(array_size(filter({items}, it -> {condition})), 0))"
+def _count_where(items: str, condition: str = "true") -> Column:
+    """The number of elements ``it`` of a possibly null list that meet the SQL condition."""
+    return F.expr(f"bigint(coalesce(array_size(filter({items}, it -> {condition})), 0))")
 
 
 def run_figures(log: DataFrame) -> DataFrame:
     """Each log row's date and portfolio value, null if unreadable, and its counts of actions."""
     counts = [
-        F.expr(count_where("trades", f"startswith(it.action_text, '{word}')")).alias(name)
+        _count_where("trades", f"startswith(it.action_text, '{word}')").alias(name)
         for name, word in ACTION_COUNTS.items()
     ]
     return log.select(
@@ -95,6 +95,36 @@ def uploaded_runs(entries: DataFrame) -> DataFrame:
     return first.selectExpr(DERIVED_RUN_ID, *RUN_KEY, "cash", "portfolio_value", "signals", "trades", "file_id")
 
 
+def _with_typed_amounts(log: DataFrame) -> DataFrame:
+    return log.withColumns({name: plain_decimal(name) for name in ("cash", "portfolio_value")})
+
+
+def upload_summaries(entries: DataFrame) -> DataFrame:
+    """Parsed uploads with their amounts as numbers, and counts in place of their nested lists."""
+    counts = {
+        "n_signals": _count_where("signals"),
+        "n_buy_signals": _count_where("signals", "it.trade_signal = 'BUY'"),
+        "n_trades": _count_where("trades"),
+        "n_orders": _count_where("trades", "it.action_text LIKE ANY ('BUY%', 'SELL%')"),
+    }
+    return _with_typed_amounts(entries).withColumns(counts).drop("signals", "trades")
+
+
+def run_origins(log: DataFrame) -> DataFrame:
+    """One row per account and run time, saying whether the run was ``stored`` or ``appended`` from a file."""
+    n_trades = _count_where("trades").alias("n_trades")
+    runs = _with_typed_amounts(log).select(*RUN_KEY, "run_id", "file_id", "cash", "portfolio_value", n_trades)
+    return earliest(runs, RUN_KEY, ["run_id"]).selectExpr(
+        *RUN_KEY,
+        "IF(file_id IS NULL, 'stored', 'appended') AS origin",
+        "IF(file_id IS NULL, run_id, NULL) AS run_id",
+        "file_id",
+        "cash",
+        "portfolio_value",
+        "n_trades",
+    )
+
+
 def logged_actions(log: DataFrame) -> DataFrame:
     """One row per logged decision, with the type, size, price, profit and reason read from its text."""
     runs = log.select("run_id", "account_id", "trades").dropDuplicates(["run_id"])

@@ -28,7 +28,7 @@ def final_scores(published: DataFrame) -> DataFrame:
 def watchlist_signals(
     watchlists: DataFrame, scores: DataFrame, buy_threshold: float = rules.BUY_THRESHOLD
 ) -> DataFrame:
-    """One row per account and watched symbol. `scores` has one row per symbol; any other symbol holds."""
+    """One row per account and watched symbol. `scores` has at most one row per symbol; without it, HOLD."""
     watched = watchlists.groupBy(*PAIR).agg(F.min("list_rank").alias("list_rank"))
     scored = lookup(watched, scores.select("symbol", "bar_date", "prediction", "p_up"), ["symbol"], "account_id")
     confident = scored.selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barflow.columns import FEATURE_TABLE_COLUMNS, OHLCV, PRICES
 from barflow.functions.arithmetic import finite_positive
+from barflow.functions.times import seconds_between
 from barflow.operators.features import complete_rows
 from barflow.operators.indicators import MEMORY_BARS, with_indicators
 from barflow.operators.series import Series
@@ -21,6 +22,9 @@ TRADE_ORDER = ["traded_at", "trade_id"]
 # A trade published more than this many seconds after it happened counts as late.
 LATE_AFTER_SECONDS = 60
 
+# A percentile's rank is off by at most the number of trades divided by this.
+_QUANTILE_ACCURACY = 5000
+
 
 def good_trades(feed: DataFrame) -> DataFrame:
     """The trades with a usable price and size. Repeated deliveries are still among them."""
@@ -82,17 +86,17 @@ def trade_indicators(feed: DataFrame) -> DataFrame:
 
 def feed_delay(feed: DataFrame) -> DataFrame:
     """Per venue and day, how many seconds after the fact trades were published; percentiles are sketched."""
-    delays = feed.selectExpr(
+    delays = feed.select(
         "trade_id",
-        "coalesce(venue, 'unknown') AS venue",
-        "CAST(traded_at AS date) AS trade_date",
-        "double(CAST(reported_at - traded_at AS decimal(18, 6))) AS delay",
+        F.coalesce("venue", F.lit("unknown")).alias("venue"),
+        F.col("traded_at").cast("date").alias("trade_date"),
+        seconds_between("traded_at", "reported_at").cast("double").alias("delay"),
     ).distinct()
     days = delays.groupBy("venue", "trade_date").agg(
         F.expr("count(*) AS n_trades"),
         F.expr(f"count_if(delay > {LATE_AFTER_SECONDS}) AS n_late"),
         F.expr("max(delay) AS max_delay"),
-        F.expr("approx_percentile(delay, array(0.5D, 0.95D, 0.99D), 5000) AS estimates"),
+        F.expr(f"approx_percentile(delay, array(0.5D, 0.95D, 0.99D), {_QUANTILE_ACCURACY}) AS estimates"),
     )
     return days.selectExpr(
         "* EXCEPT (estimates)",

@@ -6,49 +6,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.functions.parsing import plain_decimal
 from barflow.jobs import logs as jobs
 from barflow.operators import runs
-from barflow.operators.runs import count_where
-from barflow.operators.versions import earliest
 from barflow.plans import AS_OF
 from barflow.sources.inputs import read_input, read_inputs
 from barflow.sources.warehouse import Warehouse
 
 
-def _with_typed_amounts(log: DataFrame) -> DataFrame:
-    return log.withColumns({name: plain_decimal(name) for name in ("cash", "portfolio_value")})
-
-
 def ingest_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read uploaded JSON run logs with their nested schema, set broken files aside and sum up each run."""
-    uploaded = jobs.ingest_uploads(read_input(spark, data_dir, "log_files"), Warehouse.temporary(spark))
-    is_buy_signal = "it.trade_signal = 'BUY'"
-    is_order = "it.action_text LIKE ANY ('BUY%', 'SELL%')"
-    return _with_typed_amounts(uploaded).selectExpr(
-        "* EXCEPT (signals, trades)",
-        f"{count_where('signals')} AS n_signals",
-        f"{count_where('signals', is_buy_signal)} AS n_buy_signals",
-        f"{count_where('trades')} AS n_trades",
-        f"{count_where('trades', is_order)} AS n_orders",
-    )
+    files = read_input(spark, data_dir, "log_files")
+    return runs.upload_summaries(jobs.ingest_uploads(files, Warehouse.temporary(spark)))
 
 
 def append_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append uploaded runs to the stored log without storing any run twice, and say where each came from."""
     files, stored = read_inputs(spark, data_dir, "log_files", "run_log")
-    log = _with_typed_amounts(jobs.append_uploads(files, Warehouse.temporary(spark), stored)).selectExpr(
-        *runs.RUN_KEY, "run_id", "file_id", "cash", "portfolio_value", f"{count_where('trades')} AS n_trades"
-    )
-    return earliest(log, runs.RUN_KEY, ["run_id"]).selectExpr(
-        *runs.RUN_KEY,
-        "IF(file_id IS NULL, 'stored', 'appended') AS origin",
-        "IF(file_id IS NULL, run_id, NULL) AS run_id",
-        "file_id",
-        "cash",
-        "portfolio_value",
-        "n_trades",
-    )
+    return runs.run_origins(jobs.append_uploads(files, Warehouse.temporary(spark), stored))
 
 
 def export_run_logs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

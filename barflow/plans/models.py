@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs import scoring, training
 from barflow.jobs.bars import clean_history
-from barflow.models import evaluation, per_symbol, pooled
+from barflow.models import evaluation, per_symbol, studies
 from barflow.operators.features import feature_table
 from barflow.plans import AS_OF
 from barflow.scratch import materialize
@@ -67,19 +67,19 @@ def pooled_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate periodic retraining: score each year's bars with a model that has seen only the past."""
-    return pooled.walk_forward(read_clean_bars(spark, data_dir))
+    return studies.walk_forward(read_clean_bars(spark, data_dir))
 
 
 def tune_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare forest depths and leaf sizes on a validation set that leaves the test rows untouched."""
-    return pooled.tune_forest(_features(spark, data_dir))
+    return studies.tune_forest(_features(spark, data_dir))
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow training and test loss tree by tree, to see where boosting starts to overfit."""
-    return pooled.loss_curve(_features(spark, data_dir))
+    return studies.loss_curve(_features(spark, data_dir))
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a linear model over all symbols, as a yardstick for the trees and a readable view of the features."""
-    return pooled.logistic_baseline(_features(spark, data_dir))
+    return studies.logistic_baseline(_features(spark, data_dir))

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="barflow-")
+        root = Path(tempfile.mkdtemp(prefix="barflow-")).as_uri()
+        filesystem, folder = resolve(spark, root)
+        filesystem.deleteOnExit(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

@@ -1,4 +1,4 @@
-"""Creating a Spark session and running independent actions on it."""
+"""Creating a Spark session, and small helpers around one."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,7 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # One feature plan nearly fills the default cache of generated code, so jobs would keep recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
+    return spark.range(0).limit(0).to(StructType.fromDDL(schema))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions for a shuffle that adaptive execution is not going to resize.
 

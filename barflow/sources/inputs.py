@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 from barflow.operators.bars import clean_bars
 from barflow.operators.decisions import Book
 from barflow.operators.trades import latest_prices
+from barflow.session import no_rows
 from barflow.sources import storage
 from barflow.sources.schemas import INPUTS
-from barflow.sources.tables import no_rows
 
 # There is no log before the first run, so these tables count as empty when they are missing.
 OPTIONAL_INPUTS = ("run_log", "log_files")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barflow.operators.partitioning import on_all_cores
 from barflow.operators.series import Series
+from barflow.session import no_rows
 from barflow.sources import schemas, storage
-from barflow.sources.tables import no_rows
 
 FILE_SCHEMA = """array<struct<
     run_time: string, cash: string, portfolio_value: string,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.session import no_rows
 from barflow.sources import storage
 
 # Reads slow down with every change folder, so this many are folded into a new snapshot.
@@ -21,11 +22,6 @@ MAX_CHANGE_FOLDERS = 16
 MAX_PUSHED_KEYS = 200
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so that joins with it vanish."""
-    return spark.range(0).limit(0).to(StructType.fromDDL(schema))
-
-
 @dataclass(frozen=True)
 class _Table:
     spark: SparkSession

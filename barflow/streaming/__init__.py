@@ -1,5 +1,5 @@
 """Streams that keep warehouse tables current.
 
-Each stream ends in upserts by key, so a batch that Spark replays after a stop changes nothing twice. No stream
-has a watermark: however late a row comes, it corrects the table.
+Each stream ends in upserts by key, so a batch that Spark replays after a stop changes nothing twice. By default no
+stream has a watermark: however late a row comes, it corrects the table.
 """

@@ -35,9 +35,15 @@ def pending_symbols(updates: DataFrame, snapshot: DataFrame, warehouse: Warehous
     return Stream("pending_symbols", updates, store, warehouse)
 
 
-def account_figures(log: DataFrame, warehouse: Warehouse) -> Stream:
-    """Upsert the trade counts, latest value and risk figures of the accounts whose runs arrive."""
-    history = performance.account_history(runs.run_figures(log).where("run_date IS NOT NULL"))
+def account_figures(log: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> Stream:
+    """Upsert the trade counts, latest value and risk figures of the accounts whose runs arrive.
+
+    The state remembers every run, or with a `horizon` such as ``30 days`` only those that can still arrive.
+    """
+    dated = runs.run_figures(log).where("run_date IS NOT NULL")
+    if horizon is not None:
+        dated = dated.selectExpr("*", "timestamp(run_date) AS run_day").withWatermark("run_day", horizon)
+    history = performance.account_history(dated)
     figures = history.selectExpr(
         "* EXCEPT (drawdown_pct)", f"IF(n_runs >= {performance.MIN_RUNS}, drawdown_pct, NULL) AS drawdown_pct"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barflow.functions.times import to_instant, to_utc_time
 from barflow.operators import holdings, trades
 from barflow.operators.signals import PAIR
 from barflow.operators.versions import superseding
@@ -11,9 +12,18 @@ from barflow.sources.warehouse import Warehouse
 from barflow.streaming.runner import Stream
 
 
-def minute_bars(feed: DataFrame, warehouse: Warehouse) -> Stream:
-    """Upsert the one-minute bars that arriving trades open or correct. Spark's state remembers seen trades."""
-    return Stream("minute_bars", trades.minute_bars(feed), warehouse.minute_bars.upsert, warehouse)
+def minute_bars(feed: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> Stream:
+    """Upsert the one-minute bars that arriving trades open or correct.
+
+    To count every trade once however late it comes, the state remembers all trades. If the feed guarantees a
+    greatest delay, name it as `horizon`, such as ``3 days``: older state is then let go, and older trades ignored.
+    """
+    if horizon is None:
+        bars = trades.minute_bars(feed)
+    else:
+        timed = feed.withColumn("traded_at", to_instant("traded_at")).withWatermark("traded_at", horizon)
+        bars = trades.minute_bars(timed).withColumn("bar_start", to_utc_time("bar_start"))
+    return Stream("minute_bars", bars, warehouse.minute_bars.upsert, warehouse)
 
 
 def latest_prices(feed: DataFrame, warehouse: Warehouse) -> Stream:

@@ -4,7 +4,7 @@ from pyspark.ml.classification import GBTClassificationModel, RandomForestClassi
 
 from barflow.columns import MODEL_FEATURES
 from barflow.jobs import training
-from barflow.models import evaluation, pooled
+from barflow.models import evaluation, pooled, studies
 from barflow.operators.features import feature_table, temporal_split
 from barflow.plans.models import logistic_baseline
 from barflow.scratch import materialize
@@ -26,7 +26,7 @@ def test_pooled_models_learn_reload_and_end_where_their_loss_curve_does(features
     reloaded = {algo: kind.load(warehouse.path(f"pooled_models/{algo}")) for algo, kind in kinds.items()}
     assert_same_rows(pooled.score_both(pooled.split_examples(features)[1], reloaded), scores.drop("chosen"))
 
-    curve = pooled.loss_curve(features, FEW_TREES).orderBy("round_no").toPandas()
+    curve = studies.loss_curve(features, FEW_TREES).orderBy("round_no").toPandas()
     boosted = scores.where("algo = 'gb'")
     final = boosted.selectExpr("avg(-ln(IF(target = 1, p_up, 1 - p_up)))", "avg(int(prediction = target))").first()
     assert list(curve["round_no"]) == [1, 2, 3, 4, 5, 6]
@@ -38,14 +38,14 @@ def test_pooled_models_learn_reload_and_end_where_their_loss_curve_does(features
 def test_a_year_is_scored_without_seeing_itself(spark):
     closes = trending_closes(700)
     altered = [*closes[:500], *closes[:200]]
-    first, second = (pooled.walk_forward(bars_of(spark, a=it), FEW_TREES) for it in (closes, altered))
+    first, second = (studies.walk_forward(bars_of(spark, a=it), FEW_TREES) for it in (closes, altered))
     # 2020 has 366 bars; 54 warm up, and the last one's label is not known until 2021.
     assert tuples(first.selectExpr("year(bar_date) AS year", "n_train").distinct()) == [(2021, 311)]
     assert_same_rows(*(scores.where("bar_date < '2021-05-01'") for scores in (first, second)))
 
 
 def test_tuning_marks_the_most_accurate_setting(features):
-    trials = pooled.tune_forest(features, depths=(1, 4), leaf_sizes=(20, 500), settings=FEW_TREES).collect()
+    trials = studies.tune_forest(features, depths=(1, 4), leaf_sizes=(20, 500), settings=FEW_TREES).collect()
     best = max(trials, key=lambda row: (row["accuracy"], -row["max_depth"], row["min_leaf"]))
     assert len(trials) == 4 and [row for row in trials if row["is_best"]] == [best]
     assert (best["min_leaf"], best["n_fit"], best["n_validate"]) == (20, 412 + 156, 104 + 40)
@@ -54,7 +54,7 @@ def test_tuning_marks_the_most_accurate_setting(features):
 def test_nothing_is_trained_on_a_single_class(features, warehouse):
     ups = features.where("target = 1")
     assert training.train_pooled(ups, warehouse).isEmpty()
-    assert all(query(ups).isEmpty() for query in (pooled.tune_forest, pooled.loss_curve, pooled.logistic_baseline))
+    assert all(query(ups).isEmpty() for query in (studies.tune_forest, studies.loss_curve, studies.logistic_baseline))
 
 
 def test_the_logistic_baseline_reaches_the_optimum(spark, data_dir):

@@ -64,3 +64,18 @@ def test_streamed_signals_equal_scoring_the_refreshed_bars(spark, awkward_dir, w
         streamed.where("scored").drop("scored"),
         at_once.selectExpr("symbol", "bar_date", "p_up AS confidence", "trade_signal"),
     )
+
+
+@pytest.mark.parametrize(
+    ("query", "define", "followed", "horizon"),
+    [
+        ("stream_minute_bars", trades.minute_bars, "market_trades", "1 hour"),
+        ("stream_account_monitor", accounts.account_figures, "run_log", "5 days"),
+    ],
+)
+def test_a_horizon_lets_old_state_go(spark, awkward_dir, warehouse, query, define, followed, horizon):
+    stream = define(stream_input(spark, awkward_dir, followed), warehouse, horizon)
+    running = stream.start()
+    running.awaitTermination()
+    assert sum(state.numRowsRemoved for state in running.lastProgress.stateOperators) > 100
+    assert_same_rows(getattr(warehouse, stream.name).read(), run_sql(expected_sql(query), awkward_dir))
