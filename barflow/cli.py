@@ -51,7 +51,7 @@ _OPTIONS = {
     "--address": {"required": True, "help": "an http(s) URL, or the URI of a folder for exchanging files"},
     "--plain-files": {"action": "store_true", "help": "--inputs holds CSV or JSON files instead of tables"},
     "--incremental": {"action": "store_true", "help": "recompute only the symbols whose bars changed"},
-    "--pooled": {"action": "store_true", "help": "train one pair of models for all symbols"},
+    "--pooled": {"action": "store_true", "help": "use one pair of models for all symbols"},
     "--published-scores": {"action": "store_true", "help": "trade on model_scores instead of saved models"},
     "--skip-unquoted": {"action": "store_true", "help": "without a price, buy nothing instead of one share"},
     "--every": {"help": "keep running with this interval, such as '30 seconds' (default: stop when caught up)"},
@@ -153,12 +153,13 @@ class Commands:
         """Refresh the bars, rebuild the features and retrain. A restart on the same day resumes."""
         return training.retrain(self._bar_files(), self.warehouse, label=str(self.now.date()))
 
-    @_command("--warehouse")
+    @_command("--warehouse", "--pooled")
     def signals(self) -> DataFrame:
         """Score the latest stored bars with the saved models."""
-        return scoring.generate_signals(self.warehouse.bars.require(), self.warehouse)
+        generate = scoring.generate_pooled_signals if self.args.pooled else scoring.generate_signals
+        return generate(self.warehouse.bars.require(), self.warehouse)
 
-    @_command("--inputs", "--warehouse", "--at", "--published-scores", "--skip-unquoted")
+    @_command("--inputs", "--warehouse", "--at", "--pooled", "--published-scores", "--skip-unquoted")
     def trade(self) -> DataFrame:
         """Run the trading day: write cancellations, orders and one log record per account."""
 

@@ -1,12 +1,14 @@
-"""The job that turns recent bars and saved models into signals. It trains nothing."""
+"""The jobs that turn recent bars and saved models into signals. They train nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from barflow import rules
-from barflow.models import per_symbol
+from barflow.models import per_symbol, pooled
 from barflow.operators.features import live_features
+from barflow.operators.signals import with_signal
+from barflow.sources import schemas
 from barflow.sources.warehouse import Warehouse
 
 
@@ -16,9 +18,25 @@ def generate_signals(bars: DataFrame, warehouse: Warehouse, buy_threshold: float
     A symbol that cannot be scored stops nothing. The scoring report lists it with an ``unscored_reason``:
     ``no_complete_bar``, ``no_model``, or ``feature_mismatch`` if its model needs a feature that is not built.
     """
-    scores = per_symbol.score(live_features(bars), warehouse.models.require(), buy_threshold)
-    every_symbol = bars.select("symbol").distinct().join(scores, "symbol", "left")
-    explained = every_symbol.selectExpr(
-        "* EXCEPT (unscored_reason)", "IF(bar_date IS NULL, 'no_complete_bar', unscored_reason) AS unscored_reason"
-    )
-    return warehouse.publish("reports/scoring", explained).where("unscored_reason IS NULL").drop("unscored_reason")
+    scores = per_symbol.score(live_features(bars), warehouse.models.require())
+    return _publish(with_signal(scores, buy_threshold), bars, warehouse)
+
+
+def generate_pooled_signals(
+    bars: DataFrame, warehouse: Warehouse, buy_threshold: float = rules.BUY_THRESHOLD
+) -> DataFrame:
+    """`generate_signals` with the pooled model chosen for each symbol; a symbol new since then gets the forest."""
+    models = {algo: kind.load(warehouse.path(f"pooled_models/{algo}")) for algo, kind in pooled.MODEL_TYPES.items()}
+    choices = warehouse.spark.read.schema(schemas.POOLED_CHOICES).parquet(warehouse.path("pooled_models/choices"))
+    live = live_features(bars).selectExpr("* EXCEPT (bars_behind, close_price)", "int(NULL) AS target")
+    chosen = pooled.score_both(live, models).join(choices, "symbol", "left").where("algo = coalesce(best_algo, 'rf')")
+    scores = chosen.selectExpr("symbol", "bar_date", "prediction", "p_up", "string(NULL) AS unscored_reason")
+    return _publish(with_signal(scores, buy_threshold), bars, warehouse)
+
+
+def _publish(signals: DataFrame, bars: DataFrame, warehouse: Warehouse) -> DataFrame:
+    columns = ("symbol", "bar_date", "prediction", "p_down", "p_up", "trade_signal")
+    every_symbol = bars.select("symbol").distinct().join(signals, "symbol", "left")
+    reason = "IF(bar_date IS NULL, 'no_complete_bar', unscored_reason) AS unscored_reason"
+    report = warehouse.publish("reports/scoring", every_symbol.selectExpr(*columns, reason))
+    return report.where("unscored_reason IS NULL").select(*columns)

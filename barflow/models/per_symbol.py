@@ -11,9 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow import rules
 from barflow.columns import MODEL_FEATURES
-from barflow.functions.trading import predicted_class, trade_signal
+from barflow.functions.trading import predicted_class
 from barflow.models import trees
 from barflow.models.evaluation import compare_algorithms
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
@@ -110,7 +109,7 @@ def top_features(models: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("symbol", "importance_rank", "algo", "feature", "importance")
 
 
-def score(live: DataFrame, models: DataFrame, buy_threshold: float = rules.BUY_THRESHOLD) -> DataFrame:
+def score(live: DataFrame, models: DataFrame) -> DataFrame:
     """Score each symbol's live feature row with its own model.
 
     Every live row is kept. One that cannot be scored says why in ``unscored_reason`` and has null scores.
@@ -132,13 +131,5 @@ def score(live: DataFrame, models: DataFrame, buy_threshold: float = rules.BUY_T
     p_up = f"IF(algo = 'gb', 1 / (1 + exp(-(bias + {leaf_sum}))), least({leaf_sum}, 1))"
     scored = matched.selectExpr(
         "symbol", "bar_date", f"IF(unscored_reason IS NULL, {p_up}, NULL) AS p_up", "unscored_reason"
-    ).withColumn("prediction", predicted_class("p_up"))
-    return scored.select(
-        "symbol",
-        "bar_date",
-        "prediction",
-        F.expr("1 - p_up AS p_down"),
-        "p_up",
-        trade_signal("prediction", "p_up", buy_threshold).alias("trade_signal"),
-        "unscored_reason",
     )
+    return scored.withColumn("prediction", predicted_class("p_up"))

@@ -7,7 +7,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -20,6 +25,7 @@ from barflow.operators.features import temporal_split
 from barflow.scratch import ensure_checkpoint_dir, materialize
 from barflow.session import no_rows, run_together
 
+MODEL_TYPES = {"rf": RandomForestClassificationModel, "gb": GBTClassificationModel}
 EXAMPLE_COLUMNS = ("symbol", "bar_date", "target", *MODEL_FEATURES)
 
 _SCORE_SCHEMA = "symbol string, bar_date date, algo string, target int, prediction int, p_up double"

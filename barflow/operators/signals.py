@@ -25,6 +25,12 @@ def final_scores(published: DataFrame) -> DataFrame:
     return newest.where("prediction IN (0, 1) AND p_up BETWEEN 0 AND 1").drop("scored_at", "score_id")
 
 
+def with_signal(scores: DataFrame, buy_threshold: float = rules.BUY_THRESHOLD) -> DataFrame:
+    """Add ``p_down`` and the ``trade_signal`` to rows with ``prediction`` and ``p_up``."""
+    signal = trade_signal("prediction", "p_up", buy_threshold)
+    return scores.withColumns({"p_down": F.expr("1 - p_up"), "trade_signal": signal})
+
+
 def watchlist_signals(
     watchlists: DataFrame, scores: DataFrame, buy_threshold: float = rules.BUY_THRESHOLD
 ) -> DataFrame:

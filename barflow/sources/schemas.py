@@ -71,6 +71,7 @@ ENSEMBLE = """feature_names array<string>, importances array<double>, depth int,
     node_value array<double>"""
 SYMBOL_MODELS = f"""symbol string, algo string, accuracy double, rf_accuracy double, gb_accuracy double,
     n_train bigint, n_test bigint, {ENSEMBLE}"""
+POOLED_CHOICES = "symbol string, best_algo string"
 SYMBOL_SIGNALS = "symbol string, bar_date date, scored boolean, confidence double, trade_signal string"
 
 # Trading

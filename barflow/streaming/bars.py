@@ -8,6 +8,7 @@ from barflow import rules
 from barflow.jobs.bars import upsert_files
 from barflow.models import per_symbol
 from barflow.operators import bars, features
+from barflow.operators.signals import with_signal
 from barflow.operators.versions import superseding
 from barflow.sources.warehouse import Warehouse
 from barflow.streaming.runner import Stream
@@ -36,18 +37,19 @@ def live_features(downloads: DataFrame, warehouse: Warehouse) -> Stream:
 
 def model_signals(files: DataFrame, warehouse: Warehouse) -> Stream:
     """Upsert the bars of arriving CSV files and score their symbols with the saved models."""
+    warehouse.models.require()
 
     def store(batch: DataFrame) -> None:
         incoming, _ = upsert_files(batch, warehouse)
         touched = incoming.select("symbol").distinct()
         live = features.live_features(warehouse.bars.read_matching(touched, "symbol"))
         scores = per_symbol.score(live, warehouse.models.read_matching(touched, "symbol"))
-        signals = touched.join(scores, "symbol", "left").selectExpr(
+        signals = with_signal(touched.join(scores, "symbol", "left")).selectExpr(
             "symbol",
             "bar_date",
             "p_up IS NOT NULL AS scored",
             f"coalesce(p_up, {rules.DEFAULT_CONFIDENCE}D) AS confidence",
-            "coalesce(trade_signal, 'HOLD') AS trade_signal",
+            "trade_signal",
         )
         warehouse.signals.upsert(signals)
 

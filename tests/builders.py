@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barflow.models.settings import ModelSettings
+from barflow.operators.series import SLICE_ROWS_SETTING
 from barflow.sources import schemas
 
 FIRST_DAY = date(2020, 1, 1)
@@ -21,6 +22,13 @@ MONDAY = datetime(2024, 7, 1, 13)
 # For tests of what jobs store and how they restart, where the size of the ensembles plays no part.
 FEW_TREES = ModelSettings(forest_trees=10, boosting_trees=6)
 
+# These make small data take the paths of large data: sliced series, several ranges and no broadcasts.
+LARGE_DATA_SETTINGS = {
+    SLICE_ROWS_SETTING: "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple | dict]) -> DataFrame:
     """Rows given as tuples, or as dicts that leave the other columns null."""

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barflow.plans.sql import expected_sql
 from barflow.sources.schemas import INPUTS
 
 
@@ -41,10 +40,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not differences, f"{len(differences)} values differ in {name}, such as {differences[:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_rows(actual, run_sql(expected_sql(name), data_dir))
-
-
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns of all rows, sorted with nulls first."""
     columns = columns or tuple(rows.columns)

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from barflow.operators.series import SLICE_ROWS_SETTING
-from barflow.session import build_session
+from barflow.session import build_session, default_settings
 from barflow.sources.warehouse import Warehouse
 from tests.awkward_tables import write_tables
+from tests.builders import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -40,17 +40,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: sliced series, several ranges and no broadcasts."""
-    settings = {
-        SLICE_ROWS_SETTING: "7",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with default_settings(spark, LARGE_DATA_SETTINGS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,8 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 
 from barflow.columns import MODEL_FEATURES
-from barflow.jobs import training
+from barflow.jobs import scoring, training
 from barflow.models import evaluation, pooled, studies
 from barflow.operators.features import feature_table, temporal_split
 from barflow.plans.models import logistic_baseline
@@ -22,8 +21,7 @@ def test_pooled_models_learn_reload_and_end_where_their_loss_curve_does(features
     scores = training.train_pooled(features, warehouse, FEW_TREES)
     assert all(row["auc"] > 0.7 for row in evaluation.score_quality(scores, ["algo"]).collect())
     assert scores.where("chosen").count() * 2 == scores.count()
-    kinds = {"rf": RandomForestClassificationModel, "gb": GBTClassificationModel}
-    reloaded = {algo: kind.load(warehouse.path(f"pooled_models/{algo}")) for algo, kind in kinds.items()}
+    reloaded = {algo: kind.load(warehouse.path(f"pooled_models/{algo}")) for algo, kind in pooled.MODEL_TYPES.items()}
     assert_same_rows(pooled.score_both(pooled.split_examples(features)[1], reloaded), scores.drop("chosen"))
 
     curve = studies.loss_curve(features, FEW_TREES).orderBy("round_no").toPandas()
@@ -35,6 +33,15 @@ def test_pooled_models_learn_reload_and_end_where_their_loss_curve_does(features
     assert list(curve.index[curve["is_best"]]) == [curve["test_loss"].idxmin()]
 
 
+def test_pooled_signals_follow_each_choice_and_cover_new_symbols(spark, features, warehouse):
+    held_out = training.train_pooled(features, warehouse, FEW_TREES).where("chosen")
+    bars = bars_of(spark, a=trending_closes(700, 1), b=trending_closes(300, 2), new=trending_closes(60))
+    signals = scoring.generate_pooled_signals(bars, warehouse)
+    assert tuples(signals, "symbol") == [("a",), ("b",), ("new",)]
+    last_bars = held_out.join(signals, ["symbol", "bar_date"], "left_semi")
+    assert_same_rows(signals.where("symbol != 'new'").select("symbol", "p_up"), last_bars.select("symbol", "p_up"))
+
+
 def test_a_year_is_scored_without_seeing_itself(spark):
     closes = trending_closes(700)
     altered = [*closes[:500], *closes[:200]]

@@ -1,19 +1,43 @@
 """Every query whose result SQL can state is compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barflow.plans.catalog import QUERIES
-from barflow.plans.sql import has_sql
-from tests.compare import assert_matches_sql
+from barflow.plans.sql import expected_sql, has_sql
+from barflow.session import default_settings
+from tests.builders import LARGE_DATA_SETTINGS
+from tests.compare import assert_same_rows, run_sql
 
 EXACT_QUERIES = [name for name in QUERIES if has_sql(name)]
 
 
+def run_selected_queries(request, spark, folder):
+    """Run the queries of all selected tests that use the calling fixture. They are small, so several at a time."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def realistic_results(request, spark, data_dir):
+    return run_selected_queries(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with default_settings(spark, LARGE_DATA_SETTINGS):
+        return run_selected_queries(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_realistic_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_on_realistic_tables(realistic_results, data_dir, name):
+    assert_same_rows(realistic_results[name].result(), run_sql(expected_sql(name), data_dir))
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_awkward_tables_with_large_data_plans(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_tables_with_large_data_plans(awkward_results, awkward_dir, name):
+    expected = run_sql(expected_sql(name), awkward_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(awkward_results[name].result(), expected)
