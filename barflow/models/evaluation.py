@@ -107,7 +107,7 @@ def threshold_sweep(scores: DataFrame, lowest_pct: int = 50, highest_pct: int =
 
     Scores are first summed up by the highest threshold that they pass, so only those sums are repeated.
     """
-    passed = "round(p_up * 100) - IF(p_up >= round(p_up * 100) / 100, 0, 1)"
+    passed = "rint(p_up * 100) - IF(p_up >= rint(p_up * 100) / 100, 0, 1)"
     bands = scores.groupBy("algo", F.expr(f"IF(prediction = 1, {passed}, -1) AS passed_pct")).agg(
         F.expr("count(*) AS n"), F.expr("sum(target) AS ups"), F.expr("sum(next_return) AS returns")
     )

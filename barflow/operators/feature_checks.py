@@ -54,18 +54,14 @@ def drift(split: DataFrame) -> DataFrame:
 
 def quantiles(features: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Approximate percentiles of every feature per class, from sketches that each task builds on its own."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketched = features.groupBy("target").agg(
-        F.expr("count(*) AS n_rows"),
-        *(
-            F.expr(f"approx_percentile(double({name}), array({fractions}), {QUANTILE_ACCURACY}) AS {name}")
-            for name in MODEL_FEATURES
-        ),
-    )
-    by_feature = sketched.selectExpr("target", "n_rows", _per_feature(estimate="{}"))
-    by_percent = by_feature.withColumn("pct", F.lit(list(percents))).selectExpr(
-        "feature", "target", "n_rows", "inline(arrays_zip(pct, estimate))"
+    values = features.selectExpr("target", _per_feature(value="double({})"))
+    fractions = [percent / 100 for percent in percents]
+    sketched = values.groupBy("feature", "target").agg(
+        F.count("*").alias("n_rows"),
+        F.lit(list(percents)).alias("pct"),
+        F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimate"),
     )
+    by_percent = sketched.selectExpr("feature", "target", "n_rows", "inline(arrays_zip(pct, estimate))")
     return by_percent.select("feature", "target", "pct", "n_rows", "estimate")
 
 

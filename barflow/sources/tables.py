@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from pyspark.sql.types import StructType
 from barflow.session import no_rows
 from barflow.sources import storage
 
-# Reads slow down with every change folder, so this many are folded into a new snapshot.
-MAX_CHANGE_FOLDERS = 16
+# Reads slow down with every folder of changes, so beyond this many some are merged.
+MAX_FOLDERS = 16
 
 # Up to this many key values are handed to the Parquet reader as a filter.
 MAX_PUSHED_KEYS = 200
@@ -48,7 +50,7 @@ class Journal(_Table):
         new = rows.join(self.read(), list(self.keys), "left_anti")
         # Each attempt gets a folder of its own. In a shared one, Spark would also commit the finished tasks of
         # an earlier write that was killed, and their rows would appear twice.
-        new.select(*self.columns).write.parquet(f"{self.path}/attempt={uuid.uuid4()}")
+        new.selectExpr(*self.columns).write.parquet(f"{self.path}/attempt={uuid.uuid4()}")
 
 
 class DailyJournal(_Table):
@@ -67,12 +69,21 @@ class DailyJournal(_Table):
         return self.read(run_date)
 
 
+class _Folder(NamedTuple):
+    """The output of one write, which takes the place of all writes numbered from `first` on."""
+
+    version: int
+    first: int
+    path: str
+
+
 class KeyedTable(_Table):
     """A table whose rows are replaced by key, all or nothing. A key may hold several rows.
 
-    Every write goes to a new numbered folder, such as ``00000001-snapshot`` or ``00000002-changes``, and
-    counts only once Spark has marked it successful. A stopped write therefore changes nothing, readers keep
-    the version that they opened, and an upsert writes no more than the changed rows.
+    Every write goes to a new folder named for the versions that it covers: ``v1-7`` is the whole table at
+    version 7, and ``v8-8`` the keys that changed next. A folder counts only once Spark has marked it successful.
+    A stopped write therefore changes nothing, readers keep the version that they opened, and an upsert writes
+    no more than the changed rows.
     """
 
     def exists(self) -> bool:
@@ -84,15 +95,12 @@ class KeyedTable(_Table):
         folders = self._current_folders()
         if not folders:
             return no_rows(self.spark, self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(folders[0])
+        snapshot = self.spark.read.schema(self.schema).parquet(folders[0].path)
         if len(folders) == 1:
             return snapshot
-        changes = self.spark.read.schema(f"{self.schema}, _version int, _kept boolean").parquet(*folders[1:])
+        changes = self._newest_changes(folders[1:])
         untouched = snapshot.join(changes, list(self.keys), "left_anti")
-        if len(folders) > 2:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return untouched.select(*self.columns).union(changes.where("_kept").select(*self.columns))
+        return untouched.selectExpr(*self.columns).union(changes.where("_kept").selectExpr(*self.columns))
 
     def require(self) -> DataFrame:
         """The current rows, for a job that must not mistake a missing table for an empty one."""
@@ -112,51 +120,64 @@ class KeyedTable(_Table):
         if len(listed) <= MAX_PUSHED_KEYS:
             return self.read().where(F.col(column).isin(listed))
         in_range = F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
-        return self.read().where(in_range).join(values, column, "left_semi").select(*self.columns)
+        return self.read().where(in_range).join(values, column, "left_semi").selectExpr(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows.select(*self.columns), self._next_version(), "snapshot")
+        self._write(rows.selectExpr(*self.columns), first=1)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in `rows`. Keys found only in `cleared` lose their rows."""
-        folders = self._current_folders()
-        if not folders:
+        if not self.exists():
             self.replace(rows)
             return
-        changes = rows.select(*self.columns, F.lit(True).alias("_kept"))
+        changes = rows.selectExpr(*self.columns, "true AS _kept")
         if cleared is not None:
-            removals = cleared.select(*self.keys, F.lit(False).alias("_kept"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.unionByName(cleared.selectExpr(*self.keys, "false AS _kept"), allowMissingColumns=True)
         version = self._next_version()
-        self._write(changes.withColumn("_version", F.lit(version)), version, "changes")
-        if len(folders) >= MAX_CHANGE_FOLDERS:
-            self.replace(self.read())
+        self._write(changes.selectExpr("*", f"{version} AS _version"), first=version)
+        if len(folders := self._current_folders()) > MAX_FOLDERS:
+            self._compact(folders)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader opens. They may be expired once older readers have finished."""
         current = self._current_folders()
-        return [folder for folder in self._folders() if current and folder < current[0]]
+        return [folder.path for folder in self._folders() if current and folder < current[-1] and folder not in current]
+
+    def _newest_changes(self, folders: list[_Folder]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _kept boolean, _version int")
+        changes = reader.parquet(*(folder.path for folder in folders))
+        if len(folders) == 1:
+            return changes
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _compact(self, folders: list[_Folder]) -> None:
+        """Merge the newest folders. A large one is rewritten only once those after it add up to its size."""
+        sizes = [storage.size_in_bytes(self.spark, folder.path) for folder in folders]
+        start = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(folders) - 2)
+        if start == 0:
+            self.replace(self.read())
+        else:
+            self._write(self._newest_changes(folders[start:]), first=folders[start].first)
 
-    def _folders(self) -> list[str]:
-        names = storage.child_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.endswith(("-snapshot", "-changes"))]
+    def _folders(self) -> list[_Folder]:
+        names = (re.fullmatch(r"v(\d+)-(\d+)", name) for name in storage.child_names(self.spark, self.path))
+        return sorted(_Folder(int(name[2]), int(name[1]), f"{self.path}/{name[0]}") for name in names if name)
 
-    def _current_folders(self) -> list[str]:
-        """The newest successful snapshot, followed by the successful changes since."""
-        current: list[str] = []
+    def _current_folders(self) -> list[_Folder]:
+        """The successful folders that no later one covers, oldest first."""
+        current: list[_Folder] = []
         for folder in reversed(self._folders()):
-            if storage.exists(self.spark, f"{folder}/_SUCCESS"):
+            is_covered = current and folder.version >= current[0].first
+            if not is_covered and storage.exists(self.spark, f"{folder.path}/_SUCCESS"):
                 current.insert(0, folder)
-                if folder.endswith("-snapshot"):
-                    break
         return current
 
     def _next_version(self) -> int:
-        versions = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._folders()]
-        return max(versions, default=0) + 1
+        return max((folder.version for folder in self._folders()), default=0) + 1
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, first: int) -> None:
         writer = rows.sortWithinPartitions(*self.keys).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:08d}-{kind}")
+        writer.parquet(f"{self.path}/v{first}-{self._next_version()}")

@@ -39,6 +39,7 @@ class Warehouse:
         self.signals = keyed("signals", schemas.SYMBOL_SIGNALS, "symbol")
 
         self.orders = keyed("orders", schemas.ORDER_UPDATES, "order_id")
+        self.open_orders = keyed("open_orders", schemas.ORDER_UPDATES, "order_id")
         self.pending_symbols = keyed("pending_symbols", schemas.PENDING_SYMBOLS, "account_id", "symbol")
         self.exit_alerts = keyed("exit_alerts", schemas.EXIT_ALERTS, "account_id", "symbol")
         self.account_figures = keyed("account_figures", schemas.ACCOUNT_FIGURES, "account_id")

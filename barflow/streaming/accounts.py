@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from barflow.jobs.orders import load_snapshot
 from barflow.operators import orders, performance, runs
 from barflow.operators.signals import PAIR
+from barflow.operators.versions import latest
 from barflow.scratch import materialize
+from barflow.session import run_together
 from barflow.sources.warehouse import Warehouse
 from barflow.streaming.runner import Stream
 
@@ -15,22 +17,29 @@ from barflow.streaming.runner import Stream
 def pending_symbols(updates: DataFrame, snapshot: DataFrame, warehouse: Warehouse) -> Stream:
     """Apply order changes to the stored orders and recount the accounts and symbols that they touch.
 
-    On the first start, the stored orders and their counts begin from the broker's `snapshot`.
+    On the first start, the stored orders begin from the broker's `snapshot`. The open ones are also kept in a
+    table of their own, so that a recount never reads the closed ones.
     """
     load_snapshot(snapshot, warehouse)
     if not warehouse.pending_symbols.exists():
-        warehouse.pending_symbols.replace(orders.pending_symbols(warehouse.orders.read()))
+        warehouse.open_orders.replace(orders.open_orders(warehouse.orders.read()))
+        warehouse.pending_symbols.replace(orders.pending_symbols(warehouse.open_orders.read()))
 
     def store(batch: DataFrame) -> None:
-        replaced = materialize(warehouse.orders.read_matching(batch, "order_id"))
-        changes = orders.order_changes(replaced, batch)
+        versions = warehouse.orders.read_matching(batch, "order_id").unionByName(batch)
+        newest = materialize(latest(versions, ["order_id"], orders.VERSION_ORDER))
+        was_open = warehouse.open_orders.read()
+        now_open = was_open.join(newest, "order_id", "left_anti").unionByName(orders.open_orders(newest))
         # An update may move an order to another account or symbol, which touches its old pair as well.
-        touched = batch.select(*PAIR).union(replaced.select(*PAIR)).distinct()
-        unchanged = orders.open_orders(warehouse.orders.read()).join(changes, "order_id", "left_anti")
-        recounted = orders.pending_symbols(unchanged.unionByName(changes)).join(touched, PAIR, "left_semi")
-        # The orders go last, so that a replayed batch can still see the pairs that they are leaving.
+        touched = newest.unionByName(was_open.join(newest, "order_id", "left_semi")).select(*PAIR).distinct()
+        recounted = orders.pending_symbols(now_open).join(touched, PAIR, "left_semi")
+        # The counts go first, so that a replayed batch cannot miss the pairs that its orders have left.
         warehouse.pending_symbols.upsert(recounted, cleared=touched)
-        warehouse.orders.upsert(changes)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.open_orders.upsert(orders.open_orders(newest), cleared=newest),
+            lambda: warehouse.orders.upsert(newest),
+        )
 
     return Stream("pending_symbols", updates, store, warehouse)
 

@@ -76,7 +76,7 @@ def test_feature_refresh_survives_a_stop_and_leaves_other_symbols_alone(spark, w
     assert_same_rows(feature_jobs.refresh(warehouse), features.feature_table(warehouse.bars.read()))
     audit = tuples(warehouse.feature_audit.read(), "symbol", "rows_before", "rows_after")
     assert audit == [("grows", 70, 16), ("halts", 55, 0), ("same", 70, 16)]
-    rewritten = spark.read.parquet(f"{warehouse.features.path}/*-changes").select("symbol").distinct()
+    rewritten = spark.read.parquet(f"{warehouse.features.path}/v[2-9]-*").select("symbol").distinct()
     assert tuples(rewritten) == [("grows",), ("halts",)]
 
     folders = sorted(Path(warehouse.features.path).iterdir())

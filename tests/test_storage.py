@@ -48,12 +48,15 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_changes_are_folded_into_a_snapshot(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
-    for value in range(4):
-        table.upsert(frame(spark, SCHEMA, [("same", value), (str(value), value)]))
-    assert tuples(table.read()) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("same", 3)]
-    assert len(table.superseded_folders()) == 3
+@pytest.mark.parametrize(("stored_rows", "is_rewritten"), [(4, True), (5000, False)])
+def test_folders_are_merged_but_a_large_one_is_left_alone(spark, table, monkeypatch, stored_rows, is_rewritten):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table.replace(spark.range(stored_rows, numPartitions=1).selectExpr("string(id) AS key", "0 AS value"))
+    for step in (1, 2, 3):
+        table.upsert(frame(spark, SCHEMA, [("new", step)]), cleared=frame(spark, SCHEMA, [(str(step),)]))
+    assert tuples(table.read().where("key IN ('0', '1', '2', '3', 'new')")) == [("0", 0), ("new", 3)]
+    assert (f"{table.path}/v1-1" in table.superseded_folders()) == is_rewritten
+    assert len(list(Path(table.path).iterdir())) - len(table.superseded_folders()) <= 2
 
 
 @pytest.mark.parametrize("most_pushed", [1, 100])
