@@ -24,7 +24,7 @@ _CANDIDATE_SCHEMA = f"""symbol string, algo string, n_train bigint, {schemas.ENS
     test_days array<int>, test_targets array<int>, test_p_up array<double>"""
 
 # Fits differ in length, so every core gets several tasks to even them out.
-_TASKS_PER_CORE = 4
+_TASKS_PER_CORE = 8
 
 
 def fit_candidates(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:

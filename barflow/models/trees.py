@@ -72,7 +72,7 @@ def fit_forest(x: np.ndarray, y: np.ndarray, class_weight: np.ndarray, settings:
     Each node picks its split among a random square root of the features.
     """
     random = np.random.default_rng(settings.seed)
-    bins, cuts = _bin_features(x, settings.max_bins)
+    binned = _Binned.of(x, settings.max_bins)
     n_rows, n_features = x.shape
 
     def draw_features(n_nodes: int) -> np.ndarray:
@@ -86,74 +86,91 @@ def fit_forest(x: np.ndarray, y: np.ndarray, class_weight: np.ndarray, settings:
         drawn = np.flatnonzero(times_drawn)
         tree, row = np.divmod(drawn, n_rows)
         weight = times_drawn[drawn] * class_weight[row]
-        trees, leaf = _grow(bins, cuts, row, tree, y[row], settings.forest_depth, settings, weight, draw_features)
+        trees, leaf = _grow(binned, _Samples(row, tree, y[row], weight), settings.forest_depth, settings, draw_features)
         parts.append(_with_leaf_values(trees, leaf, weight * y[row] / settings.forest_trees, weight))
     return Trees.join(parts)
 
 
 def fit_boosting(x: np.ndarray, y: np.ndarray, settings: ModelSettings) -> tuple[Trees, float]:
     """Trees whose leaf values, added to the returned bias, give the log odds of class 1 (Friedman, 2001)."""
-    bins, cuts = _bin_features(x, settings.max_bins)
+    binned = _Binned.of(x, settings.max_bins)
     bias = math.log(y.mean() / (1 - y.mean()))
-    margin, row, tree = np.full(len(y), bias), np.arange(len(y)), np.zeros(len(y), int)
+    margin, every_row, one_tree = np.full(len(y), bias), np.arange(len(y)), np.zeros(len(y), int)
     parts = []
     for _ in range(settings.boosting_trees):
         p = sigmoid(margin)
-        trees, leaf = _grow(bins, cuts, row, tree, y - p, settings.boosting_depth, settings)
-        parts.append(_with_leaf_values(trees, leaf, settings.learning_rate * (y - p), p * (1 - p)))
+        tree, leaf = _grow(binned, _Samples(every_row, one_tree, y - p), settings.boosting_depth, settings)
+        parts.append(_with_leaf_values(tree, leaf, settings.learning_rate * (y - p), p * (1 - p)))
         margin += parts[-1].node_value[leaf]
     return Trees.join(parts), bias
 
 
-def _bin_features(x: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's quantile bin, and per feature the upper bound of every bin but the last."""
-    cuts = np.sort(np.quantile(x, np.arange(1, n_bins) / n_bins, axis=0, method="midpoint").T, axis=1)
-    return np.stack([np.searchsorted(bounds, column) for bounds, column in zip(cuts, x.T)], axis=1), cuts
+class _Binned(NamedTuple):
+    """Each value's quantile bin by row and feature, and per feature the upper bound of every bin but the last."""
+
+    bins: np.ndarray
+    cuts: np.ndarray
+
+    @staticmethod
+    def of(x: np.ndarray, n_bins: int) -> _Binned:
+        cuts = np.sort(np.quantile(x, np.arange(1, n_bins) / n_bins, axis=0, method="midpoint").T, axis=1)
+        return _Binned(np.stack([np.searchsorted(bounds, column) for bounds, column in zip(cuts, x.T)], axis=1), cuts)
+
+
+class _Samples(NamedTuple):
+    """One entry for each row that each tree learns from. Without weights all count alike."""
+
+    row: np.ndarray
+    tree: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray | None = None
 
 
 def _with_leaf_values(trees: Trees, leaf: np.ndarray, numerator: np.ndarray, denominator: np.ndarray) -> Trees:
+    """Give each leaf the quotient of two sums over its samples."""
     above, below = (np.bincount(leaf, values, len(trees.gain)) for values in (numerator, denominator))
     return trees._replace(node_value=np.divide(above, below, out=np.zeros_like(above), where=below > 0))
 
 
 def _grow(
-    bins: np.ndarray,
-    cuts: np.ndarray,
-    row: np.ndarray,
-    tree: np.ndarray,
-    target: np.ndarray,
+    binned: _Binned,
+    samples: _Samples,
     depth: int,
     settings: ModelSettings,
-    weight: np.ndarray | None = None,
     draw_features: Callable[[int], np.ndarray] | None = None,
 ) -> tuple[Trees, np.ndarray]:
-    """Grow trees on samples given by their `row` and `tree`; also return the leaf of each sample."""
-    n_nodes = n_trees = tree[-1] + 1
+    """Grow the samples' trees, still without leaf values; also return the leaf of each sample."""
+    bins, row = binned.bins, samples.row
+    n_nodes = n_trees = samples.tree[-1] + 1
+    # Every node starts out as a leaf.
     capacity = n_trees + 2 * (len(row) // settings.min_leaf)
     feature, last_left_bin = np.zeros(capacity, int), np.full(capacity, settings.max_bins)
     threshold, left_child, gain = np.full(capacity, np.inf), np.arange(capacity), np.zeros(capacity)
 
-    node, level_start = tree, 0
+    node, level_start = samples.tree, 0
     for _ in range(depth):
+        # Open nodes are this level's that are large enough to split. A sample's slot is its node's place among them.
         is_open = np.bincount(node, minlength=n_nodes) >= 2 * settings.min_leaf
         is_open[:level_start] = False
-        open_nodes, samples = np.flatnonzero(is_open), np.flatnonzero(is_open[node])
+        open_nodes, active = is_open.nonzero()[0], is_open[node].nonzero()[0]
         if not len(open_nodes):
             break
-        slot = (np.cumsum(is_open) - 1)[node[samples]]
+        slot = (is_open.cumsum() - 1)[node[active]]
+
         if draw_features:
             tried = draw_features(len(open_nodes))
-            values = bins.take(tried.take(slot, axis=0) + (row[samples] * bins.shape[1])[:, None])
+            values = bins.take(tried.take(slot, axis=0) + (row[active] * bins.shape[1])[:, None])
         else:
-            values = bins.take(row[samples], axis=0)
-        sample_weight = None if weight is None else weight[samples]
-        column, split_bin, split_gain = _best_splits(values, slot, target[samples], sample_weight, settings)
+            values = bins.take(row[active], axis=0)
+        weight = None if samples.weight is None else samples.weight[active]
+        column, split_bin, split_gain = _best_splits(values, slot, samples.target[active], weight, settings)
 
-        splits = np.flatnonzero(split_gain > _NOISE)
+        # Give two children to each node that gains from its split, and move the samples down.
+        splits = (split_gain > _NOISE).nonzero()[0]
         parents = open_nodes[splits]
         feature[parents] = tried[splits, column[splits]] if draw_features else column[splits]
         last_left_bin[parents], gain[parents] = split_bin[splits], split_gain[splits]
-        threshold[parents] = cuts[feature[parents], split_bin[splits]]
+        threshold[parents] = binned.cuts[feature[parents], split_bin[splits]]
         left_child[parents] = n_nodes + 2 * np.arange(len(parents))
         level_start, n_nodes = n_nodes, n_nodes + 2 * len(parents)
         node = left_child[node] + (bins[row, feature[node]] > last_left_bin[node])
@@ -165,7 +182,7 @@ def _grow(
 def _best_splits(
     values: np.ndarray, slot: np.ndarray, target: np.ndarray, weight: np.ndarray | None, settings: ModelSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the column and bin at which a split lowers the squared error most, and by how much.
+    """Per slot, the column and bin at which a split lowers the squared error most, and by how much.
 
     For a target of 0 and 1 the squared error is proportional to the Gini impurity.
     """

@@ -115,8 +115,10 @@ def missing_sessions(bars: DataFrame, index_bars: DataFrame) -> DataFrame:
 
 def most_liquid(bars: DataFrame, top: int = 5) -> DataFrame:
     """Each month's `top` symbols by dollar volume, with their share of the whole market."""
+    # A month's at most 31 values are added in sorted order, so that equal symbols tie exactly on every run.
+    total = "aggregate(sort_array(collect_list(close_price * volume)), 0D, (so_far, day) -> so_far + day)"
     monthly = bars.groupBy(F.trunc("bar_date", "month").alias("month_start"), "symbol").agg(
-        F.expr("sum(close_price * volume) AS dollar_volume"), F.expr("count(*) AS n_bars")
+        F.expr(f"{total} AS dollar_volume"), F.expr("count(*) AS n_bars")
     )
     market = monthly.groupBy("month_start").agg(F.sum("dollar_volume").alias("market_volume"))
     rank = F.row_number().over(Window.partitionBy("month_start").orderBy(F.desc("dollar_volume"), "symbol"))

@@ -83,8 +83,8 @@ def realized_profit(orders: DataFrame) -> DataFrame:
 def _share_ledger(orders: DataFrame) -> DataFrame:
     """Each fill with the shares ``bought``, dollars ``spent`` and shares ``used`` by sales so far.
 
-    Shares sold beyond those held stay unmatched for good. Their total is the largest amount by which sales
-    have ever run ahead of buys.
+    Shares sold beyond those held stay unmatched for good. Their total is how far buys minus sales have ever
+    fallen below zero, so the shares available to a sale are that balance measured from its lowest point.
     """
     typed = orders.where("side IN ('buy', 'sell')").select(
         *PAIR,

@@ -8,7 +8,7 @@ from barflow.columns import MODEL_FEATURES
 from barflow.jobs import bars as bar_jobs
 from barflow.jobs import features as jobs
 from barflow.operators import feature_checks, features
-from barflow.operators.correlation import column_correlations
+from barflow.operators.column_correlation import column_correlations
 from barflow.session import run_together
 from barflow.sources.inputs import read_clean_bars, read_input
 from barflow.sources.warehouse import Warehouse

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs.report import write_report
-from barflow.operators import components, correlation, holdings, performance
+from barflow.operators import components, holdings, performance, symbol_correlation
 from barflow.operators.indicators import with_returns
 from barflow.plans import AS_OF
 from barflow.sources.inputs import read_clean_bars, read_input, read_inputs
@@ -69,7 +69,7 @@ def symbol_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely symbols on one watchlist move together, since they are sized as if independent."""
     returns = with_returns(read_clean_bars(spark, data_dir))
-    return correlation.watchlist_correlations(read_input(spark, data_dir, "watchlists"), returns)
+    return symbol_correlation.watchlist_correlations(read_input(spark, data_dir, "watchlists"), returns)
 
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:

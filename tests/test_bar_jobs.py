@@ -6,6 +6,7 @@ import pytest
 from barflow.jobs import bars as jobs
 from barflow.jobs import features as feature_jobs
 from barflow.operators import features
+from barflow.operators.bars import most_liquid
 from barflow.sources import bar_csv, schemas
 from tests.builders import FETCHED, FIRST_DAY, bar_rows, bars_of, csv_file, frame, stop, trending_closes
 from tests.compare import assert_same_rows, tuples
@@ -82,3 +83,8 @@ def test_feature_refresh_survives_a_stop_and_leaves_other_symbols_alone(spark, w
     folders = sorted(Path(warehouse.features.path).iterdir())
     feature_jobs.refresh(warehouse)
     assert sorted(Path(warehouse.features.path).iterdir()) == folders
+
+
+def test_equally_liquid_symbols_rank_by_name_however_their_bars_are_partitioned(spark):
+    twins = bars_of(spark, **{name: trending_closes(31) for name in "gfedcba"}).repartition(5)
+    assert tuples(most_liquid(twins), "liquidity_rank", "symbol") == list(enumerate("abcde", start=1))

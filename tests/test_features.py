@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.columns import MODEL_FEATURES
 from barflow.operators import ewma, features
-from barflow.operators.correlation import column_correlations
+from barflow.operators.column_correlation import column_correlations
 from barflow.operators.indicators import MEMORY_BARS, with_indicators
 from barflow.operators.series import SLICE_ROWS_SETTING, Series
 from tests.builders import FIRST_DAY, bars_of, frame, trending_closes
