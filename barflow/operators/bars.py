@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barflow.columns import OHLCV, PRICES
 from barflow.operators.indicators import WARM_UP_BARS
+from barflow.operators.market_index import skipped_sessions
 from barflow.operators.versions import latest
 
 BAR_KEY = ["symbol", "bar_date"]
@@ -96,21 +97,8 @@ def quality_audit(downloads: DataFrame) -> DataFrame:
 
 
 def missing_sessions(bars: DataFrame, index_bars: DataFrame) -> DataFrame:
-    """The holes between a symbol's successive bars; the index's dates are the market's sessions."""
-    after = F.lead("bar_date").over(Window.partitionBy("symbol").orderBy("bar_date"))
-    gaps = bars.select("symbol", F.col("bar_date").alias("bar_before"), after.alias("bar_after"))
-    # Matching by week keeps both the rows per gap and the sessions per join key small.
-    gap_weeks = gaps.where("datediff(bar_after, bar_before) > 1").selectExpr(
-        "*", "explode(sequence(unix_date(bar_before + 1) div 7, unix_date(bar_after - 1) div 7)) AS week"
-    )
-    sessions = index_bars.selectExpr("bar_date AS session", "unix_date(bar_date) div 7 AS week").distinct()
-    # At most one session per calendar day, whatever the size of the data.
-    missed = gap_weeks.join(F.broadcast(sessions), "week").where("session > bar_before AND session < bar_after")
-    return missed.groupBy("symbol", "bar_before", "bar_after").agg(
-        F.min("session").alias("first_missing"),
-        F.max("session").alias("last_missing"),
-        F.count("*").alias("n_missing"),
-    )
+    """The holes between a symbol's successive clean bars."""
+    return skipped_sessions(bars, "symbol", "bar_date", index_bars, ends=("bar_before", "bar_after"))
 
 
 def most_liquid(bars: DataFrame, top: int = 5) -> DataFrame:

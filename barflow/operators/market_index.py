@@ -1,4 +1,4 @@
-"""The market index that accounts are compared with."""
+"""The market index. Accounts are compared with its closes, and its dates are the market's sessions."""
 
 from __future__ import annotations
 
@@ -9,6 +9,25 @@ from barflow.functions.arithmetic import finite_positive
 from barflow.operators.versions import latest
 
 
+def skipped_sessions(days: DataFrame, key: str, day: str, index_bars: DataFrame, ends: tuple[str, str]) -> DataFrame:
+    """The sessions that lie between two successive days of a key. Those two days are given the names `ends`."""
+    before, after = ends
+    next_day = f"lead({day}) OVER (PARTITION BY {key} ORDER BY {day})"
+    gaps = days.selectExpr(key, f"{day} AS {before}", f"{next_day} AS {after}")
+    # Matching by week keeps both the rows per gap and the sessions per join key small.
+    gap_weeks = gaps.where(f"datediff({after}, {before}) > 1").selectExpr(
+        "*", f"explode(sequence(unix_date({before} + 1) div 7, unix_date({after} - 1) div 7)) AS week"
+    )
+    sessions = index_bars.selectExpr("bar_date AS session", "unix_date(bar_date) div 7 AS week").distinct()
+    # At most one session per calendar day, whatever the size of the data.
+    missed = gap_weeks.join(F.broadcast(sessions), "week").where(f"session > {before} AND session < {after}")
+    return missed.groupBy(key, before, after).agg(
+        F.min("session").alias("first_missing"),
+        F.max("session").alias("last_missing"),
+        F.count("*").alias("n_missing"),
+    )
+
+
 def usable_closes(index_bars: DataFrame) -> DataFrame:
     """Each day's last-fetched close, if it is a usable price."""
     newest = latest(index_bars.select("bar_date", "close_price", "fetched_at"), ["bar_date"], ["fetched_at"])

@@ -127,16 +127,16 @@ def run_origins(log: DataFrame) -> DataFrame:
 
 def logged_actions(log: DataFrame) -> DataFrame:
     """One row per logged decision, with the type, size, price, profit and reason read from its text."""
-    runs = log.select("run_id", "account_id", "trades").dropDuplicates(["run_id"])
-    entries = runs.selectExpr("run_id", "account_id", "posexplode(trades) AS (place, entry)").selectExpr(
-        "run_id", "place + 1 AS entry_no", "account_id", "entry.*"
+    runs = log.select("run_id", *RUN_KEY, "trades").dropDuplicates(["run_id"])
+    entries = runs.selectExpr("run_id", *RUN_KEY, "posexplode(trades) AS (place, entry)").selectExpr(
+        "run_id", "place + 1 AS entry_no", *RUN_KEY, "entry.*"
     )
     action_type = F.regexp_substr("action_text", F.lit(r"\A(?:BUY|SELL|HOLD|SKIP)"))
     reasons = [F.when(F.col("action_text").contains(phrase), reason) for phrase, reason in REASON_PHRASES.items()]
     return entries.select(
         "run_id",
         "entry_no",
-        "account_id",
+        *RUN_KEY,
         "ticker",
         "trade_signal",
         "confidence",

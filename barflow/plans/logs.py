@@ -32,7 +32,7 @@ def export_run_logs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def parse_logged_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the run log and turn its free-text actions into typed decisions."""
-    return runs.logged_actions(read_input(spark, data_dir, "run_log"))
+    return runs.logged_actions(read_input(spark, data_dir, "run_log")).drop("run_time")
 
 
 def trading_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
