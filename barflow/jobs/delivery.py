@@ -18,15 +18,17 @@ from barflow.sources import schemas
 from barflow.sources.services import Broker, Retry
 from barflow.sources.warehouse import Warehouse
 
+_IS_ANSWERED = "status IN ('accepted', 'rejected')"
+
 
 def outbox(warehouse: Warehouse, day: date) -> DataFrame:
-    """The day's messages, numbered per account: first the cancellations, then the orders as decided."""
+    """The day's messages. An account's cancellations all have ``sequence_no`` 0, and its orders follow from 1."""
     cancels = warehouse.cancel_intents.read(day).selectExpr("account_id", "'cancel' AS kind", "symbol", "order_id")
     orders = warehouse.order_intents.read(day).selectExpr("* EXCEPT (run_date)", "'order' AS kind")
-    return spread(cancels.unionByName(orders, allowMissingColumns=True), "account_id").selectExpr(
+    return cancels.unionByName(orders, allowMissingColumns=True).selectExpr(
         f"left(sha2(concat_ws('/', '{day}', account_id, kind, order_id, symbol), 256), 32) AS message_id",
         "account_id",
-        "bigint(row_number() OVER (PARTITION BY account_id ORDER BY kind, order_id, send_no)) AS sequence_no",
+        "coalesce(send_no, 0) AS sequence_no",
         "kind",
         "symbol",
         "order_id",
@@ -40,30 +42,40 @@ def outbox(warehouse: Warehouse, day: date) -> DataFrame:
 def deliver(warehouse: Warehouse, day: date, broker: Broker, retry: Retry = Retry()) -> DataFrame:
     """Send every message without a receipt, and return all of the day's messages with their ``status``.
 
-    Accounts are served in parallel. Each one's messages are streamed through a single task, as their order
-    demands. When a message keeps failing it is ``failed``, the account's later ones are ``held_back``, and the
-    next run takes them up again.
+    Cancellations go first. They do not depend on each other, so they are spread over all tasks. Then each
+    account's orders, at most one per symbol, go out in sequence. A message that keeps failing is ``failed``,
+    the account's later ones are ``held_back``, and the next run takes them up again.
     """
+    unanswered = outbox(warehouse, day).join(warehouse.broker_receipts.read(day), "message_id", "left_anti")
+    cancels = unanswered.where("kind = 'cancel'").selectExpr("*", "false AS is_blocked")
+    sent_cancels = _send(spread(cancels, "message_id"), broker, retry)
+
+    blocked = sent_cancels.where(f"NOT {_IS_ANSWERED}").selectExpr("account_id", "true AS is_blocked").distinct()
+    orders = unanswered.where("kind = 'order'").join(blocked, "account_id", "left").selectExpr(*cancels.columns)
+    in_sequence = spread(orders, "account_id").sortWithinPartitions("account_id", "sequence_no")
+    attempts = sent_cancels.union(_send(in_sequence, broker, retry))
+
+    receipts = warehouse.broker_receipts.append(day, attempts.where(_IS_ANSWERED))
+    return receipts.drop("run_date").union(attempts.where(f"NOT {_IS_ANSWERED}"))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocked_account = None
+
+def _send(messages: DataFrame, broker: Broker, retry: Retry) -> DataFrame:
+    """Send each partition's messages one after the other, and store the answers so that no plan sends again."""
+
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        failed_account = None
         for batch in batches:
             answers = []
             for message in batch.to_pylist():
-                if message["account_id"] == blocked_account:
+                if message.pop("is_blocked") or message["account_id"] == failed_account:
                     answers.append(("held_back", None))
                     continue
                 try:
                     answers.append(retry.call(broker.send, message))
                 except OSError as error:
-                    blocked_account = message["account_id"]
+                    failed_account = message["account_id"]
                     answers.append(("failed", repr(error)))
             statuses, details = (pa.array(column, pa.string()) for column in zip(*answers))
-            yield batch.append_column("status", statuses).append_column("detail", details)
+            yield batch.drop_columns("is_blocked").append_column("status", statuses).append_column("detail", details)
 
-    unanswered = outbox(warehouse, day).join(warehouse.broker_receipts.read(day), "message_id", "left_anti")
-    in_order = spread(unanswered, "account_id").sortWithinPartitions("account_id", "sequence_no")
-    attempts = materialize(in_order.mapInArrow(send, schemas.BROKER_RECEIPTS))
-    answered = "status IN ('accepted', 'rejected')"
-    receipts = warehouse.broker_receipts.append(day, attempts.where(answered))
-    return receipts.drop("run_date").union(attempts.where(f"NOT {answered}"))
+    return materialize(messages.mapInArrow(send_all, schemas.BROKER_RECEIPTS))

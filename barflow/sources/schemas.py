@@ -85,7 +85,7 @@ DECISIONS = """account_id bigint, symbol string, list_rank int, trade_signal str
     action_text string"""
 ORDER_INTENTS = """account_id bigint, symbol string, send_no int, side string, qty bigint,
     order_type string, time_in_force string"""
-BROKER_RECEIPTS = """message_id string, account_id bigint, sequence_no bigint, kind string, symbol string,
+BROKER_RECEIPTS = """message_id string, account_id bigint, sequence_no int, kind string, symbol string,
     order_id bigint, side string, qty bigint, order_type string, time_in_force string, status string,
     detail string"""
 STORED_RUNS = f"{RUN_LOG}, file_id bigint"

@@ -25,6 +25,7 @@ def test_loading_twice_appends_once_and_sets_the_rest_aside(spark, warehouse):
 
 
 def test_repeated_keys_and_bare_nan_do_not_cost_a_file(spark):
+    # Both irregular files are made up for the test.
     files = uploads(spark, '[{"run_time": "a", "run_time": "b"}]', '[{"trades": [{"confidence": NaN}]}]')
     assert tuples(run_json.parse_entries(files), "file_id", "entry_no", "run_time") == [(0, 1, "b"), (1, 1, None)]
 

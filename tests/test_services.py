@@ -47,7 +47,7 @@ def intents(spark, warehouse):
 
 def test_delivery_keeps_its_order_across_an_outage_and_never_repeats(warehouse, intents, tmp_path):
     class RecordingBroker:
-        def __init__(self, failing_symbol=None):
+        def __init__(self, failing_symbol):
             self.failing_symbol = failing_symbol
 
         def send(self, message):
@@ -57,11 +57,13 @@ def test_delivery_keeps_its_order_across_an_outage_and_never_repeats(warehouse,
                 record.write(message["symbol"])
             return ("rejected", "unknown order") if message["kind"] == "cancel" else ("accepted", None)
 
-    first = delivery.deliver(warehouse, TODAY, RecordingBroker("A"), NO_PAUSE)
-    statuses = [row[-1] for row in tuples(first, "account_id", "sequence_no", "status")]
-    assert statuses == ["rejected", "accepted", "failed", "held_back", "accepted"]
-    for _ in range(2):
-        assert delivery.deliver(warehouse, TODAY, RecordingBroker(), NO_PAUSE).count() == 5
+    def statuses_after_run(failing_symbol):
+        messages = delivery.deliver(warehouse, TODAY, RecordingBroker(failing_symbol), NO_PAUSE)
+        return [row[-1] for row in tuples(messages, "account_id", "sequence_no", "status")]
+
+    assert statuses_after_run("Z") == ["failed", "held_back", "held_back", "held_back", "accepted"]
+    assert statuses_after_run("A") == ["rejected", "accepted", "failed", "held_back", "accepted"]
+    assert statuses_after_run(None) == statuses_after_run(None) == ["rejected", *["accepted"] * 4]
     assert [(tmp_path / name).read_text() for name in ("1.txt", "2.txt")] == ["ZCAB", "B"]
 
 
