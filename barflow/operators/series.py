@@ -19,7 +19,10 @@ from barflow.operators.partitioning import spread
 from barflow.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.barflow.series.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 16_000
+
+# Slicing costs a shuffle and a stored copy, which is not worth it for keys up to this many slices long.
+_SLICES_IN_A_SHORT_KEY = 3
 
 # An aggregate that can be applied to its own partial results, such as F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
@@ -40,11 +43,11 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Order the rows of each non-null key. Rows tied on `order` must be copies, and count once."""
-        limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty():
+        size = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if rows.groupBy(*keys).count().where(f"count > {size * _SLICES_IN_A_SHORT_KEY}").isEmpty():
             row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
             return cls(spread(rows, *keys).distinct().withColumn("row_no", row_no), keys, order, None)
-        return cls(_numbered_by_range(rows.distinct(), keys, order), keys, order, limit)
+        return cls(_numbered_by_range(rows.distinct(), keys, order), keys, order, size)
 
     def running(self, **measures: tuple[Fold, Column | str]) -> Series:
         """Add columns that fold a value over the key's rows so far, as in ``peak=(F.max, "value")``."""

@@ -17,48 +17,69 @@ from barflow.sources.warehouse import Warehouse
 
 
 def ingest_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load downloaded CSV files into one typed, validated table of daily bars."""
+    """The bars found in the CSV downloads, one per symbol and day.
+
+    Where downloads overlap the newest wins. Bad lines and files go to quarantine instead of stopping the load.
+    """
     stored = jobs.ingest_files(read_input(spark, data_dir, "bar_files"), Warehouse.temporary(spark))
     return stored.select(*bars.BAR_KEY, *OHLCV, "file_id", "fetched_at")
 
 
 def bar_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every downloaded file and line, so that broken downloads can be fetched again."""
+    """One row per CSV download, with its status and the fate of its lines.
+
+    It tells an operator which downloads to repeat.
+    """
     return bar_csv.audit_files(bar_csv.parse_lines(read_input(spark, data_dir, "bar_files")))
 
 
 def rejected_bar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each invalid line and unusable file among the downloads, with the reason."""
+    """The lines and files that loading the CSV downloads sets aside, each with its reason."""
     return bar_csv.rejected_lines(materialize(bar_csv.parse_lines(read_input(spark, data_dir, "bar_files"))))
 
 
 def clean_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce raw downloads to one valid bar per symbol and day."""
+    """The newest version of every downloaded bar, provided that it is valid.
+
+    All features start from these rows. Bars that fail are quarantined.
+    """
     return jobs.clean_history(read_input(spark, data_dir, "daily_bars"), Warehouse.temporary(spark)).drop("file_id")
 
 
 def refresh_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert newly downloaded files into the stored history and say what happened to each bar."""
+    """The stored bars after the CSV downloads were merged in.
+
+    Each bar's ``outcome`` says whether it was kept, inserted, revised or merely confirmed.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.clean_history(read_input(spark, data_dir, "daily_bars"), warehouse)
     return jobs.refresh_history(read_input(spark, data_dir, "bar_files"), warehouse).drop("file_id")
 
 
 def export_bar_files(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Write the clean history as one CSV file per symbol and read it back."""
+    """The clean bars before the day of `as_of`, after a trip through per-symbol CSV files.
+
+    The export serves tools that cannot read Parquet.
+    """
     return jobs.export_files(read_clean_bars(spark, data_dir), Warehouse.temporary(spark), as_of.date())
 
 
 def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per symbol how dirty the downloaded bars are and whether enough remain for features."""
+    """Per symbol, counts of repeated, superseded, invalid, flat and inconsistent bars.
+
+    It explains why a symbol has few feature rows or none.
+    """
     return bars.quality_audit(read_input(spark, data_dir, "daily_bars"))
 
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the holes in each symbol's history, which silently stretch lags and rolling windows."""
+    """One row per stretch of market sessions for which a symbol has no clean bar.
+
+    Windows count bars rather than days, so each such hole makes them reach further back than they seem to.
+    """
     return bars.missing_sessions(read_clean_bars(spark, data_dir), read_input(spark, data_dir, "index_bars"))
 
 
 def most_liquid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each month's five symbols with the greatest dollar volume."""
+    """The five symbols of each month on which most dollars changed hands, as candidates for watchlists."""
     return bars.most_liquid(read_clean_bars(spark, data_dir))

@@ -23,12 +23,18 @@ def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each symbol's bar history into the training table of features and next-day labels."""
+    """The table that models learn from: every complete bar with its features and label.
+
+    The job also quarantines bad bars and records per symbol how many rows were dropped, and why.
+    """
     return jobs.build_from_downloads(read_input(spark, data_dir, "daily_bars"), Warehouse.temporary(spark))
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a stored feature table up to date after new downloads, leaving untouched symbols alone."""
+    """The stored feature table after the CSV downloads changed some symbols' bars.
+
+    Only those symbols are computed again.
+    """
     warehouse = Warehouse.temporary(spark)
     earlier_bars = bar_jobs.clean_history(read_input(spark, data_dir, "daily_bars"), warehouse)
     run_together(
@@ -40,62 +46,65 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's returns: close to close, open to close, overnight gap, upside and downside."""
+    """Per bar, how far the open, high, low and close lie from the previous close, and the close from the open."""
     return _indicators(spark, data_dir, "return_cc", "return_oc", "overnight_gap", "upside", "downside")
 
 
 def moving_average_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten- and fifty-bar moving averages with their distances and slopes."""
+    """Per bar, the short and long mean close, where the price stands against them and how they are turning."""
     distances = ("price_vs_ma10", "price_vs_ma50", "ma_diff")
     return _indicators(spark, data_dir, "ma_10", "ma_50", *distances, "ma_10_slope", "ma_50_slope")
 
 
 def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling volatility of returns, with its ratio, yearly scale and change."""
+    """Per bar, the short and long standard deviation of returns, and whether it is rising."""
     derived = ("vol_ratio", "volatility_annual", "vol_change")
     return _indicators(spark, data_dir, "volatility_10", "volatility_50", *derived)
 
 
 def high_low_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intraday range, the place of the close within it, and high-low volatility."""
+    """Per bar, what its high and low tell: the day's range, where it closed in it, and Parkinson's volatility."""
     return _indicators(spark, data_dir, "intraday_range", "close_position", "parkinson_vol")
 
 
 def rsi_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen-bar relative strength index from plain averages."""
+    """Per bar, the mean gain and loss of the last fourteen bars and the gains' share of both, from 0 to 100."""
     return _indicators(spark, data_dir, "avg_gain", "avg_loss", "rsi")
 
 
 def macd_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages over the whole history, the MACD lines and their price-normalised forms."""
+    """Per bar, the fast and slow exponential averages and the MACD lines, in dollars and relative to the close."""
     lines = ("macd", "macd_signal", "macd_hist")
     return _indicators(spark, data_dir, "ema_12", "ema_26", *lines, *(f"{line}_norm" for line in lines))
 
 
 def volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume averages, relative volume, volume trend and the volume-weighted return."""
+    """Per bar, how heavy trading was against its recent average, and the return weighted by that."""
     derived = ("volume_ratio", "volume_trend", "price_volume")
     return _indicators(spark, data_dir, "volume_ma_10", "volume_ma_50", *derived)
 
 
 def next_bar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's weekday, the return of the next bar and whether that counts as a rise."""
+    """Per bar, what the models are asked to predict, with the return behind it and the weekday."""
     return _indicators(spark, data_dir, "day_of_week", "next_return", "target")
 
 
 def feature_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per symbol which feature columns have missing values and how many rows the cleanup costs."""
+    """Per symbol, the feature columns that hold nulls, and its row count before and after dropping them."""
     rows = features.feature_rows(read_clean_bars(spark, data_dir))
     return features.missing_by_column(features.cleanup_audit(rows))
 
 
 def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the one row per symbol that the daily run scores, from recent bars only."""
+    """Each symbol's newest complete feature row, computed from its recent bars as the trading day does."""
     return features.live_features(read_clean_bars(spark, data_dir))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each symbol's feature rows by time into training and test rows, with balanced class weights."""
+    """Per feature row, whether it trains or tests its symbol's model, and with what class weight.
+
+    Test rows always come after training rows, so a model is never tested on its own past.
+    """
     split = features.with_class_weights(features.temporal_split(_feature_table(spark, data_dir)))
     return split.selectExpr(
         "symbol", "bar_date", "row_no", "IF(is_train, 'train', 'test') AS split_name", "target", "class_weight"
@@ -103,26 +112,35 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that live features from recent bars agree with the training features from the whole history."""
+    """Per symbol and feature, the live value minus the training value of the same bar.
+
+    Only the exponential averages should differ, because the live ones start later.
+    """
     bars = read_clean_bars(spark, data_dir)
     return feature_checks.serving_skew(features.live_features(bars), features.feature_table(bars))
 
 
 def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which a symbol's ten-bar average crosses its fifty-bar average."""
+    """One row per change of trend, when the short mean close passes the long one."""
     return feature_checks.crossovers(features.daily_indicators(read_clean_bars(spark, data_dir)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate all model features with each other and with the label."""
+    """The correlation of every two model features, and of each with the label.
+
+    It shows which features repeat each other and which carry a signal.
+    """
     return column_correlations(_feature_table(spark, data_dir), [*MODEL_FEATURES, "target"])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each symbol's features have moved between its training and test periods."""
+    """Per symbol and feature, the mean and spread in the test period against the training period.
+
+    A large shift means that the model is being used on data unlike what it learned from.
+    """
     return feature_checks.drift(features.temporal_split(_feature_table(spark, data_dir)))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the distribution of every model feature per class, approximately."""
+    """Sketched percentiles of each model feature, separately for bars before a rise and the rest."""
     return feature_checks.quantiles(_feature_table(spark, data_dir))

@@ -14,27 +14,30 @@ from barflow.sources.warehouse import Warehouse
 
 
 def ingest_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read uploaded JSON run logs with their nested schema, set broken files aside and sum up each run."""
+    """One summary row per run in the uploaded JSON logs.
+
+    The job stores the runs with their nested lists, and quarantines files that are not whole arrays of objects.
+    """
     files = read_input(spark, data_dir, "log_files")
     return runs.upload_summaries(jobs.ingest_uploads(files, Warehouse.temporary(spark)))
 
 
 def append_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append uploaded runs to the stored log without storing any run twice, and say where each came from."""
+    """Every run once, after the uploads were added to the log, with where it came from."""
     files, stored = read_inputs(spark, data_dir, "log_files", "run_log")
     return runs.run_origins(jobs.append_uploads(files, Warehouse.temporary(spark), stored))
 
 
 def export_run_logs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Give every account's log out as JSON files of the kind that can be uploaded again."""
+    """Every account's log as JSON files of the kind that can be uploaded again."""
     return jobs.export_json(read_input(spark, data_dir, "run_log"), Warehouse.temporary(spark), as_of)
 
 
 def parse_logged_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the run log and turn its free-text actions into typed decisions."""
+    """One row per decision in the log, with the figures in its action text as columns."""
     return runs.logged_actions(read_input(spark, data_dir, "run_log")).drop("run_time")
 
 
 def trading_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the log against the rules: weekdays only, once a day, enough confidence, no borrowed cash."""
+    """The logged runs that fell on a weekend, repeated a day, bought unsure or had negative cash."""
     return runs.rule_breaches(read_input(spark, data_dir, "run_log"))

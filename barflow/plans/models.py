@@ -21,7 +21,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest and a boosted classifier for every symbol, keep the more accurate one and save it."""
+    """Per symbol with enough history, the test accuracy of both classifiers and which of them was saved."""
     universe = read_input(spark, data_dir, "daily_bars")
     models = training.train_per_symbol(_features(spark, data_dir), universe, Warehouse.temporary(spark))
     return models.selectExpr(
@@ -30,56 +30,68 @@ def train_symbol_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every held-out bar with both of its symbol's classifiers."""
+    """What the forest and the boosted model of each symbol predict for every one of its test bars."""
     return per_symbol.holdout_scores(per_symbol.fit_candidates(_features(spark, data_dir)))
 
 
 def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the precision, recall and F1 per class of each symbol's chosen model on its held-out bars."""
+    """Precision, recall and F1 per class of each symbol's chosen model on its test bars."""
     candidates = materialize(per_symbol.fit_candidates(_features(spark, data_dir)))
     return evaluation.class_report(per_symbol.holdout_scores(per_symbol.choose_models(candidates)))
 
 
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten features that matter most in each symbol's chosen model."""
+    """Per symbol, the ten features on which its chosen model's splits gain most."""
     candidates = materialize(per_symbol.fit_candidates(_features(spark, data_dir)))
     return per_symbol.top_features(per_symbol.choose_models(candidates))
 
 
 def generate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each symbol's latest complete bar with its saved model and give a BUY or HOLD signal."""
+    """Per symbol, the probability of a rise after its newest complete bar, and the signal that follows.
+
+    The models are trained and saved first; scoring then only loads them.
+    """
     warehouse = Warehouse.temporary(spark)
     training.save_symbol_models(_features(spark, data_dir), warehouse)
     return scoring.generate_signals(read_clean_bars(spark, data_dir), warehouse)
 
 
 def monthly_retrain(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Refresh the bars, rebuild the features and retrain all models, stopping at the first failure."""
+    """Per symbol, the history and the model that a full retraining on the refreshed bars leaves behind."""
     warehouse = Warehouse.temporary(spark)
     clean_history(read_input(spark, data_dir, "daily_bars"), warehouse)
     return training.retrain(read_input(spark, data_dir, "bar_files"), warehouse, label=f"{as_of:%Y-%m}")
 
 
 def pooled_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train one pair of classifiers over all symbols, for universes too young for a model each."""
+    """Test scores of one forest and one boosted model shared by all symbols.
+
+    Sharing lets symbols with a short history profit from the others.
+    """
     return training.train_pooled(_features(spark, data_dir), Warehouse.temporary(spark))
 
 
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate periodic retraining: score each year's bars with a model that has seen only the past."""
+    """Every bar scored as if a pooled forest had been retrained each New Year.
+
+    It estimates live accuracy more honestly than a single split.
+    """
     return studies.walk_forward(read_clean_bars(spark, data_dir))
 
 
 def tune_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare forest depths and leaf sizes on a validation set that leaves the test rows untouched."""
+    """Validation accuracy and area under the ROC curve of pooled forests of several depths and leaf sizes."""
     return studies.tune_forest(_features(spark, data_dir))
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow training and test loss tree by tree, to see where boosting starts to overfit."""
+    """The pooled boosted model's training and test loss after each tree.
+
+    Trees added after the lowest test loss only overfit.
+    """
     return studies.loss_curve(_features(spark, data_dir))
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a linear model over all symbols, as a yardstick for the trees and a readable view of the features."""
+    """The coefficients of a pooled logistic model, which show each feature's direction and weight."""
     return studies.logistic_baseline(_features(spark, data_dir))

@@ -11,37 +11,37 @@ from barflow.sources.warehouse import Warehouse
 
 
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the broker's feed of order changes into the stored order table."""
+    """Every order in its newest state, with whether the update feed inserted, updated or left it."""
     warehouse = Warehouse.temporary(spark)
     jobs.load_snapshot(read_input(spark, data_dir, "broker_orders"), warehouse)
     return jobs.merge_updates(read_input(spark, data_dir, "order_updates"), warehouse)
 
 
 def recent_closed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each account's last twenty closed orders."""
+    """Per account, its twenty newest orders that can no longer change, with their fill prices."""
     return orders.recent_closed_orders(read_input(spark, data_dir, "broker_orders"))
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different accounts trade each symbol, per month and to date."""
+    """Per symbol and month, its orders and sketched counts of the accounts behind them."""
     return orders.active_accounts(read_input(spark, data_dir, "broker_orders"))
 
 
 def reconcile_log_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which the logged buys and sells disagree with the broker's orders."""
+    """Orders that the log records but the broker lacks, and the reverse, counted by day and symbol."""
     return fills.log_differences(*read_inputs(spark, data_dir, "run_log", "broker_orders"))
 
 
 def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild holdings from order fills and list where the broker's positions differ."""
+    """The holdings that the broker's own fills do not add up to."""
     return fills.position_differences(*read_inputs(spark, data_dir, "broker_orders", "open_positions"))
 
 
 def fill_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each fill with the last market price before its order was sent."""
+    """Per fill, how much worse or better it was than the market's last price when the order went out."""
     return fills.slippage(*read_inputs(spark, data_dir, "broker_orders", "market_trades"))
 
 
 def realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every sale with earlier purchases, first in first out, to get its realised profit."""
+    """Per sale, what its shares had cost when the oldest are sold first, and the profit made."""
     return fills.realized_profit(read_input(spark, data_dir, "broker_orders"))

@@ -15,64 +15,73 @@ from barflow.sources.warehouse import Warehouse
 
 
 def performance_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Write every account's report and return its summary: return, trade counts, risk and the market."""
+    """The summary section of the report: one row of headline figures per account.
+
+    The job also writes the sections on holdings, closed orders and the equity curve.
+    """
     tables = ("accounts", "open_positions", "watchlists", "broker_orders", "run_log", "index_bars")
     return write_report(*read_inputs(spark, data_dir, *tables), as_of.date(), Warehouse.temporary(spark))["summary"]
 
 
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each account's cash, value, total return and number of holdings."""
+    """Per account, what it is worth now, what it has earned and how many holdings it has."""
     return performance.account_summary(*read_inputs(spark, data_dir, "accounts", "open_positions"))
 
 
 def open_positions_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all holdings with typed prices and profit, marking those that no rule will ever sell."""
+    """Every holding with its figures as numbers, and whether a watchlist puts it under the exit rules."""
     return holdings.positions_report(*read_inputs(spark, data_dir, "open_positions", "watchlists"))
 
 
 def trade_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each account's runs and its logged buys, sells and skips."""
+    """Per account, how often it ran and how often it bought, sold or skipped."""
     return performance.action_counts(*read_inputs(spark, data_dir, "accounts", "run_log"))
 
 
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each account's portfolio value run by run, beside its starting cash."""
+    """Per run, the account's portfolio value and starting cash, ready to be charted."""
     return performance.equity_curve(read_input(spark, data_dir, "run_log"))
 
 
 def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each account's peak, lowest value and the spread between them."""
+    """Per account with at least two runs, the highest and lowest value that it has logged and the gap in percent."""
     return performance.risk_metrics(read_input(spark, data_dir, "run_log"))
 
 
 def running_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each account's worst fall from an earlier peak, and when it recovered."""
+    """Per account, the deepest loss that someone who joined at a peak would have sat through."""
     return performance.worst_drawdown(read_input(spark, data_dir, "run_log"))
 
 
 def benchmark_comparison(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Tell for each account whether it beats buying and holding the index since its first run."""
+    """Per account, its return beside what the index fund returned over the same time."""
     accounts, log, index_bars = read_inputs(spark, data_dir, "accounts", "run_log", "index_bars")
     return performance.benchmark_comparison(accounts, log, index_bars, as_of.date())
 
 
 def equity_versus_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay each account's daily equity beside the index, both measured from the account's first day."""
+    """Per account and day, its return so far, the index's, and the difference."""
     return performance.equity_versus_index(*read_inputs(spark, data_dir, "run_log", "index_bars"))
 
 
 def symbol_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total all accounts' holdings per symbol and value them at the latest good trade."""
+    """Per symbol, how much all accounts hold together, at cost and at the market's last good price."""
     return holdings.exposure(*read_inputs(spark, data_dir, "open_positions", "market_trades"))
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely symbols on one watchlist move together, since they are sized as if independent."""
+    """The correlation of daily returns for each two symbols that some account watches together.
+
+    Position sizes ignore it, so a high value means more risk than intended.
+    """
     returns = with_returns(read_clean_bars(spark, data_dir))
     return symbol_correlation.watchlist_correlations(read_input(spark, data_dir, "watchlists"), returns)
 
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group watched symbols that move together, directly or through others, to reveal concentrated risk."""
+    """Each watched symbol with its group of symbols connected by high correlations.
+
+    Holdings within one group amount to a single bet.
+    """
     watchlists = read_input(spark, data_dir, "watchlists")
     return components.correlated_groups(watchlists, watchlist_correlations(spark, data_dir))

@@ -11,37 +11,43 @@ from barflow.sources.inputs import read_clean_bars, read_input
 
 
 def score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join every published score with what the price did next."""
+    """Each published score whose next bar is known, with that bar's return and whether the score was right."""
     scores = signals.final_scores(read_input(spark, data_dir, "model_scores"))
     return evaluation.outcomes(scores, read_clean_bars(spark, data_dir))
 
 
 def best_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two algorithms' accuracy per symbol on the same days and pick the better."""
+    """Per symbol, which algorithm's published scores were right more often on the days that both covered."""
     return evaluation.compare_algorithms(score_outcomes(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give precision, recall, F1 and support per class for every symbol and algorithm."""
+    """Per symbol and algorithm, how well the published scores pick out rises and falls."""
     return evaluation.class_report(score_outcomes(spark, data_dir))
 
 
 def confidence_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the confidence tiers that size positions are borne out by later prices."""
+    """Per algorithm and position size, the hit rate and mean return.
+
+    Larger positions are justified only if they do better.
+    """
     return evaluation.tier_outcomes(score_outcomes(spark, data_dir))
 
 
 def buy_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the number and quality of BUY signals change with the confidence threshold."""
+    """Per algorithm and threshold from 50 to 90 percent, the buys that it would have given and their results."""
     return evaluation.threshold_sweep(score_outcomes(spark, data_dir))
 
 
 def monthly_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track accuracy, ranking power and calibration month by month, to tell when to retrain."""
+    """Per algorithm and month, the accuracy, Brier score and area under the ROC curve.
+
+    A decline is the sign to retrain.
+    """
     outcomes = score_outcomes(spark, data_dir).withColumn("month_start", F.trunc("bar_date", "month"))
     return evaluation.score_quality(outcomes, ["algo", "month_start"])
 
 
 def signal_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how long BUY signals last, since the first HOLD sells the position."""
+    """One row per unbroken run of BUY signals. A position is held no longer than such a run lasts."""
     return signals.buy_spells(signals.final_scores(read_input(spark, data_dir, "model_scores")))

@@ -14,21 +14,21 @@ from barflow.streaming import accounts, bars, trades
 
 
 def stream_bar_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a bar table current as downloaded CSV files arrive."""
+    """The bar table that a stream of CSV downloads builds from nothing."""
     warehouse = Warehouse.temporary(spark)
     bars.file_ingest(stream_input(spark, data_dir, "bar_files"), warehouse).drain()
     return warehouse.bars.read().select("symbol", "bar_date", *OHLCV, "file_id", "fetched_at")
 
 
 def stream_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every symbol's scoring features current as bars, late bars and revisions arrive."""
+    """The table of scoring rows that a stream of daily bars maintains, whatever their order."""
     warehouse = Warehouse.temporary(spark)
     bars.live_features(stream_input(spark, data_dir, "daily_bars"), warehouse).drain()
     return warehouse.live_features.read()
 
 
 def stream_model_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score symbols with their saved models as soon as their new download arrives."""
+    """The signal of each symbol for which a CSV download has arrived, scored on arrival."""
     warehouse = Warehouse.temporary(spark)
     history = clean_history(read_input(spark, data_dir, "daily_bars"), warehouse)
     save_symbol_models(feature_table(history), warehouse)
@@ -37,35 +37,38 @@ def stream_model_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one-minute bars continuously from the trade feed, despite repeated and late trades."""
+    """The minute bars that a stream of trades maintains. A late trade corrects its bar."""
     warehouse = Warehouse.temporary(spark)
     trades.minute_bars(stream_input(spark, data_dir, "market_trades"), warehouse).drain()
     return warehouse.minute_bars.read()
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the table of latest prices from the trade feed."""
+    """The table of newest trades per symbol that a stream of trades maintains."""
     warehouse = Warehouse.temporary(spark)
     trades.latest_prices(stream_input(spark, data_dir, "market_trades"), warehouse).drain()
     return warehouse.latest_prices.read()
 
 
 def stream_exit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert per holding when the trade feed first takes it to its stop-loss or take-profit."""
+    """Per holding, the first trade that reached its stop-loss or take-profit.
+
+    The trading day looks at holdings only once; these alerts cover the hours between.
+    """
     warehouse, positions = Warehouse.temporary(spark), read_input(spark, data_dir, "open_positions")
     trades.exit_alerts(stream_input(spark, data_dir, "market_trades"), positions, warehouse).drain()
     return warehouse.exit_alerts.read()
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each account's pending symbols current from the broker's feed of order changes."""
+    """The open orders per account and symbol that a stream of order changes maintains."""
     warehouse, snapshot = Warehouse.temporary(spark), read_input(spark, data_dir, "broker_orders")
     accounts.pending_symbols(stream_input(spark, data_dir, "order_updates"), snapshot, warehouse).drain()
     return warehouse.pending_symbols.read()
 
 
 def stream_account_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each account's trade counts, latest value and risk figures current as log records arrive."""
+    """The counts, latest value and extremes per account that a stream of run records maintains."""
     warehouse = Warehouse.temporary(spark)
     accounts.account_figures(stream_input(spark, data_dir, "run_log"), warehouse).drain()
     return warehouse.account_figures.read()

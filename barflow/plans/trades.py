@@ -11,25 +11,28 @@ from barflow.sources.warehouse import Warehouse
 
 
 def latest_trade_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's most recent trade, whose price sizes new orders."""
+    """Each symbol's newest trade. Buys are sized at its price, so it is given as reported even if unusable."""
     return trades.latest_prices(read_input(spark, data_dir, "market_trades"))
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll raw trades up into one-minute price bars."""
+    """One price bar per symbol and minute in which it traded, with volume and volume-weighted price."""
     return trades.minute_bars(read_input(spark, data_dir, "market_trades"))
 
 
 def intraday_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature and label table on minute bars, straight from raw trades."""
+    """The same features and label as on daily bars, computed on minute bars and stored."""
     return build_intraday(read_input(spark, data_dir, "market_trades"), Warehouse.temporary(spark))
 
 
 def trade_level_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute rolling and exponential indicators trade by trade, however long a symbol's series is."""
+    """Per trade, its number in its symbol's series and the main indicators up to it."""
     return trades.trade_indicators(read_input(spark, data_dir, "market_trades"))
 
 
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per venue and day how late trades are reported, and so how stale a latest price may be."""
+    """Per venue and day, the delay between a trade and its report, with sketched percentiles.
+
+    It bounds how out of date the latest prices can be.
+    """
     return trades.feed_delay(read_input(spark, data_dir, "market_trades"))

@@ -27,57 +27,63 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every watched symbol of every account its signal and confidence, with defaults where unscored."""
+    """The signal and confidence on which each account acts for each symbol that it watches."""
     watchlists = read_input(spark, data_dir, "watchlists")
     return signals.watchlist_signals(watchlists, _published_scores(spark, data_dir))
 
 
 def stale_order_cancels(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Cancel the open buy orders whose symbol no longer has a BUY signal."""
+    """The cancellations of the day: open buy orders that no current BUY signal backs."""
     stale = orders.stale_orders(read_input(spark, data_dir, "broker_orders"), watchlist_signals(spark, data_dir))
     return Warehouse.temporary(spark).cancel_intents.append(as_of.date(), stale).drop("run_date")
 
 
 def pending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the symbols on which each account still has an open order after stale buys are cancelled."""
+    """Per account and symbol, the open orders that outlast the day's cancellations and so block a new buy."""
     broker_orders = read_input(spark, data_dir, "broker_orders")
     return orders.pending_after_cancels(broker_orders, watchlist_signals(spark, data_dir))
 
 
 def position_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stop-loss, take-profit and signal exits to every watched holding."""
+    """Per watched holding, whether it is sold or kept, and by which rule."""
     positions = read_input(spark, data_dir, "open_positions")
     return decisions.position_exits(watchlist_signals(spark, data_dir), positions)
 
 
 def position_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size every BUY signal in dollars and whole shares from the account's cash at the snapshot."""
+    """Per BUY signal, the dollars and shares that it would get if it were the account's only buy."""
     accounts = read_input(spark, data_dir, "accounts")
     prices = latest_prices(read_input(spark, data_dir, "market_trades"))
     return sizing.snapshot_sizes(watchlist_signals(spark, data_dir), accounts, prices)
 
 
 def execute_trades(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Sell, hold, buy or skip every watched symbol, sizing each buy from the cash that is still left."""
+    """The day's decision on every watched symbol of every account with readable cash.
+
+    The job stores the cancellations, the decisions and the orders that follow from them.
+    """
     book, scores = read_book(spark, data_dir), _published_scores(spark, data_dir)
     return jobs.execute_trades(book, scores, as_of, Warehouse.temporary(spark)).select(*decisions.DECISION_COLUMNS)
 
 
 def order_intents(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Write the day's market orders in the sequence in which each account sends them."""
+    """The stored market orders of the day, numbered per account in watchlist order."""
     intents = decisions.order_intents(_decisions(spark, data_dir))
     stored = Warehouse.temporary(spark).order_intents.append(as_of.date(), intents)
     return stored.select(*signals.PAIR, "run_date", "send_no", "side", "qty", "order_type", "time_in_force")
 
 
 def decision_log_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Render each decision as the record and action text that the run log stores."""
+    """The day's decisions in the wording of the run log."""
     worded = decisions.with_action_text(_decisions(spark, data_dir), as_of.isoformat())
     return decisions.log_records(worded).drop("list_rank")
 
 
 def daily_trading_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the trading day for all accounts from published scores, and describe each one's log record."""
+    """Per account that is due, a summary of its trading day on published scores.
+
+    The job skips weekends and accounts that have already run, and logs one record for each of the others.
+    """
     return jobs.run_day(
         read_book(spark, data_dir),
         partial(_published_scores, spark, data_dir),
@@ -88,7 +94,10 @@ def daily_trading_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 
 def daily_run_from_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the trading day end to end, from raw bars and saved models to decisions, orders and the log."""
+    """The decisions of a trading day whose signals come from the saved per-symbol models.
+
+    The models are trained and saved first. A symbol that they cannot score holds.
+    """
     warehouse, bars = Warehouse.temporary(spark), read_clean_bars(spark, data_dir)
     training.save_symbol_models(feature_table(bars), warehouse)
     jobs.run_day(read_book(spark, data_dir), partial(scoring.generate_signals, bars, warehouse), as_of, warehouse)
@@ -96,7 +105,7 @@ def daily_run_from_models(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def submit_broker_orders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Deliver the day's cancellations and orders to a file gateway, in order and exactly once."""
+    """One receipt per cancellation and order of the day, after handing them to a file gateway."""
     warehouse = Warehouse.temporary(spark)
     jobs.execute_trades(read_book(spark, data_dir), _published_scores(spark, data_dir), as_of, warehouse)
     return delivery.deliver(warehouse, as_of.date(), FolderBroker(warehouse.path("gateway")))

@@ -1,9 +1,11 @@
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from barflow.cli import main
+from barflow.plans.catalog import QUERIES
 
 
 def test_from_downloads_to_the_report(spark, data_dir, warehouse, tmp_path):
@@ -37,3 +39,8 @@ def test_a_named_query_is_written_where_asked(spark, data_dir, tmp_path):
 def test_training_without_features_fails_instead_of_saving_no_models(spark, warehouse):
     with pytest.raises(FileNotFoundError):
         main(["train", "--warehouse", warehouse.root])
+
+
+def test_every_named_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(QUERIES)
