@@ -108,6 +108,12 @@ def _quarantine_accounts(accounts: DataFrame, warehouse: Warehouse) -> None:
 def _cancel_and_decide(
     book: Book, signals: DataFrame, run_time: datetime, warehouse: Warehouse, unquoted_shares: int
 ) -> DataFrame:
-    warehouse.cancel_intents.append(run_time.date(), stale_orders(book.orders, signals))
+    """Journal the cancellations, then the decisions, of the accounts that have not got that far today."""
+    day = run_time.date()
+    settled = warehouse.decisions.read(day)[["account_id"]].union(warehouse.run_log_json.read(day)[["account_id"]])
+    stale = stale_orders(book.orders, signals).join(settled, "account_id", "left_anti")
+    warehouse.cancel_intents.append(day, stale)
+
     decided = decisions.with_action_text(decisions.decide(signals, book, unquoted_shares), run_time.isoformat())
-    return warehouse.decisions.append(run_time.date(), decided)
+    # An account's decisions share a file, so a stop leaves either all of them or none.
+    return warehouse.decisions.append(day, decided.repartition("account_id"))

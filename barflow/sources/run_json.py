@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.partitioning import on_all_cores
@@ -35,34 +35,30 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _parse_array(text: Column) -> Column:
-    """A two-element array that starts with the file's runs, if the text is exactly one JSON value.
+def _with_runs(files: DataFrame) -> DataFrame:
+    """Add ``runs``, which is null unless the text is exactly one JSON array. Non-objects in it become null.
 
     Spark's parsers ignore whatever follows the first value, so the text is framed with a closing element
     that they only reach if nothing else does. One wrongly typed value makes ``from_json`` give up a whole
     list; such files are read again as variants, where it only costs its own field.
     """
-    document = F.concat(F.lit('{"framed":['), text, F.lit(",[]]}"))
+    document = F.concat(F.lit('{"framed":['), "json_text", F.lit(",[]]}"))
     schema = f"array<{FILE_SCHEMA}>"
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
-    strict = F.from_json(document, f"framed {schema}, damaged string", options)
+    parsed = files.withColumn("strict", F.from_json(document, f"framed {schema}, damaged string", options))
     lenient = F.try_variant_get(F.try_parse_json(document), "$.framed", schema)
-    return F.when(strict["damaged"].isNull(), strict["framed"]).otherwise(lenient)
+    framed = parsed.withColumn("framed", F.when(F.isnull("strict.damaged"), F.col("strict.framed")).otherwise(lenient))
+    return framed.selectExpr(*files.columns, "IF(size(framed) = 2, framed[0], NULL) AS runs")
 
 
 def parse_entries(files: DataFrame) -> DataFrame:
-    """One row per run, shaped like the run log, or one row with a ``reason`` for an unusable file."""
-    parsed = on_all_cores(files, "file_id").select(
-        "file_id",
-        "account_id",
-        F.expr("coalesce(json_text, '') = '' AS is_empty"),
-        _parse_array(F.col("json_text")).alias("framed"),
-    )
-    checked = parsed.selectExpr(
-        "file_id",
-        "account_id",
-        "IF(size(framed) = 2, framed[0], NULL) AS runs",
-        """CASE WHEN is_empty THEN 'empty'
+    """One row per run, shaped like the run log. A file without runs gives one row with a null ``entry_no``.
+
+    That row's ``reason`` says what is wrong with the file, unless it is just an empty array.
+    """
+    checked = _with_runs(on_all_cores(files, "file_id")).selectExpr(
+        "*",
+        """CASE WHEN coalesce(json_text, '') = '' THEN 'empty'
                 WHEN runs IS NULL OR exists(runs, run -> run IS NULL) THEN 'not_an_array_of_objects'
            END AS reason""",
     )

@@ -22,7 +22,7 @@ from pyarrow import fs
 T = TypeVar("T")
 
 # Answers that say nothing about the request itself, which may therefore be sent again.
-_RETRYABLE_CLIENT_ERRORS = (401, 408, 425, 429)
+_RETRYABLE_CLIENT_ERRORS = (401, 408, 409, 425, 429)
 
 
 class MarketData(Protocol):

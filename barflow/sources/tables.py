@@ -37,7 +37,7 @@ class _Table:
 
 
 class Journal(_Table):
-    """An append-only table that holds each key at most once."""
+    """An append-only table in which each key is written at most once."""
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
@@ -54,7 +54,7 @@ class Journal(_Table):
 
 
 class DailyJournal(_Table):
-    """An append-only table, partitioned by ``run_date``, that holds each key at most once a day."""
+    """An append-only table, partitioned by ``run_date``, in which each key is written at most once a day."""
 
     def _day(self, run_date: date) -> Journal:
         return Journal(self.spark, f"{self.path}/run_date={run_date}", self.schema, self.keys)

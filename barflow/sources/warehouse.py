@@ -46,7 +46,7 @@ class Warehouse:
 
         self.account_snapshots = daily("account_snapshots", schemas.ACCOUNT_SNAPSHOTS, "account_id")
         self.cancel_intents = daily("cancel_intents", schemas.CANCEL_INTENTS, "order_id")
-        self.decisions = daily("decisions", schemas.DECISIONS, "account_id", "symbol")
+        self.decisions = daily("decisions", schemas.DECISIONS, "account_id")
         self.order_intents = daily("order_intents", schemas.ORDER_INTENTS, "account_id", "symbol")
         self.broker_receipts = daily("broker_receipts", schemas.BROKER_RECEIPTS, "message_id")
         self.run_log_json = daily("outbox/log_files.parquet", schemas.LOG_FILES, "account_id")

@@ -79,6 +79,18 @@ def test_a_restart_finishes_the_original_decisions_although_the_cash_has_moved(b
     assert warehouse.order_intents.read(TODAY).count() == 6
 
 
+@pytest.mark.parametrize("job", ["run_day", "execute_trades"])
+def test_an_account_that_has_decided_does_not_act_on_later_changes(spark, book, scores, warehouse, job):
+    def run(book):
+        getattr(trading, job)(book, (lambda: scores) if job == "run_day" else scores, MONDAY, warehouse)
+        journals = (warehouse.decisions, warehouse.order_intents, warehouse.cancel_intents)
+        return [tuples(journal.read(TODAY)) for journal in journals]
+
+    morning = run(replace(book, watchlists=book.watchlists.where("symbol != 'BUY1'")))
+    placed_by_hand = frame(spark, schemas.BROKER_ORDERS, [(4, 1, "Y", "buy", "new")])
+    assert run(replace(book, orders=book.orders.union(placed_by_hand))) == morning
+
+
 @pytest.mark.parametrize("days_back", [1, 2])
 def test_weekends_score_and_write_nothing(book, warehouse, days_back):
     assert trading.run_day(book, stop, MONDAY - timedelta(days_back), warehouse).isEmpty()
