@@ -61,8 +61,8 @@ def _with_exit_rules(signals: DataFrame, positions: DataFrame, how: str) -> Data
     holdings = positions.select(
         *PAIR, whole_number("qty").alias("qty"), plain_decimal("unrealized_plpc").alias("pnl")
     ).selectExpr(*PAIR, "IF(qty > 0, qty, NULL) AS qty", "pnl", "true AS is_held")
-    judged = signals.join(holdings, PAIR, how).withColumn("bound_reached", exit_reason("pnl"))
-    return judged.selectExpr(
+    held = signals.join(holdings, PAIR, how).withColumn("bound_reached", exit_reason("pnl"))
+    return held.selectExpr(
         "* EXCEPT (is_held, bound_reached)",
         """CASE WHEN is_held IS NULL THEN NULL
                 WHEN qty IS NULL OR pnl IS NULL THEN 'invalid'
@@ -84,9 +84,9 @@ def decide(signals: DataFrame, book: Book, unquoted_shares: int = sizing.UNQUOTE
     Holdings follow the exit rules. Any other BUY signal is bought unless an order is pending on it.
     """
     # Orders on a symbol with a BUY are never stale, so any open order there is a pending one.
-    pending = open_orders(book.orders).selectExpr(*PAIR, "true AS is_pending").distinct()
-    funded = sizing.with_quotes(signals, book.prices).join(sizing.readable_cash(book.accounts), "account_id")
-    rows = _with_exit_rules(funded, book.positions, "left").join(pending, PAIR, "left")
+    pending = open_orders(book.orders).select(*PAIR).distinct().selectExpr("*", "true AS is_pending")
+    ruled = _with_exit_rules(signals, book.positions, "left").join(pending, PAIR, "left")
+    rows = sizing.with_quotes(ruled, book.prices).join(sizing.readable_cash(book.accounts), "account_id")
     flagged = rows.selectExpr("*", "reason IS NULL AND trade_signal = 'BUY' AND is_pending IS NULL AS is_sized")
     return sizing.spend_in_order(flagged, unquoted_shares).selectExpr(
         *PAIR,

@@ -21,7 +21,7 @@ BLOCK_SIZE = 256
 
 def positions_report(positions: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Every holding with typed figures. No exit rule ever looks at one that is not ``is_watched``."""
-    watched = watchlists.selectExpr(*PAIR, "true AS is_watched").distinct()
+    watched = watchlists.select(*PAIR).distinct().selectExpr("*", "true AS is_watched")
     return positions.join(watched, PAIR, "left").select(
         *PAIR,
         plain_decimal("qty").alias("qty"),

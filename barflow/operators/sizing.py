@@ -46,9 +46,9 @@ def snapshot_sizes(
 def spend_in_order(rows: DataFrame, unquoted_shares: int = UNQUOTED_SHARES) -> DataFrame:
     """Add ``dollars`` and ``shares`` to the rows flagged ``is_sized``, each from the cash that is still left.
 
-    Whole shares make every buy depend on the one before it, which no window can express. An account's buys,
+    Whole shares make every buy depend on the one before it, which no window can express. An account's rows,
     at most one per symbol, are therefore sorted by ``list_rank`` and streamed through one task that remembers
-    a single number. All other rows are spread evenly and pass through.
+    a single number.
     """
 
     def spend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,6 +68,5 @@ def spend_in_order(rows: DataFrame, unquoted_shares: int = UNQUOTED_SHARES) -> D
                     cash_left -= affordable * price
             yield batch.append_column("dollars", pa.array(dollars)).append_column("shares", pa.array(shares))
 
-    spread = rows.repartition("account_id", F.expr("IF(is_sized, NULL, symbol)"))
     schema = rows.selectExpr("*", "double(NULL) AS dollars", "bigint(NULL) AS shares").schema
-    return spread.sortWithinPartitions("account_id", "list_rank").mapInArrow(spend, schema)
+    return rows.repartition("account_id").sortWithinPartitions("account_id", "list_rank").mapInArrow(spend, schema)

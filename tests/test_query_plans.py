@@ -34,6 +34,16 @@ def test_unused_indicators_cost_no_window(spark, data_dir, plan_of):
     assert count("Window", plan_of(QUERIES["return_features"](spark, data_dir))) == 1
 
 
+def test_decisions_need_no_broadcast_and_reuse_their_partitioning(spark, data_dir, plan_of, as_if_large):
+    plan = plan_of(QUERIES["decision_log_records"](spark, data_dir))
+    shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert count("BroadcastExchange", plan) == 0
+    # Both sides of the join with the cash; sizing the buys adds none.
+    assert shuffle_keys.count("account_id") == 2
+    # Watchlists, signals, positions and open orders, once each.
+    assert sum(keys.startswith("account_id, symbol") for keys in shuffle_keys) == 4
+
+
 def test_a_date_range_reaches_the_scan(spark, data_dir, plan_of):
     plan = plan_of(bars.between(read_clean_bars(spark, data_dir), date(2020, 1, 1), date(2021, 1, 1)))
     assert "GreaterThanOrEqual(bar_date,2020-01-01), LessThan(bar_date,2021-01-01)" in plan
