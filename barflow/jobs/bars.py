@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barflow import rules
 from barflow.operators import bars
-from barflow.scratch import materialize
+from barflow.scratch import materialize, scope
 from barflow.session import run_together
 from barflow.sources import bar_csv
 from barflow.sources.warehouse import Warehouse
@@ -32,12 +32,13 @@ def clean_history(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def ingest_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the bar table with the bars of CSV files, and the quarantine with their invalid lines."""
-    lines = materialize(bar_csv.parse_lines(files))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.rejected_lines.replace(bar_csv.rejected_lines(lines)),
-        lambda: warehouse.bars.replace(bar_csv.accepted_bars(lines)),
-    )
+    with scope(warehouse.spark):
+        lines = materialize(bar_csv.parse_lines(files))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.rejected_lines.replace(bar_csv.rejected_lines(lines)),
+            lambda: warehouse.bars.replace(bar_csv.accepted_bars(lines)),
+        )
     return warehouse.bars.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from barflow.jobs.bars import quarantine_bars
 from barflow.operators import features, trades
 from barflow.operators.bars import clean_bars
-from barflow.scratch import cached, materialize
+from barflow.scratch import cached, materialize, scope
 from barflow.session import run_together
 from barflow.sources.warehouse import Warehouse
 
@@ -46,4 +46,5 @@ def refresh(warehouse: Warehouse) -> DataFrame:
 
 def build_intraday(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the feature table on minute bars."""
-    return warehouse.publish("intraday_features", trades.intraday_features(feed))
+    with scope(warehouse.spark):
+        return warehouse.publish("intraday_features", trades.intraday_features(feed))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from barflow.operators import runs
-from barflow.scratch import materialize
+from barflow.scratch import materialize, scope
 from barflow.session import run_together
 from barflow.sources import run_json
 from barflow.sources.warehouse import Warehouse
@@ -15,13 +15,14 @@ from barflow.sources.warehouse import Warehouse
 
 def ingest_uploads(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the table of uploaded runs with every entry of the usable files; set the others aside."""
-    entries = materialize(run_json.parse_entries(files))
-    unusable = entries.where("reason IS NOT NULL").select("file_id", "account_id", "reason")
-    uploaded, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.publish("uploaded_runs", entries.where("entry_no IS NOT NULL").drop("reason")),
-        lambda: warehouse.publish("quarantine/log_files", unusable),
-    )
+    with scope(warehouse.spark):
+        entries = materialize(run_json.parse_entries(files))
+        unusable = entries.where("reason IS NOT NULL").select("file_id", "account_id", "reason")
+        uploaded, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.publish("uploaded_runs", entries.where("entry_no IS NOT NULL").drop("reason")),
+            lambda: warehouse.publish("quarantine/log_files", unusable),
+        )
     return uploaded
 
 
@@ -48,4 +49,5 @@ def whole_log(warehouse: Warehouse, earlier_log: DataFrame | None = None) -> Dat
 
 def export_json(log: DataFrame, warehouse: Warehouse, exported_at: datetime) -> DataFrame:
     """Replace the export with the log as JSON files, as a ``log_files`` input under ``export/``."""
-    return warehouse.publish("export/log_files.parquet", run_json.files_per_account(log, exported_at))
+    with scope(warehouse.spark):
+        return warehouse.publish("export/log_files.parquet", run_json.files_per_account(log, exported_at))

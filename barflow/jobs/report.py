@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from barflow.operators import performance
 from barflow.operators.holdings import positions_report
 from barflow.operators.orders import recent_closed_orders
+from barflow.scratch import scope
 from barflow.sources.warehouse import Warehouse
 
 
@@ -23,10 +24,11 @@ def write_report(
     warehouse: Warehouse,
 ) -> dict[str, DataFrame]:
     """Write the report's four sections for `report_date` and return them by name."""
-    sections = {
-        "summary": performance.report_summary(accounts, positions, log, index_bars, report_date),
-        "open_positions": positions_report(positions, watchlists),
-        "closed_orders": recent_closed_orders(orders),
-        "equity_curve": performance.equity_curve(log),
-    }
-    return warehouse.publish_all(f"reports/performance/{report_date}", sections)
+    with scope(warehouse.spark):
+        sections = {
+            "summary": performance.report_summary(accounts, positions, log, index_bars, report_date),
+            "open_positions": positions_report(positions, watchlists),
+            "closed_orders": recent_closed_orders(orders),
+            "equity_curve": performance.equity_curve(log),
+        }
+        return warehouse.publish_all(f"reports/performance/{report_date}", sections)

@@ -13,7 +13,7 @@ from barflow.jobs import bars as bar_jobs
 from barflow.jobs import features as feature_jobs
 from barflow.models import evaluation, per_symbol, pooled
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
-from barflow.scratch import materialize
+from barflow.scratch import materialize, scope
 from barflow.session import run_together
 from barflow.sources import storage
 from barflow.sources.warehouse import Warehouse
@@ -42,14 +42,15 @@ def train_per_symbol(
     The reports give each chosen model's scores per class and its most important features, and list the
     symbols of `universe` that had too little history to train on.
     """
-    chosen = save_symbol_models(features, warehouse, settings)
-    models = warehouse.models.read()
-    reports = {
-        "class_scores": evaluation.class_report(per_symbol.holdout_scores(chosen)),
-        "top_features": per_symbol.top_features(models),
-        "untrained_symbols": universe.select("symbol").distinct().join(models, "symbol", "left_anti"),
-    }
-    warehouse.publish_all("reports/training", reports)
+    with scope(warehouse.spark):
+        chosen = save_symbol_models(features, warehouse, settings)
+        models = warehouse.models.read()
+        reports = {
+            "class_scores": evaluation.class_report(per_symbol.holdout_scores(chosen)),
+            "top_features": per_symbol.top_features(models),
+            "untrained_symbols": universe.select("symbol").distinct().join(models, "symbol", "left_anti"),
+        }
+        warehouse.publish_all("reports/training", reports)
     return models
 
 
@@ -87,7 +88,8 @@ def retrain(
             logger.info("retraining %s: stage %s is already done", label, name)
             continue
         try:
-            stage()
+            with scope(warehouse.spark):
+                stage()
         except Exception as error:
             raise StageFailed(f"retraining stopped at stage '{name}'") from error
         if label:

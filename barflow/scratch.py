@@ -47,7 +47,7 @@ def new_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders made inside the block when it ends, so that a long stream leaves none behind."""
+    """Remove the folders made inside the block when it ends, so that a long session does not pile them up."""
     own_folder = new_folder(spark)
     token = _enclosing_scope.set(own_folder)
     try:
