@@ -57,6 +57,9 @@ class BytePairs:
         self._spelling = {ord(letter): "".join(self._split_fully(letter)) for letter in _LETTERS}
         self._spelling[ord(" ")] = "".join(self._split_fully(" a"))[:-1]
         self._punctuation = _byte_set(set(string.punctuation + string.whitespace) - set("".join(self.added_ids)))
+        # Bytes C2, E1, E2 and E3 may begin white space outside ASCII, and an added token ends the text before it.
+        no_word = [*range(33), 0xC2, 0xE1, 0xE2, 0xE3, *(token.encode()[0] for token in self.added_ids)]
+        self._word_starts = ~_byte_set(map(chr, no_word))
         self._packed_ids = lru_cache(_REMEMBERED_STRETCHES)(self._pack_ids)
 
     def pre_tokens(self, texts: pa.Array) -> Tokens:
@@ -83,9 +86,7 @@ class BytePairs:
         padded = np.pad(data, 2)
         second_last, last, following = padded[:-4], padded[1:-3], padded[3:-1].copy()
         following[bounds[bounds > 0] - 1] = 0
-        # Bytes C2, E1, E2 and E3 may begin white space outside ASCII.
-        surely_visible = ~_byte_set([*map(chr, range(33)), *"\xc2\xe1\xe2\xe3"])
-        last_space = _byte_set(string.whitespace)[data] & surely_visible[following]
+        last_space = _byte_set(string.whitespace)[data] & self._word_starts[following]
         after_letter = _byte_set(string.ascii_letters)[last] | (second_last == 0xC3) & (last | 0x20 != 0xB7)
         begins = last_space | after_letter & self._punctuation[data]
         begins[1:] |= (last_space & (data != 32))[:-1]
