@@ -23,11 +23,16 @@ def plan_sequences(counts: np.ndarray) -> list[Pattern]:
     """Patterns that hold exactly ``counts[length]`` pieces of each length; the last index is the capacity.
 
     From the longest length down, the gap beside a piece is filled exactly by one, two or three others. Lengths
-    without an exact complement are left to best fit.
+    without an exact complement are left to best fit. A piece of over half the capacity needs a sequence of its own
+    anyway, so it takes its best fit at once, before shorter pieces have used each other up.
     """
     capacity, stock, patterns = len(counts) - 1, _Stock(counts), []
     for length in range(capacity, 0, -1):
-        while stock.counts[length] and (pieces := stock.fill_around(length, capacity)):
+        while stock.counts[length]:
+            pieces = stock.fill_around(length, capacity)
+            if not pieces and 2 * length <= capacity:
+                break
+            pieces = pieces or stock.fill_tightly(length, capacity)
             patterns.append(Pattern(pieces, stock.consume(pieces)))
     return patterns + best_fit(stock.counts)
 
@@ -72,6 +77,15 @@ class _Stock:
                     return pieces
         return None
 
+    def fill_tightly(self, length: int, capacity: int) -> Counter[int]:
+        """One piece of `length`, and again and again the longest one that still fits."""
+        pieces, gap = Counter([length]), capacity - length
+        for other in np.flatnonzero(self.counts[: gap + 1])[::-1].tolist():
+            if copies := min(int(self.counts[other]), gap // other):
+                pieces[other] = copies
+                gap -= copies * other
+        return pieces
+
     def consume(self, pieces: Counter[int]) -> int:
         """Take out `pieces` as often as they are all in stock, and return how often that is."""
         repeats = min(int(self.counts[length]) // copies for length, copies in pieces.items())
