@@ -1,7 +1,7 @@
 """A generative model of noisy voters, for labelling data that nobody has labelled (Ratner et al., 2016).
 
-Each voter fires or abstains. Given the hidden class, its vote depends on one other voter, its parent in the tree
-that captures most of their correlation (Chow and Liu, 1968). Voters that echo each other therefore count once.
+Each voter fires or abstains. Given the hidden class, its vote may depend on one other voter, its parent in the
+forest that captures most of their correlation (Chow and Liu, 1968). Voters that echo each other then count once.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ import numpy as np
 
 _SMOOTHING = 0.1
 
+# Two voters are linked only if, given the class, one removes this share of the uncertainty about the other.
+# Weaker links would let the model explain away the very agreement that reveals the class.
+_MIN_DEPENDENCE = 0.2
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -24,8 +28,8 @@ class LabelModel:
         """The posterior log-odds of class 1 for each row of 0/1 votes."""
         voters, prior = np.arange(len(self.parents)), self.joint[..., 0, 0].sum(axis=(1, 2))
         with_parent = self.joint[..., voters, self.parents]
-        # The root is its own parent and depends on the class alone.
-        with_parent[..., 0] = with_parent[..., 0].sum(axis=2, keepdims=True)
+        # A root is its own parent and depends on the class alone.
+        with_parent = np.where(self.parents == voters, with_parent.sum(axis=2, keepdims=True), with_parent)
         log_chance = np.log(with_parent / with_parent.sum(axis=1, keepdims=True))
         evidence = (log_chance[1] - log_chance[0])[votes, votes[:, self.parents], voters]
         return np.log(prior[1] / prior[0]) + evidence.sum(axis=1)
@@ -36,8 +40,8 @@ class LabelModel:
         return fired[1] / fired.sum(axis=0)
 
     def dependence(self) -> np.ndarray:
-        """The mutual information of each two voters given the class, in nats."""
-        return _conditional_information(self.joint)
+        """The mutual information of each two voters given the class, as a share of the greater entropy."""
+        return _dependence(self.joint)
 
 
 def fit_label_model(
@@ -52,7 +56,7 @@ def fit_label_model(
         by_class = np.stack([1 - beliefs, beliefs]) * weights
         joint = np.einsum("yn,ani,bnj->yabij", by_class, states, states, optimize=True) + _SMOOTHING
         joint /= joint.sum(axis=(0, 1, 2))
-        model = LabelModel(joint, _spanning_tree(_conditional_information(joint)))
+        model = LabelModel(joint, _spanning_forest(_dependence(joint)))
         beliefs = np.where(known, beliefs, logistic(model.log_odds(votes)))
     return model
 
@@ -62,16 +66,20 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _conditional_information(joint: np.ndarray) -> np.ndarray:
-    apart = joint.sum(axis=2, keepdims=True) * joint.sum(axis=1, keepdims=True) / joint.sum(axis=(1, 2), keepdims=True)
-    return (joint * np.log(joint / apart)).sum(axis=(0, 1, 2))
+def _dependence(joint: np.ndarray) -> np.ndarray:
+    first, second, prior = (joint.sum(axis=axes, keepdims=True) for axes in (2, 1, (1, 2)))
+    apart, entropies = first * second / prior, -(first * np.log(first / prior)).sum(axis=(0, 1, 2))[:, 0]
+    information = (joint * np.log(joint / apart)).sum(axis=(0, 1, 2))
+    return information / np.maximum.outer(entropies, entropies)
 
 
-def _spanning_tree(strength: np.ndarray) -> np.ndarray:
-    """Each node's parent in the strongest tree rooted at node 0."""
-    parents, joined = np.zeros(len(strength), np.int64), np.arange(len(strength)) == 0
+def _spanning_forest(strength: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the strongest spanning tree, or itself where that link is too weak."""
+    parents, joined = np.arange(len(strength)), np.arange(len(strength)) == 0
     while not joined.all():
         outward = np.where(joined[:, None] & ~joined, strength, -np.inf)
         parent, child = np.unravel_index(outward.argmax(), outward.shape)
-        parents[child], joined[child] = parent, True
+        joined[child] = True
+        if strength[parent, child] >= _MIN_DEPENDENCE:
+            parents[child] = parent
     return parents

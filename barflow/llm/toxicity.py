@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from barflow.llm.kernels import TextKernel, map_texts, text_function
 from barflow.llm.label_model import LabelModel, fit_label_model, logistic
 from barflow.llm.shingles import minima, shingle_sets
 from barflow.llm.stored import Stored
-from barflow.llm.toxicity_voters import DENSE_SHARE, PATTERNS, WORD_LISTS, Voters, find_entries, plain_words
+from barflow.llm.toxicity_voters import DENSE_SHARE, PATTERNS, WORD_LISTS, Hits, Voters, find_entries, plain_words
 
 # A term is mined if this share of its uses is toxic and the log-likelihood ratio against chance is high enough.
 _MIN_PRECISION = 0.8
@@ -39,19 +40,23 @@ _SUMMARIES = 4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the presence of `terms`, with the `voters` and the `label_model` that taught it."""
+    """A linear classifier over the presence of `terms`, with the `voters` and the `label_model` that taught it.
+
+    A term that is not `telling` turned out to be mostly harmless in this corpus, and its matches are ignored.
+    """
 
     terms: list[str]
+    telling: np.ndarray
     weights: np.ndarray
     voters: Voters
     label_model: LabelModel
 
     def score(self) -> Column:
         """The probability that the whole ``text`` is toxic. A null or empty text scores like any without a term."""
-        terms, weights = self.terms, self.weights
+        terms, telling, weights = self.terms, self.telling, self.weights
 
         def score(texts: pa.Array) -> pa.Array:
-            row, feature, value = _features(texts, terms)
+            row, feature, value = _features(_hits(texts, terms), telling, len(texts))
             return pa.array(logistic(np.bincount(row, weights[feature] * value, len(texts))))
 
         return _of_text(score, "double")
@@ -76,9 +81,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
 
         posteriors = logistic(label_model.log_odds(votes) + np.nan_to_num(2 * sample.labels - 1) * _LABEL_LOG_ODDS)
         mined = sample.mine_lists(posteriors, np.ones_like(sample.labelled), max_terms)
-        terms = sorted({*mined["certain_words"], *mined["certain_stems"], *" ".join(WORD_LISTS.values()).split()})
-        weights = _fit_logistic(*sample.features(terms), posteriors, sample.weights, _SUMMARIES + len(terms))
-    return ToxicityModel(terms, weights, voters, label_model)
+        terms = sorted({*chain(*mined.values(), *map(str.split, WORD_LISTS.values()))})
+        hits = sample.hits(terms)
+    telling = np.bincount(hits.entry, (sample.weights * (posteriors - 0.5))[hits.text], len(terms)) >= 0
+    telling &= ~np.isin(terms, WORD_LISTS["courtesy"].split())
+    features = _features(hits, telling, len(posteriors))
+    weights = _fit_logistic(*features, posteriors, sample.weights, _SUMMARIES + len(terms))
+    return ToxicityModel(terms, telling, weights, voters, label_model)
 
 
 class _Sample:
@@ -131,18 +140,17 @@ class _Sample:
             lists[f"{grade}_{form}"].append(term)
         return lists
 
-    def features(self, terms: list[str]) -> list[np.ndarray]:
-        """The row, feature and value of each non-zero input of the classifier."""
+    def hits(self, terms: list[str]) -> Hits:
+        """The matches of `terms` in all texts."""
         ids = self._ids
 
         def extract(batches):
             for batch in batches:
-                text, feature, value = _features(batch["text"], terms)
-                rows = np.searchsorted(ids, batch["doc_id"].to_numpy())
-                yield pa.record_batch({"row": rows[text], "feature": feature, "value": value})
+                hits, rows = _hits(batch["text"], terms), np.searchsorted(ids, batch["doc_id"].to_numpy())
+                yield pa.record_batch(hits._replace(text=rows[hits.text])._asdict())
 
-        table = map_texts(self._rows, extract, "row long, feature long, value double").toArrow()
-        return [column.to_numpy() for column in table.sort_by([("row", "ascending"), ("feature", "ascending")])]
+        table = map_texts(self._rows, extract, "text long, entry long, times long, share double").toArrow()
+        return Hits(*(column.to_numpy() for column in table.sort_by([(name, "ascending") for name in Hits._fields])))
 
     def _copies(self) -> np.ndarray:
         """About how many near copies of each text the sample holds, itself included."""
@@ -169,13 +177,16 @@ def _fit_to_corpus(docs: DataFrame, voters: Voters, known_votes: np.ndarray, kno
     )
 
 
-def _features(texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hits(texts: pa.Array, terms: list[str]) -> Hits:
+    return find_entries(plain_words(texts), [terms])[0]
+
+
+def _features(hits: Hits, telling: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse inputs: a constant, three measures of how much of a text is listed, and each term's presence."""
-    tokens = plain_words(texts)
-    (hits,) = find_entries(tokens, [terms])
-    density = np.minimum(hits.share(tokens) / (2 * DENSE_SHARE), 1)
-    repeated = np.bincount(hits.text, hits.times, len(texts)) > 1
-    summaries = np.array([np.ones(len(texts)), density, density * repeated, np.log1p(hits.variety(tokens))])
+    hits = hits.where(telling[hits.entry])
+    variety, times, share = hits.totals(n_texts)
+    density = np.minimum(share / (2 * DENSE_SHARE), 1)
+    summaries = np.array([np.ones(n_texts), density, density * (times > 1), np.log1p(variety)])
     feature, text = np.nonzero(summaries)
     return (
         np.r_[text, hits.text],

@@ -42,19 +42,20 @@ _WIDE_PUNCTUATION = "[ -¿ -⁯　-〿]"
 
 
 class Hits(NamedTuple):
-    """For each distinct listed word of each text: the text, the entry that it matches, and its count."""
+    """For each distinct listed word of each text: the text, the matching entry, its count and its share of words."""
 
     text: np.ndarray
     entry: np.ndarray
     times: np.ndarray
+    share: np.ndarray
 
-    def variety(self, tokens: Tokens) -> np.ndarray:
-        """The number of different listed words in each text."""
-        return np.bincount(self.text, minlength=len(tokens.bounds) - 1)
+    def where(self, wanted: np.ndarray) -> Hits:
+        """Some of the hits."""
+        return Hits(*(column[wanted] for column in self))
 
-    def share(self, tokens: Tokens) -> np.ndarray:
-        """The share of each text's words that are listed."""
-        return np.bincount(self.text, self.times, len(tokens.bounds) - 1) / np.maximum(tokens.lengths(), 1)
+    def totals(self, n_texts: int) -> list[np.ndarray]:
+        """For each text: how many different words are listed, how often they occur, and their share of it."""
+        return [np.bincount(self.text, amounts, n_texts) for amounts in (None, self.times, self.share)]
 
 
 def plain_words(texts: pa.Array) -> Tokens:
@@ -67,12 +68,12 @@ def plain_words(texts: pa.Array) -> Tokens:
 
 
 def find_entries(tokens: Tokens, word_lists: Sequence[Sequence[str]]) -> list[Hits]:
-    """The hits of each list. A word matches its own entry, or else that of its shortest listed stem."""
+    """The hits of each list. A word matches its own entry, or else that of its longest listed stem."""
     everything = sorted({entry for entries in word_lists for entry in entries})
     text, code, times = tokens.frequencies(_entry_of(tokens.values, everything) >= 0)
     codes, code = np.unique(code, return_inverse=True)
     found = (_entry_of(tokens.values.take(codes), entries)[code] for entries in word_lists)
-    return [Hits(text[entry >= 0], entry[entry >= 0], times[entry >= 0]) for entry in found]
+    return [Hits(text, entry, times, times / tokens.lengths()[text]).where(entry >= 0) for entry in found]
 
 
 class Voters(NamedTuple):
@@ -88,10 +89,11 @@ class Voters(NamedTuple):
         """For each text, one bit per voter that fires."""
         tokens = plain_words(texts)
         hits = find_entries(tokens, [*map(str.split, WORD_LISTS.values()), *self.learned.values()])
-        votes = [listed.variety(tokens) > 0 for listed in hits[: len(WORD_LISTS)]]
+        totals = [listed.totals(len(texts)) for listed in hits]
+        votes = [variety > 0 for variety, _, _ in totals[: len(WORD_LISTS)]]
         votes += [pc.match_substring_regex(texts, it).to_numpy(zero_copy_only=False) for it in PATTERNS.values()]
-        for listed in hits[len(WORD_LISTS) :]:
-            votes += [listed.variety(tokens) > 0, listed.variety(tokens) > 1, listed.share(tokens) >= DENSE_SHARE]
+        for variety, _, share in totals[len(WORD_LISTS) :]:
+            votes += [variety > 0, variety > 1, share >= DENSE_SHARE]
         return pa.array(np.column_stack(votes) @ (1 << np.arange(len(votes))))
 
     def unpack(self, ballots: np.ndarray) -> np.ndarray:
@@ -102,7 +104,7 @@ class Voters(NamedTuple):
 def _entry_of(terms: pa.Array, entries: Sequence[str]) -> np.ndarray:
     """The place in `entries` that each word matches, or -1."""
     found = pc.index_in(terms, pa.array(entries, pa.string()))
-    for size in sorted({len(entry) - 1 for entry in entries if entry.endswith("*")}):
+    for size in sorted({len(entry) - 1 for entry in entries if entry.endswith("*")}, reverse=True):
         stems = [entry[:-1] if entry[size:] == "*" else None for entry in entries]
         found = pc.coalesce(found, pc.index_in(pc.utf8_slice_codeunits(terms, 0, size), pa.array(stems, pa.string())))
     return found.fill_null(-1).to_numpy().astype(np.int64)
