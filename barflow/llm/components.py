@@ -24,5 +24,6 @@ def component_roots(links: Stored) -> Stored:
         large = edges.toDF("greater", "node").join(around.lookup(), "node")
         large = large.selectExpr("greater AS node", "least(node, root) AS peer")
         below = large.groupBy("node").agg(F.min("peer").alias("root"))
-        small = large.join(around.lookup(below), "node").selectExpr("IF(peer = root, node, peer) AS node", "root AS peer")
+        small = large.join(around.lookup(below), "node")
+        small = small.selectExpr("IF(peer = root, node, peer) AS node", "root AS peer")
         edges = Stored(small.distinct()).rows

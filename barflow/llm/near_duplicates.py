@@ -128,7 +128,8 @@ class _Search:
     def roots(self) -> Stored:
         """The ``root`` of its component for each linked ``node`` that is not itself one."""
         first_roots = component_roots(self._confirmed(self._hub_pairs()))
-        entries = self._entries.join(first_roots.lookup(), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        entries = self._entries.join(first_roots.lookup(), "node", "left")
+        entries = entries.withColumn("root", F.coalesce("root", "node"))
         divided = Stored(entries.groupBy("bucket").agg(F.expr("min(root) < max(root) AS divided")).where("divided"))
         if not divided.count:
             return first_roots
@@ -148,7 +149,8 @@ class _Search:
         ranked = entries.withColumn("hub", F.struct(centrality.alias("centrality"), "node", "size"))
         hubs = Stored(ranked.groupBy("bucket").agg(F.max("hub").alias("hub")))
         size, hub_size = F.col("size"), F.col("hub.size")
-        fitting = entries.join(hubs.lookup(), "bucket").where(self._settings.suffices(F.least(size, hub_size), size, hub_size))
+        sizes_allow = self._settings.suffices(F.least(size, hub_size), size, hub_size)
+        fitting = entries.join(hubs.lookup(), "bucket").where(sizes_allow)
         return fitting.where("node != hub.node").selectExpr("node", "hub.node AS peer")
 
     def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
@@ -177,7 +179,8 @@ class _Search:
         viable = entries.join(Stored(buckets.where("divided")).lookup(), "bucket")
         viable = viable.where(suffices(reach, size, F.col("least_size")))
         peers = viable.select("bucket", F.struct("node", "root", "size", "reach").alias("peer"))
-        pairs = viable.where("root != main_root").join(peers, "bucket").where("peer.root = main_root OR peer.root < root")
+        outsiders = viable.where("root != main_root")
+        pairs = outsiders.join(peers, "bucket").where("peer.root = main_root OR peer.root < root")
         pairs = pairs.where(suffices(F.least(reach, F.col("peer.reach")), size, F.col("peer.size")))
         return pairs.selectExpr("node", "peer.node AS peer")
 

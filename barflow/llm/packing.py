@@ -79,7 +79,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` with its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    grouped = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    grouped = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return grouped.selectExpr(
         "sequence_id",
         "aggregate(parts.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",

@@ -125,4 +125,5 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(places)))
 
     numbered = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(F.sort_array(numbered), covered))
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, 0).otherwise(let(F.sort_array(numbered), covered))

@@ -19,7 +19,8 @@ def shingle_sets(tokens: Tokens, width: int) -> list[np.ndarray]:
     chained = _chain(hashes, width)
     sets = []
     for start, end in zip(tokens.bounds[:-1].tolist(), tokens.bounds[1:].tolist()):
-        own = np.sort(chained[start : end - width + 1] if end - start >= width else _chain(hashes[start:end], end - start))
+        length = end - start
+        own = np.sort(chained[start : end - width + 1] if length >= width else _chain(hashes[start:end], length))
         sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
     return sets
 

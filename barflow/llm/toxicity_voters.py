@@ -83,7 +83,8 @@ class Voters(NamedTuple):
 
     def names(self) -> list[str]:
         """The voters in the order of their bits."""
-        return [*WORD_LISTS, *PATTERNS, *(f"{name}_{test}" for name in self.learned for test in ("any", "two", "dense"))]
+        learned = (f"{name}_{test}" for name in self.learned for test in ("any", "two", "dense"))
+        return [*WORD_LISTS, *PATTERNS, *learned]
 
     def vote(self, texts: pa.Array) -> pa.Array:
         """For each text, one bit per voter that fires."""
