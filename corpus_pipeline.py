@@ -13,9 +13,12 @@ from barflow.llm.corpus import read_documents, read_labels
 from barflow.llm.language_id import fit_languages
 from barflow.llm.near_duplicates import drop_near_duplicates
 from barflow.llm.queries import TOXIC_FROM, packing_manifest, toxicity_of
-from barflow.llm.repeats import strip_repeats
+from barflow.llm.repeats import RepeatSettings, strip_repeats
 from barflow.llm.stored import Stored
 
+# Short enough that a passage of over fifty words is found even where words are short.
+REPEATED_PASSAGES = RepeatSettings(min_bytes=256)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are unlike every language that the corpus names."""
@@ -34,7 +37,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take long repeated passages out of the texts and count ``n_chars`` again. Every row stays."""
-    return strip_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return strip_repeats(docs, REPEATED_PASSAGES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
