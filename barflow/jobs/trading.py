@@ -74,7 +74,7 @@ def run_day(
     run_together(
         warehouse.spark,
         lambda: warehouse.order_intents.append(day, decisions.order_intents(decided)),
-        lambda: warehouse.run_log.append(records),
+        lambda: warehouse.run_log.append(records, periods=[str(day)]),
         lambda: warehouse.run_log_json.append(day, run_json.file_per_run(records, run_time)),
     )
     return day_summary(warehouse, day)

@@ -56,6 +56,7 @@ INPUTS = {
 
 STORED_BARS = f"{DAILY_BARS}, file_id bigint"
 REJECTED_LINES = "file_id bigint, symbol string, line_no int, line string, reason string"
+GOOD_TRADES = "trade_id bigint, symbol string, traded_at timestamp_ntz, price double, shares bigint"
 MINUTE_BARS = f"symbol string, bar_start timestamp_ntz, {_OHLCV}, n_trades bigint, vwap double"
 LATEST_PRICES = "symbol string, trade_id bigint, traded_at timestamp_ntz, price double, usable boolean"
 FEATURES = f"symbol string, bar_date date, {_OHLCV}, {_feature_fields(FEATURE_TABLE_COLUMNS)}"
@@ -71,7 +72,7 @@ ENSEMBLE = """feature_names array<string>, importances array<double>, depth int,
     node_value array<double>"""
 SYMBOL_MODELS = f"""symbol string, algo string, accuracy double, rf_accuracy double, gb_accuracy double,
     n_train bigint, n_test bigint, {ENSEMBLE}"""
-POOLED_CHOICES = "symbol string, best_algo string"
+POOLED_CHOICES = "symbol string, best_algo string, release string"
 SYMBOL_SIGNALS = "symbol string, bar_date date, scored boolean, confidence double, trade_signal string"
 
 # Trading
@@ -85,6 +86,7 @@ DECISIONS = """account_id bigint, symbol string, list_rank int, trade_signal str
     action_text string"""
 ORDER_INTENTS = """account_id bigint, symbol string, send_no int, side string, qty bigint,
     order_type string, time_in_force string"""
+BROKER_ROUTES = "account_id bigint, address string, credential_variable string"
 BROKER_RECEIPTS = """message_id string, account_id bigint, sequence_no int, kind string, symbol string,
     order_id bigint, side string, qty bigint, order_type string, time_in_force string, status string,
     detail string"""
@@ -93,6 +95,9 @@ PENDING_SYMBOLS = """account_id bigint, symbol string, n_orders bigint, n_buys b
     oldest_submitted_at timestamp_ntz"""
 EXIT_ALERTS = """account_id bigint, symbol string, trade_id bigint, traded_at timestamp_ntz, price double,
     pnl double, reason string"""
+RUN_FIGURES = """run_id bigint, account_id bigint, run_time string, run_date date, value double, n_buys bigint,
+    n_sells bigint, n_skips bigint"""
 ACCOUNT_FIGURES = """account_id bigint, n_runs bigint, n_buys bigint, n_sells bigint, n_skips bigint,
     latest_run_time string, latest_value double, peak_value double, lowest_value double,
     drawdown_pct double"""
+ACCOUNT_MONTHS = f"{ACCOUNT_FIGURES}, month string"

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -23,6 +24,12 @@ MAX_FOLDERS = 16
 # Up to this many key values are handed to the Parquet reader as a filter.
 MAX_PUSHED_KEYS = 200
 
+# Files are sorted by a hash bucket of the first key column, so that a reader can skip the pages of other buckets.
+KEY_BUCKETS = 1 << 16
+
+# A superseded folder stays for this many further writes, so that readers which opened it can finish.
+GRACE_WRITES = 16
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -69,6 +76,41 @@ class DailyJournal(_Table):
         return self.read(run_date)
 
 
+@dataclass(frozen=True)
+class PeriodJournal(_Table):
+    """An append-only table, partitioned by the SQL expression `period`, whose rows may arrive for any period.
+
+    Rows with the same key must have the same period. Finding them then takes only that period's files.
+    """
+
+    period: str
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods that `rows` fall into. The calendar bounds their number."""
+        return [row[0] for row in rows.selectExpr(self.period).distinct().collect()]
+
+    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some periods. No other period's files are listed or opened."""
+        names = {name for name in storage.child_names(self.spark, self.path) if name.startswith("period=")}
+        if periods is not None:
+            names &= {f"period={period}" for period in periods}
+        if not names:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+
+    def append(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
+        """Add the rows whose key is not stored yet. Naming their `periods` saves a pass over them."""
+        stored = self.read(self.periods_of(rows) if periods is None else periods)
+        self.record(rows.join(stored, list(self.keys), "left_anti"))
+
+    def record(self, rows: DataFrame) -> None:
+        """Add the rows without looking for stored ones, for a reader that removes copies itself."""
+        dated = rows.selectExpr(*self.columns, f"{self.period} AS period").hint("rebalance", "period")
+        # Under an attempt number of its own, this write cannot commit the finished tasks of one that was killed.
+        writer = dated.write.option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(31))
+        writer.partitionBy("period").parquet(self.path, mode="append")
+
+
 class _Folder(NamedTuple):
     """The output of one write, which takes the place of all writes numbered from `first` on."""
 
@@ -77,30 +119,26 @@ class _Folder(NamedTuple):
     path: str
 
 
+@dataclass(frozen=True)
 class KeyedTable(_Table):
     """A table whose rows are replaced by key, all or nothing. A key may hold several rows.
 
     Every write goes to a new folder named for the versions that it covers: ``v1-7`` is the whole table at
     version 7, and ``v8-8`` the keys that changed next. A folder counts only once Spark has marked it successful.
     A stopped write therefore changes nothing, readers keep the version that they opened, and an upsert writes
-    no more than the changed rows.
+    no more than the changed rows. A writer removes the folders that it wrote itself once they are long superseded.
     """
 
+    # For each folder written through this object, the version at which it was last current.
+    _last_current: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+
     def exists(self) -> bool:
         """Whether any write has succeeded."""
         return bool(self._current_folders())
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
-        folders = self._current_folders()
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(folders[0].path)
-        if len(folders) == 1:
-            return snapshot
-        changes = self._newest_changes(folders[1:])
-        untouched = snapshot.join(changes, list(self.keys), "left_anti")
-        return untouched.selectExpr(*self.columns).union(changes.where("_kept").selectExpr(*self.columns))
+        return self._read("true")
 
     def require(self) -> DataFrame:
         """The current rows, for a job that must not mistake a missing table for an empty one."""
@@ -111,16 +149,20 @@ class KeyedTable(_Table):
     def read_matching(self, wanted: DataFrame, column: str) -> DataFrame:
         """The current rows whose value in `column` occurs in the same column of `wanted`.
 
-        Files are sorted by key. Naming the values, or their range if they are many, lets Parquet skip most.
+        `column` is the first key column. Naming the values' buckets, and the values themselves if they are few,
+        lets Parquet skip the pages of all others.
         """
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        values = wanted.select(column).distinct()
-        listed = [row[0] for row in values.take(MAX_PUSHED_KEYS + 1)]
-        if len(listed) <= MAX_PUSHED_KEYS:
-            return self.read().where(F.col(column).isin(listed))
-        in_range = F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
-        return self.read().where(in_range).join(values, column, "left_semi").selectExpr(*self.columns)
+        values = wanted.select(F.col(column).cast(StructType.fromDDL(self.schema)[column].dataType)).distinct()
+        listed = values.selectExpr(column, self._bucket).take(MAX_PUSHED_KEYS + 1)
+        are_few = len(listed) <= MAX_PUSHED_KEYS
+        buckets = listed if are_few else values.selectExpr(self._bucket).distinct().collect()
+        numbers = ", ".join(str(row["_bucket"]) for row in buckets) or "NULL"
+        rows = self._read(f"_bucket IN ({numbers}) OR _bucket IS NULL")
+        if are_few:
+            return rows.where(F.col(column).isin([row[column] for row in listed]))
+        return rows.join(values, column, "left_semi").selectExpr(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -140,13 +182,31 @@ class KeyedTable(_Table):
             self._compact(folders)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader opens. They may be expired once older readers have finished."""
+        """Folders that no new reader opens. Those of earlier runs may be expired once their readers have finished."""
         current = self._current_folders()
         return [folder.path for folder in self._folders() if current and folder < current[-1] and folder not in current]
 
-    def _newest_changes(self, folders: list[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _kept boolean, _version int")
-        changes = reader.parquet(*(folder.path for folder in folders))
+    @property
+    def _bucket(self) -> str:
+        return f"int(pmod(xxhash64({self.keys[0]}), {KEY_BUCKETS})) AS _bucket"
+
+    def _read(self, buckets: str) -> DataFrame:
+        folders = self._current_folders()
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        snapshot = self._scan(folders[:1], self.schema, buckets)
+        if len(folders) == 1:
+            return snapshot
+        changes = self._newest_changes(folders[1:], buckets)
+        untouched = snapshot.join(changes, list(self.keys), "left_anti")
+        return untouched.selectExpr(*self.columns).union(changes.where("_kept").selectExpr(*self.columns))
+
+    def _scan(self, folders: list[_Folder], schema: str, buckets: str) -> DataFrame:
+        rows = self.spark.read.schema(f"{schema}, _bucket int").parquet(*(folder.path for folder in folders))
+        return rows.where(buckets).drop("_bucket")
+
+    def _newest_changes(self, folders: list[_Folder], buckets: str = "true") -> DataFrame:
+        changes = self._scan(folders, f"{self.schema}, _kept boolean, _version int", buckets)
         if len(folders) == 1:
             return changes
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
@@ -178,6 +238,19 @@ class KeyedTable(_Table):
         return max((folder.version for folder in self._folders()), default=0) + 1
 
     def _write(self, rows: DataFrame, first: int) -> None:
-        writer = rows.sortWithinPartitions(*self.keys).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{first}-{self._next_version()}")
+        version = self._next_version()
+        path = f"{self.path}/v{first}-{version}"
+        writer = rows.selectExpr("*", self._bucket).sortWithinPartitions("_bucket", *self.keys).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._last_current[path] = version
+        self._expire_own_folders(version)
+
+    def _expire_own_folders(self, version: int) -> None:
+        current = {folder.path for folder in self._current_folders()}
+        for path, last_current in list(self._last_current.items()):
+            if path in current:
+                self._last_current[path] = version
+            elif version - last_current > GRACE_WRITES:
+                filesystem, folder = storage.resolve(self.spark, path)
+                filesystem.delete(folder, True)
+                del self._last_current[path]

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow import scratch
 from barflow.session import run_together
 from barflow.sources import schemas
-from barflow.sources.tables import DailyJournal, Journal, KeyedTable
+from barflow.sources.tables import DailyJournal, KeyedTable, PeriodJournal
+
+# The periods by which journals are partitioned. A run's time is free text that usually begins with its date.
+_TRADE_HOUR = "replace(left(string(traded_at), 13), ' ', 'T')"
+_RUN_MONTH = "left(run_time, 7)"
+_RUN_DAY = "coalesce(regexp_substr(run_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}'), 'undated')"
 
 
 class Warehouse:
@@ -26,9 +31,13 @@ class Warehouse:
         def daily(name: str, schema: str, *keys: str) -> DailyJournal:
             return DailyJournal(spark, self.path(name), schema, keys)
 
+        def periodic(name: str, schema: str, period: str, *keys: str) -> PeriodJournal:
+            return PeriodJournal(spark, self.path(name), schema, keys, period)
+
         self.bars = keyed("bars", schemas.STORED_BARS, "symbol", "bar_date")
         self.raw_bars = keyed("raw_bars", schemas.DAILY_BARS, "symbol", "bar_date")
         self.rejected_lines = keyed("quarantine/bar_lines", schemas.REJECTED_LINES, "file_id")
+        self.streamed_trades = periodic("streamed_trades", schemas.GOOD_TRADES, _TRADE_HOUR, "trade_id")
         self.minute_bars = keyed("minute_bars", schemas.MINUTE_BARS, "symbol", "bar_start")
         self.latest_prices = keyed("latest_prices", schemas.LATEST_PRICES, "symbol")
 
@@ -36,12 +45,15 @@ class Warehouse:
         self.feature_audit = keyed("feature_audit", schemas.FEATURE_AUDIT, "symbol")
         self.live_features = keyed("live_features", schemas.LIVE_FEATURES, "symbol")
         self.models = keyed("models", schemas.SYMBOL_MODELS, "symbol")
+        self.pooled_choices = keyed("pooled_choices", schemas.POOLED_CHOICES, "symbol")
         self.signals = keyed("signals", schemas.SYMBOL_SIGNALS, "symbol")
 
         self.orders = keyed("orders", schemas.ORDER_UPDATES, "order_id")
         self.open_orders = keyed("open_orders", schemas.ORDER_UPDATES, "order_id")
         self.pending_symbols = keyed("pending_symbols", schemas.PENDING_SYMBOLS, "account_id", "symbol")
         self.exit_alerts = keyed("exit_alerts", schemas.EXIT_ALERTS, "account_id", "symbol")
+        self.streamed_runs = periodic("streamed_runs", schemas.RUN_FIGURES, _RUN_MONTH, "run_id")
+        self.account_months = keyed("account_months", schemas.ACCOUNT_MONTHS, "account_id", "month")
         self.account_figures = keyed("account_figures", schemas.ACCOUNT_FIGURES, "account_id")
 
         self.account_snapshots = daily("account_snapshots", schemas.ACCOUNT_SNAPSHOTS, "account_id")
@@ -50,7 +62,7 @@ class Warehouse:
         self.order_intents = daily("order_intents", schemas.ORDER_INTENTS, "account_id", "symbol")
         self.broker_receipts = daily("broker_receipts", schemas.BROKER_RECEIPTS, "message_id")
         self.run_log_json = daily("outbox/log_files.parquet", schemas.LOG_FILES, "account_id")
-        self.run_log = Journal(spark, self.path("run_log"), schemas.STORED_RUNS, ("account_id", "run_time"))
+        self.run_log = periodic("run_log", schemas.STORED_RUNS, _RUN_DAY, "account_id", "run_time")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

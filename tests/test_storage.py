@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from barflow import scratch
 from barflow.sources import tables
-from barflow.sources.tables import DailyJournal, Journal, KeyedTable
+from barflow.sources.tables import DailyJournal, Journal, KeyedTable, PeriodJournal
 from tests.builders import frame
 from tests.compare import tuples
 
@@ -67,6 +67,39 @@ def test_read_matching(spark, table, monkeypatch, most_pushed):
     assert tuples(table.read_matching(wanted, "key")) == [("a", 1), ("c", 3)]
 
 
+def test_many_wanted_keys_still_narrow_the_scan(spark, table, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", 1)
+    table.replace(frame(spark, SCHEMA, [("a", 1), ("m", 2), ("z", 3)]))
+    table.upsert(frame(spark, SCHEMA, [("z", 4)]), cleared=frame(spark, SCHEMA, [("a",)]))
+    matching = table.read_matching(frame(spark, "key string", [("a",), ("z",)]), "key")
+    matching.explain("formatted")
+    assert "In(_bucket" in capsys.readouterr().out and tuples(matching) == [("z", 4)]
+
+
+def test_a_writer_expires_its_own_old_folders_and_no_others(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(tables, "GRACE_WRITES", 2)
+    KeyedTable(spark, table.path, SCHEMA, ["key"]).replace(frame(spark, SCHEMA, [("a", 0)]))
+    for step in range(12):
+        opened_earlier = table.read()
+        table.upsert(frame(spark, SCHEMA, [("a", step + 1)]))
+        assert len(list(Path(table.path).iterdir())) <= 8
+    assert (tuples(opened_earlier), tuples(table.read())) == ([("a", 11)], [("a", 12)])
+    assert Path(table.path, "v1-1").exists()
+
+
+def test_an_append_opens_only_its_own_periods_and_commits_no_killed_write(spark, tmp_path):
+    journal = PeriodJournal(spark, str(tmp_path), SCHEMA, ["key"], "left(key, 1)")
+    journal.append(frame(spark, SCHEMA, [("a1", 1)]))
+    rows = frame(spark, SCHEMA, [("a1", 9), ("a2", 2), ("b1", 3)])
+    rows.write.parquet(str(tmp_path / "_temporary" / "0" / "task_202407011300000000_0001_m_000000" / "period=a"))
+    # The unreadable file is made up for the test.
+    (tmp_path / "period=z").mkdir()
+    (tmp_path / "period=z" / "part.parquet").write_text("unreadable")
+    journal.append(rows)
+    assert tuples(journal.read(["a", "b", "c"])) == [("a1", 1), ("a2", 2), ("b1", 3)]
+
+
 def test_in_a_journal_the_first_write_of_a_day_stands(spark, tmp_path):
     journal = DailyJournal(spark, str(tmp_path / "journal"), SCHEMA, ["key"])
     monday, tuesday = date(2024, 7, 1), date(2024, 7, 2)
