@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.parsing import leading_date, plain_decimal, positive_decimal
@@ -11,11 +11,19 @@ from barflow.operators.joins import asof_join
 from barflow.operators.series import Series
 from barflow.operators.signals import PAIR
 from barflow.operators.trades import TRADE_ORDER, good_trades
+from barflow.operators.versions import latest
 from barflow.scratch import materialize
 
 # Shares and costs are added up as decimals, so that fractional lots cancel exactly however many there are.
 _EXACT = "decimal(36, 15)"
 
+# A holding whose fills have more digits than this before the point is counted in larger units, so that even ten
+# billion of them add up within the decimal type.
+_MAX_DIGITS = 11
+
+# Trades are thinned out in stretches of this many minutes before fills look for their quotes.
+_QUOTE_BUCKET_MINUTES = 15
+
 # Holdings that differ from the fills by no more than this many shares agree with them.
 QTY_TOLERANCE = 0.000001
 
@@ -25,8 +33,8 @@ def slippage(orders: DataFrame, feed: DataFrame) -> DataFrame:
     fills = orders.where("side IN ('buy', 'sell')").select(
         "order_id", *PAIR, "side", positive_decimal("filled_avg_price").alias("fill_price"), "submitted_at"
     )
-    quotes = good_trades(feed).drop("shares")
-    quoted = asof_join(fills.where("fill_price IS NOT NULL"), quotes, ["symbol"], "submitted_at", TRADE_ORDER)
+    fills = fills.where("fill_price IS NOT NULL")
+    quoted = asof_join(fills, _possible_quotes(feed, fills), ["symbol"], "submitted_at", TRADE_ORDER)
     return quoted.withColumn("age", seconds_between("traded_at", "submitted_at")).selectExpr(
         "order_id",
         *PAIR,
@@ -39,12 +47,28 @@ def slippage(orders: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _possible_quotes(feed: DataFrame, fills: DataFrame) -> DataFrame:
+    """All good trades of the stretches of time in which their symbol has a fill, and the last of each other one."""
+
+    def bucket(time: str) -> str:
+        minutes = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '2000-01-01 00:00:00', {time})"
+        return f"{minutes} DIV {_QUOTE_BUCKET_MINUTES} AS bucket"
+
+    asked = materialize(fills.selectExpr("symbol", bucket("submitted_at"), "true AS is_asked").distinct())
+    trades = good_trades(feed).selectExpr("* EXCEPT (shares)", bucket("traded_at"))
+    trades = trades.join(asked, ["symbol", "bucket"], "left")
+    apart = trades.selectExpr("* EXCEPT (is_asked)", "IF(is_asked, trade_id, NULL) AS apart")
+    return materialize(latest(apart, ["symbol", "bucket", "apart"], TRADE_ORDER).drop("bucket", "apart"))
+
+
 def realized_profit(orders: DataFrame) -> DataFrame:
     """The profit of every sale against the oldest shares still held from earlier buys.
 
     Lay a holding's buys end to end on a line of shares. Sales use that line up from the left, so running sums
     say which stretch each sale takes, and its cost is the difference of the cumulative cost at both ends. Two
     look-ups per sale thus replace the usual queue of lots, however many lots the sale spans.
+
+    No fill is too large: sums keep 26 digits below those of the holding's largest fill, or 15 after the point.
     """
     ledger = materialize(_share_ledger(orders))
     lots = ledger.where("side = 'buy'").selectExpr(
@@ -60,10 +84,12 @@ def realized_profit(orders: DataFrame) -> DataFrame:
         "qty",
         "price",
         "matched",
+        "qty_unit",
+        "price_unit",
         "inline(array(struct(true AS is_start, used - matched AS place), struct(false AS is_start, used AS place)))",
     )
     placed = asof_join(ends, lots, PAIR, "place", ["lot_start"])
-    sales = placed.groupBy("order_id", *PAIR, "qty", "price", "matched").agg(
+    sales = placed.groupBy("order_id", *PAIR, "qty", "price", "matched", "qty_unit", "price_unit").agg(
         F.expr("double(sum(IF(is_start, -spent_before, spent_before))) AS whole_lots"),
         F.expr("sum(IF(is_start, -1, 1) * double(place - lot_start) * lot_price) AS part_lots"),
         F.expr("max(lot_order_id) FILTER (WHERE is_start) AS first_lot"),
@@ -71,10 +97,10 @@ def realized_profit(orders: DataFrame) -> DataFrame:
     return sales.selectExpr(
         "order_id",
         *PAIR,
-        "double(matched) AS matched_qty",
-        "double(qty - matched) AS unmatched_qty",
-        "IF(matched > 0, whole_lots + part_lots, 0) AS cost",
-        "matched_qty * price AS proceeds",
+        _unscaled("matched", "qty_unit") + " AS matched_qty",
+        _unscaled("qty - matched", "qty_unit") + " AS unmatched_qty",
+        _unscaled("IF(matched > 0, whole_lots + part_lots, 0)", "qty_unit + price_unit") + " AS cost",
+        _unscaled("double(matched) * price", "qty_unit + price_unit") + " AS proceeds",
         "proceeds - cost AS profit",
         "IF(matched > 0, first_lot, NULL) AS first_buy_order_id",
     )
@@ -86,17 +112,18 @@ def _share_ledger(orders: DataFrame) -> DataFrame:
     Shares sold beyond those held stay unmatched for good. Their total is how far buys minus sales have ever
     fallen below zero, so the shares available to a sale are that balance measured from its lowest point.
     """
-    typed = orders.where("side IN ('buy', 'sell')").select(
+    is_fill = positive_decimal("filled_qty").isNotNull() & positive_decimal("filled_avg_price").isNotNull()
+    typed = _with_units(orders.where("side IN ('buy', 'sell')").where(is_fill)).selectExpr(
         *PAIR,
         "submitted_at",
         "order_id",
         "side",
-        positive_decimal("filled_qty", _EXACT).alias("qty"),
-        positive_decimal("filled_avg_price").alias("price"),
-    )
-    fills = typed.where("qty IS NOT NULL AND price IS NOT NULL").selectExpr(
-        "*", f"CAST(qty * price AS {_EXACT}) AS amount"
+        "qty_unit",
+        "price_unit",
+        "qty",
+        "try_cast(filled_avg_price || 'E-' || price_unit AS double) AS price",
     )
+    fills = typed.selectExpr("*", f"CAST(qty * price AS {_EXACT}) AS amount")
     totals = Series.of(fills, PAIR, ["submitted_at", "order_id"]).running(
         bought=(F.sum, F.expr("IF(side = 'buy', qty, 0)")),
         spent=(F.sum, F.expr("IF(side = 'buy', amount, 0)")),
@@ -113,12 +140,34 @@ def _share_ledger(orders: DataFrame) -> DataFrame:
     ).drop("submitted_at", "row_no", "held", "lowest_before", "available")
 
 
+def _with_units(orders: DataFrame) -> DataFrame:
+    """Make ``qty`` the exact filled quantity, and add the powers of ten in which its holding's figures are counted.
+
+    Both powers are 0 unless the holding has a huge fill, so only such fills are aggregated.
+    """
+
+    def digits(amount: str) -> Column:
+        return F.length(F.regexp_extract(amount, "^-?0*([0-9]*)", 1))
+
+    qty_excess = digits("filled_qty") - _MAX_DIGITS
+    amount_excess = qty_excess + F.coalesce(digits("filled_avg_price"), F.lit(0))
+    qty_unit = F.greatest(F.max(qty_excess), F.lit(0))
+    units = orders.where(amount_excess > 0).groupBy(*PAIR).agg(
+        qty_unit.alias("qty_unit"), (F.max(amount_excess) - qty_unit).alias("price_unit")
+    )
+    scaled = orders.join(materialize(units), PAIR, "left").fillna(0, ["qty_unit", "price_unit"])
+    return scaled.selectExpr("* EXCEPT (qty)", f"try_cast(filled_qty || 'E-' || qty_unit AS {_EXACT}) AS qty")
+
+
+def _unscaled(amount: str, unit: str) -> str:
+    return f"IF({amount} = 0, 0D, double({amount}) * pow(10, {unit}))"
+
+
 def position_differences(orders: DataFrame, positions: DataFrame) -> DataFrame:
     """The holdings whose size is not what the account's fills add up to."""
-    signed = plain_decimal("filled_qty", _EXACT)
-    side = F.col("side")
-    net = F.sum(F.when(side == "buy", signed).when(side == "sell", -signed)).cast("double")
-    filled = orders.groupBy(*PAIR).agg(net.alias("net"))
+    counted = _with_units(orders.where("side IN ('buy', 'sell')").where(plain_decimal("filled_qty").isNotNull()))
+    net = _unscaled("sum(IF(side = 'buy', qty, -qty))", "max(qty_unit)")
+    filled = counted.groupBy(*PAIR).agg(F.expr(net).alias("net"))
     held = positions.select(*PAIR, plain_decimal("qty").alias("qty"), F.lit(True).alias("is_held"))
     compared = filled.join(held, PAIR, "full").selectExpr(
         *PAIR,

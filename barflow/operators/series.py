@@ -1,9 +1,9 @@
 """Ordered computations per key where one key may hold more rows than a task should.
 
 A plain window puts all rows of a key into one task. That is fine for daily data, which the calendar bounds,
-but not for a symbol's trades or an account's runs. `Series` counts the rows of each key first. If all keys
-are short it uses plain windows. Otherwise it numbers the rows with a range-partitioned sort, cuts every key
-into slices of equal length and windows each slice on its own, handing it what it needs from earlier ones.
+but not for a symbol's trades or an account's runs. `Series` counts the rows of each key first. Short keys get
+plain windows. The rows of long keys are numbered with a range-partitioned sort and cut into slices of equal
+length, and each slice is windowed on its own, with what it needs from earlier ones.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ DEFAULT_SLICE_ROWS = 16_000
 # Slicing costs a shuffle and a stored copy, which is not worth it for keys up to this many slices long.
 _SLICES_IN_A_SHORT_KEY = 3
 
+# Up to this many long keys are named in the plan; more are kept in a table.
+_MAX_LISTED_KEYS = 1000
+
 # An aggregate that can be applied to its own partial results, such as F.sum, F.min or F.max.
 Fold = Callable[[str], Column]
 
@@ -33,54 +36,67 @@ Windowed = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
 @dataclass(frozen=True)
 class Series:
-    """`rows` with a ``row_no`` that counts each key's rows from 1. Build one with `Series.of`."""
+    """Rows with a ``row_no`` that counts each key's rows from 1. Build one with `Series.of`."""
 
-    rows: DataFrame
+    short: DataFrame
+    long: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
-    slice_rows: int | None
+    slice_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Order the rows of each non-null key. Rows tied on `order` must be copies, and count once."""
-        size = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if rows.groupBy(*keys).count().where(f"count > {size * _SLICES_IN_A_SHORT_KEY}").isEmpty():
-            row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
-            return cls(spread(rows, *keys).distinct().withColumn("row_no", row_no), keys, order, None)
-        return cls(_numbered_by_range(rows.distinct(), keys, order), keys, order, size)
+        spark, short, long = rows.sparkSession, rows, None
+        size = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        long_keys = rows.groupBy(*keys).count().where(f"count > {size * _SLICES_IN_A_SHORT_KEY}").select(*keys)
+        if len(listed := long_keys.limit(_MAX_LISTED_KEYS + 1).toArrow()):
+            are_few = len(listed) <= _MAX_LISTED_KEYS
+            named = spark.createDataFrame(listed, long_keys.schema)
+            long_keys = F.broadcast(named) if are_few else materialize(long_keys)
+            short, long = (rows.join(long_keys, list(keys), how)[rows.columns] for how in ("left_anti", "left_semi"))
+            long = _numbered_by_range(long.distinct(), keys, order)
+        row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+        return cls(spread(short, *keys).distinct().withColumn("row_no", row_no), long, keys, order, size)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        return self.short if self.long is None else self.short.unionByName(self.long)
 
     def running(self, **measures: tuple[Fold, Column | str]) -> Series:
         """Add columns that fold a value over the key's rows so far, as in ``peak=(F.max, "value")``."""
-        rows = self.rows.withColumns({name: as_column(value) for name, (_, value) in measures.items()})
+        values = {name: as_column(value) for name, (_, value) in measures.items()}
 
         def folded(partition: Sequence[str], order: Sequence[str], until: int) -> dict[str, Column]:
             frame = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
             return {name: fold(name).over(frame) for name, (fold, _) in measures.items()}
 
-        if self.slice_rows is None:
-            return replace(self, rows=rows.withColumns(folded(self.keys, self.order, 0)))
+        short = self.short.withColumns(values).withColumns(folded(self.keys, self.order, 0))
+        if self.long is None:
+            return replace(self, short=short)
 
         slices = [*self.keys, "_slice"]
-        rows = rows.selectExpr("*", f"(row_no - 1) div {self.slice_rows} AS _slice")
+        rows = self.long.withColumns(values).selectExpr("*", f"(row_no - 1) div {self.slice_rows} AS _slice")
         totals = rows.groupBy(*slices).agg(*(fold(name).alias(name) for name, (fold, _) in measures.items()))
         # Each slice starts with an extra row 0 that stands for everything before it.
         carried = totals.withColumns({**folded(self.keys, ["_slice"], -1), "row_no": F.lit(0)})
         opened = rows.unionByName(carried.where("_slice > 0"), allowMissingColumns=True)
         result = opened.withColumns(folded(slices, ["row_no"], 0))
-        return replace(self, rows=result.where("row_no > 0").drop("_slice"))
+        return replace(self, short=short, long=result.where("row_no > 0").drop("_slice"))
 
     def windowed(self, compute: Windowed, preceding: int, following: int = 0) -> DataFrame:
         """Apply windows that reach at most `preceding` rows back and `following` rows ahead.
 
         Rows near the edge of a slice are copied into its neighbours and dropped there afterwards.
         """
-        size = self.slice_rows
-        if size is None:
-            return compute(self.rows, self.keys, self.order)
+        short, size = compute(self.short, self.keys, self.order), self.slice_rows
+        if self.long is None:
+            return short
         first, last = f"greatest(row_no - 1 - {following}, 0)", f"(row_no - 1 + {preceding})"
-        padded = self.rows.selectExpr("*", f"explode(sequence({first} div {size}, {last} div {size})) AS _slice")
+        padded = self.long.selectExpr("*", f"explode(sequence({first} div {size}, {last} div {size})) AS _slice")
         result = compute(spread(padded, *self.keys, "_slice"), [*self.keys, "_slice"], ["row_no"])
-        return result.where(f"_slice = (row_no - 1) div {size}").drop("_slice")
+        return short.unionByName(result.where(f"_slice = (row_no - 1) div {size}").drop("_slice"))
 
 
 def _numbered_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
