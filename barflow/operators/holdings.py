@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barflow import rules
 from barflow.functions.parsing import plain_decimal, positive_decimal
 from barflow.functions.trading import exit_reason
-from barflow.operators.joins import lookup
+from barflow.operators.joins import join_salted
 from barflow.operators.series import Series
 from barflow.operators.signals import PAIR
 from barflow.operators.trades import TRADE_ORDER, good_trades, latest_prices
@@ -69,13 +69,13 @@ def first_exit_triggers(positions: DataFrame, feed: DataFrame, block_size: int =
     holding = [*PAIR, "entry_price", "opened_at"]
     entered = long_holdings(positions).selectExpr(*holding, "0L AS parent")
     for blocks in reversed(_block_levels(trades, block_size)):
-        reached = lookup(entered, blocks, ["symbol", "parent"], "account_id", "inner").where(
+        reached = join_salted(entered, blocks, ["symbol", "parent"], "account_id").where(
             f"last_at > opened_at AND {_reaches_a_bound('low', 'high')}"
         )
         firsts = reached.groupBy(*holding, F.expr("first_at > opened_at")).agg(F.min("block").alias("parent"))
         entered = firsts.select(*holding, "parent")
 
-    triggers = entered.join(trades, ["symbol", "parent"]).where(
+    triggers = join_salted(entered, trades, ["symbol", "parent"], "account_id").where(
         f"traded_at > opened_at AND {_reaches_a_bound('price', 'price')}"
     )
     alerts = triggers.selectExpr(*PAIR, "trade_id", "traded_at", "price", "price / entry_price - 1 AS pnl", "row_no")

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.partitioning import spread
 from barflow.operators.series import Series
+from barflow.scratch import materialize
+from barflow.session import shuffle_tasks
 
-SALTS = 16
+# A hot key is spread over an eighth of a shuffle's tasks, and over no fewer salts than this.
+MIN_SALTS = 16
 
 
 def lookup(
@@ -20,9 +24,23 @@ def lookup(
     The salt splits a hot key whatever comes before or after the join, and leaves Spark free to split it
     further or to broadcast the table if it turns out small.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {_salts(rows) - 1})) AS _salt")
+    return _salted(rows, spread_by).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner `lookup` in a large `table`, whose rows are repeated only for the salts that ask for their key."""
+    salted = materialize(_salted(rows, spread_by))
+    repeated = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
+    return spread(salted, *keys, "_salt").join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
+def _salts(rows: DataFrame) -> int:
+    return max(MIN_SALTS, shuffle_tasks(rows.sparkSession) // 8)
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(hash({spread_by}), {_salts(rows)}) AS _salt")
 
 
 def join_adaptively(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,7 +2,8 @@
 
 The work is cut into tiles of one block of symbols by another. A list goes to a tile as two short arrays, equal
 ones are counted once, and only tiles that some list touches exist. The pairs of a very long list, or of a symbol
-on every list, are thus spread over many tasks, and no row per pair and day is ever made.
+on every list, are thus spread over many tasks, and no row per pair and day is ever made. Neighbouring tiles
+with few pairs are correlated together, so that they share one call and the histories that they have in common.
 """
 
 from __future__ import annotations
@@ -20,12 +21,18 @@ from barflow.scratch import materialize
 # A correlation over fewer common days says too little to report.
 MIN_COMMON_DAYS = 50
 
-# Symbols are hashed into blocks of about this many; a task holds the returns of two blocks at most.
+# Symbols are hashed into blocks of about this many.
 SYMBOLS_PER_BLOCK = 128
 
 # Even a small universe is cut into enough tiles to occupy several cores.
 _MIN_BLOCKS = 4
 
+# A batch of tiles needs the returns of two blocks and at most about this many more symbols.
+_SYMBOLS_PER_BATCH = 1024
+
+# A list is paired with itself in parts of about this many blocks.
+BLOCKS_PER_PART = 16
+
 _PAIRS_AT_ONCE = 64
 _PAIR_SCHEMA = "symbol_a string, symbol_b string, n_accounts bigint, n_days bigint, correlation double"
 
@@ -37,16 +44,21 @@ def watchlist_correlations(
     histories = materialize(_histories(returns, watchlists))
     n_blocks = max(math.ceil(histories.count() / symbols_per_block), _MIN_BLOCKS)
     members = watchlists.join(histories, "symbol", "left_semi")
-    pairs = materialize(_shared_lists(members.selectExpr("*", f"pmod(xxhash64(symbol), {n_blocks}) AS block")))
-
-    needed = pairs.selectExpr("block_a AS tile_a", "block_b AS tile_b", "explode(array(symbol_a, symbol_b)) AS symbol")
-    tile_histories = needed.distinct().join(histories, "symbol")
-    return (
-        spread(pairs, "block_a", "block_b")
-        .groupBy("block_a", "block_b")
-        .cogroup(spread(tile_histories, "tile_a", "tile_b").groupBy("tile_a", "tile_b"))
-        .applyInPandas(_correlate_tile, _PAIR_SCHEMA)
-    )
+    blocked = members.selectExpr("*", f"pmod(xxhash64(symbol), {n_blocks}) AS block")
+    pairs = _in_batches(materialize(_shared_lists(blocked)), symbols_per_block)
+
+    needed = pairs.selectExpr("batch AS needed_in", "explode(array(symbol_a, symbol_b)) AS symbol")
+    their_histories = spread(needed.distinct().join(histories, "symbol"), "needed_in").groupBy("needed_in")
+    batches = spread(pairs, "batch").groupBy("batch")
+    return batches.cogroup(their_histories).applyInPandas(_correlate_batch, _PAIR_SCHEMA)
+
+
+def _in_batches(pairs: DataFrame, symbols_per_block: int) -> DataFrame:
+    """Add the ``batch`` of each pair's tile. A batch takes tiles of one row until they need enough histories."""
+    tile = ["block_a", "block_b"]
+    so_far = f"sum(least(count, {symbols_per_block})) OVER (PARTITION BY block_a ORDER BY block_b)"
+    batch = f"shiftleft(block_a, 32) + {so_far} DIV {_SYMBOLS_PER_BATCH} AS batch"
+    return pairs.join(pairs.groupBy(*tile).count().selectExpr(*tile, batch), tile)
 
 
 def _histories(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
@@ -58,14 +70,23 @@ def _histories(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
     return enough.selectExpr("symbol", "points.day AS days", "points.value AS returns")
 
 
-def _shared_lists(members: DataFrame) -> DataFrame:
-    """The number of accounts that list both symbols of a pair, with the pair's tile."""
+def list_tiles(members: DataFrame) -> DataFrame:
+    """For each account and tile that its list touches, the listed symbols of the tile's two blocks."""
     pieces = members.groupBy("account_id", "block").agg(F.expr("sort_array(collect_set(symbol)) AS symbols"))
-    tiles = pieces.toDF("account_id", "block_a", "symbols_a").join(
-        pieces.toDF("account_id", "block_b", "symbols_b"), "account_id"
+    parted = pieces.selectExpr("*", f"ceil(count(*) OVER (PARTITION BY account_id) / {BLOCKS_PER_PART}) AS n_parts")
+    meetings = parted.selectExpr(
+        "account_id", "pmod(hash(block), n_parts)", "explode(sequence(0, n_parts - 1))", "block", "symbols"
+    )
+    meeting = ["account_id", "part_a", "part_b"]
+    tiles = spread(meetings.toDF(*meeting, "block_a", "symbols_a"), *meeting).join(
+        meetings.toDF("account_id", "part_b", "part_a", "block_b", "symbols_b"), meeting
     )
-    useful = tiles.where("block_a < block_b OR (block_a = block_b AND size(symbols_a) > 1)")
-    counted = useful.groupBy("block_a", "block_b", "symbols_a", "symbols_b").count()
+    return tiles.where("block_a < block_b OR (block_a = block_b AND size(symbols_a) > 1)")
+
+
+def _shared_lists(members: DataFrame) -> DataFrame:
+    """The number of accounts that list both symbols of a pair, with the pair's tile."""
+    counted = list_tiles(members).groupBy("block_a", "block_b", "symbols_a", "symbols_b").count()
     firsts = spread(counted, "symbols_a", "symbols_b").selectExpr("* EXCEPT (symbols_a)", "explode(symbols_a) AS one")
     symbols = firsts.selectExpr("* EXCEPT (symbols_b)", "explode(symbols_b) AS other")
     pairs = symbols.where("block_a < block_b OR one < other").selectExpr(
@@ -74,8 +95,8 @@ def _shared_lists(members: DataFrame) -> DataFrame:
     return pairs.groupBy("block_a", "block_b", "symbol_a", "symbol_b").agg(F.sum("count").alias("n_accounts"))
 
 
-def _correlate_tile(pairs: pd.DataFrame, histories: pd.DataFrame) -> pd.DataFrame:
-    """Lay the tile's returns out as a grid of symbols by days, and correlate the rows that `pairs` names."""
+def _correlate_batch(pairs: pd.DataFrame, histories: pd.DataFrame) -> pd.DataFrame:
+    """Lay the batch's returns out as a grid of symbols by days, and correlate the rows that `pairs` names."""
     days, day_places = np.unique(np.concatenate(histories["days"].tolist()), return_inverse=True)
     owners = np.repeat(np.arange(len(histories)), histories["days"].map(len))
     grid = np.full((len(histories), len(days)), np.nan)

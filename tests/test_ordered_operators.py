@@ -9,8 +9,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.operators import components, fills, holdings
-from barflow.operators.joins import asof_join, lookup
+from barflow.operators import components, fills, holdings, symbol_correlation
+from barflow.operators.joins import asof_join, join_salted, lookup
 from barflow.operators.series import Series
 from barflow.sources import schemas
 from tests.builders import MONDAY, frame
@@ -42,6 +42,22 @@ def test_no_window_holds_more_than_a_slice_and_its_margins(spark, as_if_large):
     assert tuple(sizes.agg(F.count("*"), F.max("size")).first()) == (500, 7 + 3 + 1)
 
 
+def test_only_long_keys_are_sliced(spark, as_if_large):
+    series = Series.of(spark.range(200).selectExpr("IF(id < 50, -1, id % 30) AS key", "id"), ["key"], ["id"])
+    assert (series.long.count(), series.short.count(), series.short.inputFiles()) == (50, 150, [])
+
+
+def test_a_fill_meets_only_the_trades_of_its_stretch_and_the_last_of_each_other(spark):
+    trades = [(n, "A", MONDAY + timedelta(seconds=10 * n), MONDAY, 1.0 + n, 1) for n in range(900)]
+    times = [MONDAY + timedelta(seconds=seconds) for seconds in (-1, 1805, 1810, 99_000)]
+    fill = {"account_id": 1, "symbol": "A", "side": "buy", "filled_avg_price": "1"}
+    rows = [{**fill, "order_id": n, "submitted_at": at} for n, at in enumerate(times)]
+    orders = frame(spark, schemas.BROKER_ORDERS, rows)
+    feed = frame(spark, schemas.MARKET_TRADES, trades * 2)
+    assert fills._possible_quotes(feed, orders).count() == 90 + 9
+    assert tuples(fills.slippage(orders, feed), "order_id", "trade_id") == list(enumerate([None, 180, 181, 899]))
+
+
 def test_asof_join_takes_the_last_mark_at_or_before(spark, either_path):
     chance = random.Random(2)
     marks = [(chance.choice("aab"), chance.randrange(5, 30), n) for n in range(60)]
@@ -67,6 +83,37 @@ def test_lookup_spreads_a_hot_key_without_changing_the_join(spark, as_if_large):
     assert tuple(placed.selectExpr("count(*)", "sum(value)", "count(DISTINCT task)").first()) == (400, 399, 4)
 
 
+def test_all_holders_of_one_block_of_trades_are_spread_over_the_tasks(spark, as_if_large):
+    table = spark.range(6).selectExpr("id % 2 AS key", "id AS trade")
+    joined = join_salted(spark.range(400).selectExpr("id", "0L AS key"), table, ["key"], "id")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    counts = placed.selectExpr("count(*)", "count(DISTINCT id, trade)", "count(DISTINCT task)")
+    assert tuple(counts.first()) == (1200, 1200, 4)
+
+
+def test_one_very_long_list_is_paired_in_several_tasks_and_in_full(spark, as_if_large):
+    members = spark.range(200).selectExpr("1L AS account_id", "string(id) AS symbol", "id % 100 AS block")
+    tiles = symbol_correlation.list_tiles(members).withColumn("task", F.spark_partition_id())
+    counts = tiles.selectExpr("count(*)", "count(DISTINCT block_a, block_b)", "count(DISTINCT task)")
+    assert tuple(counts.first()) == (5050, 5050, 4)
+
+
+def test_huge_fills_keep_their_rows_and_spoil_no_small_ones(spark):
+    huge = str(10**22)
+    history = [
+        ("A", "buy", "10", "2"), ("A", "sell", huge, "3"), ("A", "buy", "0.5", "4"), ("A", "sell", "1", "6"),
+        ("B", "buy", huge, huge), ("B", "sell", huge, f"2{huge[1:]}"),
+    ]
+    names = ("symbol", "side", "filled_qty", "filled_avg_price")
+    rows = [dict(zip(names, fill), order_id=n, account_id=1, submitted_at=MONDAY) for n, fill in enumerate(history)]
+    orders = frame(spark, schemas.BROKER_ORDERS, rows)
+    expected = [(1, 10, 1e22, 10), (3, 0.5, 0.5, 1), (5, 1e22, 0, 1e44)]
+    sales = tuples(fills.realized_profit(orders), "order_id", "matched_qty", "unmatched_qty", "profit")
+    assert sales == [pytest.approx(sale) for sale in expected]
+    differences = fills.position_differences(orders, frame(spark, schemas.OPEN_POSITIONS, []))
+    assert tuples(differences, "symbol", "filled_net") == [("A", pytest.approx(-1e22))]
+
+
 def test_realized_profit_matches_a_queue_of_lots(spark, either_path):
     chance = random.Random(3)
     orders, expected, lots = [], [], deque()
