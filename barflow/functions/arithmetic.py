@@ -22,7 +22,7 @@ def percent_change(new: Column | str, old: Column | str) -> Column:
 
 
 def whole_shares(dollars: Column | str, price: Column | str) -> Column:
-    """How many whole shares the dollars buy, at least 0.
+    """How many whole shares the dollars buy, from 0 to the largest quantity that an order can state (a bigint).
 
     Flooring the rounded quotient can overshoot: the double 0.1 is slightly more than a tenth, so 1.0 buys
     nine shares, not ten. The remainder is exact, and taking it off first leaves an exact multiple.

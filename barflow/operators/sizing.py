@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.arithmetic import whole_shares
@@ -18,7 +14,8 @@ from barflow.operators.signals import PAIR
 # Shares bought, at price 0, of a symbol that has no usable quote. Pass 0 to skip such buys.
 UNQUOTED_SHARES = 1
 
-_MAX_SHARES = np.iinfo(np.int64).max
+# Appending to an array copies it, so a long list of buys is folded in blocks of this many.
+_BUYS_PER_BLOCK = 128
 
 
 def readable_cash(accounts: DataFrame) -> DataFrame:
@@ -46,27 +43,36 @@ def snapshot_sizes(
 def spend_in_order(rows: DataFrame, unquoted_shares: int = UNQUOTED_SHARES) -> DataFrame:
     """Add ``dollars`` and ``shares`` to the rows flagged ``is_sized``, each from the cash that is still left.
 
-    Whole shares make every buy depend on the one before it, which no window can express. An account's rows,
-    at most one per symbol, are therefore sorted by ``list_rank`` and streamed through one task that remembers
-    a single number.
+    Whole shares make every buy depend on the one before it, which no window can express. An account's rows, at
+    most one per symbol, are therefore gathered, and its buys are folded in the order of ``list_rank``.
     """
 
-    def spend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_account, cash_left = None, 0.0
-        for batch in batches:
-            dollars, shares = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            places = np.flatnonzero(batch["is_sized"].to_numpy(zero_copy_only=False))
-            buys = batch.select(["account_id", "cash", "size_pct", "price"]).take(places).to_pydict()
-            for place, account, cash, percent, price in zip(places, *buys.values()):
-                if account != current_account:
-                    current_account, cash_left = account, cash
-                budget = cash_left * (percent / 100)
-                affordable = budget // price if price else unquoted_shares
-                dollars[place] = budget
-                if affordable > 0:
-                    shares[place] = min(affordable, _MAX_SHARES)
-                    cash_left -= affordable * price
-            yield batch.append_column("dollars", pa.array(dollars)).append_column("shares", pa.array(shares))
-
-    schema = rows.selectExpr("*", "double(NULL) AS dollars", "bigint(NULL) AS shares").schema
-    return rows.repartition("account_id").sortWithinPartitions("account_id", "list_rank").mapInArrow(spend, schema)
+    def budget(buy: Column, cash: Column) -> Column:
+        return cash * (buy["size_pct"] / 100)
+
+    def shares(buy: Column, cash: Column) -> Column:
+        return F.when(buy["price"] == 0, unquoted_shares).otherwise(whole_shares(budget(buy, cash), buy["price"]))
+
+    def pay(balances: Column, buy: Column) -> Column:
+        cash = F.element_at(balances, -1)
+        bought = shares(buy, cash)
+        return F.array_append(balances, F.when(bought > 0, cash - bought * buy["price"]).otherwise(cash))
+
+    def pay_block(blocks: Column, first: Column) -> Column:
+        opening = F.slice(F.element_at(blocks, -1), -1, 1)
+        return F.array_append(blocks, F.aggregate(F.slice("buys", first, _BUYS_PER_BLOCK), opening, pay))
+
+    row = F.struct("list_rank", *(name for name in rows.columns if name != "list_rank"))
+    accounts = rows.groupBy("account_id").agg(
+        F.first("cash").alias("cash"),
+        F.sort_array(F.collect_list(F.when(F.col("is_sized"), row))).alias("buys"),
+        F.collect_list(F.when(~F.col("is_sized"), row)).alias("others"),
+    )
+    firsts = F.sequence(F.lit(1), F.size("buys") + 1, F.lit(_BUYS_PER_BLOCK))
+    blocks = F.aggregate(firsts, F.array(F.array("cash")), pay_block)
+    cash_before = F.flatten(F.transform(blocks, lambda balances: F.slice(balances, 1, F.size(balances) - 1)))
+    paired = accounts.select(F.inline(F.arrays_zip(F.concat("buys", "others"), cash_before)).alias("row", "cash_left"))
+    buy, cash = F.col("row"), F.col("cash_left")
+    return paired.select(
+        "row.*", budget(buy, cash).alias("dollars"), F.when(buy["is_sized"], shares(buy, cash)).alias("shares")
+    )

@@ -37,7 +37,7 @@ def test_unused_indicators_cost_no_window(spark, data_dir, plan_of):
 def test_decisions_need_no_broadcast_and_reuse_their_partitioning(spark, data_dir, plan_of, as_if_large):
     plan = plan_of(QUERIES["decision_log_records"](spark, data_dir))
     shuffle_keys = re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
-    assert count("BroadcastExchange", plan) == 0
+    assert count("BroadcastExchange", plan) == 0 and not re.search("Python|Pandas|Arrow", plan)
     # Both sides of the join with the cash; sizing the buys adds none.
     assert shuffle_keys.count("account_id") == 2
     # Watchlists, signals, positions and open orders, once each.

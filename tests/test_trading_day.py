@@ -108,9 +108,16 @@ def test_unquoted_symbols_can_be_skipped(book, scores):
     assert tuples(decided.where("symbol = 'NOQUOTE'"), "action_type", "qty") == [("SKIP", 0)]
 
 
-def test_remaining_cash_carries_over_from_one_arrow_batch_to_the_next(spark):
+def test_remaining_cash_carries_over_along_a_very_long_list(spark):
     buys = spark.range(25_000).selectExpr(
         "1L AS account_id", "string(id) AS symbol", "id AS list_rank", "true AS is_sized", "1000D AS cash"
     )
     priced = buys.withColumns({"size_pct": F.lit(10), "price": F.expr("IF(list_rank % 12000 = 0, 1D, 1e6)")})
     assert tuples(sizing.spend_in_order(priced).where("shares > 0"), "shares") == [(81,), (90,), (100,)]
+
+
+def test_cash_falls_by_the_shares_that_are_really_ordered(spark):
+    schema = "account_id long, list_rank int, is_sized boolean, cash double, size_pct int, price double"
+    buys = frame(spark, schema, [(1, 0, True, 1e21, 10, 1.0), (1, 1, True, 1e21, 10, 1e9)])
+    first, second = tuples(sizing.spend_in_order(buys), "list_rank", "shares", "dollars")
+    assert (first[1], second[2]) == (2**63 - 1, (1e21 - 2**63) * 0.1)
