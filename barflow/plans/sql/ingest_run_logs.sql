@@ -7,7 +7,8 @@ WITH documents AS (
     FROM documents
     WHERE json_type(document) = 'ARRAY' AND list_distinct(json_type(document, '$[*]')) = ['OBJECT']
 )
-SELECT file_id, entry_no, account_id, entry ->> 'run_time' AS run_time,
+SELECT file_id, entry_no, account_id,
+       CASE WHEN json_type(entry, '$.run_time') = 'VARCHAR' THEN entry ->> 'run_time' END AS run_time,
        try_cast(regexp_extract(entry ->> 'cash', '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS cash,
        try_cast(regexp_extract(entry ->> 'portfolio_value', '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS portfolio_value,
        len(entry ->> '$.signals.*') AS n_signals,

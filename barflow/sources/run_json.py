@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.partitioning import on_all_cores
@@ -12,11 +12,14 @@ from barflow.operators.series import Series
 from barflow.session import no_rows
 from barflow.sources import schemas, storage
 
-FILE_SCHEMA = """array<struct<
-    run_time: string, cash: string, portfolio_value: string,
-    signals: map<string, string>,
-    trades: array<struct<timestamp: string, ticker: string, signal: string, action: string,
-                         confidence: double>>>>"""
+# The keys of a run and of one of its decisions. Lists and objects are first read as text and then parsed on their
+# own, so that a value of the wrong type costs only its own field.
+RUN_KEYS = ("run_time", "cash", "portfolio_value", "signals", "trades")
+DECISION_KEYS = ("timestamp", "ticker", "signal", "action", "confidence")
+
+# A JSON string, and a JSON number that does not stand in place of a key.
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"(-?(?>0|[1-9][0-9]*)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?!\s*:)"
 
 # An account's log is cut into files of this many runs, so that no file grows with the log.
 RUNS_PER_FILE = 500
@@ -38,23 +41,53 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _with_runs(files: DataFrame) -> DataFrame:
     """Add ``runs``, which is null unless the text is exactly one JSON array. Non-objects in it become null.
 
-    Spark's parsers ignore whatever follows the first value, so the text is framed with a closing element
-    that they only reach if nothing else does. One wrongly typed value makes ``from_json`` give up a whole
-    list; such files are read again as variants, where it only costs its own field.
+    Spark's parser reads 5 and "5" alike, and respells numbers. Every string is therefore first rewritten as
+    ``":text"``, keys included, and every number as ``"digits:"``. The parser also ignores whatever follows the
+    first value, so the text is framed with a last element that it cannot contain: its own hash.
     """
-    document = F.concat(F.lit('{"framed":['), "json_text", F.lit(",[]]}"))
-    schema = f"array<{FILE_SCHEMA}>"
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
-    parsed = files.withColumn("strict", F.from_json(document, f"framed {schema}, damaged string", options))
-    lenient = F.try_variant_get(F.try_parse_json(document), "$.framed", schema)
-    framed = parsed.withColumn("framed", F.when(F.isnull("strict.damaged"), F.col("strict.framed")).otherwise(lenient))
-    return framed.selectExpr(*files.columns, "IF(size(framed) = 2, framed[0], NULL) AS runs")
+    tagged, seal = F.regexp_replace("json_text", f"{_STRING}|{_NUMBER}", '"$2:$1"'), F.sha2("json_text", 256)
+    document = F.concat(F.lit("["), tagged, F.lit(',[{":run_time":"'), seal, F.lit('"}]]'))
+    framed = files.withColumn("framed", _parse(document, f"array<array<{_object_of(RUN_KEYS)}>>"))
+    is_whole = (F.size("framed") == 2) & (F.get(F.get("framed", 1), 0)[":run_time"] == seal)
+    return framed.select(*files.columns, F.when(is_whole, F.get("framed", 0)).alias("runs"))
+
+
+def _object_of(keys: tuple[str, ...]) -> str:
+    return f"struct<{', '.join(f'`:{key}` string' for key in keys)}>"
+
+
+def _parse(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, {"allowSingleQuotes": "false"})
+
+
+def _string(tagged: Column) -> Column:
+    return F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
+
+
+def _amount(tagged: Column) -> Column:
+    """A string, or a number as it was spelled."""
+    return F.coalesce(_string(tagged), F.when(tagged.endswith(":"), F.substring_index(tagged, ":", 1)))
+
+
+def _signal(entry: Column) -> Column:
+    return F.struct(_string(entry["key"]).alias("ticker"), _string(entry["value"]).alias("trade_signal"))
+
+
+def _decision(fields: Column) -> Column:
+    return F.struct(
+        _string(fields[":timestamp"]).alias("decided_at"),
+        _string(fields[":ticker"]).alias("ticker"),
+        _string(fields[":signal"]).alias("trade_signal"),
+        _string(fields[":action"]).alias("action_text"),
+        _amount(fields[":confidence"]).try_cast("double").alias("confidence"),
+    )
 
 
 def parse_entries(files: DataFrame) -> DataFrame:
     """One row per run, shaped like the run log. A file without runs gives one row with a null ``entry_no``.
 
-    That row's ``reason`` says what is wrong with the file, unless it is just an empty array.
+    That row's ``reason`` says what is wrong with the file, unless it is just an empty array. Amounts may be
+    strings or numbers, and all other values must be strings; anything else is null. Of a repeated key the last counts.
     """
     checked = _with_runs(on_all_cores(files, "file_id")).selectExpr(
         "*",
@@ -65,17 +98,17 @@ def parse_entries(files: DataFrame) -> DataFrame:
     entries = checked.selectExpr(
         "file_id", "account_id", "reason", "posexplode_outer(IF(reason IS NULL, runs, NULL)) AS (place, run)"
     )
-    return entries.selectExpr(
+    run = F.col("run")
+    decisions = F.transform(_parse(run[":trades"], "array<string>"), lambda it: _parse(it, _object_of(DECISION_KEYS)))
+    return entries.select(
         "file_id",
-        "place + 1 AS entry_no",
+        (F.col("place") + 1).alias("entry_no"),
         "account_id",
-        "run.run_time",
-        "run.cash",
-        "run.portfolio_value",
-        """transform(map_entries(run.signals), it -> struct(it.key AS ticker, it.value AS trade_signal))
-           AS signals""",
-        """transform(run.trades, it -> struct(it.timestamp AS decided_at, it.ticker AS ticker,
-               it.signal AS trade_signal, it.action AS action_text, it.confidence AS confidence)) AS trades""",
+        _string(run[":run_time"]).alias("run_time"),
+        _amount(run[":cash"]).alias("cash"),
+        _amount(run[":portfolio_value"]).alias("portfolio_value"),
+        F.transform(F.map_entries(_parse(run[":signals"], "map<string, string>")), _signal).alias("signals"),
+        F.transform(decisions, _decision).alias("trades"),
         "reason",
     )
 

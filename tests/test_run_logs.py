@@ -1,6 +1,9 @@
 import json
 
+import pytest
+
 from barflow.jobs import logs, orders
+from barflow.operators.runs import upload_summaries
 from barflow.plans.logs import export_run_logs
 from barflow.plans.reports import performance_report
 from barflow.sources import run_json, schemas
@@ -30,6 +33,33 @@ def test_repeated_keys_and_bare_nan_do_not_cost_a_file(spark):
     assert tuples(run_json.parse_entries(files), "file_id", "entry_no", "run_time") == [(0, 1, "b"), (1, 1, None)]
 
 
+# All of these files are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('[{"run_time":"a"}],[]]} junk', []),
+        ('[{"run_time":"a"}],[{"run_time":"b"}]] junk', []),
+        ('[{1: "a"}]', []),
+        ('[{"cash": 01}]', []),
+        ('[{"run_time":5}, {"run_time":{"a":"b"}}, {"run_time":"5"}]', [(None, None, None)] * 2 + [("5", None, None)]),
+        ('[{"cash":1e3, "portfolio_value":12345678.5}]', [(None, None, 12345678.5)]),
+        ('[{"cash":"-2", "portfolio_value":12345678.5, "trades":7, "signals":[]}]', [(None, -2, 12345678.5)]),
+        (r'[{"x":1, "x":2, "run_\u0074ime":"\"1\": 2", "trades":[{"confidence":"high"}]}]', [('"1": 2', None, None)]),
+    ],
+)
+def test_each_field_has_one_type_rule_whatever_else_is_in_the_file(spark, text, expected):
+    entries = run_json.parse_entries(uploads(spark, text)).where("entry_no IS NOT NULL")
+    assert tuples(upload_summaries(entries), "run_time", "cash", "portfolio_value") == expected
+
+
+def test_a_run_time_that_is_no_string_is_quarantined_and_odd_decisions_keep_their_place(spark, warehouse):
+    # The file is made up for the test.
+    text = '[{"run_time": 5}, {"run_time": "a", "trades": [3, {"action": "BUY", "confidence": 5e-1}, {"action": []}]}]'
+    [run] = logs.append_uploads(uploads(spark, text), warehouse).collect()
+    assert [tuple(decision)[3:] for decision in run["trades"]] == [(None, None), ("BUY", 0.5), (None, None)]
+    assert tuples(spark.read.parquet(warehouse.path("quarantine/log_entries")), "entry_no") == [(1,)]
+
+
 def test_an_export_reads_back_as_the_log(spark, data_dir, warehouse, monkeypatch):
     monkeypatch.setattr(run_json, "RUNS_PER_FILE", 10)
     uploaded = logs.ingest_uploads(export_run_logs(spark, data_dir), warehouse)
