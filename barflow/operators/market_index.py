@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,24 @@ from barflow.functions.arithmetic import finite_positive
 from barflow.operators.versions import latest
 
 
-def skipped_sessions(days: DataFrame, key: str, day: str, index_bars: DataFrame, ends: tuple[str, str]) -> DataFrame:
-    """The sessions that lie between two successive days of a key. Those two days are given the names `ends`."""
+def skipped_sessions(
+    days: DataFrame, key: str, day: str, index_bars: DataFrame, ends: tuple[str, str], until: date | None = None
+) -> DataFrame:
+    """The sessions that lie between two successive days of a key. Those two days are given the names `ends`.
+
+    With `until`, so do the sessions between a key's last day and that date; their second end is null.
+    """
     before, after = ends
     next_day = f"lead({day}) OVER (PARTITION BY {key} ORDER BY {day})"
     gaps = days.selectExpr(key, f"{day} AS {before}", f"{next_day} AS {after}")
+    gaps = gaps.withColumn("gap_end", F.coalesce(after, F.lit(until)))
     # Matching by week keeps both the rows per gap and the sessions per join key small.
-    gap_weeks = gaps.where(f"datediff({after}, {before}) > 1").selectExpr(
-        "*", f"explode(sequence(unix_date({before} + 1) div 7, unix_date({after} - 1) div 7)) AS week"
+    gap_weeks = gaps.where(f"datediff(gap_end, {before}) > 1").selectExpr(
+        "*", f"explode(sequence(unix_date({before} + 1) div 7, unix_date(gap_end - 1) div 7)) AS week"
     )
     sessions = index_bars.selectExpr("bar_date AS session", "unix_date(bar_date) div 7 AS week").distinct()
     # At most one session per calendar day, whatever the size of the data.
-    missed = gap_weeks.join(F.broadcast(sessions), "week").where(f"session > {before} AND session < {after}")
+    missed = gap_weeks.join(F.broadcast(sessions), "week").where(f"session > {before} AND session < gap_end")
     return missed.groupBy(key, before, after).agg(
         F.min("session").alias("first_missing"),
         F.max("session").alias("last_missing"),

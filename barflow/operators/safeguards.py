@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from barflow.operators.indicators import WARM_UP_BARS
 from barflow.operators.market_index import skipped_sessions
 from barflow.operators.signals import newest_scores
 
-# A latest price is suspect if it is off by more than this factor from the median of this many recent trades.
+# A latest price is suspect if it is off by more than this factor from the median of this many trades before it.
 SUSPECT_FACTOR = 2
 RECENT_TRADES = 21
 
@@ -24,7 +26,8 @@ def watchlist_coverage(watchlists: DataFrame, bars: DataFrame, published: DataFr
     """
     watched = watchlists.groupBy("symbol").agg(F.countDistinct("account_id").alias("n_accounts"))
     history = bars.groupBy("symbol").agg(F.count("*").alias("n_bars"), F.max("bar_date").alias("last_bar_date"))
-    scores = newest_scores(published).where("p_up BETWEEN 0 AND 1").selectExpr("symbol", "bar_date AS score_date")
+    usable = newest_scores(published).where("prediction IN (0, 1) AND p_up BETWEEN 0 AND 1")
+    scores = usable.selectExpr("symbol", "bar_date AS score_date")
     prices = trades.latest_prices(feed).selectExpr("symbol", "usable AS has_price")
     known = watched.join(history, "symbol", "left").join(scores, "symbol", "left").join(prices, "symbol", "left")
     return known.fillna({"n_bars": 0, "has_price": False}).selectExpr(
@@ -39,21 +42,30 @@ def watchlist_coverage(watchlists: DataFrame, bars: DataFrame, published: DataFr
 
 
 def price_checks(feed: DataFrame) -> DataFrame:
-    """Each symbol's latest price beside the median of its recent good trades. A misprint would missize every buy."""
-    newest_first = Window.partitionBy("symbol").orderBy(*map(F.desc, trades.TRADE_ORDER))
-    numbered = trades.good_trades(feed).distinct().withColumn("recency", F.row_number().over(newest_first))
+    """Each symbol's latest price beside the median of the good trades before it. A misprint would missize every buy.
+
+    A price that no earlier trade bears out is suspect.
+    """
+    recency = F.dense_rank().over(Window.partitionBy("symbol").orderBy(*map(F.desc, trades.TRADE_ORDER)))
     # Spark applies the rank limit in every task before the shuffle, so no symbol is gathered whole.
-    recent = numbered.where(f"recency <= {RECENT_TRADES}")
-    medians = recent.groupBy("symbol").agg(F.median("price").alias("recent_median"))
+    newest = trades.good_trades(feed).withColumn("recency", recency).where(f"recency <= {RECENT_TRADES + 1}")
+    recent = newest.groupBy("symbol").agg(F.expr("sort_array(collect_set(struct(recency, trade_id, price))) AS recent"))
+    compared = trades.latest_prices(feed).join(recent, "symbol", "left").selectExpr(
+        "* EXCEPT (usable, recent)",
+        f"sort_array(slice(filter(recent, it -> it.trade_id != trade_id).price, 1, {RECENT_TRADES})) AS earlier",
+        "(get(earlier, int((size(earlier) - 1) / 2)) + get(earlier, int(size(earlier) / 2))) / 2 AS recent_median",
+    )
     is_near = f"price BETWEEN recent_median / {SUSPECT_FACTOR} AND recent_median * {SUSPECT_FACTOR}"
-    compared = trades.latest_prices(feed).join(medians, "symbol", "left")
-    return compared.selectExpr("* EXCEPT (usable)", f"({is_near}) IS NOT TRUE AS is_suspect")
+    return compared.selectExpr("* EXCEPT (earlier)", f"({is_near}) IS NOT TRUE AS is_suspect")
+
 
+def missed_runs(log: DataFrame, index_bars: DataFrame, today: date) -> DataFrame:
+    """The stretches of sessions after a run of an account during which no exit rule watched its holdings.
 
-def missed_runs(log: DataFrame, index_bars: DataFrame) -> DataFrame:
-    """The stretches of sessions between two runs of an account, during which no exit rule watched its holdings."""
+    An account that has stopped running has a stretch up to the day before `today`, with a null ``run_after``.
+    """
     days = runs.dated_values(log).select("account_id", "run_date").distinct()
-    return skipped_sessions(days, "account_id", "run_date", index_bars, ends=("run_before", "run_after"))
+    return skipped_sessions(days, "account_id", "run_date", index_bars, ends=("run_before", "run_after"), until=today)
 
 
 def exit_outcomes(log: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import safeguards
+from barflow.plans import AS_OF
 from barflow.sources.inputs import read_clean_bars, read_input, read_inputs
 
 
@@ -19,9 +22,9 @@ def latest_price_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return safeguards.price_checks(read_input(spark, data_dir, "market_trades"))
 
 
-def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_runs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Find the sessions on which an account did not run, which left its holdings unwatched."""
-    return safeguards.missed_runs(*read_inputs(spark, data_dir, "run_log", "index_bars"))
+    return safeguards.missed_runs(*read_inputs(spark, data_dir, "run_log", "index_bars"), as_of.date())
 
 
 def exit_rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH newest_scores AS (
            (SELECT count(*) FROM clean_bar_history WHERE symbol = watchlists.symbol) AS n_bars,
            (SELECT max(bar_date) FROM clean_bar_history WHERE symbol = watchlists.symbol) AS last_bar_date,
            (SELECT bar_date FROM newest_scores
-            WHERE symbol = watchlists.symbol AND isfinite(p_up) AND p_up BETWEEN 0 AND 1) AS score_date,
+            WHERE symbol = watchlists.symbol AND prediction IN (0, 1)
+              AND isfinite(p_up) AND p_up BETWEEN 0 AND 1) AS score_date,
            symbol IN (SELECT symbol FROM latest_trade_prices WHERE usable) AS has_price
     FROM watchlists GROUP BY symbol
 )
