@@ -14,19 +14,25 @@ from pyspark.sql import DataFrame
 
 from barflow.operators.partitioning import spread
 from barflow.scratch import materialize
+from barflow.session import no_rows
 from barflow.sources import schemas
-from barflow.sources.services import Broker, Retry
+from barflow.sources.services import Broker, Retry, broker_at
 from barflow.sources.warehouse import Warehouse
 
 _IS_ANSWERED = "status IN ('accepted', 'rejected')"
+_ROUTE = ["address", "credential_variable"]
 
 
 def outbox(warehouse: Warehouse, day: date) -> DataFrame:
-    """The day's messages. An account's cancellations all have ``sequence_no`` 0, and its orders follow from 1."""
+    """The day's messages. An account's cancellations all have ``sequence_no`` 0, and its orders follow from 1.
+
+    An id begins with the day and that number, so sorting an account's ids gives the order of sending.
+    """
     cancels = warehouse.cancel_intents.read(day).selectExpr("account_id", "'cancel' AS kind", "symbol", "order_id")
     orders = warehouse.order_intents.read(day).selectExpr("* EXCEPT (run_date)", "'order' AS kind")
     return cancels.unionByName(orders, allowMissingColumns=True).selectExpr(
-        f"left(sha2(concat_ws('/', '{day}', account_id, kind, order_id, symbol), 256), 32) AS message_id",
+        f"""format_string('{day}-%010d-%s', coalesce(send_no, 0),
+                left(sha2(concat_ws('/', account_id, kind, order_id, symbol), 256), 24)) AS message_id""",
         "account_id",
         "coalesce(send_no, 0) AS sequence_no",
         "kind",
@@ -39,29 +45,46 @@ def outbox(warehouse: Warehouse, day: date) -> DataFrame:
     )
 
 
-def deliver(warehouse: Warehouse, day: date, broker: Broker, retry: Retry = Retry()) -> DataFrame:
+def deliver(
+    warehouse: Warehouse, day: date, broker: Broker | None, retry: Retry = Retry(), routes: DataFrame | None = None
+) -> DataFrame:
     """Send every message without a receipt, and return all of the day's messages with their ``status``.
 
+    `routes` gives an ``account_id`` its broker's ``address`` and the ``credential_variable`` that holds its secret
+    on the executors. Other accounts use `broker`; without one, their messages fail.
+
     Cancellations go first. They do not depend on each other, so they are spread over all tasks. Then each
-    account's orders, at most one per symbol, go out in sequence. A message that keeps failing is ``failed``,
-    the account's later ones are ``held_back``, and the next run takes them up again.
+    account's orders, at most one per symbol, go out in sequence. Receipts are stored after each of the two phases.
+    A message that keeps failing is ``failed``, the account's later ones are ``held_back``, and the next run takes
+    them up again.
     """
+    routes = no_rows(warehouse.spark, schemas.BROKER_ROUTES) if routes is None else routes.distinct()
+    if not routes.groupBy("account_id").count().where("count > 1").isEmpty():
+        raise ValueError("an account has more than one route")
     unanswered = outbox(warehouse, day).join(warehouse.broker_receipts.read(day), "message_id", "left_anti")
-    cancels = unanswered.where("kind = 'cancel'").selectExpr("*", "false AS is_blocked")
+    routed = unanswered.join(routes, "account_id", "left").select(*unanswered.columns, *_ROUTE)
+
+    cancels = routed.where("kind = 'cancel'").selectExpr("*", "false AS is_blocked")
     sent_cancels = _send(spread(cancels, "message_id"), broker, retry)
+    warehouse.broker_receipts.append(day, sent_cancels.where(_IS_ANSWERED))
 
     blocked = sent_cancels.where(f"NOT {_IS_ANSWERED}").selectExpr("account_id", "true AS is_blocked").distinct()
-    orders = unanswered.where("kind = 'order'").join(blocked, "account_id", "left").selectExpr(*cancels.columns)
-    in_sequence = spread(orders, "account_id").sortWithinPartitions("account_id", "sequence_no")
-    attempts = sent_cancels.union(_send(in_sequence, broker, retry))
-
-    receipts = warehouse.broker_receipts.append(day, attempts.where(_IS_ANSWERED))
-    return receipts.drop("run_date").union(attempts.where(f"NOT {_IS_ANSWERED}"))
+    orders = routed.where("kind = 'order'").join(blocked, "account_id", "left").selectExpr(*cancels.columns)
+    sent_orders = _send(spread(orders, "account_id").sortWithinPartitions("account_id", "sequence_no"), broker, retry)
+    receipts = warehouse.broker_receipts.append(day, sent_orders.where(_IS_ANSWERED))
+    return receipts.drop("run_date").union(sent_cancels.union(sent_orders).where(f"NOT {_IS_ANSWERED}"))
 
 
-def _send(messages: DataFrame, broker: Broker, retry: Retry) -> DataFrame:
+def _send(messages: DataFrame, default: Broker | None, retry: Retry) -> DataFrame:
     """Send each partition's messages one after the other, and store the answers so that no plan sends again."""
 
+    def send(message: dict[str, object]) -> tuple[str, str | None]:
+        address, credential_variable = map(message.pop, _ROUTE)
+        broker = broker_at(address, credential_variable) if address else default
+        if broker is None:
+            raise ConnectionError("the account has no broker")
+        return retry.call(broker.send, message)
+
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         failed_account = None
         for batch in batches:
@@ -71,11 +94,12 @@ def _send(messages: DataFrame, broker: Broker, retry: Retry) -> DataFrame:
                     answers.append(("held_back", None))
                     continue
                 try:
-                    answers.append(retry.call(broker.send, message))
+                    answers.append(send(message))
                 except OSError as error:
                     failed_account = message["account_id"]
                     answers.append(("failed", repr(error)))
             statuses, details = (pa.array(column, pa.string()) for column in zip(*answers))
-            yield batch.drop_columns("is_blocked").append_column("status", statuses).append_column("detail", details)
+            sent = batch.drop_columns(["is_blocked", *_ROUTE])
+            yield sent.append_column("status", statuses).append_column("detail", details)
 
     return materialize(messages.mapInArrow(send_all, schemas.BROKER_RECEIPTS))

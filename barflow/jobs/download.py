@@ -27,7 +27,7 @@ def download_bars(
 
     The executors fetch over `connections` parallel tasks, by default one per core. The raw answers are stored
     as a ``bar_files`` input under ``downloads/``, ready for a refresh. A symbol that is unknown or keeps
-    failing stops nothing: the result has one row per symbol with its ``status``.
+    failing stops nothing and keeps its earlier file. The result has one row per symbol with its ``status``.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,8 +52,15 @@ def download_bars(
     )
     files = warehouse.publish("downloads/bar_files.parquet", answers)
     lines = materialize(bar_csv.parse_lines(files))
-    bar_csv.write_export(bar_csv.accepted_bars(lines), warehouse.path("downloads/csv"))
+    bar_csv.write_export(bar_csv.accepted_bars(lines), warehouse.path("downloads/csv"), keep_others=True)
     audited = bar_csv.audit_files(lines).join(files, "file_id")
     return audited.selectExpr(
         "symbol", "coalesce(failure, file_status) AS status", "n_kept AS n_bars", "first_date", "last_date", "error"
     )
+
+
+def require_complete(statuses: DataFrame) -> None:
+    """Raise `ConnectionError` if the service failed for any symbol of a `download_bars` result, or gave no bar."""
+    failed, fetched = statuses.selectExpr("count_if(status = 'failed')", "count_if(n_bars > 0)").first()
+    if failed or not fetched:
+        raise ConnectionError(f"{fetched} symbols were downloaded and {failed} failed")

@@ -29,11 +29,15 @@ _EXPORT_SCHEMA = "Date date, Close double, High double, Low double, Open double,
 
 
 def read_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``<symbol>.csv`` files of a folder as rows of ``bar_files``, fetched when they were last changed."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    """The CSV files of a folder as rows of ``bar_files``, fetched when they were last changed.
+
+    They are named ``<symbol>.csv``, or lie in the ``symbol=<symbol>`` folders that `write_export` makes.
+    """
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    exported = "url_decode(replace(regexp_substr(path, '(?<=/symbol=)[^/]+(?=/[^/]+$)'), '+', '%2B'))"
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
+        f"coalesce({exported} || '.csv', substring_index(path, '/', -1)) AS file_name",
         "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS fetched_at",
         "CAST(content AS string) AS csv_text",
     )
@@ -130,11 +134,21 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_export(bars: DataFrame, folder: str) -> None:
-    """Replace `folder` with one date-ordered CSV file per symbol, at ``symbol=<symbol>/``."""
-    ordered = bars.repartition("symbol").sortWithinPartitions("symbol", "bar_date")
+def write_export(bars: DataFrame, folder: str, keep_others: bool = False) -> None:
+    """Write one date-ordered CSV file per symbol, at ``symbol=<symbol>/``, with prices as plain decimals.
+
+    It replaces all of `folder`, or with `keep_others` only the files of the symbols in `bars`.
+    """
+    plain = {
+        name: F.when(F.col(name).between(1e-3, 1e6), F.col(name).cast("string")).otherwise(
+            F.expr(f"format_number({name}, '0.0' || repeat('#', 339))")
+        )
+        for name in PRICES
+    }
+    ordered = bars.repartition("symbol").sortWithinPartitions("symbol", "bar_date").withColumns(plain)
     titled = ordered.selectExpr("symbol", *(f"{column} AS {title}" for title, column in CSV_COLUMNS.items()))
-    writer = titled.write.partitionBy("symbol").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer = titled.write.partitionBy("symbol").option("maxRecordsPerFile", 0)
+    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.csv(folder, mode="overwrite", header=True)
 
 

@@ -7,11 +7,13 @@ folder, as used by vendors and order gateways that exchange files. A passing fai
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from http.client import HTTPException
 from typing import Protocol, TypeVar
 from urllib import request
 from urllib.error import HTTPError
@@ -22,7 +24,10 @@ from pyarrow import fs
 T = TypeVar("T")
 
 # Answers that say nothing about the request itself, which may therefore be sent again.
-_RETRYABLE_CLIENT_ERRORS = (401, 408, 409, 425, 429)
+_RETRYABLE_CLIENT_ERRORS = (401, 408, 425, 429)
+
+# A broker's answer to a message whose id it has seen before.
+_ALREADY_KNOWN = 409
 
 
 class MarketData(Protocol):
@@ -54,6 +59,31 @@ class Retry:
         return action(*arguments)
 
 
+def market_data_at(address: str) -> MarketData:
+    """The client for an http(s) URL template, or for the URI of a folder."""
+    return HttpMarketData(address) if _is_http(address) else FolderMarketData(address)
+
+
+def broker_at(address: str, credential_variable: str | None = None) -> Broker:
+    """The client for an http(s) URL or a folder's URI. The named environment variable holds any authorization."""
+    if not _is_http(address):
+        return FolderBroker(address)
+    secret = os.environ.get(credential_variable) if credential_variable else None
+    return HttpBroker(address, {"Authorization": secret} if secret else {})
+
+
+def _is_http(address: str) -> bool:
+    return address.startswith(("http://", "https://"))
+
+
+def _fetch(target: str | request.Request, timeout: float) -> str:
+    try:
+        with request.urlopen(target, timeout=timeout) as response:
+            return response.read().decode(errors="replace")
+    except HTTPException as error:
+        raise ConnectionError(f"broken answer: {error!r}") from error
+
+
 @dataclass(frozen=True)
 class HttpMarketData:
     """A web service whose address has the fields ``{symbol}``, ``{start}`` and ``{end}``."""
@@ -64,8 +94,7 @@ class HttpMarketData:
     def daily_bars_csv(self, symbol: str, start: date, end: date) -> str | None:
         url = self.url_template.format(symbol=quote(symbol, safe=""), start=start, end=end)
         try:
-            with request.urlopen(url, timeout=self.timeout) as response:
-                return response.read().decode(errors="replace")
+            return _fetch(url, self.timeout)
         except HTTPError as error:
             if error.code == 404:
                 return None
@@ -99,9 +128,10 @@ class HttpBroker:
         headers = {**self.headers, "Content-Type": "application/json", "Idempotency-Key": message["message_id"]}
         post = request.Request(self.url, json.dumps(message).encode(), headers)
         try:
-            with request.urlopen(post, timeout=self.timeout) as response:
-                return "accepted", response.read().decode(errors="replace")
+            return "accepted", _fetch(post, self.timeout)
         except HTTPError as error:
+            if error.code == _ALREADY_KNOWN:
+                return "accepted", "already known"
             if error.code >= 500 or error.code in _RETRYABLE_CLIENT_ERRORS:
                 raise
             return "rejected", f"{error.code} {error.reason}"
@@ -109,7 +139,10 @@ class HttpBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A gateway that picks messages up from ``<folder>/<account_id>/<message_id>.json`` and leaves them there."""
+    """A gateway that picks messages up from ``<folder>/<account_id>/<message_id>.json`` and leaves them there.
+
+    Message ids sort in the order of sending, and so does a listing of the files.
+    """
 
     folder: str
 
