@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from barflow import rules
 from barflow.models import per_symbol, pooled
 from barflow.operators.features import live_features
 from barflow.operators.signals import with_signal
-from barflow.sources import schemas
 from barflow.sources.warehouse import Warehouse
 
 
@@ -26,14 +26,20 @@ def generate_pooled_signals(
     bars: DataFrame, warehouse: Warehouse, buy_threshold: float = rules.BUY_THRESHOLD
 ) -> DataFrame:
     """`generate_signals` with the pooled model chosen for each symbol; a symbol new since then gets the forest."""
-    models = {algo: kind.load(warehouse.path(f"pooled_models/{algo}")) for algo, kind in pooled.MODEL_TYPES.items()}
-    choices = warehouse.spark.read.schema(schemas.POOLED_CHOICES).parquet(warehouse.path("pooled_models/choices"))
+    models, choices = load_pooled(warehouse)
     live = live_features(bars).selectExpr("* EXCEPT (bars_behind, close_price)", "int(NULL) AS target")
     chosen = pooled.score_both(live, models).join(choices, "symbol", "left").where("algo = coalesce(best_algo, 'rf')")
     scores = chosen.selectExpr("symbol", "bar_date", "prediction", "p_up", "string(NULL) AS unscored_reason")
     return _publish(with_signal(scores, buy_threshold), bars, warehouse)
 
 
+def load_pooled(warehouse: Warehouse) -> tuple[dict[str, Model], DataFrame]:
+    """The pooled models that were last saved in full, and each symbol's choice between them."""
+    choices = warehouse.pooled_choices.require()
+    folder = warehouse.path(choices.first()["release"])
+    return {algo: kind.load(f"{folder}/{algo}") for algo, kind in pooled.MODEL_TYPES.items()}, choices
+
+
 def _publish(signals: DataFrame, bars: DataFrame, warehouse: Warehouse) -> DataFrame:
     columns = ("symbol", "bar_date", "prediction", "p_down", "p_up", "trade_signal")
     every_symbol = bars.select("symbol").distinct().join(signals, "symbol", "left")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,12 +12,15 @@ from pyspark.sql import functions as F
 
 from barflow import rules
 from barflow.jobs import bars as bar_jobs
+from barflow.jobs import download
 from barflow.jobs import features as feature_jobs
 from barflow.models import evaluation, per_symbol, pooled
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.scratch import materialize, scope
 from barflow.session import run_together
 from barflow.sources import storage
+from barflow.sources.inputs import read_input
+from barflow.sources.services import MarketData, Retry
 from barflow.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,7 +34,7 @@ def save_symbol_models(
     features: DataFrame, warehouse: Warehouse, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Replace the saved models with each symbol's better one. Returns those models with their test scores."""
-    chosen = per_symbol.choose_models(materialize(per_symbol.fit_candidates(features, settings)))
+    chosen = materialize(per_symbol.fit_best(features, settings))
     warehouse.models.replace(chosen)
     return chosen
 
@@ -57,15 +62,18 @@ def train_per_symbol(
 def train_pooled(
     features: DataFrame, warehouse: Warehouse, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Save one forest and one boosted model for all symbols and each symbol's choice; return test scores."""
+    """Save one forest and one boosted model for all symbols and each symbol's choice; return test scores.
+
+    The models go to a new folder. The table of choices names it and is replaced last, so the earlier models keep
+    scoring if this stops halfway or finds nothing to train on.
+    """
     train, test = pooled.split_examples(features)
-    models = pooled.fit_both(train, settings)
-    saves = (
-        partial(model.write().overwrite().save, warehouse.path(f"pooled_models/{algo}"))
-        for algo, model in models.items()
-    )
+    models, release = pooled.fit_both(train, settings), f"pooled_models/{uuid.uuid4().hex}"
+    saves = (partial(model.save, warehouse.path(f"{release}/{algo}")) for algo, model in models.items())
     scores, *_ = run_together(warehouse.spark, lambda: materialize(pooled.score_both(test, models)), *saves)
-    choices = warehouse.publish("pooled_models/choices", evaluation.compare_algorithms(scores))
+    choices = evaluation.compare_algorithms(scores)
+    if models:
+        warehouse.pooled_choices.replace(choices.withColumn("release", F.lit(release)))
     return scores.join(choices, "symbol").selectExpr(*scores.columns, "algo = best_algo AS chosen")
 
 
@@ -97,6 +105,23 @@ def retrain(
     return training_status(warehouse)
 
 
+def download_and_retrain(
+    watchlists: DataFrame,
+    service: MarketData,
+    fetched_at: datetime,
+    warehouse: Warehouse,
+    label: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    retry: Retry = Retry(),
+) -> DataFrame:
+    """Fetch every watched symbol and then `retrain`. A failed download stops it, so it never trains on stale bars."""
+    try:
+        download.require_complete(download.download_bars(watchlists, service, fetched_at, warehouse, retry=retry))
+    except ConnectionError as error:
+        raise StageFailed("retraining stopped at stage 'download'") from error
+    return retrain(read_input(warehouse.spark, warehouse.path("downloads"), "bar_files"), warehouse, label, settings)
+
+
 def training_status(warehouse: Warehouse) -> DataFrame:
     """For every symbol with stored bars: how much history it has and which model, if any, that gave."""
     symbols = warehouse.bars.read().groupBy("symbol")

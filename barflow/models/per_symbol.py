@@ -14,41 +14,37 @@ from pyspark.sql import functions as F
 from barflow.columns import MODEL_FEATURES
 from barflow.functions.trading import predicted_class
 from barflow.models import trees
-from barflow.models.evaluation import compare_algorithms
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.operators.features import temporal_split, with_class_weights
-from barflow.operators.partitioning import spread
 from barflow.sources import schemas
 
-_CANDIDATE_SCHEMA = f"""symbol string, algo string, n_train bigint, {schemas.ENSEMBLE},
-    test_days array<int>, test_targets array<int>, test_p_up array<double>"""
-
-# Fits differ in length, so every core gets several tasks to even them out.
-_TASKS_PER_CORE = 8
+_CANDIDATE_SCHEMA = f"{schemas.SYMBOL_MODELS}, test_days array<int>, test_targets array<int>, test_p_up array<double>"
 
 
 def fit_candidates(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Both models of every symbol whose training rows hold both classes, with their test scores.
+    """Both models of every symbol whose training rows hold both classes, with their test scores."""
+    return _fit_symbols(features, settings, keep=2)
 
-    Each fit is a group of its own. It holds one row per day, so the calendar bounds it at any data size.
-    """
 
-    def fit(key: tuple[str, str], rows: pd.DataFrame) -> pd.DataFrame:
+def fit_best(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Of each symbol's `fit_candidates`, the one that is more accurate on its test rows. A tie goes to the forest."""
+    return _fit_symbols(features, settings, keep=1)
+
+
+def _fit_symbols(features: DataFrame, settings: ModelSettings, keep: int) -> DataFrame:
+    """Fit both models of a symbol in one group. It holds one row per day, so the calendar bounds it."""
+
+    def fit(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
         if rows.loc[rows["is_train"], "target"].nunique() < 2:
             return pd.DataFrame()
-        return pd.DataFrame([_fit_one(*key, rows.sort_values("day"), settings)])
+        fits = [_fit_one(*key, algo, rows.sort_values("day"), settings) for algo in ("rf", "gb")]
+        accuracies = {f"{model['algo']}_accuracy": model["accuracy"] for model in fits}
+        return pd.DataFrame([model | accuracies for model in sorted(fits, key=lambda it: -it["accuracy"])[:keep]])
 
     work = with_class_weights(temporal_split(features)).selectExpr(
-        "symbol",
-        "explode(array('rf', 'gb')) AS algo",
-        "unix_date(bar_date) AS day",
-        "is_train",
-        "class_weight",
-        "target",
-        *MODEL_FEATURES,
+        "symbol", "unix_date(bar_date) AS day", "is_train", "class_weight", "target", *MODEL_FEATURES
     )
-    fits = spread(work, "symbol", "algo", tasks_per_core=_TASKS_PER_CORE).groupBy("symbol", "algo")
-    return fits.applyInPandas(fit, _CANDIDATE_SCHEMA)
+    return work.groupBy("symbol").applyInPandas(fit, _CANDIDATE_SCHEMA)
 
 
 def _fit_one(symbol: str, algo: str, rows: pd.DataFrame, settings: ModelSettings) -> dict:
@@ -66,7 +62,9 @@ def _fit_one(symbol: str, algo: str, rows: pd.DataFrame, settings: ModelSettings
     return {
         "symbol": symbol,
         "algo": algo,
+        "accuracy": np.mean((p_up > 0.5) == test["target"].to_numpy()),
         "n_train": len(train),
+        "n_test": len(test),
         "feature_names": list(MODEL_FEATURES),
         "importances": fitted.importances(len(MODEL_FEATURES)),
         "depth": depth,
@@ -91,14 +89,6 @@ def holdout_scores(candidates: DataFrame) -> DataFrame:
     )
 
 
-def choose_models(candidates: DataFrame) -> DataFrame:
-    """Each symbol's more accurate model. `candidates` is read twice, so it should be a stored table."""
-    choices = compare_algorithms(holdout_scores(candidates)).withColumnsRenamed(
-        {"best_algo": "algo", "best_accuracy": "accuracy", "n_days": "n_test"}
-    )
-    return candidates.join(choices, ["symbol", "algo"])
-
-
 def top_features(models: DataFrame, count: int = 10) -> DataFrame:
     """The `count` features that lower each model's impurity most."""
     features = models.selectExpr(

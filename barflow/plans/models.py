@@ -11,7 +11,6 @@ from barflow.jobs.bars import clean_history
 from barflow.models import evaluation, per_symbol, studies
 from barflow.operators.features import feature_table
 from barflow.plans import AS_OF
-from barflow.scratch import materialize
 from barflow.sources.inputs import read_clean_bars, read_input
 from barflow.sources.warehouse import Warehouse
 
@@ -36,14 +35,12 @@ def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 per class of each symbol's chosen model on its test bars."""
-    candidates = materialize(per_symbol.fit_candidates(_features(spark, data_dir)))
-    return evaluation.class_report(per_symbol.holdout_scores(per_symbol.choose_models(candidates)))
+    return evaluation.class_report(per_symbol.holdout_scores(per_symbol.fit_best(_features(spark, data_dir))))
 
 
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the ten features on which its chosen model's splits gain most."""
-    candidates = materialize(per_symbol.fit_candidates(_features(spark, data_dir)))
-    return per_symbol.top_features(per_symbol.choose_models(candidates))
+    return per_symbol.top_features(per_symbol.fit_best(_features(spark, data_dir)))
 
 
 def generate_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.columns import MODEL_FEATURES
 from barflow.jobs import scoring, training
 from barflow.models import evaluation, pooled, studies
 from barflow.operators.features import feature_table, temporal_split
-from barflow.plans.models import logistic_baseline
+from barflow.plans import models as queries
 from barflow.scratch import materialize
+from barflow.session import run_together
 from barflow.sources.inputs import read_clean_bars
-from tests.builders import FEW_TREES, bars_of, trending_closes
+from tests.builders import FEW_TREES, bars_of, stop, trending_closes
 from tests.compare import assert_same_rows, tuples
 
 
@@ -21,7 +25,7 @@ def test_pooled_models_learn_reload_and_end_where_their_loss_curve_does(features
     scores = training.train_pooled(features, warehouse, FEW_TREES)
     assert all(row["auc"] > 0.7 for row in evaluation.score_quality(scores, ["algo"]).collect())
     assert scores.where("chosen").count() * 2 == scores.count()
-    reloaded = {algo: kind.load(warehouse.path(f"pooled_models/{algo}")) for algo, kind in pooled.MODEL_TYPES.items()}
+    reloaded, _ = scoring.load_pooled(warehouse)
     assert_same_rows(pooled.score_both(pooled.split_examples(features)[1], reloaded), scores.drop("chosen"))
 
     curve = studies.loss_curve(features, FEW_TREES).orderBy("round_no").toPandas()
@@ -33,8 +37,13 @@ def test_pooled_models_learn_reload_and_end_where_their_loss_curve_does(features
     assert list(curve.index[curve["is_best"]]) == [curve["test_loss"].idxmin()]
 
 
-def test_pooled_signals_follow_each_choice_and_cover_new_symbols(spark, features, warehouse):
+def test_pooled_signals_follow_the_last_whole_training_and_cover_new_symbols(spark, features, warehouse, monkeypatch):
     held_out = training.train_pooled(features, warehouse, FEW_TREES).where("chosen")
+    training.train_pooled(features.where("target = 1"), warehouse, FEW_TREES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(pooled, "score_both", stop)
+        training.train_pooled(features.where("symbol = 'b'"), warehouse, FEW_TREES)
+
     bars = bars_of(spark, a=trending_closes(700, 1), b=trending_closes(300, 2), new=trending_closes(60))
     signals = scoring.generate_pooled_signals(bars, warehouse)
     assert tuples(signals, "symbol") == [("a",), ("b",), ("new",)]
@@ -64,6 +73,21 @@ def test_nothing_is_trained_on_a_single_class(features, warehouse):
     assert all(query(ups).isEmpty() for query in (studies.tune_forest, studies.loss_curve, studies.logistic_baseline))
 
 
+def test_with_the_full_settings_the_pooled_queries_beat_chance_on_realistic_tables(spark, data_dir):
+    named = (
+        queries.pooled_model_scores,
+        queries.walk_forward_scores,
+        queries.tune_forest_settings,
+        queries.boosting_loss_curve,
+    )
+    scores, yearly, trials, curve = run_together(spark, *(partial(query, spark, data_dir) for query in named))
+    qualities = (evaluation.score_quality(it, ["algo"]) for it in (scores, yearly.withColumn("algo", F.lit("rf"))))
+    assert all(table.agg(F.min("auc")).first()[0] > 0.55 for table in (*qualities, trials))
+    assert scores.dropna().count() == scores.count() and trials.where("is_best").count() == 1
+    losses = [loss for _, loss in tuples(curve, "round_no", "train_loss")]
+    assert len(losses) == 200 and 0 < losses[-1] <= losses[0]
+
+
 def test_the_logistic_baseline_reaches_the_optimum(spark, data_dir):
     train = temporal_split(feature_table(read_clean_bars(spark, data_dir))).where("is_train").toPandas()
     raw = train[list(MODEL_FEATURES)]
@@ -73,5 +97,5 @@ def test_the_logistic_baseline_reaches_the_optimum(spark, data_dir):
         p = 1 / (1 + np.exp(-x @ optimum))
         gradient = x.T @ (p - train["target"]) / len(x) + ridge @ optimum
         optimum -= np.linalg.solve((x.T * p * (1 - p)) @ x / len(x) + ridge, gradient)
-    fitted = dict(tuples(logistic_baseline(spark, data_dir), "term", "coefficient"))
+    fitted = dict(tuples(queries.logistic_baseline(spark, data_dir), "term", "coefficient"))
     assert fitted == pytest.approx(dict(zip(x.columns, optimum)), abs=1e-4)

@@ -3,16 +3,19 @@
 import io
 import json
 from datetime import date
+from http.client import IncompleteRead
 from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
 
-from barflow.jobs import delivery, download
+from barflow.jobs import delivery, download, training
+from barflow.plans.sql import expected_sql
+from barflow.plans.trading import submit_broker_orders
 from barflow.sources import bar_csv, schemas, services
 from barflow.sources.inputs import read_input
-from tests.builders import MONDAY, frame
-from tests.compare import tuples
+from tests.builders import FEW_TREES, MONDAY, frame, stop
+from tests.compare import run_sql, tuples
 
 TODAY = MONDAY.date()
 NO_PAUSE = services.Retry(attempts=2, pause=0)
@@ -38,6 +41,27 @@ def test_download_reports_each_symbol_and_writes_the_usable_ones(spark, warehous
     assert read_input(spark, warehouse.path("downloads"), "bar_files").count() == 4
 
 
+def test_a_failed_fetch_keeps_the_earlier_file_which_loads_again_and_stops_retraining(spark, warehouse, tmp_path):
+    text = "Date,Close,High,Low,Open,Volume\n2024-06-28,0.0005,12345678901.5,0.00000001234,1,5"
+    for folder in ("up", "down"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "A%2F%2B%20%25.csv").write_text(text)
+    (tmp_path / "up" / "B.csv").write_text(text)
+    (tmp_path / "down" / "B.csv").mkdir()
+    watchlists = frame(spark, schemas.WATCHLISTS, [(1, 0, "A/+ %"), (1, 1, "B")])
+
+    def retrain(folder):
+        service = services.market_data_at((tmp_path / folder).as_uri())
+        return training.download_and_retrain(watchlists, service, MONDAY, warehouse, settings=FEW_TREES, retry=NO_PAUSE)
+
+    assert tuples(retrain("up"), "symbol", "n_bars") == [("A/+ %", 1), ("B", 1)]
+    with pytest.raises(training.StageFailed, match="download"):
+        retrain("down")
+    lines = bar_csv.parse_lines(bar_csv.read_download_folder(spark, warehouse.path("downloads/csv")))
+    loaded = tuples(bar_csv.accepted_bars(lines), "symbol", "close_price", "high_price", "low_price")
+    assert loaded == [(symbol, 0.0005, 12345678901.5, 1.234e-8) for symbol in ("A/+ %", "B")]
+
+
 @pytest.fixture
 def intents(spark, warehouse):
     orders = [(1, "C", 1, "buy", 5), (1, "A", 2, "sell", 5), (1, "B", 3, "buy", 5), (2, "B", 1, "buy", 5)]
@@ -76,8 +100,33 @@ def test_a_gateway_holds_each_message_once_even_if_receipts_were_lost(warehouse,
     assert len(received) == 5 and received == tuples(receipts, "message_id")
 
 
+def test_each_account_reaches_its_own_broker_in_an_order_that_a_listing_keeps(spark, warehouse, intents, tmp_path):
+    routes = frame(spark, schemas.BROKER_ROUTES, [(1, (tmp_path / "own").as_uri(), None)])
+    unrouted = delivery.deliver(warehouse, TODAY, None, NO_PAUSE, routes).where("status != 'accepted'")
+    assert tuples(unrouted, "account_id", "status") == [(2, "failed")]
+    delivery.deliver(warehouse, TODAY, services.broker_at((tmp_path / "house").as_uri()), NO_PAUSE, routes)
+    listings = (sorted((tmp_path / folder).glob("*/*.json")) for folder in ("own", "house"))
+    assert ["".join(json.loads(file.read_text())["symbol"] for file in files) for files in listings] == ["ZCAB", "B"]
+
+
+def test_a_stop_after_the_cancellations_resends_none(warehouse, intents, tmp_path, monkeypatch):
+    phases = iter([delivery._send, stop])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(delivery, "_send", lambda *arguments: next(phases)(*arguments))
+        delivery.deliver(warehouse, TODAY, services.FolderBroker((tmp_path / "first").as_uri()))
+    delivery.deliver(warehouse, TODAY, services.FolderBroker((tmp_path / "second").as_uri()))
+    assert [json.loads(file.read_text())["kind"] for file in tmp_path.glob("second/*/*.json")] == ["order"] * 4
+
+
+def test_the_named_delivery_has_a_receipt_for_every_cancellation_and_order(spark, data_dir):
+    names = ("stale_order_cancels", "order_intents")
+    cancels, orders = (run_sql(expected_sql(name), data_dir).num_rows for name in names)
+    receipts = submit_broker_orders(spark, data_dir).groupBy("kind", "status").count()
+    assert tuples(receipts) == [("cancel", "accepted", cancels), ("order", "accepted", orders)]
+
+
 def answer_with(monkeypatch, *answers):
-    """Make HTTP calls give these bodies or error codes in turn; returns the requests made."""
+    """Make HTTP calls give these bodies, error codes or exceptions in turn; returns the requests made."""
     requests, remaining = [], iter(answers)
 
     def urlopen(sent, timeout):
@@ -85,6 +134,8 @@ def answer_with(monkeypatch, *answers):
         answer = next(remaining)
         if isinstance(answer, int):
             raise HTTPError("", answer, "no", None, None)
+        if isinstance(answer, Exception):
+            raise answer
         return io.BytesIO(answer)
 
     monkeypatch.setattr(services.request, "urlopen", urlopen)
@@ -92,17 +143,18 @@ def answer_with(monkeypatch, *answers):
 
 
 def test_http_market_data(monkeypatch):
-    requests = answer_with(monkeypatch, 429, b"Date", 404)
+    requests = answer_with(monkeypatch, 429, b"Date", IncompleteRead(b"Da"), 404)
     fetch = services.HttpMarketData("https://bars.invalid/{symbol}?from={start}&to={end}").daily_bars_csv
     assert [NO_PAUSE.call(fetch, "A/B", date(2018, 1, 1), TODAY) for _ in range(2)] == ["Date", None]
     assert requests[0] == "https://bars.invalid/A%2FB?from=2018-01-01&to=2024-07-01"
 
 
 def test_http_broker(monkeypatch):
-    requests = answer_with(monkeypatch, 503, b"done", 422, 500, 500)
+    requests = answer_with(monkeypatch, 503, b"done", 422, 409, 500, 500)
     send = services.HttpBroker("https://broker.invalid", {"Authorization": "made-up"}).send
     assert NO_PAUSE.call(send, {"message_id": "m1"}) == ("accepted", "done")
     assert [sent.get_header("Idempotency-key") for sent in requests] == ["m1", "m1"]
     assert NO_PAUSE.call(send, {"message_id": "m2"}) == ("rejected", "422 no")
+    assert NO_PAUSE.call(send, {"message_id": "m1"}) == ("accepted", "already known")
     with pytest.raises(HTTPError):
         NO_PAUSE.call(send, {"message_id": "m3"})
