@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import cached_property
@@ -17,7 +16,7 @@ from barflow.operators.signals import newest_scores
 from barflow.operators.sizing import UNQUOTED_SHARES
 from barflow.plans.catalog import QUERIES
 from barflow.session import build_session
-from barflow.sources import bar_csv, inputs, run_json, services
+from barflow.sources import bar_csv, inputs, run_json, schemas, services
 from barflow.sources.warehouse import Warehouse
 from barflow.streaming import accounts as account_streams
 from barflow.streaming import bars as bar_streams
@@ -49,6 +48,8 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder in which tables, models and reports are kept"},
     "--at": {"type": _utc_time, "help": "the time of the run in ISO format, UTC (default: now)"},
     "--address": {"required": True, "help": "an http(s) URL, or the URI of a folder for exchanging files"},
+    "--download-from": {"help": "first download the watched symbols from this address, and stop if that fails"},
+    "--routes": {"help": "CSV of account_id, address and credential_variable for accounts with a broker of their own"},
     "--plain-files": {"action": "store_true", "help": "--inputs holds CSV or JSON files instead of tables"},
     "--incremental": {"action": "store_true", "help": "recompute only the symbols whose bars changed"},
     "--pooled": {"action": "store_true", "help": "use one pair of models for all symbols"},
@@ -56,7 +57,6 @@ _OPTIONS = {
     "--skip-unquoted": {"action": "store_true", "help": "without a price, buy nothing instead of one share"},
     "--every": {"help": "keep running with this interval, such as '30 seconds' (default: stop when caught up)"},
     "--files-per-batch": {"type": int, "help": "most input files in one batch"},
-    "--horizon": {"help": "for minute-bars and account-figures: forget and ignore rows older than, say, '3 days'"},
     "--output": {"help": "new Parquet folder for the result (default: show the first rows)"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
@@ -95,15 +95,12 @@ class Commands:
             return bar_csv.read_download_folder(self.spark, self.args.inputs)
         return self._input("bar_files")
 
-    def _is_http(self) -> bool:
-        return self.args.address.startswith(("http://", "https://"))
-
     @_command("--inputs", "--warehouse", "--address", "--at")
     def download(self) -> DataFrame:
-        """Fetch the history of every watched symbol."""
-        client = services.HttpMarketData if self._is_http() else services.FolderMarketData
-        watchlists = self._input("watchlists")
-        fetched = download.download_bars(watchlists, client(self.args.address), self.now, self.warehouse)
+        """Fetch the history of every watched symbol; fail if the service did for any of them."""
+        service = services.market_data_at(self.args.address)
+        fetched = download.download_bars(self._input("watchlists"), service, self.now, self.warehouse)
+        download.require_complete(fetched)
         return fetched.groupBy("status").count()
 
     @_command("--inputs", "--warehouse")
@@ -148,10 +145,14 @@ class Commands:
         else:
             training.train_per_symbol(table, self.warehouse.feature_audit.read(), self.warehouse)
 
-    @_command("--inputs", "--warehouse", "--plain-files", "--at")
+    @_command("--inputs", "--warehouse", "--plain-files", "--download-from", "--at")
     def retrain(self) -> DataFrame:
         """Refresh the bars, rebuild the features and retrain. A restart on the same day resumes."""
-        return training.retrain(self._bar_files(), self.warehouse, label=str(self.now.date()))
+        label = str(self.now.date())
+        if self.args.download_from:
+            service = services.market_data_at(self.args.download_from)
+            return training.download_and_retrain(self._input("watchlists"), service, self.now, self.warehouse, label)
+        return training.retrain(self._bar_files(), self.warehouse, label)
 
     @_command("--warehouse", "--pooled")
     def signals(self) -> DataFrame:
@@ -170,15 +171,13 @@ class Commands:
         unquoted_shares = 0 if self.args.skip_unquoted else UNQUOTED_SHARES
         return trading.run_day(book, scores, self.now, self.warehouse, self._input("run_log"), unquoted_shares)
 
-    @_command("--warehouse", "--address", "--at")
+    @_command("--warehouse", "--address", "--routes", "--at")
     def deliver(self) -> DataFrame:
         """Send the day's cancellations and orders to the broker; fail if any is left unsent."""
-        if self._is_http():
-            secret = os.environ.get(AUTHORIZATION_VARIABLE)
-            broker = services.HttpBroker(self.args.address, {"Authorization": secret} if secret else {})
-        else:
-            broker = services.FolderBroker(self.args.address)
-        messages = delivery.deliver(self.warehouse, self.now.date(), broker)
+        broker, routes = services.broker_at(self.args.address, AUTHORIZATION_VARIABLE), None
+        if self.args.routes:
+            routes = self.spark.read.csv(self.args.routes, schemas.BROKER_ROUTES, header=True, mode="FAILFAST")
+        messages = delivery.deliver(self.warehouse, self.now.date(), broker, routes=routes)
         if unsent := messages.where("status IN ('failed', 'held_back')").count():
             raise SystemExit(f"{unsent} messages were not delivered; run the command again")
         return messages.groupBy("status").count()
@@ -209,14 +208,12 @@ class Commands:
         sections = report.write_report(*book, log, self._input("index_bars"), self.now.date(), self.warehouse)
         return sections["summary"]
 
-    @_command("stream", "--inputs", "--warehouse", "--every", "--files-per-batch", "--horizon")
+    @_command("stream", "--inputs", "--warehouse", "--every", "--files-per-batch")
     def stream(self) -> None:
         """Start or resume a stream."""
         define, followed, *beside = STREAMS[self.args.stream]
         rows = inputs.stream_input(self.spark, self.args.inputs, followed, self.args.files_per_batch)
-        options = {"horizon": self.args.horizon} if _accepts(define, "horizon") else {}
-        stream = define(rows, *map(self._input, beside), self.warehouse, **options)
-        stream.start(self.args.every).awaitTermination()
+        define(rows, *map(self._input, beside), self.warehouse).start(self.args.every).awaitTermination()
 
     @_command("query", "--inputs", "--at", "--output")
     def query(self) -> DataFrame | None:

@@ -7,19 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import as_column
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The exact time from `start` to `end` in seconds, as a decimal."""
     return (as_column(end) - as_column(start)).cast("decimal(18, 6)")
-
-
-def to_instant(utc_time: Column | str) -> Column:
-    """The same moment as a timestamp with zone, which watermarks require."""
-    return F.timestamp_seconds(seconds_between(F.expr(_EPOCH), utc_time))
-
-
-def to_utc_time(instant: Column | str) -> Column:
-    """The inverse of `to_instant`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

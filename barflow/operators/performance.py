@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -59,10 +60,23 @@ def _value_aggregates() -> list[Column]:
     ]
 
 
-def account_history(figures: DataFrame) -> DataFrame:
-    """Sum up `run_figures` per account in one aggregation, each run once. Works on a stream too."""
+def account_history(figures: DataFrame, keys: Sequence[str] = ("account_id",)) -> DataFrame:
+    """Sum up `run_figures` per account, or per finer `keys`, in one aggregation and each run once."""
     counts = [F.count("*").alias("n_runs"), *(F.sum(name).alias(name) for name in ACTION_COUNTS)]
-    return figures.distinct().groupBy("account_id").agg(*counts, *_value_aggregates())
+    return figures.distinct().groupBy(*keys).agg(*counts, *_value_aggregates())
+
+
+def combined_history(periods: DataFrame) -> DataFrame:
+    """Each account's counts, latest value and risk figures from the `account_history` of its separate periods."""
+    totals = periods.groupBy("account_id").agg(
+        *(F.sum(name).alias(name) for name in COUNT_COLUMNS),
+        F.max("latest_run_time").alias("latest_run_time"),
+        F.max_by("latest_value", "latest_run_time").alias("latest_value"),
+        F.max("peak_value").alias("peak_value"),
+        F.min("lowest_value").alias("lowest_value"),
+    )
+    drawdown = F.when(F.col("n_runs") >= MIN_RUNS, percent_change("lowest_value", "peak_value"))
+    return totals.withColumn("drawdown_pct", drawdown)
 
 
 def action_counts(accounts: DataFrame, log: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def latest_prices(feed: DataFrame) -> DataFrame:
 
 
 def minute_bars(feed: DataFrame) -> DataFrame:
-    """One bar per symbol and minute with a good trade, each trade counted once. Works on a stream too."""
+    """One bar per symbol and minute with a good trade, each trade counted once."""
     minutes = good_trades(feed).distinct().groupBy("symbol", F.window("traded_at", "1 minute"))
     bars = minutes.agg(
         F.expr("min_by(price, (traded_at, trade_id)) AS open_price"),

@@ -44,16 +44,24 @@ def pending_symbols(updates: DataFrame, snapshot: DataFrame, warehouse: Warehous
     return Stream("pending_symbols", updates, store, warehouse)
 
 
-def account_figures(log: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> Stream:
-    """Upsert the trade counts, latest value and risk figures of the accounts whose runs arrive.
+def account_figures(log: DataFrame, warehouse: Warehouse) -> Stream:
+    """Upsert the trade counts, latest value and risk figures of the accounts whose runs arrive, however late.
 
-    The state remembers every run, or with a `horizon` such as ``30 days`` only those that can still arrive.
+    The stream has no state. Runs are stored by month. A batch sums up again the months of an account that it
+    touches, and then that account's months.
     """
-    dated = runs.run_figures(log).where("run_date IS NOT NULL")
-    if horizon is not None:
-        dated = dated.selectExpr("*", "timestamp(run_date) AS run_day").withWatermark("run_day", horizon)
-    history = performance.account_history(dated)
-    figures = history.selectExpr(
-        "* EXCEPT (drawdown_pct)", f"IF(n_runs >= {performance.MIN_RUNS}, drawdown_pct, NULL) AS drawdown_pct"
-    )
-    return Stream("account_figures", figures, warehouse.account_figures.upsert, warehouse)
+    account_month = ["account_id", "month"]
+    month = "left(run_time, 7) AS month"
+
+    def store(batch: DataFrame) -> None:
+        arrived, journal = materialize(runs.run_figures(batch).where("run_date IS NOT NULL")), warehouse.streamed_runs
+        journal.record(arrived)
+        touched = arrived.selectExpr("account_id", month).distinct()
+        stored = journal.read(journal.periods_of(arrived)).selectExpr("*", month)
+        months = performance.account_history(stored.join(touched, account_month, "left_semi"), account_month)
+        warehouse.account_months.upsert(months)
+        warehouse.account_figures.upsert(
+            performance.combined_history(warehouse.account_months.read_matching(arrived, "account_id"))
+        )
+
+    return Stream("account_figures", log, store, warehouse)

@@ -12,16 +12,6 @@ from barflow import scratch
 from barflow.session import default_settings, shuffle_tasks
 from barflow.sources.warehouse import Warehouse
 
-# The set of rows already seen grows with the feed, so it must not be kept on the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # A batch then uploads only its own changes, and a write needs no read just to keep a count.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Stream:
@@ -42,7 +32,7 @@ class Stream:
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_tasks(spark))}):
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(shuffle_tasks(spark))}):
             return writer.start(checkpointLocation=self.warehouse.path(f"checkpoints/{self.name}"))
 
     def drain(self) -> None:

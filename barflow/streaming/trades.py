@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barflow.functions.times import to_instant, to_utc_time
 from barflow.operators import holdings, trades
 from barflow.operators.signals import PAIR
 from barflow.operators.versions import superseding
+from barflow.session import run_together
 from barflow.sources.warehouse import Warehouse
 from barflow.streaming.runner import Stream
 
 
-def minute_bars(feed: DataFrame, warehouse: Warehouse, horizon: str | None = None) -> Stream:
-    """Upsert the one-minute bars that arriving trades open or correct.
+def minute_bars(feed: DataFrame, warehouse: Warehouse) -> Stream:
+    """Upsert the one-minute bars that arriving trades open or correct, however late they come.
 
-    To count every trade once however late it comes, the state remembers all trades. If the feed guarantees a
-    greatest delay, name it as `horizon`, such as ``3 days``: older state is then let go, and older trades ignored.
+    The stream has no state. Trades are stored by the hour in which they happened, and each batch computes its
+    minutes again from those hours alone.
     """
-    if horizon is None:
-        bars = trades.minute_bars(feed)
-    else:
-        timed = feed.withColumn("traded_at", to_instant("traded_at")).withWatermark("traded_at", horizon)
-        bars = trades.minute_bars(timed).withColumn("bar_start", to_utc_time("bar_start"))
-    return Stream("minute_bars", bars, warehouse.minute_bars.upsert, warehouse)
+    minute = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', traded_at) AS minute"
+
+    def store(batch: DataFrame) -> None:
+        arrived, journal = trades.good_trades(batch), warehouse.streamed_trades
+        earlier = journal.read(journal.periods_of(arrived)).selectExpr("*", minute)
+        touched = earlier.join(arrived.selectExpr("symbol", minute).distinct(), ["symbol", "minute"], "left_semi")
+        bars = trades.minute_bars(arrived.unionByName(touched.drop("minute")))
+        run_together(warehouse.spark, lambda: journal.record(arrived), lambda: warehouse.minute_bars.upsert(bars))
+
+    return Stream("minute_bars", feed, store, warehouse)
 
 
 def latest_prices(feed: DataFrame, warehouse: Warehouse) -> Stream:
@@ -35,8 +40,9 @@ def exit_alerts(feed: DataFrame, positions: DataFrame, warehouse: Warehouse) ->
     """Keep one alert per holding: its earliest trade at the stop-loss or take-profit, however late it came."""
 
     def store(batch: DataFrame) -> None:
-        found = holdings.first_exit_triggers(positions, batch)
         stored = warehouse.exit_alerts.read()
+        settled = stored.where(F.col("traded_at") < batch.agg(F.min("traded_at")).scalar())
+        found = holdings.first_exit_triggers(positions.join(settled, PAIR, "left_anti"), batch)
         warehouse.exit_alerts.upsert(superseding(found, stored, PAIR, trades.TRADE_ORDER, newer=False))
 
     return Stream("exit_alerts", feed, store, warehouse)

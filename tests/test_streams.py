@@ -1,6 +1,7 @@
 """Each stream gets its table's shuffled files one by one, is stopped in the middle and has to replay a batch."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,10 @@ from barflow.jobs.training import save_symbol_models
 from barflow.operators.features import feature_table
 from barflow.plans.sql import expected_sql
 from barflow.sources.inputs import read_input, read_inputs, stream_input
+from barflow.sources.schemas import INPUTS
 from barflow.streaming import accounts, bars, trades
-from tests.builders import FEW_TREES, stop
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import FEW_TREES, MONDAY, frame, stop
+from tests.compare import assert_same_rows, run_sql, tuples
 
 
 def drain_with_a_stop(stream):
@@ -66,16 +68,30 @@ def test_streamed_signals_equal_scoring_the_refreshed_bars(spark, awkward_dir, w
     )
 
 
-@pytest.mark.parametrize(
-    ("query", "define", "followed", "horizon"),
-    [
-        ("stream_minute_bars", trades.minute_bars, "market_trades", "1 hour"),
-        ("stream_account_monitor", accounts.account_figures, "run_log", "5 days"),
-    ],
-)
-def test_a_horizon_lets_old_state_go(spark, awkward_dir, warehouse, query, define, followed, horizon):
-    stream = define(stream_input(spark, awkward_dir, followed), warehouse, horizon)
-    running = stream.start()
-    running.awaitTermination()
-    assert sum(state.numRowsRemoved for state in running.lastProgress.stateOperators) > 100
-    assert_same_rows(getattr(warehouse, stream.name).read(), run_sql(expected_sql(query), awkward_dir))
+def drain_after_each(spark, folder, warehouse, define, table, *batches):
+    """Start the stream anew for each batch of rows. It must keep no state."""
+    for rows in batches:
+        frame(spark, INPUTS[table], rows).write.parquet(f"{folder}/{table}.parquet", mode="append")
+        running = define(stream_input(spark, str(folder), table), warehouse).start()
+        running.awaitTermination()
+        assert not running.lastProgress.stateOperators
+
+
+def test_a_week_late_trade_corrects_its_bar_and_a_late_copy_does_not(spark, tmp_path, warehouse):
+    first, late, next_week = (
+        (n, "A", MONDAY + timedelta(seconds=seconds), MONDAY, 10.0 * n, 1)
+        for n, seconds in enumerate([30, 5, 604_800], 1)
+    )
+    batches = [first], [next_week], [late, first]
+    drain_after_each(spark, tmp_path, warehouse, trades.minute_bars, "market_trades", *batches)
+    assert tuples(warehouse.minute_bars.read(), "bar_start", "open_price", "close_price", "n_trades") == [
+        (MONDAY, 20, 10, 2),
+        (MONDAY + timedelta(7), 30, 30, 1),
+    ]
+
+
+def test_a_run_dated_far_ahead_shuts_out_no_later_arrival(spark, tmp_path, warehouse):
+    ahead, june = (1, 7, "9999-01-01", "0", "80"), (2, 7, "2024-06-03", "0", "100")
+    same_month = (3, 7, "2024-06-01", "0", "50")
+    drain_after_each(spark, tmp_path, warehouse, accounts.account_figures, "run_log", [ahead, june], [same_month, june])
+    assert tuples(warehouse.account_figures.read()) == [(7, 3, 0, 0, 0, "9999-01-01", 80, 100, 50, -50)]
