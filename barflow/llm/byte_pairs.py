@@ -21,7 +21,10 @@ _REMEMBERED_STRETCHES = 200_000
 _LETTERS = string.ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
 
 # Has every kind of place at which texts are cut.
-_PROBE = f"It's  a TEST, n'est-ce pas?\n\nÉté.\r\n\t 12345 ½ <b>(x)</b>    　語 é! {_LETTERS} \n"
+_PROBE = (
+    "It's  a TEST, n'est-ce pas?\n\nÉté.\r\n\t 12345 ½ <b>(x)</b>  \N{NO-BREAK SPACE} \N{IDEOGRAPHIC SPACE}語 "
+    f"e\N{COMBINING ACUTE ACCENT}! {_LETTERS} \n"
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -19,7 +19,7 @@ SMER = 2
 SHORT_TEXT = 256
 
 # A word, or one character of the scripts that are written without spaces: Thai to Khmer, Chinese and Japanese.
-_UNSPACED = r"฀-႟ក-៿⺀-鿿"
+_UNSPACED = r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}"
 _WORD = rf"[^\x00-\x20{_UNSPACED}]+|[{_UNSPACED}]"
 
 _HASH_DIGITS = 6

@@ -38,7 +38,7 @@ PATTERNS = {
 DENSE_SHARE = 0.005
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_WIDE_PUNCTUATION = "[ -¿ -⁯　-〿]"
+_WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 
 class Hits(NamedTuple):
