@@ -14,6 +14,7 @@ import math
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import Iterator
 
@@ -28,7 +29,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from barflow.llm.kernels import SLICE_BYTES, cut_at, from_bytes, slices, text_function, to_bytes
 
 _SPACE = "▁"
-_REMEMBERED = 150_000
+_REMEMBERED = 350_000
 
 # How much worse than the rarest piece a unigram model rates a character that it lacks.
 _UNKNOWN_PENALTY = 10.0
@@ -110,41 +111,43 @@ class _Encoder:
         self._model = model
         self._normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
         self._automaton = ahocorasick.Automaton()
+        # Whether a text may be cut between two bytes: they are not inside a character, nor inside any piece.
+        self._is_seam = np.ones((256, 256), bool)
+        self._is_seam[:, 0x80:0xC0] = False
         for piece, score in model.scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
+            self._automaton.add_word(piece, (piece, len(piece), 0.0 if model.merges_pairs else score))
+            for neighbours in pairwise(piece.encode()):
+                self._is_seam[neighbours] = False
         self._automaton.make_automaton()
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self._words_are_apart = not any(_SPACE in piece.lstrip(_SPACE) for piece in model.scores)
         self._word_ids = lru_cache(_REMEMBERED)(self._packed_ids)
         self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart) if model.merges_pairs else lambda *_: True
         self._merge_steps = lru_cache(None)(self._trace_merges)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Where no piece spans two words, each distinct word is searched once."""
+        """The ids of each text. Texts are cut where no piece can span, and each distinct word is searched once."""
         data, bounds = to_bytes(pa.array([self._normalize(text) for text in texts.to_pylist()], pa.large_string()))
-        padded, (first, second, third) = np.pad(data, (3, 2)), _SPACE.encode()
-        space = (padded[:-2] == first) & (padded[1:-1] == second) & (padded[2:] == third)
-        words = cut_at(data, bounds, space[3:] & ~space[:-3] & self._words_are_apart)
-        ids, bounds = words.concatenate(list(map(self._word_ids, words.values.to_numpy(zero_copy_only=False))))
-        return pa.ListArray.from_arrays(bounds // 4, ids.view(np.int32))
+        words = cut_at(data, bounds, self._is_seam.take(np.roll(data, 1).astype(np.uint16) << 8 | data))
+        packed, bounds = words.concatenate(list(map(self._word_ids, words.values.to_numpy(zero_copy_only=False))))
+        ids, bounds = packed.view(np.int32), bounds // 4
+        # A run of unknown characters is one unknown piece.
+        unknown = np.flatnonzero(ids == self._model.unknown_id)
+        surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
+        return pa.ListArray.from_arrays(bounds - np.searchsorted(surplus, bounds), np.delete(ids, surplus))
 
     def _best_pieces(self, word: str) -> list[str]:
         """For each prefix of `word`, the last piece of its best path, or "" for a character without a piece."""
-        best, last, may_follow = [0.0], [""], self._may_follow
+        best, last = [0.0] + [-math.inf] * len(word), [""] * (len(word) + 1)
+        may_follow, end = self._may_follow, 0
         for index, (piece, size, score) in self._automaton.iter(word):
+            while end < index:
+                end += 1
+                best[end] = best[end - 1] + self._unknown_score
             end = index + 1
-            while len(best) <= end:
-                self._pass_unknown(best, last)
-                best.append(-math.inf)
-                last.append("")
             total = best[end - size] + score
             if total > best[end] and may_follow(last[end - size], piece):
                 best[end], last[end] = total, piece
-        return last + [""] * (len(word) + 1 - len(last))
-
-    def _pass_unknown(self, best: list[float], last: list[str]) -> None:
-        if len(best) > 1 and not last[-1]:
-            best[-1] = best[-2] + self._unknown_score
+        return last
 
     def _packed_ids(self, word: str) -> bytes:
         model, last, ids, end = self._model, self._best_pieces(word), array("i"), len(word)
@@ -153,7 +156,7 @@ class _Encoder:
                 ids.append(model.ids[piece])
             elif model.byte_ids:
                 ids.extend(model.byte_ids[byte] for byte in reversed(word[end - 1].encode()))
-            elif not ids or ids[-1] != model.unknown_id:
+            else:
                 ids.append(model.unknown_id)
             end -= len(piece) or 1
         return ids[::-1].tobytes()
