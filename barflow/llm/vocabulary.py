@@ -37,10 +37,10 @@ def count_terms(docs: DataFrame, make_splitter: Callable[[], Callable[[pa.Array]
 
 
 def most_frequent(vocabulary: DataFrame, max_terms: int) -> DataFrame:
-    """The terms above the lowest count that leaves no more than `max_terms` of them."""
+    """The terms above the lowest count that leaves no more than `max_terms`. One seen once is never frequent."""
     tallies = vocabulary.groupBy("occurrences").count().orderBy(F.desc("occurrences")).limit(max_terms + 1).toArrow()
     too_many = np.cumsum(tallies["count"].to_numpy()) > max_terms
-    return vocabulary.where(F.col("occurrences") > int(tallies["occurrences"].to_numpy()[too_many].max(initial=0)))
+    return vocabulary.where(F.col("occurrences") > int(tallies["occurrences"].to_numpy()[too_many].max(initial=1)))
 
 
 def sum_over_terms(

@@ -52,8 +52,8 @@ def test_counts_equal_the_librarys_however_many_terms_are_broadcast(spark, frequ
 
 
 def test_tied_terms_never_push_the_broadcast_beyond_its_bound(spark):
-    vocabulary = frame(spark, "term string, occurrences long", [("a", 9), ("b", 5), ("c", 5), ("d", 1)])
-    assert [most_frequent(vocabulary, bound).count() for bound in (2, 3, 4)] == [1, 3, 4]
+    vocabulary = frame(spark, "term string, occurrences long", [("a", 9), ("b", 5), ("c", 5), ("d", 2), ("e", 1)])
+    assert [most_frequent(vocabulary, bound).count() for bound in (2, 3, 4, 5)] == [1, 3, 4, 4]
 
 
 def test_pieces_equal_the_librarys_and_decode_to_the_text(spark):
