@@ -145,10 +145,6 @@ class Tokens(NamedTuple):
         """The text of each token."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.lengths())
 
-    def totals(self, per_token: np.ndarray) -> np.ndarray:
-        """Each text's sum of a number per token."""
-        return np.bincount(self.owners(), per_token, len(self.bounds) - 1).astype(np.float64)
-
     def frequencies(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, code and count of each distinct token in each text, in that order; or of `wanted` codes."""
         width = max(len(self.values), 1)
