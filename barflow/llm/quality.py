@@ -18,7 +18,7 @@ from barflow.llm.stored import Stored
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# A text is kept unless its n-grams are on average more than a fifth less likely in trusted text.
+# A text is kept unless its n-grams are on average about a fifth less likely in trusted text.
 MIN_LOG_RATIO = -0.2
 
 # A run of ASCII punctuation, or a run of anything else between white space.
@@ -32,7 +32,10 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 16_384, p
     bucket with little evidence therefore stays near 0, and all do if nothing is trusted.
     """
     sides = docs.select("text", F.lit(False).alias("trusted")).union(trusted.select("text", F.lit(True)))
-    grams = sides.select("trusted", F.explode(_gram_hashes(_text())).alias("gram"))
+    pairs = sides.select("trusted", _tokens(_text()).alias("tokens")).select(
+        "trusted", F.explode(_with_next(F.col("tokens"))).alias("pair")
+    )
+    grams = pairs.select("trusted", F.stack(F.lit(2), *_gram_hashes(F.col("pair"))).alias("gram"))
     counts = Stored(
         grams.groupBy(F.pmod("gram", buckets).alias("bucket")).agg(
             F.count_if("trusted").alias("target"), F.count_if(~F.col("trusted")).alias("raw")
@@ -61,7 +64,7 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: f
         let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_measures).alias("words"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
         let(lines, lambda rows: F.size(rows) - F.size(F.array_distinct(rows))).alias("n_dup_lines"),
-        let(_gram_hashes(text), lambda grams: _mean_log_ratio(grams, log_ratios)).alias("log_ratio"),
+        let(_tokens(text), lambda tokens: _mean_log_ratio(tokens, log_ratios)).alias("log_ratio"),
     ).select("*", "words.*")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100L * n_repeat_words > {MAX_REPEAT_PERCENT}L * n_words")
@@ -78,24 +81,27 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _gram_hashes(text: Column) -> Column:
-    """The hash of each token, and of each token with the next."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _with_next(tokens: Column) -> Column:
+    """Each token with the next, which is null at the end of the text."""
+    return F.arrays_zip(after(tokens, 0), after(tokens, 1))
 
-    def with_bigrams(unigrams: Column) -> Column:
-        firsts = F.slice(unigrams, 1, F.greatest(F.size(unigrams) - 1, F.lit(0)))
-        return F.concat(unigrams, F.zip_with(firsts, after(unigrams, 1), _combine))
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.xxhash64(token)), with_bigrams)
+def _gram_hashes(pair: Column) -> list[Column]:
+    """The hashes of a token's unigram and bigram."""
+    return [F.xxhash64(pair["0"]), F.xxhash64(pair, F.lit(2))]
 
 
-def _combine(first: Column, second: Column) -> Column:
-    return F.xxhash64(first, second)
+def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
+    table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
 
+    def add(total: Column, pair: Column) -> Column:
+        return sum((table[F.pmod(gram, len(log_ratios))] for gram in _gram_hashes(pair)), total)
 
-def _mean_log_ratio(grams: Column, log_ratios: Sequence[float]) -> Column:
-    table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<float>")
-    total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + table[F.pmod(gram, len(log_ratios))])
-    return total / F.greatest(F.size(grams), F.lit(1))
+    return F.aggregate(_with_next(tokens), F.lit(0.0), add) / F.greatest(2 * F.size(tokens), F.lit(1))
 
 
 def _word_measures(words: Column) -> Column:
@@ -108,8 +114,8 @@ def _word_measures(words: Column) -> Column:
 
 def _windows(words: Column) -> Column:
     """The 64-bit hash of every three words in a row."""
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    return F.transform(starts, lambda start: F.xxhash64(words[start], words[start + 1], words[start + 2]))
+    shifted = (F.slice(words, first, F.size(words) - 2) for first in (1, 2, 3))
+    return F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
 
 
 def _words_in_repeats(windows: Column) -> Column:

@@ -43,7 +43,7 @@ def test_text_unlike_the_trusted_is_dropped_at_any_length(spark):
 def test_the_ratio_is_the_mean_over_unigrams_and_bigrams_and_a_tie_is_kept(spark):
     docs = documents(spark, [(1, "a b"), (2, "a c"), (3, None)])
     ratios = fit_log_ratios(docs, docs.where("doc_id = 1"), prior=1)
-    expected = [2 * math.log(2 / 1.5) / 3, 2 * math.log(1 / 1.5) / 3, 0]
+    expected = [3 * math.log(2 / 1.5) / 4, 3 * math.log(1 / 1.5) / 4, 0]
     assert [row[1] for row in tuples(judge_quality(docs, ratios), "doc_id", "log_ratio")] == pytest.approx(expected)
 
     nothing_trusted = fit_log_ratios(docs, docs.limit(0), buckets=8)
