@@ -12,9 +12,6 @@ from barflow.sources import storage
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 
-# A word is a run of anything but the space and the ASCII controls from tab to carriage return.
-WORD = r"[^\x20\x09-\x0D]+"
-
 _SMALL_TABLE_BYTES = 64 << 20
 
 
@@ -57,8 +54,3 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with `value` computed once per row, even where `body` uses it inside an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def after(items: Column, skipped: int) -> Column:
-    """An array without its first `skipped` items."""
-    return F.slice(items, skipped + 1, F.size(items))

@@ -12,17 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import WORD, after, let
+from barflow.llm.corpus import let
 from barflow.llm.stored import Stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# A text is kept unless its n-grams are on average about a fifth less likely in trusted text.
-MIN_LOG_RATIO = -0.2
+# A text is kept unless its n-grams are on average about a quarter less likely in trusted text.
+MIN_LOG_RATIO = -0.3
+
+# In Java, white space is the space and the ASCII controls from tab to carriage return.
+_WORD = r"\S+"
 
 # A run of ASCII punctuation, or a run of anything else between white space.
-_TOKEN = r"[^\x00-/:-@\[-`{-~]+|\p{Punct}+"
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 16_384, prior: float = 4.0) -> list[float]:
@@ -58,10 +61,10 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: f
     or empty text counts 0 of everything and is not kept.
     """
     text = _text()
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     measured = docs.select(
         "doc_id",
-        let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_measures).alias("words"),
+        let(F.regexp_extract_all(text, F.lit(_WORD), 0), _word_measures).alias("words"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
         let(lines, lambda rows: F.size(rows) - F.size(F.array_distinct(rows))).alias("n_dup_lines"),
         let(_tokens(text), lambda tokens: _mean_log_ratio(tokens, log_ratios)).alias("log_ratio"),
@@ -81,13 +84,17 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _after(items: Column, skipped: int) -> Column:
+    return F.slice(items, skipped + 1, F.size(items))
+
+
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def _with_next(tokens: Column) -> Column:
     """Each token with the next, which is null at the end of the text."""
-    return F.arrays_zip(after(tokens, 0), after(tokens, 1))
+    return F.arrays_zip(_after(tokens, 0), _after(tokens, 1))
 
 
 def _gram_hashes(pair: Column) -> list[Column]:
@@ -121,14 +128,12 @@ def _windows(words: Column) -> Column:
 def _words_in_repeats(windows: Column) -> Column:
     """Sorting brings equal windows together, so a text of any length costs n log n."""
 
+    def starts_if_equal(one: Column, following: Column) -> Column:
+        return F.when(one["hash"] == following["hash"], F.array(one["start"], following["start"])).otherwise(F.array())
+
     def covered(ordered: Column) -> Column:
-        ties = F.filter(
-            F.sequence(F.lit(1), F.size(ordered) - 1), lambda at: ordered[at]["hash"] == ordered[at - 1]["hash"]
-        )
-        places = F.transform(
-            ties, lambda at: F.array(*(ordered[at - side]["start"] + word for side in (0, 1) for word in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+        starts = F.flatten(F.zip_with(ordered, _after(ordered, 1), starts_if_equal))
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
 
     numbered = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
