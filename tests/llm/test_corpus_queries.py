@@ -1,6 +1,8 @@
 """The named queries and the pipeline, on realistic, odd and empty tables."""
 
 import re
+from hashlib import sha256
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,18 @@ def test_an_empty_corpus_gives_an_empty_result(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def test_the_digest_columns_on_a_copied_passage_and_a_null_text(spark, tmp_path):
+    passage, folder = prose(0, 100), str(tmp_path)
+    frame(spark, DOCUMENTS, [(1, f"é {passage}"), (2, passage), (3, None)]).write.parquet(f"{folder}/documents.parquet")
+    assert tuples(queries.repeat_removals(spark, folder)) == [
+        (1, len(passage) + 3, len(passage), 1, sha256("é ".encode()).hexdigest()),
+        (2, len(passage), len(passage), 1, sha256().hexdigest()),
+        (3, 0, 0, 0, sha256().hexdigest()),
+    ]
+    separator_alone = queries.packed_sequences(spark, folder).where("doc_id = 3")
+    assert tuples(separator_alone, "piece", "start", "length", "ids_crc32") == [(0, 0, 1, crc32(bytes(4)))]
+
+
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, empty_dir):
     # The insults are made up for the test.
     clean = {n: prose(n, 120) for n in range(100)} | {None: prose("no id", 120), 100: prose("long", 20_000)}
