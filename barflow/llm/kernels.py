@@ -9,34 +9,59 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextKernel = Callable[[pa.Array], pa.Array]
 
 
 def text_function(make_kernel: Callable[[], TextKernel], return_type: str) -> Callable[[Column], Column]:
-    """A column function from a kernel that maps non-null texts to one value each. Each task makes its own."""
+    """A column function from a kernel that maps non-null texts or lists to one value each. Each task makes its own."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
-        for texts in batches:
-            yield pa.concat_arrays([kernel(texts[part]) for part in slices(byte_lengths(texts), SLICE_BYTES)])
+        for values in _releasing_memory(batches):
+            sizes = values.value_lengths().to_numpy() if pa.types.is_list(values.type) else byte_lengths(values)
+            yield pa.concat_arrays([kernel(values[part]) for part in slices(sizes, SLICE_BYTES)])
 
+    _ask_for_small_batches(SparkSession.active())
     return F.arrow_udf(apply, return_type)
 
 
 def map_texts(
-    rows: DataFrame, process: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    process: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    column: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """``mapInArrow`` over batches that are bounded by the size of their non-null ``text`` column."""
+    """``mapInArrow`` over batches that are bounded by the size of their non-null `column`."""
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _releasing_memory(batches):
+            yield from (batch[part] for part in slices(byte_lengths(batch[column]), slice_bytes))
+
+    _ask_for_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: process(in_slices(batches)), schema)
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches for the rest of the session, unless it has chosen one.
+
+    A batch is held several times over, outside the heap and in the worker, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
-    def apply(batches):
-        return process(batch[part] for batch in batches for part in slices(byte_lengths(batch["text"]), SLICE_BYTES))
 
-    return rows.mapInArrow(apply, schema)
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """Workers outlive their tasks, so what Arrow has freed goes back to the system when the input ends."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> list[slice]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.corpus import document_key
-from barflow.llm.kernels import SLICE_BYTES, byte_lengths, slices, substrings
+from barflow.llm.kernels import SLICE_BYTES, map_texts, substrings
 from barflow.llm.stored import Stored, keep_result
 from barflow.llm.suffix_arrays import cut_excerpts, repeated_spans
 from barflow.llm.suffix_index import SuffixIndex
@@ -137,7 +137,7 @@ def _excerpts(texts: DataFrame, window: int, seed_bytes: int, with_bytes: bool)
     bytes_at_once = max(SLICE_BYTES * (window - seed_bytes + 1) // window, 1)
 
     def cut(batches):
-        for batch in (whole[part] for whole in batches for part in slices(byte_lengths(whole["bytes"]), bytes_at_once)):
+        for batch in batches:
             found = cut_excerpts(batch["bytes"], window, seed_bytes)
             start, size = (found.start, found.length) if with_bytes else (found.start + found.seed_at, seed_bytes)
             yield pa.record_batch({
@@ -150,7 +150,8 @@ def _excerpts(texts: DataFrame, window: int, seed_bytes: int, with_bytes: bool)
             })
 
     key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"key {key_type}, start int, length int, seed_at int, uses long, {content} binary")
+    schema = f"key {key_type}, start int, length int, seed_at int, uses long, {content} binary"
+    return map_texts(texts, cut, schema, "bytes", bytes_at_once)
 
 
 def _compare(excerpts: DataFrame, shards: int, window: int) -> DataFrame:

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
-from typing import Iterator
 
 import ahocorasick
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from barflow.llm.kernels import SLICE_BYTES, cut_at, from_bytes, slices, text_function, to_bytes
+from barflow.llm.kernels import cut_at, from_bytes, text_function, to_bytes
 
 _SPACE = "▁"
 _REMEMBERED = 350_000
@@ -63,14 +62,8 @@ class PieceModel:
         Control ids give nothing, null or foreign ids give the unknown piece, and bytes that are not UTF-8 give
         replacement characters. The format writes a space as U+2581, so that character comes back as a space.
         """
-
-        def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            surfaces = pa.array(self.surfaces, pa.large_binary())
-            for lists in batches:
-                parts = slices(lists.value_lengths().to_numpy(), SLICE_BYTES)
-                yield pa.concat_arrays([self._decode(lists[part], surfaces) for part in parts])
-
-        decode = F.arrow_udf(apply, "string")
+        surfaces = pa.array(self.surfaces, pa.large_binary())
+        decode = text_function(lambda: lambda lists: self._decode(lists, surfaces), "string")
         return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
     def _decode(self, lists: pa.ListArray, surfaces: pa.Array) -> pa.Array:
