@@ -7,7 +7,6 @@ matches are extended in both directions. A seed with too many different excerpts
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import document_key
+from barflow.llm.corpus import document_key, let
 from barflow.llm.kernels import SLICE_BYTES, map_texts, substrings
 from barflow.llm.stored import Stored, keep_result
 from barflow.llm.suffix_arrays import cut_excerpts, repeated_spans
@@ -54,7 +53,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     whole, and a long one is searched in full. Repeated rows are copies of each other. An empty table gives no rows.
     """
     rows = _with_spans(docs.select("doc_id", "text"), settings)
-    kept = _join_gaps(lambda place: place, lambda place: place).cast("binary")
+    kept = _join_gaps(whole_characters=False).cast("binary")
     return rows.select("row.doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
@@ -63,8 +62,7 @@ def strip_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
     A character that is removed in part is removed whole. A null text stays null, and a text may become empty.
     """
-    cleaned = _join_gaps(lambda place: _character_boundary(place, 1), lambda place: _character_boundary(place, -1))
-    text = F.when(F.size("spans") > 0, cleaned).otherwise(F.col("row.text"))
+    text = F.when(F.size("spans") > 0, _join_gaps(whole_characters=True)).otherwise(F.col("row.text"))
     return _with_spans(docs, settings).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -81,10 +79,16 @@ def _find_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The maximal repeated runs of ``bytes`` as rows of ``key``, ``start`` and ``end``."""
     spark, seed_lengths = texts.sparkSession, settings.seed_lengths()
     matched = keep_result(spark, lambda: _matching_places(texts, settings)).rows
-    excerpts = texts.join(matched.hint("shuffle_hash"), "key").selectExpr("key", "bytes", "inline(places)")
-    excerpts = excerpts.selectExpr("key", "start", "seed_at", "substring(bytes, start + 1, length) AS bytes")
-    spans = _spans_within(excerpts, seed_lengths, settings)
 
+    def cut(data: Column) -> Column:
+        return F.transform("places", lambda it: it.withField("bytes", F.substring(data, it["start"] + 1, it["length"])))
+
+    excerpts = texts.join(matched.hint("shuffle_hash"), "key").select("key", F.inline(let(F.col("bytes"), cut)))
+    return _spans_within(excerpts, seed_lengths, settings)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the spans of each ``key`` that touch or overlap."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True)).cast("long")
@@ -104,30 +108,31 @@ def _matching_places(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
 
 def _spans_within(excerpts: DataFrame, seed_lengths: list[int], settings: RepeatSettings) -> DataFrame:
-    """Cover the repeated windows of excerpts, given as ``bytes`` from ``start`` in the text of a ``key``.
+    """The maximal runs of repeated windows in excerpts, given as ``bytes`` from ``start`` in the text of a ``key``.
 
     An excerpt that occurs twice is repeated as a whole, and takes part in the comparisons once. With seeds as long
     as a window, each excerpt is one window and nothing is left to compare.
     """
     seed_bytes, *longer_seeds = seed_lengths
-    named = excerpts.selectExpr("*", "substring(unhex(sha2(bytes, 256)), 1, 16) AS digest", "length(bytes) AS length")
+    named = excerpts.selectExpr("*", "substring(unhex(sha2(bytes, 256)), 1, 16) AS digest")
     placed = Stored(named if longer_seeds else named.drop("bytes")).rows
     content = [F.first(name).alias(name) for name in ("length", "seed_at", "bytes") if name in placed.columns]
     distinct = Stored(placed.groupBy("digest").agg(F.count("*").alias("copies"), *content))
     found = distinct.rows.where("copies > 1").selectExpr("digest", "0 AS first", "length AS last")
 
     if longer_seeds:
-        seeded = distinct.rows.selectExpr("digest", "bytes", f"substring(bytes, seed_at + 1, {seed_bytes}) AS seed")
+        seed = f"substring(bytes, seed_at + 1, {seed_bytes}) AS seed"
+        seeded = distinct.rows.selectExpr("digest", "copies", "bytes", seed)
         crowded = Stored(seeded.groupBy("seed").count().where(F.col("count") > settings.crowd))
         few = seeded.join(crowded.lookup(), "seed", "left_anti")
         found = found.union(_compare(few, 1 + distinct.count // _EXCERPTS_PER_SHARD, settings.min_bytes))
         if crowded.count:
             many = seeded.join(crowded.lookup(), "seed", "left_semi").selectExpr("digest AS key", "bytes")
             parts = _excerpts(many, settings.min_bytes, longer_seeds[0], with_bytes=True)
-            found = found.union(_spans_within(parts.select("key", "start", "seed_at", "bytes"), longer_seeds, settings))
+            found = found.union(_spans_within(parts.drop("uses"), longer_seeds, settings))
 
     located = placed.select("key", "start", "digest").join(Stored(found).lookup(), "digest")
-    return located.selectExpr("key", "start + first AS start", "start + last AS end")
+    return _merged(located.selectExpr("key", "start + first AS start", "start + last AS end"))
 
 
 def _excerpts(texts: DataFrame, window: int, seed_bytes: int, with_bytes: bool) -> DataFrame:
@@ -155,31 +160,35 @@ def _excerpts(texts: DataFrame, window: int, seed_bytes: int, with_bytes: bool)
 
 
 def _compare(excerpts: DataFrame, shards: int, window: int) -> DataFrame:
-    """The repeated spans of distinct excerpts, found in shards of whole seeds and of a bounded size."""
+    """The repeated spans of the excerpts without copies, found in shards of whole seeds and of a bounded size."""
 
     def compare(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("seed")
         row, first, last = repeated_spans(shard["bytes"].combine_chunks(), shard["seed"].combine_chunks(), window)
-        return pa.table({"digest": shard["digest"].take(row), "first": first, "last": last})
+        spans = pa.table({"digest": shard["digest"].take(row), "first": first, "last": last})
+        return spans.filter(shard["copies"].to_numpy()[row] == 1)
 
     sharded = excerpts.withColumn("shard", F.pmod(F.xxhash64("seed"), shards))
     return spread(sharded, "shard").groupBy("shard").applyInArrow(compare, "digest binary, first long, last long")
 
 
-def _join_gaps(move_start: Callable[[Column], Column], move_end: Callable[[Column], Column]) -> Column:
-    """The ``bytes`` outside the ``spans``, end to end, after moving the bounds of each stretch."""
+def _join_gaps(whole_characters: bool) -> Column:
+    """The ``bytes`` outside the ``spans``, end to end."""
+    starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
 
-    def stretch(start: Column, end: Column) -> Column:
-        start, end = move_start(start), move_end(end)
-        return F.substring("bytes", (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def stretches(data: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _character_boundary(data, start, 1), _character_boundary(data, end, -1)
+            return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
-    starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
-    ends = F.concat(F.col("spans.start"), F.array(F.length("bytes")))
-    return F.array_join(F.zip_with(starts, ends, stretch), "")
+        return F.zip_with(starts, F.concat(F.col("spans.start"), F.array(F.length(data))), stretch)
+
+    return F.array_join(let(F.col("bytes"), stretches), "")
 
 
-def _character_boundary(place: Column, direction: int) -> Column:
-    """The nearest place in `direction` that is not inside a UTF-8 character of ``bytes``."""
+def _character_boundary(data: Column, place: Column, direction: int) -> Column:
+    """The nearest place in `direction` that is not inside a UTF-8 character."""
     nearby = [place + direction * step for step in range(4)]
-    inside = [F.substring("bytes", (at + 1).cast("int"), 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in nearby]
+    inside = [F.substring(data, (at + 1).cast("int"), 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in nearby]
     return F.coalesce(*(F.when(~continues, at) for continues, at in zip(inside, nearby)), place)
