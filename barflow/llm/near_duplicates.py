@@ -75,7 +75,8 @@ def find_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """`docs` with exactly one row of each group: the one with the least id, null last. All columns are kept.
 
-    Texts without words all stay, except that rows with the same id and text stay once.
+    Texts without words all stay, except that rows with the same id and text stay once. If those differ in other
+    columns, the one whose JSON form sorts first stays, however the rows are partitioned.
     """
 
     def exceptions() -> DataFrame:
@@ -87,7 +88,9 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     kept = rows.join(listed.lookup(), "key", "left_anti")
     repeated_leaders = listed.rows.where("leads")
     if not repeated_leaders.isEmpty():
-        kept = kept.union(rows.join(listed.lookup(repeated_leaders), "key", "left_semi").dropDuplicates(["key"]))
+        tied = rows.join(listed.lookup(repeated_leaders), "key", "left_semi")
+        other_columns = F.to_json(F.col("row").dropFields("text"))
+        kept = kept.union(tied.groupBy("key").agg(F.min_by("row", other_columns).alias("row")))
     return kept.select("row.*")
 
 

@@ -66,6 +66,12 @@ def test_exactly_one_row_of_a_group_stays_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "text") == in_order([rows[2], (3, second), (3, third), (7, ""), (8, None)])
 
 
+@pytest.mark.parametrize("languages", [("de", "en", "fr"), ("fr", "en", "de")])
+def test_the_choice_among_rows_of_one_id_and_text_does_not_depend_on_their_order(spark, languages):
+    docs = frame(spark, "doc_id long, text string, lang string", [(1, prose(0, 20), lang) for lang in languages])
+    assert tuples(drop_near_duplicates(docs.coalesce(1)), "doc_id", "lang") == [(1, "de")]
+
+
 def test_signatures_agree_about_as_much_as_their_sets():
     tokens = [f"w{number}" for number in range(100_000)]
     sets = shingle_sets(words(pa.array([" ".join(tokens), " ".join(tokens[:75_000]), ""])), 5)
