@@ -10,7 +10,7 @@ from barflow.llm.class_model import fit_class_model
 from barflow.llm.corpus import in_fold, read_documents, read_labels
 from barflow.llm.language_id import fit_languages
 from barflow.llm.near_duplicates import find_near_duplicates
-from barflow.llm.packing import pack, tokenize_pieces
+from barflow.llm.packing import assemble_sequences, pack, tokenize_pieces
 from barflow.llm.quality import fit_log_ratios, judge_quality
 from barflow.llm.repeats import remove_repeats
 from barflow.llm.sentence_pieces import read_piece_model
@@ -107,3 +107,8 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of `docs`, with a checksum in place of their ids."""
     pieces = tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The packed sequences of `docs`, each with its token ids and the places where its documents begin."""
+    return assemble_sequences(pack(tokenize_pieces(docs, tokenizer_file(PACKING_TOKENIZER))))
