@@ -2,19 +2,25 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but
 the last return the columns that they were given. Any column may be null, rows may repeat, and there may be none.
+
+Run as a script, it writes every stage's table and the finished sequences, and resumes where it was stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.corpus import read_documents, read_labels
+from barflow.llm.corpus import read_labels
 from barflow.llm.language_id import fit_languages
 from barflow.llm.near_duplicates import drop_near_duplicates
-from barflow.llm.queries import TOXIC_FROM, packing_manifest, toxicity_of
+from barflow.llm.queries import TOXIC_FROM, packing_manifest, toxicity_of, training_sequences
 from barflow.llm.repeats import RepeatSettings, strip_repeats
-from barflow.llm.stored import Stored
+from barflow.llm.stages import StageTable, run_stages, write_stages
+from barflow.session import build_session
 
 # Short enough that a passage of over fifty words is found even where words are short.
 REPEATED_PASSAGES = RepeatSettings(min_bytes=256)
@@ -56,7 +62,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, writing each result to shared storage as the next one's input."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = Stored(stage(spark, docs, sf_dir)).rows
-    return docs
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def write_training_data(spark: SparkSession, data_dir: str, out_dir: str) -> list[StageTable]:
+    """Write what each cleaning stage keeps, and last the packed sequences with their token ids."""
+    sequences = ("sequences", lambda _spark, docs, _data_dir: training_sequences(docs))
+    return write_stages(spark, [*STAGES[:-1], sequences], data_dir, out_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run `write_training_data` on the active Spark session, or on a new one, and list its tables."""
+    parser = argparse.ArgumentParser(description=write_training_data.__doc__)
+    parser.add_argument("--inputs", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the results; give it again to resume")
+    args = parser.parse_args(argv)
+    for table in write_training_data(SparkSession.getActiveSession() or build_session(), args.inputs, args.out):
+        print(f"{table.stage:<20} {table.rows:>14,} rows  {'reused' if table.reused else 'written':<8} {table.path}")
+
+
+if __name__ == "__main__":
+    main()
