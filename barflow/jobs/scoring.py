@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from barflow import rules
+from barflow import rules, scratch
 from barflow.models import per_symbol, pooled
-from barflow.operators.features import live_features
+from barflow.operators.features import live_features, recent_bars
 from barflow.operators.signals import with_signal
 from barflow.sources.warehouse import Warehouse
 
@@ -18,8 +20,8 @@ def generate_signals(bars: DataFrame, warehouse: Warehouse, buy_threshold: float
     A symbol that cannot be scored stops nothing. The scoring report lists it with an ``unscored_reason``:
     ``no_complete_bar``, ``no_model``, or ``feature_mismatch`` if its model needs a feature that is not built.
     """
-    scores = per_symbol.score(live_features(bars), warehouse.models.require())
-    return _publish(with_signal(scores, buy_threshold), bars, warehouse)
+    models = warehouse.models.require()
+    return _publish(bars, lambda live: per_symbol.score(live, models), warehouse, buy_threshold)
 
 
 def generate_pooled_signals(
@@ -27,10 +29,13 @@ def generate_pooled_signals(
 ) -> DataFrame:
     """`generate_signals` with the pooled model chosen for each symbol; a symbol new since then gets the forest."""
     models, choices = load_pooled(warehouse)
-    live = live_features(bars).selectExpr("* EXCEPT (bars_behind, close_price)", "int(NULL) AS target")
-    chosen = pooled.score_both(live, models).join(choices, "symbol", "left").where("algo = coalesce(best_algo, 'rf')")
-    scores = chosen.selectExpr("symbol", "bar_date", "prediction", "p_up", "string(NULL) AS unscored_reason")
-    return _publish(with_signal(scores, buy_threshold), bars, warehouse)
+
+    def score(live: DataFrame) -> DataFrame:
+        both = pooled.score_both(live.selectExpr("* EXCEPT (bars_behind, close_price)", "int(NULL) AS target"), models)
+        chosen = both.join(choices, "symbol", "left").where("algo = coalesce(best_algo, 'rf')")
+        return chosen.selectExpr("symbol", "bar_date", "prediction", "p_up", "string(NULL) AS unscored_reason")
+
+    return _publish(bars, score, warehouse, buy_threshold)
 
 
 def load_pooled(warehouse: Warehouse) -> tuple[dict[str, Model], DataFrame]:
@@ -40,9 +45,14 @@ def load_pooled(warehouse: Warehouse) -> tuple[dict[str, Model], DataFrame]:
     return {algo: kind.load(f"{folder}/{algo}") for algo, kind in pooled.MODEL_TYPES.items()}, choices
 
 
-def _publish(signals: DataFrame, bars: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _publish(
+    bars: DataFrame, score: Callable[[DataFrame], DataFrame], warehouse: Warehouse, buy_threshold: float
+) -> DataFrame:
+    """Score the live features and report on every symbol. The history is read once, for its recent bars."""
     columns = ("symbol", "bar_date", "prediction", "p_down", "p_up", "trade_signal")
-    every_symbol = bars.select("symbol").distinct().join(signals, "symbol", "left")
     reason = "IF(bar_date IS NULL, 'no_complete_bar', unscored_reason) AS unscored_reason"
-    report = warehouse.publish("reports/scoring", every_symbol.selectExpr(*columns, reason))
+    with scratch.cached(recent_bars(bars, rules.LIVE_LOOKBACK_BARS)) as recent:
+        signals = with_signal(score(live_features(recent.drop("bars_behind"))), buy_threshold)
+        every_symbol = recent.where("bars_behind = 0").select("symbol").join(signals, "symbol", "left")
+        report = warehouse.publish("reports/scoring", every_symbol.selectExpr(*columns, reason))
     return report.where("unscored_reason IS NULL").select(*columns)

@@ -70,6 +70,18 @@ def test_scoring_explains_what_it_cannot_score(spark, bars, trained, warehouse):
         scoring.generate_signals(bars, warehouse)
 
 
+def test_scoring_reads_the_history_once(spark, bars, trained):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    scoring.generate_signals(bars.mapInArrow(counting, bars.schema), trained)
+    assert rows_read.value == bars.count()
+
+
 def test_retraining_stops_at_a_failure_keeps_old_models_and_resumes(spark, warehouse, monkeypatch):
     def files(symbol):
         download = csv_file(1, bar_rows(symbol, trending_closes(120)), FETCHED + timedelta(1))
