@@ -49,6 +49,18 @@ def map_texts(
     return rows.mapInArrow(lambda batches: process(in_slices(batches)), schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut non-empty batches that are sorted by `column` anew, so that its equal values are never parted."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        last_group = pc.index(batch[column], batch[column][-1]).as_py()
+        if last_group:
+            yield batch[:last_group]
+        unfinished = [batch[last_group:]]
+    yield from unfinished
+
+
 def _ask_for_small_batches(spark: SparkSession) -> None:
     """Lower the size of Arrow batches for the rest of the session, unless it has chosen one.
 

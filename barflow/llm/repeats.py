@@ -16,14 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.corpus import document_key, let
-from barflow.llm.kernels import SLICE_BYTES, map_texts, substrings
+from barflow.llm.kernels import SLICE_BYTES, map_texts, substrings, whole_groups
 from barflow.llm.stored import Stored, keep_result
 from barflow.llm.suffix_arrays import cut_excerpts, repeated_spans
 from barflow.llm.suffix_index import SuffixIndex
 from barflow.operators.partitioning import spread
 
-_EXCERPTS_PER_SHARD = 4000
-
 
 @dataclass(frozen=True)
 class RepeatSettings:
@@ -117,15 +115,15 @@ def _spans_within(excerpts: DataFrame, seed_lengths: list[int], settings: Repeat
     named = excerpts.selectExpr("*", "substring(unhex(sha2(bytes, 256)), 1, 16) AS digest")
     placed = Stored(named if longer_seeds else named.drop("bytes")).rows
     content = [F.first(name).alias(name) for name in ("length", "seed_at", "bytes") if name in placed.columns]
-    distinct = Stored(placed.groupBy("digest").agg(F.count("*").alias("copies"), *content))
-    found = distinct.rows.where("copies > 1").selectExpr("digest", "0 AS first", "length AS last")
+    distinct = Stored(placed.groupBy("digest").agg(F.count("*").alias("copies"), *content)).rows
+    found = distinct.where("copies > 1").selectExpr("digest", "0 AS first", "length AS last")
 
     if longer_seeds:
         seed = f"substring(bytes, seed_at + 1, {seed_bytes}) AS seed"
-        seeded = distinct.rows.selectExpr("digest", "copies", "bytes", seed)
+        seeded = distinct.selectExpr("digest", "copies", "bytes", seed)
         crowded = Stored(seeded.groupBy("seed").count().where(F.col("count") > settings.crowd))
         few = seeded.join(crowded.lookup(), "seed", "left_anti")
-        found = found.union(_compare(few, 1 + distinct.count // _EXCERPTS_PER_SHARD, settings.min_bytes))
+        found = found.union(_compare(few, settings.min_bytes))
         if crowded.count:
             many = seeded.join(crowded.lookup(), "seed", "left_semi").selectExpr("digest AS key", "bytes")
             parts = _excerpts(many, settings.min_bytes, longer_seeds[0], with_bytes=True)
@@ -159,17 +157,18 @@ def _excerpts(texts: DataFrame, window: int, seed_bytes: int, with_bytes: bool)
     return map_texts(texts, cut, schema, "bytes", bytes_at_once)
 
 
-def _compare(excerpts: DataFrame, shards: int, window: int) -> DataFrame:
-    """The repeated spans of the excerpts without copies, found in shards of whole seeds and of a bounded size."""
+def _compare(excerpts: DataFrame, window: int) -> DataFrame:
+    """The repeated spans of the excerpts without copies. A task reads its seeds in order, a slice at a time."""
 
-    def compare(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("seed")
-        row, first, last = repeated_spans(shard["bytes"].combine_chunks(), shard["seed"].combine_chunks(), window)
-        spans = pa.table({"digest": shard["digest"].take(row), "first": first, "last": last})
-        return spans.filter(shard["copies"].to_numpy()[row] == 1)
+    def compare(batches):
+        for batch in whole_groups(batches, "seed"):
+            row, first, last = repeated_spans(batch["bytes"], batch["seed"], window)
+            spans = pa.record_batch({"digest": batch["digest"].take(row), "first": first, "last": last})
+            yield spans.filter(batch["copies"].to_numpy()[row] == 1)
 
-    sharded = excerpts.withColumn("shard", F.pmod(F.xxhash64("seed"), shards))
-    return spread(sharded, "shard").groupBy("shard").applyInArrow(compare, "digest binary, first long, last long")
+    # By the seed itself, Spark could reuse the shuffle of an earlier join, whose skewed partitions it may split.
+    dealt = spread(excerpts.withColumn("lane", F.xxhash64("seed")), "lane").drop("lane")
+    return map_texts(dealt.sortWithinPartitions("seed"), compare, "digest binary, first long, last long", "bytes")
 
 
 def _join_gaps(whole_characters: bool) -> Column:

@@ -40,3 +40,10 @@ def test_tasks_work_in_bounded_slices_and_hash_as_spark_does(spark, monkeypatch)
     hashed = kernels.text_function(lambda: hash_few, "long")(F.col("text")) == F.xxhash64("text")
     docs = documents(spark, [(n, f"é{n}") for n in range(60)])
     assert tuples(docs.groupBy(hashed.alias("agrees")).count()) == [(True, 60)]
+
+
+def test_groups_that_span_batches_are_put_together():
+    batches = (pa.record_batch({"seed": list(letters)}) for letters in ("aab", "bb", "bcd", "e"))
+    regrouped = kernels.whole_groups(batches, "seed")
+    assert ["".join(batch["seed"].to_pylist()) for batch in regrouped] == ["aa", "bbbbc", "d", "e"]
+    assert list(kernels.whole_groups(iter([]), "seed")) == []
