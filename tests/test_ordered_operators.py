@@ -83,7 +83,9 @@ def test_lookup_spreads_a_hot_key_without_changing_the_join(spark, as_if_large):
     assert tuple(placed.selectExpr("count(*)", "sum(value)", "count(DISTINCT task)").first()) == (400, 399, 4)
 
 
-def test_all_holders_of_one_block_of_trades_are_spread_over_the_tasks(spark, as_if_large):
+def test_all_holders_of_one_block_of_trades_are_spread_over_the_tasks(spark, as_if_large, monkeypatch):
+    # The join takes at least one task per core, so their number is fixed here.
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
     table = spark.range(6).selectExpr("id % 2 AS key", "id AS trade")
     joined = join_salted(spark.range(400).selectExpr("id", "0L AS key"), table, ["key"], "id")
     placed = joined.withColumn("task", F.spark_partition_id())
