@@ -103,17 +103,18 @@ def logistic_baseline(features: DataFrame, penalty: float = 0.005) -> DataFrame:
 
     It minimises the mean log loss plus `penalty` times the squared coefficients; the intercept is free.
     """
-    train, _ = split_examples(features)
-    data = TrainingSet.of(train)
-    if data is None:
+    train = materialize(temporal_split(features).where("is_train").select("target", *MODEL_FEATURES))
+    counts = dict(train.groupBy("target").count().collect())
+    if len(counts) < 2:
         return no_rows(features.sparkSession, _BASELINE_SCHEMA)
+    rows = with_vector(train)
     # MLlib penalises standardised coefficients, by half of regParam, but reports them per raw unit.
-    model = LogisticRegression(regParam=2 * penalty, tol=1e-7, maxIter=500).fit(data.rows)
-    moments = data.rows.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
+    model = LogisticRegression(labelCol="target", regParam=2 * penalty, tol=1e-7, maxIter=500).fit(rows)
+    moments = rows.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
     raw = model.coefficients.toArray()
     coefficients = [*(raw * moments["std"].toArray()), model.intercept + raw @ moments["mean"].toArray()]
     terms = pa.table({"term": [*MODEL_FEATURES, "intercept"], "coefficient": coefficients})
-    return features.sparkSession.createDataFrame(terms).selectExpr("*", f"{data.size}L AS n_train")
+    return features.sparkSession.createDataFrame(terms).selectExpr("*", f"{sum(counts.values())}L AS n_train")
 
 
 def _mark_best(rows: DataFrame, least: str) -> DataFrame:

@@ -99,3 +99,11 @@ def test_the_logistic_baseline_reaches_the_optimum(spark, data_dir):
         optimum -= np.linalg.solve((x.T * p * (1 - p)) @ x / len(x) + ridge, gradient)
     fitted = dict(tuples(queries.logistic_baseline(spark, data_dir), "term", "coefficient"))
     assert fitted == pytest.approx(dict(zip(x.columns, optimum)), abs=1e-4)
+
+
+def test_the_logistic_baseline_learns_from_stored_rows_without_shuffling_them(features, monkeypatch, capsys):
+    fit = studies.LogisticRegression.fit
+    monkeypatch.setattr(studies.LogisticRegression, "fit", lambda self, rows: rows.explain() or fit(self, rows))
+    assert studies.logistic_baseline(features).count() == 27
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
