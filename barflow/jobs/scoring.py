@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from barflow import rules, scratch
@@ -38,11 +37,11 @@ def generate_pooled_signals(
     return _publish(bars, score, warehouse, buy_threshold)
 
 
-def load_pooled(warehouse: Warehouse) -> tuple[dict[str, Model], DataFrame]:
+def load_pooled(warehouse: Warehouse) -> tuple[dict[str, pooled.Model], DataFrame]:
     """The pooled models that were last saved in full, and each symbol's choice between them."""
     choices = warehouse.pooled_choices.require()
     folder = warehouse.path(choices.first()["release"])
-    return {algo: kind.load(f"{folder}/{algo}") for algo, kind in pooled.MODEL_TYPES.items()}, choices
+    return {algo: pooled.Model.load(warehouse.spark, f"{folder}/{algo}") for algo in pooled.ALGORITHMS}, choices
 
 
 def _publish(

@@ -69,7 +69,7 @@ def train_pooled(
     """
     train, test = pooled.split_examples(features)
     models, release = pooled.fit_both(train, settings), f"pooled_models/{uuid.uuid4().hex}"
-    saves = (partial(model.save, warehouse.path(f"{release}/{algo}")) for algo, model in models.items())
+    saves = (partial(it.save, warehouse.spark, warehouse.path(f"{release}/{algo}")) for algo, it in models.items())
     scores, *_ = run_together(warehouse.spark, lambda: materialize(pooled.score_both(test, models)), *saves)
     choices = evaluation.compare_algorithms(scores)
     if models:

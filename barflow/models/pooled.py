@@ -1,90 +1,150 @@
-"""Models that learn from all symbols together. Their training sets have no bound, so MLlib fits them."""
+"""Models that learn from all symbols together. Their training sets have no bound, so each fit uses the cluster."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow.columns import MODEL_FEATURES
 from barflow.functions.trading import predicted_class
+from barflow.models import pooled_trees
+from barflow.models.pooled_trees import Block
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
+from barflow.models.trees import Trees, sigmoid
 from barflow.operators.features import temporal_split
-from barflow.scratch import ensure_checkpoint_dir, materialize
+from barflow.scratch import materialize, materialize_partitions
 from barflow.session import no_rows, run_together
 
-MODEL_TYPES = {"rf": RandomForestClassificationModel, "gb": GBTClassificationModel}
+ALGORITHMS = ("rf", "gb")
 EXAMPLE_COLUMNS = ("symbol", "bar_date", "target", *MODEL_FEATURES)
 
 _SCORE_SCHEMA = "symbol string, bar_date date, algo string, target int, prediction int, p_up double"
 
 # Every task ships a histogram per tree node, which outweighs the work on fewer rows than the minimum.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 500_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 5_000_000
+_ROWS_PER_BLOCK = 50_000
+
+# The bins' bounds are placed by about this many rows. The trees then learn from every row.
+_ROWS_FOR_BOUNDS = 50_000
+
+
+@dataclass(frozen=True)
+class Model:
+    """A fitted forest (``rf``) or boosted ensemble (``gb``) over the model features."""
+
+    algo: str
+    depth: int
+    trees: Trees
+
+    def p_up(self, x: np.ndarray) -> np.ndarray:
+        """The probability of target 1 for each row of `x`."""
+        sums = self.trees.leaf_sums(x, self.depth)
+        return sigmoid(sums) if self.algo == "gb" else np.clip(sums, 0, 1)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one Parquet row of arrays."""
+        row = {"algo": self.algo, "depth": self.depth, **self.trees._asdict()}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Model:
+        """Read what `save` wrote."""
+        row = spark.read.parquet(path).first()
+        return cls(row["algo"], row["depth"], Trees(*(np.array(row[name]) for name in Trees._fields)))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples as MLlib takes them, with a ``weight`` that balances the two classes."""
+    """Examples with each feature cut into quantile bins at ``cuts``, and the weights that balance their classes."""
 
-    rows: DataFrame
+    blocks: RDD[Block]
+    cuts: np.ndarray
+    class_weights: tuple[float, float]
     size: int
 
     @classmethod
-    def of(cls, examples: DataFrame) -> TrainingSet | None:
-        """None unless both classes occur. The layout depends on these rows alone, so a fit is repeatable."""
-        counts = dict(examples.groupBy("target").count().collect())
+    def of(cls, examples: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> TrainingSet | None:
+        """None unless both classes occur. A fit depends on these rows alone, however they are partitioned."""
+        counts = class_counts(examples)
         if len(counts) < 2:
             return None
-        size, spark = sum(counts.values()), examples.sparkSession
-        ensure_checkpoint_dir(spark)
-        busy_cores = min(math.ceil(size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        tasks = max(busy_cores, math.ceil(size / _MAX_ROWS_PER_TASK))
-        laid_out = examples.repartition(tasks, "symbol", "bar_date").sortWithinPartitions("symbol", "bar_date")
-        # Weights that are whole multiples of a power of two add up alike in any order of tasks.
+        size, cores = sum(counts.values()), examples.sparkSession.sparkContext.defaultParallelism
+        keyed = examples.selectExpr("xxhash64(symbol, bar_date) AS key", "target", *MODEL_FEATURES)
+        sample = keyed.where(f"pmod(shiftright(key, 32), {math.ceil(size / _ROWS_FOR_BOUNDS)}) = 0").toArrow()
+        cuts = np.stack([_quantile_cuts(column, settings.max_bins) for column in feature_matrix(sample).T])
+
+        tasks = min(math.ceil(size / _MIN_ROWS_PER_TASK), cores * math.ceil(size / (cores * _MAX_ROWS_PER_TASK)))
+        packed = keyed.mapInArrow(partial(_pack, cuts), "bins binary, target binary, key binary")
+        blocks = materialize_partitions(packed.repartition(tasks)).mapPartitions(partial(_unpack, cuts))
+        # Weights that are whole multiples of a power of two add up without rounding.
         down, up = (round(size / (2 * counts[label]) * 2**16) / 2**16 for label in (0, 1))
-        weight = f"IF(target = 1, {up!r}D, {down!r}D) AS weight"
-        return cls(with_vector(laid_out).selectExpr("features", "double(target) AS label", weight), size)
+        return cls(blocks, cuts, (down, up), size)
 
     def fit_forest(self, settings: ModelSettings) -> Model:
         """A random forest with balanced classes."""
-        return RandomForestClassifier(
-            numTrees=settings.forest_trees,
-            maxDepth=settings.forest_depth,
-            featureSubsetStrategy=str(math.isqrt(len(MODEL_FEATURES))),
-            cacheNodeIds=True,
-            weightCol="weight",
-            **_tree_options(settings),
-        ).fit(self.rows)
+        trees = pooled_trees.fit_forest(self.blocks, self.cuts, self.class_weights, settings)
+        return Model("rf", settings.forest_depth, trees)
 
     def fit_boosting(self, settings: ModelSettings) -> Model:
-        """Unweighted gradient-boosted trees. MLlib checkpoints their growing lineage as it goes."""
-        return GBTClassifier(
-            maxIter=settings.boosting_trees,
-            maxDepth=settings.boosting_depth,
-            stepSize=settings.learning_rate,
-            **_tree_options(settings),
-        ).fit(self.rows)
+        """Unweighted gradient-boosted trees."""
+        return Model("gb", settings.boosting_depth, pooled_trees.fit_boosting(self.blocks, self.cuts, settings))
+
 
+def class_counts(examples: DataFrame) -> dict[int, int]:
+    """The number of rows with each target that occurs."""
+    return dict(examples.groupBy("target").count().collect())
 
-def _tree_options(settings: ModelSettings) -> dict[str, int]:
-    return {"minInstancesPerNode": settings.min_leaf, "maxBins": settings.max_bins, "seed": settings.seed}
 
+def feature_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The model features by row."""
+    return np.stack([np.asarray(rows[name], float) for name in MODEL_FEATURES], axis=1)
 
-def with_vector(examples: DataFrame) -> DataFrame:
-    """Add the model features as the vector ``features``."""
-    return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(examples)
+
+def _quantile_cuts(column: np.ndarray, n_bins: int) -> np.ndarray:
+    """Bounds midway between neighbouring values that fill the bins evenly. Unused ones are infinite."""
+    values, counts = np.unique(column, return_counts=True)
+    cuts = (values[:-1] + values[1:]) / 2
+    if len(cuts) >= n_bins:
+        number = np.arange(1, n_bins)
+        nearest = np.searchsorted((counts.cumsum() - counts / 2)[1:], number * len(column) / n_bins, side="right")
+        # Where one value fills several bins, the bounds move on to the values after it.
+        distinct = np.maximum.accumulate(nearest - number) + number
+        cuts = cuts[distinct[distinct < len(cuts)]]
+    return np.pad(cuts, (0, n_bins - 1 - len(cuts)), constant_values=np.inf)
+
+
+def _pack(cuts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each batch of examples, holding the bytes of its `Block`."""
+    for batch in batches:
+        bins = [np.searchsorted(bounds, np.asarray(batch[name], float)) for name, bounds in zip(MODEL_FEATURES, cuts)]
+        arrays = (np.asarray(it).astype(kind) for it, kind in zip((bins, batch["target"], batch["key"]), _types(cuts)))
+        yield pa.record_batch({name: [array.tobytes()] for name, array in zip(Block._fields, arrays)})
+
+
+def _unpack(cuts: np.ndarray, rows: Iterable[Row]) -> Iterator[Block]:
+    """The rows of `_pack`, joined into blocks of an efficient size."""
+    waiting: list[Block] = []
+    for row in rows:
+        bins, target, key = map(np.frombuffer, row, _types(cuts))
+        waiting.append(Block(bins.reshape(len(cuts), len(key)), target, key))
+        if sum(len(block.key) for block in waiting) >= _ROWS_PER_BLOCK:
+            yield Block(*map(np.hstack, zip(*waiting)))
+            waiting = []
+    if waiting:
+        yield Block(*map(np.hstack, zip(*waiting)))
+
+
+def _types(cuts: np.ndarray) -> tuple[np.dtype, type, type]:
+    return np.min_scalar_type(cuts.shape[1]), np.uint8, np.uint32
 
 
 def split_examples(features: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,17 +155,22 @@ def split_examples(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def fit_both(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> dict[str, Model]:
     """The forest and the boosted model by algorithm name; neither if the rows lack a class."""
-    data = TrainingSet.of(train)
+    data = TrainingSet.of(train, settings)
     if data is None:
         return {}
     fits = (partial(data.fit_forest, settings), partial(data.fit_boosting, settings))
-    return dict(zip(("rf", "gb"), run_together(train.sparkSession, *fits)))
+    return dict(zip(ALGORITHMS, run_together(train.sparkSession, *fits)))
 
 
 def score(examples: DataFrame, model: Model) -> DataFrame:
     """Replace the features of each row by ``prediction`` and ``p_up``."""
     others = [name for name in examples.columns if name not in MODEL_FEATURES]
-    scored = model.transform(with_vector(examples)).withColumn("p_up", vector_to_array("probability")[1])
+
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(others).append_column("p_up", pa.array(model.p_up(feature_matrix(batch))))
+
+    scored = examples.mapInArrow(predict, StructType([examples.schema[name] for name in others]).add("p_up", "double"))
     return scored.select(*others, predicted_class("p_up").alias("prediction"), "p_up")
 
 

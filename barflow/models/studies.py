@@ -5,25 +5,30 @@ A study gives no rows for a training set that lacks one of the two classes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial, reduce
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.columns import MODEL_FEATURES
 from barflow.models.evaluation import score_quality
-from barflow.models.pooled import EXAMPLE_COLUMNS, TrainingSet, score, split_examples, with_vector
+from barflow.models.pooled import (
+    EXAMPLE_COLUMNS,
+    Model,
+    TrainingSet,
+    class_counts,
+    feature_matrix,
+    score,
+    split_examples,
+)
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.operators.features import complete_rows, daily_indicators, temporal_split
 from barflow.scratch import materialize
@@ -45,7 +50,7 @@ def walk_forward(bars: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
     no_scores = no_rows(bars.sparkSession, _WALK_SCHEMA)
 
     def validate(year: int) -> DataFrame:
-        data = TrainingSet.of(examples.where(f"label_year < {year}"))
+        data = TrainingSet.of(examples.where(f"label_year < {year}"), settings)
         if data is None:
             return no_scores
         scores = score(examples.where(f"year(bar_date) = {year}"), data.fit_forest(settings))
@@ -64,7 +69,7 @@ def tune_forest(
 ) -> DataFrame:
     """Compare forest settings on the newest part of the training rows; the test rows stay unseen."""
     fit_rows, validation = split_examples(temporal_split(features).where("is_train").selectExpr(*EXAMPLE_COLUMNS))
-    data = TrainingSet.of(fit_rows)
+    data = TrainingSet.of(fit_rows, settings)
     if data is None:
         return no_rows(features.sparkSession, _TUNING_SCHEMA)
 
@@ -83,7 +88,7 @@ def tune_forest(
 def loss_curve(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The log loss on both sides and the test accuracy of the boosted model, cut after each of its trees."""
     train, test = split_examples(features)
-    data = TrainingSet.of(train)
+    data = TrainingSet.of(train, settings)
     if data is None:
         return no_rows(features.sparkSession, _CURVE_SCHEMA)
     examples = train.withColumn("is_train", F.lit(True)).union(test.withColumn("is_train", F.lit(False)))
@@ -104,10 +109,10 @@ def logistic_baseline(features: DataFrame, penalty: float = 0.005) -> DataFrame:
     It minimises the mean log loss plus `penalty` times the squared coefficients; the intercept is free.
     """
     train = materialize(temporal_split(features).where("is_train").select("target", *MODEL_FEATURES))
-    counts = dict(train.groupBy("target").count().collect())
+    counts = class_counts(train)
     if len(counts) < 2:
         return no_rows(features.sparkSession, _BASELINE_SCHEMA)
-    rows = with_vector(train)
+    rows = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(train)
     # MLlib penalises standardised coefficients, by half of regParam, but reports them per raw unit.
     model = LogisticRegression(labelCol="target", regParam=2 * penalty, tol=1e-7, maxIter=500).fit(rows)
     moments = rows.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
@@ -126,27 +131,26 @@ def _mark_best(rows: DataFrame, least: str) -> DataFrame:
 
 def _staged_totals(examples: DataFrame, model: Model) -> DataFrame:
     """Partial sums of loss and right predictions per side and number of trees, in one pass over the rows."""
-    # A tree's text lists its leaves in the order in which MLlib numbers them.
-    leaves = [re.findall(r"Predict: (\S+)", text) for text in model.toDebugString.split("  Tree ")[1:]]
-    first_leaf = np.cumsum([0, *map(len, leaves[:-1])])
-    # MLlib's boosted trees add up to half the log odds.
-    log_odds = np.concatenate([2 * weight * np.array(it, float) for weight, it in zip(model.treeWeights, leaves)])
 
-    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_trees = len(model.trees.roots)
         for batch in batches:
-            for is_train, side in batch.groupby("is_train"):
-                margins = log_odds[np.stack(side["leaves"].tolist()).astype(int) + first_leaf].cumsum(axis=1)
-                is_up = side["target"].to_numpy()[:, None] == 1
-                yield pd.DataFrame(
+            x, is_up, sides = feature_matrix(batch), np.asarray(batch["target"]) == 1, np.asarray(batch["is_train"])
+            for is_train in np.unique(sides):
+                margins = model.trees.leaf_values(x[sides == is_train], model.depth)
+                for before, margin in pairwise(margins):
+                    margin += before
+                ups = is_up[sides == is_train]
+                against = np.where(ups, -1.0, 1.0)
+                yield pa.record_batch(
                     {
-                        "is_train": is_train,
-                        "round_no": np.arange(len(first_leaf)) + 1,
-                        "n": len(side),
-                        "loss": np.logaddexp(0, np.where(is_up, -margins, margins)).sum(axis=0),
-                        "n_right": ((margins > 0) == is_up).sum(axis=0),
+                        "is_train": np.full(n_trees, is_train),
+                        "round_no": np.arange(1, n_trees + 1, dtype=np.int32),
+                        "n": np.full(n_trees, len(ups)),
+                        "loss": [np.log1p(np.exp(against * margin)).sum() for margin in margins],
+                        "n_right": [np.count_nonzero((margin > 0) == ups) for margin in margins],
                     }
                 )
 
-    routed = model.setLeafCol("leaves").transform(with_vector(examples))
-    leaves_reached = routed.select("is_train", "target", vector_to_array("leaves", "float32").alias("leaves"))
-    return leaves_reached.mapInPandas(sum_up, "is_train boolean, round_no int, n bigint, loss double, n_right bigint")
+    rows = examples.select("is_train", "target", *MODEL_FEATURES)
+    return rows.mapInArrow(sum_up, "is_train boolean, round_no int, n bigint, loss double, n_right bigint")

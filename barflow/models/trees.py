@@ -45,15 +45,21 @@ class Trees(NamedTuple):
         )
         return Trees(*map(np.concatenate, zip(*shifted)))
 
+    def leaf_values(self, x: np.ndarray, depth: int) -> np.ndarray:
+        """The value of the leaf that is reached, by tree and row of `x`."""
+        values, row_start, parts = x.ravel(), np.arange(len(x)) * x.shape[1], []
+        for roots in np.array_split(self.roots, len(x) * len(self.roots) // _ROWS_AT_ONCE + 1):
+            nodes = np.repeat(roots[:, None], len(x), axis=1)
+            for _ in range(depth):
+                goes_right = pick(values, pick(self.split_feature, nodes) + row_start) > pick(self.threshold, nodes)
+                nodes = pick(self.left_child, nodes) + goes_right
+            parts.append(pick(self.node_value, nodes))
+        return np.concatenate(parts)
+
     def leaf_sums(self, x: np.ndarray, depth: int) -> np.ndarray:
         """For each row of `x`, the sum of its leaf values over all trees."""
-        sums = []
-        for rows in np.array_split(np.arange(len(x)), len(x) * len(self.roots) // _ROWS_AT_ONCE + 1):
-            nodes = np.repeat(self.roots[:, None], len(rows), axis=1)
-            for _ in range(depth):
-                nodes = self.left_child[nodes] + (x[rows, self.split_feature[nodes]] > self.threshold[nodes])
-            sums.append(self.node_value[nodes].sum(axis=0))
-        return np.concatenate(sums)
+        parts = np.array_split(x, len(x) // _ROWS_AT_ONCE + 1)
+        return np.concatenate([self.leaf_values(part, depth).sum(axis=0) for part in parts])
 
     def importances(self, n_features: int) -> np.ndarray:
         """Each feature's share of the impurity reduction; all 0 if nothing was split."""
@@ -61,6 +67,11 @@ class Trees(NamedTuple):
         return gains / (gains.sum() or 1.0)
 
 
+def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The values at places known to be in range. Without the check of bounds this is over twice as fast."""
+    return values.take(places, axis, mode="wrap")
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The probability that log odds stand for."""
     return 1 / (1 + np.exp(-margin))
