@@ -101,6 +101,13 @@ def test_the_logistic_baseline_reaches_the_optimum(spark, data_dir):
     assert fitted == pytest.approx(dict(zip(x.columns, optimum)), abs=1e-4)
 
 
+def test_a_year_of_training_rows_takes_a_byte_per_feature_and_loses_no_row(features):
+    examples = features.where("year(bar_date) = 2020")
+    blocks = pooled.TrainingSet.of(examples).blocks.collect()
+    assert sum(array.nbytes for block in blocks for array in block) == examples.count() * (len(MODEL_FEATURES) + 5)
+    assert sum(block.target.sum() for block in blocks) == examples.where("target = 1").count()
+
+
 def test_the_logistic_baseline_learns_from_stored_rows_without_shuffling_them(features, monkeypatch, capsys):
     fit = studies.LogisticRegression.fit
     monkeypatch.setattr(studies.LogisticRegression, "fit", lambda self, rows: rows.explain() or fit(self, rows))
