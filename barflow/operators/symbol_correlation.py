@@ -2,8 +2,8 @@
 
 The work is cut into tiles of one block of symbols by another. A list goes to a tile as two short arrays, equal
 ones are counted once, and only tiles that some list touches exist. The pairs of a very long list, or of a symbol
-on every list, are thus spread over many tasks, and no row per pair and day is ever made. Neighbouring tiles
-with few pairs are correlated together, so that they share one call and the histories that they have in common.
+on every list, are thus spread over many tasks, and no row per pair and day is ever made. The pairs are then
+correlated in a few large batches, because a symbol's history is sent to every batch that needs it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ SYMBOLS_PER_BLOCK = 128
 # Even a small universe is cut into enough tiles to occupy several cores.
 _MIN_BLOCKS = 4
 
-# A batch of tiles needs the returns of two blocks and at most about this many more symbols.
-_SYMBOLS_PER_BATCH = 1024
+# A batch holds pairs from two bands of symbols. Bands are added beyond this number only to keep each within this
+# many returns, so that a batch's histories fit in a task.
+_MIN_BANDS, _RETURNS_PER_BAND = 6, 8_000_000
+
+# Two bands with more pairs than this make several batches.
+_PAIRS_PER_BATCH = 500_000
 
 # A list is paired with itself in parts of about this many blocks.
 BLOCKS_PER_PART = 16
@@ -42,10 +46,12 @@ def watchlist_correlations(
 ) -> DataFrame:
     """For symbols that share a watchlist: on how many lists, and how their ``return_cc`` correlate."""
     histories = materialize(_histories(returns, watchlists))
-    n_blocks = max(math.ceil(histories.count() / symbols_per_block), _MIN_BLOCKS)
+    n_symbols, n_returns = histories.selectExpr("count(*)", "coalesce(sum(size(days)), 0)").first()
+    n_blocks = max(math.ceil(n_symbols / symbols_per_block), _MIN_BLOCKS)
+    n_bands = max(math.ceil(n_returns / _RETURNS_PER_BAND), _MIN_BANDS)
     members = watchlists.join(histories, "symbol", "left_semi")
     blocked = members.selectExpr("*", f"pmod(xxhash64(symbol), {n_blocks}) AS block")
-    pairs = _in_batches(materialize(_shared_lists(blocked)), symbols_per_block)
+    pairs = in_batches(materialize(_shared_lists(blocked)), n_bands)
 
     needed = pairs.selectExpr("batch AS needed_in", "explode(array(symbol_a, symbol_b)) AS symbol")
     their_histories = spread(needed.distinct().join(histories, "symbol"), "needed_in").groupBy("needed_in")
@@ -53,12 +59,12 @@ def watchlist_correlations(
     return batches.cogroup(their_histories).applyInPandas(_correlate_batch, _PAIR_SCHEMA)
 
 
-def _in_batches(pairs: DataFrame, symbols_per_block: int) -> DataFrame:
-    """Add the ``batch`` of each pair's tile. A batch takes tiles of one row until they need enough histories."""
-    tile = ["block_a", "block_b"]
-    so_far = f"sum(least(count, {symbols_per_block})) OVER (PARTITION BY block_a ORDER BY block_b)"
-    batch = f"shiftleft(block_a, 32) + {so_far} DIV {_SYMBOLS_PER_BATCH} AS batch"
-    return pairs.join(pairs.groupBy(*tile).count().selectExpr(*tile, batch), tile)
+def in_batches(pairs: DataFrame, n_bands: int = _MIN_BANDS, pairs_per_batch: int = _PAIRS_PER_BATCH) -> DataFrame:
+    """Add each pair's ``batch``. A symbol lies in at most `n_bands` of them, until `pairs_per_batch` splits some."""
+    bands = ", ".join(f"pmod(xxhash64({symbol}), {n_bands})" for symbol in ("symbol_a", "symbol_b"))
+    banded = pairs.selectExpr("*", f"least({bands}) * {n_bands} + greatest({bands}) AS bands")
+    batch = f"shiftleft(bands, 32) + pmod(hash(symbol_a, symbol_b), ceil(count / {pairs_per_batch})) AS batch"
+    return banded.join(F.broadcast(banded.groupBy("bands").count()), "bands").selectExpr(*pairs.columns, batch)
 
 
 def _histories(returns: DataFrame, watchlists: DataFrame) -> DataFrame:
@@ -85,22 +91,22 @@ def list_tiles(members: DataFrame) -> DataFrame:
 
 
 def _shared_lists(members: DataFrame) -> DataFrame:
-    """The number of accounts that list both symbols of a pair, with the pair's tile."""
+    """The number of accounts that list both symbols of a pair."""
     counted = list_tiles(members).groupBy("block_a", "block_b", "symbols_a", "symbols_b").count()
     firsts = spread(counted, "symbols_a", "symbols_b").selectExpr("* EXCEPT (symbols_a)", "explode(symbols_a) AS one")
     symbols = firsts.selectExpr("* EXCEPT (symbols_b)", "explode(symbols_b) AS other")
     pairs = symbols.where("block_a < block_b OR one < other").selectExpr(
-        "block_a", "block_b", "least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "count"
+        "least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "count"
     )
-    return pairs.groupBy("block_a", "block_b", "symbol_a", "symbol_b").agg(F.sum("count").alias("n_accounts"))
+    return pairs.groupBy("symbol_a", "symbol_b").agg(F.sum("count").alias("n_accounts"))
 
 
 def _correlate_batch(pairs: pd.DataFrame, histories: pd.DataFrame) -> pd.DataFrame:
     """Lay the batch's returns out as a grid of symbols by days, and correlate the rows that `pairs` names."""
-    days, day_places = np.unique(np.concatenate(histories["days"].tolist()), return_inverse=True)
-    owners = np.repeat(np.arange(len(histories)), histories["days"].map(len))
+    days = np.sort(pd.unique(np.concatenate(histories["days"].tolist())))
     grid = np.full((len(histories), len(days)), np.nan)
-    grid[owners, day_places] = np.concatenate(histories["returns"].tolist())
+    for row, own_days, returns in zip(grid, histories["days"], histories["returns"]):
+        row[days.searchsorted(own_days)] = returns
 
     symbols = pd.Index(histories["symbol"])
     a, b = symbols.get_indexer(pairs["symbol_a"]), symbols.get_indexer(pairs["symbol_b"])

@@ -159,3 +159,11 @@ def test_components_of_a_shuffled_chain_a_clique_and_a_hub(spark):
     links = frame(spark, "node int, peer int", [(max(edge), min(edge)) for edge in edges])
     nodes = sorted({node for edge in edges for node in edge if node % 100})
     assert tuples(components.smallest_reachable(links)) == [(node, node // 100 * 100) for node in nodes]
+
+
+def test_a_history_goes_to_few_batches_however_many_partners_its_symbol_has(spark):
+    pairs = spark.range(40_000).selectExpr("string(id % 20) AS symbol_a", "string(20 + id DIV 20) AS symbol_b")
+    needed = symbol_correlation.in_batches(pairs, 6).selectExpr("batch", "explode(array(symbol_a, symbol_b)) AS symbol")
+    assert needed.distinct().groupBy("symbol").count().agg(F.max("count")).first()[0] == 6
+    sizes = [size for _, size in symbol_correlation.in_batches(pairs, 6, 500).groupBy("batch").count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 600
