@@ -24,6 +24,10 @@ MAX_FOLDERS = 16
 # Up to this many key values are handed to the Parquet reader as a filter.
 MAX_PUSHED_KEYS = 200
 
+# A table of this size is worth a look at the keys that it is matched against: if they take up no more than the
+# second size, they are broadcast and its rows are not shuffled.
+LARGE_TABLE_BYTES, MAX_BROADCAST_BYTES = 16 << 20, 32 << 20
+
 # Files are sorted by a hash bucket of the first key column, so that a reader can skip the pages of other buckets.
 KEY_BUCKETS = 1 << 16
 
@@ -162,6 +166,7 @@ class KeyedTable(_Table):
         rows = self._read(f"_bucket IN ({numbers}) OR _bucket IS NULL")
         if are_few:
             return rows.where(F.col(column).isin([row[column] for row in listed]))
+        values = self._for_matching(values, self._current_folders()[0])
         return rows.join(values, column, "left_semi").selectExpr(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -198,9 +203,18 @@ class KeyedTable(_Table):
         if len(folders) == 1:
             return snapshot
         changes = self._newest_changes(folders[1:], buckets)
-        untouched = snapshot.join(changes, list(self.keys), "left_anti")
+        changed_keys = self._for_matching(changes.select(*self.keys), folders[0])
+        untouched = snapshot.join(changed_keys, list(self.keys), "left_anti")
         return untouched.selectExpr(*self.columns).union(changes.where("_kept").selectExpr(*self.columns))
 
+    def _for_matching(self, keys: DataFrame, snapshot: _Folder) -> DataFrame:
+        """`keys` for a semi or anti join. Left alone, Spark learns how few they are only after shuffling the table."""
+        if storage.size_in_bytes(self.spark, snapshot.path) < LARGE_TABLE_BYTES:
+            return keys
+        row_bytes = " + ".join(f"32 + coalesce(octet_length(string({name})), 0)" for name in keys.columns)
+        size = keys.distinct().selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+        return F.broadcast(keys.distinct()) if size <= MAX_BROADCAST_BYTES else keys
+
     def _scan(self, folders: list[_Folder], schema: str, buckets: str) -> DataFrame:
         rows = self.spark.read.schema(f"{schema}, _bucket int").parquet(*(folder.path for folder in folders))
         return rows.where(buckets).drop("_bucket")

@@ -134,3 +134,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.ensure_checkpoint_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("most_bytes", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_large_table_is_shuffled_only_if_many_keys_changed(
+    spark, table, as_if_large, monkeypatch, capsys, most_bytes, join
+):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", most_bytes)
+    table.replace(frame(spark, SCHEMA, [("a", 1), ("b", 1), ("c", 1)]))
+    table.upsert(frame(spark, SCHEMA, [("a", 2), ("a", 3)]), cleared=frame(spark, SCHEMA, [("c", 0)]))
+    assert tuples(table.read()) == [("a", 2), ("a", 3), ("b", 1)]
+    table.read().explain()
+    assert join in capsys.readouterr().out
