@@ -6,6 +6,11 @@ table, and evaluated by Spark itself, so loading one runs no foreign code.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,6 +25,20 @@ from barflow.sources import schemas
 
 _CANDIDATE_SCHEMA = f"{schemas.SYMBOL_MODELS}, test_days array<int>, test_targets array<int>, test_p_up array<double>"
 
+# Symbols are fitted together until they have this many rows. On fewer, NumPy's calls cost more than their work.
+_ROWS_TOGETHER = 12_000
+
+
+class _History(NamedTuple):
+    """One symbol's rows by date. The first `n_train` are for training."""
+
+    symbol: str
+    n_train: int
+    x: np.ndarray
+    target: np.ndarray
+    class_weight: np.ndarray
+    day: np.ndarray
+
 
 def fit_candidates(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Both models of every symbol whose training rows hold both classes, with their test scores."""
@@ -32,46 +51,73 @@ def fit_best(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
 
 
 def _fit_symbols(features: DataFrame, settings: ModelSettings, keep: int) -> DataFrame:
-    """Fit both models of a symbol in one group. It holds one row per day, so the calendar bounds it."""
+    """Fit both models of a symbol in one task. A symbol has one row per day, so the calendar bounds it."""
+
+    def fit(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[_History] = []
+        for history in _histories(batches):
+            if len(np.unique(history.target[: history.n_train])) > 1:
+                waiting.append(history)
+            if sum(len(it.x) for it in waiting) >= _ROWS_TOGETHER:
+                yield _fit_together(waiting, settings, keep)
+                waiting = []
+        if waiting:
+            yield _fit_together(waiting, settings, keep)
+
+    # The windows have already brought each symbol's rows into one partition.
+    in_order = with_class_weights(temporal_split(features)).sortWithinPartitions("symbol", "bar_date")
+    work = in_order.selectExpr(
+        "symbol", "unix_date(bar_date) AS day", "is_train", "class_weight", "target", *MODEL_FEATURES
+    )
+    return work.mapInPandas(fit, _CANDIDATE_SCHEMA)
+
 
-    def fit(key: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
-        if rows.loc[rows["is_train"], "target"].nunique() < 2:
-            return pd.DataFrame()
-        fits = [_fit_one(*key, algo, rows.sort_values("day"), settings) for algo in ("rf", "gb")]
+def _histories(batches: Iterable[pd.DataFrame]) -> Iterator[_History]:
+    """Each symbol of batches that are sorted by symbol, however many of them its rows span."""
+
+    def runs() -> Iterator[tuple[str, pd.DataFrame]]:
+        for batch in batches:
+            symbols = batch["symbol"].to_numpy()
+            for start, end in pairwise([0, *np.flatnonzero(symbols[1:] != symbols[:-1]) + 1, len(batch)]):
+                yield symbols[start], batch.iloc[start:end]
+
+    for symbol, parts in groupby(runs(), itemgetter(0)):
+        rows = pd.concat([part for _, part in parts])
+        others = (rows[name].to_numpy() for name in ("target", "class_weight", "day"))
+        yield _History(symbol, rows["is_train"].sum(), rows[list(MODEL_FEATURES)].to_numpy(float), *others)
+
+
+def _fit_together(histories: list[_History], settings: ModelSettings, keep: int) -> pd.DataFrame:
+    """The `keep` more accurate of each symbol's two models."""
+    xs, ys = [it.x[: it.n_train] for it in histories], [it.target[: it.n_train].astype(float) for it in histories]
+    models = []
+    for history, x, y, boosted in zip(histories, xs, ys, trees.fit_boosting_each(xs, ys, settings)):
+        forest = trees.fit_forest(x, y, history.class_weight[: history.n_train], settings)
+        fits = [_tested(history, "rf", forest, 0.0, settings), _tested(history, "gb", *boosted, settings)]
         accuracies = {f"{model['algo']}_accuracy": model["accuracy"] for model in fits}
-        return pd.DataFrame([model | accuracies for model in sorted(fits, key=lambda it: -it["accuracy"])[:keep]])
+        models += [model | accuracies for model in sorted(fits, key=lambda it: -it["accuracy"])[:keep]]
+    return pd.DataFrame(models)
 
-    work = with_class_weights(temporal_split(features)).selectExpr(
-        "symbol", "unix_date(bar_date) AS day", "is_train", "class_weight", "target", *MODEL_FEATURES
-    )
-    return work.groupBy("symbol").applyInPandas(fit, _CANDIDATE_SCHEMA)
-
-
-def _fit_one(symbol: str, algo: str, rows: pd.DataFrame, settings: ModelSettings) -> dict:
-    train, test = rows[rows["is_train"]], rows[~rows["is_train"]]
-    x, x_test = (side[list(MODEL_FEATURES)].to_numpy(float) for side in (train, test))
-    y = train["target"].to_numpy(float)
-    if algo == "rf":
-        fitted, bias = trees.fit_forest(x, y, train["class_weight"].to_numpy(), settings), 0.0
-        depth = settings.forest_depth
-        p_up = np.minimum(fitted.leaf_sums(x_test, depth), 1.0)
-    else:
-        fitted, bias = trees.fit_boosting(x, y, settings)
-        depth = settings.boosting_depth
-        p_up = trees.sigmoid(bias + fitted.leaf_sums(x_test, depth))
+
+def _tested(history: _History, algo: str, fitted: trees.Trees, bias: float, settings: ModelSettings) -> dict:
+    """A model's row, with its scores on the symbol's test rows."""
+    test = slice(history.n_train, None)
+    depth = settings.forest_depth if algo == "rf" else settings.boosting_depth
+    sums = fitted.leaf_sums(history.x[test], depth)
+    p_up = np.minimum(sums, 1.0) if algo == "rf" else trees.sigmoid(bias + sums)
     return {
-        "symbol": symbol,
+        "symbol": history.symbol,
         "algo": algo,
-        "accuracy": np.mean((p_up > 0.5) == test["target"].to_numpy()),
-        "n_train": len(train),
-        "n_test": len(test),
+        "accuracy": np.mean((p_up > 0.5) == history.target[test]),
+        "n_train": history.n_train,
+        "n_test": len(p_up),
         "feature_names": list(MODEL_FEATURES),
         "importances": fitted.importances(len(MODEL_FEATURES)),
         "depth": depth,
         "bias": bias,
         **{name: values for name, values in fitted._asdict().items() if name != "gain"},
-        "test_days": test["day"].to_numpy(),
-        "test_targets": test["target"].to_numpy(),
+        "test_days": history.day[test],
+        "test_targets": history.target[test],
         "test_p_up": p_up,
     }
 

@@ -2,13 +2,13 @@
 
 MLlib spreads a single fit over the cluster and spends a Spark job on every tree level, which suits one large
 model but not thousands of small ones. Here Spark spreads the fits instead. Trees grow level by level from
-histograms of binned features, many trees at a time.
+histograms of binned features, many trees at a time: a forest's own, or one boosted tree each of several symbols.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +45,12 @@ class Trees(NamedTuple):
         )
         return Trees(*map(np.concatenate, zip(*shifted)))
 
+    def only(self, kept: np.ndarray) -> Trees:
+        """The trees whose nodes are flagged in `kept`."""
+        new_number, nodes = kept.cumsum() - 1, kept.nonzero()[0]
+        chosen = Trees(new_number[self.roots[kept[self.roots]]], *(values[nodes] for values in self[1:]))
+        return chosen._replace(left_child=new_number[chosen.left_child])
+
     def leaf_values(self, x: np.ndarray, depth: int) -> np.ndarray:
         """The value of the leaf that is reached, by tree and row of `x`."""
         values, row_start, parts = x.ravel(), np.arange(len(x)) * x.shape[1], []
@@ -104,16 +110,25 @@ def fit_forest(x: np.ndarray, y: np.ndarray, class_weight: np.ndarray, settings:
 
 def fit_boosting(x: np.ndarray, y: np.ndarray, settings: ModelSettings) -> tuple[Trees, float]:
     """Trees whose leaf values, added to the returned bias, give the log odds of class 1 (Friedman, 2001)."""
-    binned = _Binned.of(x, settings.max_bins)
-    bias = math.log(y.mean() / (1 - y.mean()))
-    margin, every_row, one_tree = np.full(len(y), bias), np.arange(len(y)), np.zeros(len(y), int)
-    parts = []
+    return fit_boosting_each([x], [y], settings)[0]
+
+
+def fit_boosting_each(
+    xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], settings: ModelSettings
+) -> list[tuple[Trees, float]]:
+    """`fit_boosting` for several training sets. They share every NumPy call, but none affects another's model."""
+    sets = _Sets.of([_Binned.of(x, settings.max_bins) for x in xs])
+    biases = [math.log(y.mean() / (1 - y.mean())) for y in ys]
+    margin, y = np.take(biases, sets.owner), np.concatenate(ys)
+    parts, owners = [], []
     for _ in range(settings.boosting_trees):
         p = sigmoid(margin)
-        tree, leaf = _grow(binned, _Samples(every_row, one_tree, y - p), settings.boosting_depth, settings)
-        parts.append(_with_leaf_values(tree, leaf, settings.learning_rate * (y - p), p * (1 - p)))
-        margin += parts[-1].node_value[leaf]
-    return Trees.join(parts), bias
+        trees, leaf, owner = _grow_each(sets, y - p, settings)
+        parts.append(_with_leaf_values(trees, leaf, settings.learning_rate * (y - p), p * (1 - p)))
+        owners.append(owner)
+        margin += pick(parts[-1].node_value, leaf)
+    joined, owner = Trees.join(parts), np.concatenate(owners)
+    return [(joined.only(owner == number), bias) for number, bias in enumerate(biases)]
 
 
 class _Binned(NamedTuple):
@@ -125,16 +140,37 @@ class _Binned(NamedTuple):
     @staticmethod
     def of(x: np.ndarray, n_bins: int) -> _Binned:
         cuts = np.sort(np.quantile(x, np.arange(1, n_bins) / n_bins, axis=0, method="midpoint").T, axis=1)
-        return _Binned(np.stack([np.searchsorted(bounds, column) for bounds, column in zip(cuts, x.T)], axis=1), cuts)
+        bins = np.stack([np.searchsorted(bounds, column) for bounds, column in zip(cuts, x.T)], axis=1)
+        return _Binned(bins.astype(np.min_scalar_type(n_bins)), cuts)
+
+
+class _Sets(NamedTuple):
+    """Binned training sets end to end, with each row's ``owner`` and the ``cells`` that it fills in a histogram."""
+
+    bins: np.ndarray
+    cuts: np.ndarray
+    sizes: np.ndarray
+    owner: np.ndarray
+    cells: np.ndarray
+
+    @staticmethod
+    def of(sets: Sequence[_Binned]) -> _Sets:
+        cuts, sizes = np.stack([it.cuts for it in sets]), np.array([len(it.bins) for it in sets])
+        n_features, n_bins = cuts.shape[1], cuts.shape[2] + 1
+        # A feature with the same bins as an earlier one never wins, and would only make ties to settle.
+        repeats = [np.triu((it.bins[:, :, None] == it.bins[:, None, :]).all(axis=0), 1).any(axis=0) for it in sets]
+        cells = np.concatenate([it.bins * ~skip for it, skip in zip(sets, repeats)]) + np.arange(n_features) * n_bins
+        bins, owner = np.concatenate([it.bins for it in sets]), np.arange(len(sets)).repeat(sizes)
+        return _Sets(bins, cuts, sizes, owner, cells.astype(np.min_scalar_type(n_features * n_bins)))
 
 
 class _Samples(NamedTuple):
-    """One entry for each row that each tree learns from. Without weights all count alike."""
+    """One entry for each row that each tree learns from."""
 
     row: np.ndarray
     tree: np.ndarray
     target: np.ndarray
-    weight: np.ndarray | None = None
+    weight: np.ndarray
 
 
 def _with_leaf_values(trees: Trees, leaf: np.ndarray, numerator: np.ndarray, denominator: np.ndarray) -> Trees:
@@ -143,76 +179,182 @@ def _with_leaf_values(trees: Trees, leaf: np.ndarray, numerator: np.ndarray, den
     return trees._replace(node_value=np.divide(above, below, out=np.zeros_like(above), where=below > 0))
 
 
+class _Nodes:
+    """The nodes of trees that are being grown. Every node starts out as a leaf."""
+
+    def __init__(self, n_trees: int, n_samples: int, settings: ModelSettings):
+        self.n_trees = self.count = n_trees
+        capacity = n_trees + 2 * (n_samples // settings.min_leaf)
+        self.feature, self.last_left_bin = np.zeros(capacity, int), np.full(capacity, settings.max_bins)
+        self.threshold, self.left_child, self.gain = np.full(capacity, np.inf), np.arange(capacity), np.zeros(capacity)
+
+    def split(
+        self, parents: np.ndarray, feature: np.ndarray, split_bin: np.ndarray, threshold: np.ndarray, gain: np.ndarray
+    ) -> None:
+        """Give two children to each of `parents`."""
+        self.feature[parents], self.last_left_bin[parents] = feature, split_bin
+        self.threshold[parents], self.gain[parents] = threshold, gain
+        self.left_child[parents] = np.arange(self.count, self.count + 2 * len(parents), 2)
+        self.count += 2 * len(parents)
+
+    def step(self, node: np.ndarray, bins: np.ndarray, row_start: np.ndarray) -> np.ndarray:
+        """Move samples down from `node`, given where their rows start in `bins`."""
+        goes_right = pick(bins, pick(self.feature, node) + row_start) > pick(self.last_left_bin, node)
+        return pick(self.left_child, node) + goes_right
+
+    def trees(self) -> Trees:
+        """The trees so far, still without leaf values."""
+        nodes = (self.feature, self.threshold, self.left_child, np.zeros(self.count), self.gain)
+        return Trees(np.arange(self.n_trees), *(values[: self.count] for values in nodes))
+
+
 def _grow(
-    binned: _Binned,
-    samples: _Samples,
-    depth: int,
-    settings: ModelSettings,
-    draw_features: Callable[[int], np.ndarray] | None = None,
+    binned: _Binned, samples: _Samples, depth: int, settings: ModelSettings, draw_features: Callable[[int], np.ndarray]
 ) -> tuple[Trees, np.ndarray]:
     """Grow the samples' trees, still without leaf values; also return the leaf of each sample."""
-    bins, row = binned.bins, samples.row
-    n_nodes = n_trees = samples.tree[-1] + 1
-    # Every node starts out as a leaf.
-    capacity = n_trees + 2 * (len(row) // settings.min_leaf)
-    feature, last_left_bin = np.zeros(capacity, int), np.full(capacity, settings.max_bins)
-    threshold, left_child, gain = np.full(capacity, np.inf), np.arange(capacity), np.zeros(capacity)
-
-    node, level_start = samples.tree, 0
+    nodes = _Nodes(samples.tree[-1] + 1, len(samples.row), settings)
+    row_start, amount = samples.row * binned.bins.shape[1], samples.target * samples.weight
+    leaf, weight, level_start = samples.tree.copy(), samples.weight, 0
+    active, node = np.arange(len(leaf)), samples.tree
     for _ in range(depth):
         # Open nodes are this level's that are large enough to split. A sample's slot is its node's place among them.
-        is_open = np.bincount(node, minlength=n_nodes) >= 2 * settings.min_leaf
+        sizes = np.bincount(node, minlength=nodes.count)
+        is_open = sizes >= 2 * settings.min_leaf
         is_open[:level_start] = False
-        open_nodes, active = is_open.nonzero()[0], is_open[node].nonzero()[0]
+        open_nodes, level_start = is_open.nonzero()[0], nodes.count
         if not len(open_nodes):
             break
-        slot = (is_open.cumsum() - 1)[node[active]]
-
-        if draw_features:
-            tried = draw_features(len(open_nodes))
-            values = bins.take(tried.take(slot, axis=0) + (row[active] * bins.shape[1])[:, None])
-        else:
-            values = bins.take(row[active], axis=0)
-        weight = None if samples.weight is None else samples.weight[active]
-        column, split_bin, split_gain = _best_splits(values, slot, samples.target[active], weight, settings)
-
-        # Give two children to each node that gains from its split, and move the samples down.
-        splits = (split_gain > _NOISE).nonzero()[0]
-        parents = open_nodes[splits]
-        feature[parents] = tried[splits, column[splits]] if draw_features else column[splits]
-        last_left_bin[parents], gain[parents] = split_bin[splits], split_gain[splits]
-        threshold[parents] = binned.cuts[feature[parents], split_bin[splits]]
-        left_child[parents] = n_nodes + 2 * np.arange(len(parents))
-        level_start, n_nodes = n_nodes, n_nodes + 2 * len(parents)
-        node = left_child[node] + (bins[row, feature[node]] > last_left_bin[node])
-
-    nodes = (feature, threshold, left_child, np.zeros(capacity), gain)
-    return Trees(np.arange(n_trees), *(values[:n_nodes] for values in nodes)), node
+        if sizes[open_nodes].sum() < len(node):
+            leaf[active], stay = node, pick(is_open, node).nonzero()[0]
+            active, node, row_start = pick(active, stay), pick(node, stay), pick(row_start, stay)
+            amount, weight = pick(amount, stay), pick(weight, stay)
+        slot, tried = pick(is_open.cumsum() - 1, node), draw_features(len(open_nodes))
+        columns = [pick(binned.bins, pick(feature, slot) + row_start) for feature in tried.T]
+        column, split_bin, gain = _best_splits(columns, slot, amount, weight, settings)
+
+        splits = (gain > _NOISE).nonzero()[0]
+        feature, split_bin = tried[splits, column[splits]], split_bin[splits]
+        nodes.split(open_nodes[splits], feature, split_bin, binned.cuts[feature, split_bin], gain[splits])
+        node = nodes.step(node, binned.bins, row_start)
+    leaf[active] = node
+    return nodes.trees(), leaf
+
+
+def _grow_each(sets: _Sets, residual: np.ndarray, settings: ModelSettings) -> tuple[Trees, np.ndarray, np.ndarray]:
+    """Grow one tree per set, still without leaf values; also return the leaf of each row and the set of each node.
+
+    A row counts as one whole number: its rounded residual above `count_bits`, and 1 below. One histogram thus holds
+    counts and sums, and the larger of two siblings has exactly what the smaller leaves of their parent's.
+    """
+    (n_rows, n_features), n_bins, n_sets = sets.bins.shape, settings.max_bins, len(sets.sizes)
+    count_bits = np.frexp(sets.sizes)[1].astype(int)
+    count_mask, unit = (1 << count_bits) - 1, 2.0 ** (52 - count_bits)
+    step = (count_mask + 1.0).repeat(sets.sizes)
+    amount = np.rint(residual * unit.repeat(sets.sizes) / step) * step + 1
+
+    def left_of_split(cells: np.ndarray, amounts: np.ndarray, n_slots: int) -> np.ndarray:
+        sums = np.bincount(cells.ravel(), amounts.repeat(n_features), n_slots * n_features * n_bins)
+        return sums.astype(int).reshape(-1, n_bins).cumsum(axis=1).reshape(n_slots, -1)
+
+    nodes, node, row_start = _Nodes(n_sets, n_rows, settings), sets.owner, np.arange(0, sets.bins.size, n_features)
+    owner = open_nodes = np.arange(n_sets)
+    spans = [slice(end - size, end) for size, end in zip(sets.sizes, sets.sizes.cumsum())]
+    sums = np.concatenate([left_of_split(sets.cells[span], amount[span], 1) for span in spans])
+
+    def rows_in(some_nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = np.full(nodes.count, -1)
+        slots[some_nodes] = np.arange(len(some_nodes))
+        slot = pick(slots, node)
+        rows = (slot >= 0).nonzero()[0]
+        return rows, pick(slot, rows)
+
+    for levels_left in reversed(range(settings.boosting_depth)):
+        owners = owner[open_nodes]
+        count = sums & count_mask[owners, None]
+        best, gain, unsure = _likely_splits(sums, count, unit[owners], count_mask[owners] + 1, settings)
+        if len(unsure):
+            rows, slot = rows_in(open_nodes[unsure])
+            cells = (pick(sets.cells, rows, axis=0) + (slot * sums.shape[1])[:, None]).ravel()
+            total = np.bincount(cells, residual[rows].repeat(n_features), len(unsure) * sums.shape[1])
+            mass = count[unsure].astype(float).reshape(-1, n_features, n_bins)
+            best[unsure], gain[unsure] = _greatest_gains(mass, mass, total.reshape(mass.shape).cumsum(axis=2), settings)
+
+        splits, first_child = (gain > _NOISE).nonzero()[0], nodes.count
+        best, owners = best[splits], owners[splits]
+        feature, split_bin = np.divmod(best, n_bins)
+        nodes.split(open_nodes[splits], feature, split_bin, sets.cuts[owners, feature, split_bin], gain[splits])
+        node, owner = nodes.step(node, sets.bins, row_start), np.concatenate([owner, owners.repeat(2)])
+
+        n_left = count[splits, best]
+        n_right = count[splits, -1] - n_left
+        growing = (np.maximum(n_left, n_right) >= 2 * settings.min_leaf).nonzero()[0]
+        if not levels_left or not len(growing):
+            break
+        left, right_is_smaller = first_child + 2 * growing, (n_right < n_left)[growing]
+        smaller, larger = left + right_is_smaller, left + ~right_is_smaller
+        rows, slot = rows_in(smaller)
+        cells = (slot * sums.shape[1]).repeat(n_features)
+        cells += pick(sets.cells, rows, axis=0).ravel()
+        small_sums = left_of_split(cells, pick(amount, rows), len(smaller))
+        both_grow = np.minimum(n_left, n_right)[growing] >= 2 * settings.min_leaf
+        open_nodes = np.concatenate([larger, smaller[both_grow]])
+        sums = np.concatenate([sums[splits[growing]] - small_sums, small_sums[both_grow]])
+    return nodes.trees(), node, owner
+
+
+def _likely_splits(
+    sums: np.ndarray, count: np.ndarray, unit: np.ndarray, step: np.ndarray, settings: ModelSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node the best split and its gain, from targets that were multiplied by `unit` and rounded to `step`.
+
+    Also returns the nodes in which that rounding could have changed the choice.
+    """
+    size = count[:, -1]
+    inverse = np.zeros(size.max() + 1)
+    inverse[settings.min_leaf :] = 1 / np.arange(settings.min_leaf, len(inverse))
+    gains = count * (sums[:, -1] / size)[:, None]
+    gains -= sums
+    gains *= gains
+    gains *= pick(inverse, count)
+    gains *= pick(inverse, size[:, None] - count)
+
+    best = gains.argmax(axis=1)
+    top, doubt = gains[np.arange(len(sums)), best], 2 * step
+    close = gains >= np.square(np.maximum(np.sqrt(top) - doubt, 0))[:, None]
+    node, other = np.divmod(close.ravel().nonzero()[0], sums.shape[1])
+    # Splits at empty bins just after the best part the rows alike, and are no rivals.
+    same_feature = other // settings.max_bins == best[node] // settings.max_bins
+    has_rival = np.zeros(len(sums), bool)
+    has_rival[node[~same_feature | (count[node, other] != count[node, best[node]])]] = True
+    above_noise = np.sqrt(top) - np.sqrt(_NOISE / size) * unit
+    unsure = (size >= 2 * settings.min_leaf) & (above_noise > -doubt) & (has_rival | (above_noise < doubt))
+    return best, top * size / unit**2, unsure.nonzero()[0]
 
 
 def _best_splits(
-    values: np.ndarray, slot: np.ndarray, target: np.ndarray, weight: np.ndarray | None, settings: ModelSettings
+    columns: Sequence[np.ndarray], slot: np.ndarray, amount: np.ndarray, weight: np.ndarray, settings: ModelSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per slot, the column and bin at which a split lowers the squared error most, and by how much.
 
-    For a target of 0 and 1 the squared error is proportional to the Gini impurity.
+    `amount` is the weighted target. For a target of 0 and 1 the squared error is proportional to the Gini impurity.
     """
-    shape = (slot.max() + 1, values.shape[1], settings.max_bins)
-    first_cell = np.arange(0, math.prod(shape), settings.max_bins).reshape(shape[:2])
-    cell = (first_cell.take(slot, axis=0) + values).ravel()
-
-    def left_of_split(amount: np.ndarray | None) -> np.ndarray:
-        amounts = None if amount is None else amount.repeat(shape[1])
-        return np.bincount(cell, amounts, math.prod(shape)).reshape(shape).cumsum(axis=2)
-
-    count = left_of_split(None)
-    mass = count.astype(float) if weight is None else left_of_split(weight)
-    total = left_of_split(target if weight is None else target * weight)
+    histograms = np.empty((3, slot.max() + 1, len(columns), settings.max_bins))
+    first_cell = slot * settings.max_bins
+    for number, column in enumerate(columns):
+        cell = first_cell + column
+        for sums, values in zip(histograms[:, :, number], (None, weight, amount)):
+            sums[:] = np.bincount(cell, values, sums.size).reshape(sums.shape)
+    best, gain = _greatest_gains(*histograms.cumsum(axis=3), settings)
+    return *np.divmod(best, settings.max_bins), gain
+
+
+def _greatest_gains(
+    count: np.ndarray, mass: np.ndarray, total: np.ndarray, settings: ModelSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best split and its gain, from the sums left of every split by node, column and bin."""
     node_count, node_mass, node_total = (sums[:, :1, -1:] for sums in (count, mass, total))
     allowed = (count >= settings.min_leaf) & (count <= node_count - settings.min_leaf)
     excess = (total - mass * (node_total / node_mass)) * allowed
-    gain = (excess * excess / (mass * (node_mass - mass) + _NOISE)).reshape(shape[0], -1)
-
+    gain = (excess * excess / (mass * (node_mass - mass) + _NOISE)).reshape(len(count), -1)
     best = gain.argmax(axis=1)
-    column, split_bin = np.divmod(best, settings.max_bins)
-    return column, split_bin, gain[np.arange(shape[0]), best] * node_mass.ravel()
+    return best, gain[np.arange(len(count)), best] * node_mass.ravel()

@@ -12,6 +12,7 @@ from barflow.plans.sql import expected_sql
 from barflow.plans.streams import stream_model_signals
 from barflow.plans.trading import daily_run_from_models
 from barflow.scratch import materialize
+from barflow.session import default_settings
 from barflow.sources import schemas
 from barflow.sources.warehouse import Warehouse
 from tests.builders import FETCHED, FEW_TREES, bar_rows, bars_of, csv_file, frame, stop, trending_closes
@@ -148,3 +149,11 @@ class TestOnRealisticTables:
         wrong = """scored != (bar_date IS NOT NULL AND best_algo IS NOT NULL) OR (NOT scored AND confidence != 0.5)
                    OR (trade_signal = 'BUY') != (confidence >= 0.6)"""
         assert signals.join(summary, "symbol", "left").where(wrong).isEmpty()
+
+
+def test_a_symbol_whose_rows_span_several_batches_is_fitted_once_and_whole(spark):
+    features = feature_table(bars_of(spark, **{f"s{n}": trending_closes(200, n) for n in range(6)}))
+    whole = tuples(per_symbol.holdout_scores(per_symbol.fit_candidates(features, FEW_TREES)))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "73"}):
+        assert tuples(per_symbol.holdout_scores(per_symbol.fit_candidates(features, FEW_TREES))) == whole
+    assert len(whole) == 6 * 30 * 2

@@ -81,3 +81,21 @@ def test_two_rows_are_enough_to_fit():
     x, y = np.array([[0.0], [1.0]]), np.array([0.0, 1.0])
     assert trees.fit_forest(x, y, np.ones(2), DEFAULT_SETTINGS).leaf_sums(x, 10) == pytest.approx(0.5, abs=0.1)
     assert trees.fit_boosting(x, y, DEFAULT_SETTINGS)[0].leaf_sums(x, 5) == pytest.approx(0)
+
+
+def test_sets_that_are_boosted_together_get_the_models_that_they_get_alone(sample):
+    settings = replace(DEFAULT_SETTINGS, boosting_trees=20)
+    xs, ys = (np.split(part, [30, 100, 700]) for part in sample)
+    for x, y, (together, bias) in zip(xs, ys, trees.fit_boosting_each(xs, ys, settings)):
+        alone, own_bias = trees.fit_boosting(x, y, settings)
+        assert bias == own_bias and all(map(np.array_equal, together, alone))
+
+
+def test_rounded_residuals_choose_the_same_splits_as_exact_ones_even_among_ties(sample, monkeypatch):
+    x, y = (part[:400] for part in sample)
+    x, settings = np.hstack([x, -x, x.round()]), replace(DEFAULT_SETTINGS, boosting_trees=40)
+    quick, likely_splits = trees.fit_boosting(x, y, settings)[0], trees._likely_splits
+    monkeypatch.setattr(trees, "_likely_splits", lambda *given: (*likely_splits(*given)[:2], np.arange(len(given[0]))))
+    exact = trees.fit_boosting(x, y, settings)[0]
+    assert all(map(np.array_equal, quick[:-1], exact[:-1]))
+    np.testing.assert_allclose(quick.gain, exact.gain, rtol=1e-6)
