@@ -1,3 +1,4 @@
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from barflow.jobs import scoring, training
 from barflow.models import evaluation, pooled, studies
 from barflow.operators.features import feature_table, temporal_split
 from barflow.plans import models as queries
-from barflow.scratch import materialize
+from barflow.scratch import ensure_checkpoint_dir, materialize
 from barflow.session import run_together
 from barflow.sources.inputs import read_clean_bars
 from tests.builders import FEW_TREES, bars_of, stop, trending_closes
@@ -108,6 +109,17 @@ def test_a_year_of_training_rows_takes_a_byte_per_feature_and_loses_no_row(featu
     assert sum(block.target.sum() for block in blocks) == examples.where("target = 1").count()
 
 
+def test_pooled_training_writes_no_checkpoints(spark, features, warehouse, tmp_path):
+    shared = ensure_checkpoint_dir(spark)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        assert training.train_pooled(features, warehouse, replace(FEW_TREES, boosting_trees=12)).count() == 2 * 180
+    finally:
+        spark.sparkContext.setCheckpointDir(shared)
+    assert not list(tmp_path.glob("*/rdd-*"))
+    assert {path.parent.name for path in tmp_path.glob("warehouse/pooled_models/**/*.parquet")} == {"rf", "gb"}
+
+
 def test_the_logistic_baseline_learns_from_stored_rows_without_shuffling_them(features, monkeypatch, capsys):
     fit = studies.LogisticRegression.fit
     monkeypatch.setattr(studies.LogisticRegression, "fit", lambda self, rows: rows.explain() or fit(self, rows))
