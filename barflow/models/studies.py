@@ -31,7 +31,7 @@ from barflow.models.pooled import (
 )
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.operators.features import complete_rows, daily_indicators, temporal_split
-from barflow.scratch import materialize
+from barflow.scratch import cached, materialize, scope
 from barflow.session import no_rows, run_together
 
 _WALK_SCHEMA = "symbol string, bar_date date, n_train bigint, target int, prediction int, p_up double"
@@ -41,24 +41,30 @@ _CURVE_SCHEMA = """round_no int, n_train bigint, n_test bigint, train_loss doubl
     test_accuracy double, is_best boolean"""
 _BASELINE_SCHEMA = "term string, coefficient double, n_train bigint"
 
+# A growing forest holds its training set and a level's histograms on disk. A second one fills the first's pauses.
+_FORESTS_AT_ONCE = 2
+
 
 def walk_forward(bars: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score each year's bars with a forest that learned only from labels known before that year."""
     label_year = "year(lead(bar_date) OVER (PARTITION BY symbol ORDER BY bar_date)) AS label_year"
-    examples = materialize(complete_rows(daily_indicators(bars).selectExpr(*EXAMPLE_COLUMNS, label_year)))
-    years = [row[0] for row in examples.select(F.year("bar_date")).distinct().collect()]
-    no_scores = no_rows(bars.sparkSession, _WALK_SCHEMA)
+    examples = complete_rows(daily_indicators(bars).selectExpr(*EXAMPLE_COLUMNS, label_year))
+    spark, no_scores = bars.sparkSession, no_rows(bars.sparkSession, _WALK_SCHEMA)
 
     def validate(year: int) -> DataFrame:
-        data = TrainingSet.of(examples.where(f"label_year < {year}"), settings)
-        if data is None:
-            return no_scores
-        scores = score(examples.where(f"year(bar_date) = {year}"), data.fit_forest(settings))
+        with scope(spark):
+            data = TrainingSet.of(examples.where(f"label_year < {year}"), settings)
+            if data is None:
+                return no_scores
+            forest = data.fit_forest(settings)
+        scores = score(examples.where(f"year(bar_date) = {year}"), forest)
         # Storing the scores at once lets go of the year's forest.
         return materialize(scores.selectExpr("* EXCEPT (label_year)", f"{data.size}L AS n_train"))
 
-    largest_first = (partial(validate, year) for year in sorted(years, reverse=True))
-    return reduce(DataFrame.unionByName, run_together(bars.sparkSession, *largest_first), no_scores)
+    with cached(examples):
+        years = [row[0] for row in examples.select(F.year("bar_date")).distinct().collect()]
+        largest_first = (partial(validate, year) for year in sorted(years, reverse=True))
+        return reduce(DataFrame.unionByName, run_together(spark, *largest_first, at_once=_FORESTS_AT_ONCE), no_scores)
 
 
 def tune_forest(

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from barflow.sources.schemas import INPUTS
@@ -44,3 +45,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns of all rows, sorted with nulls first."""
     columns = columns or tuple(rows.columns)
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+
+
+def stored_columns(folder: Path) -> set[str]:
+    """The names of the columns in all Parquet files below `folder`."""
+    return {name for file in folder.rglob("*.parquet") for name in pq.read_schema(file).names}

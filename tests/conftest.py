@@ -38,6 +38,14 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def scratch_dir(tmp_path, monkeypatch) -> Path:
+    """An empty folder that takes all scratch tables of a test."""
+    folder = tmp_path / "scratch"
+    monkeypatch.setattr("barflow.scratch.ensure_checkpoint_dir", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture
 def as_if_large(spark):
     with default_settings(spark, LARGE_DATA_SETTINGS):

@@ -14,7 +14,7 @@ from barflow.scratch import ensure_checkpoint_dir, materialize
 from barflow.session import run_together
 from barflow.sources.inputs import read_clean_bars
 from tests.builders import FEW_TREES, bars_of, stop, trending_closes
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, stored_columns, tuples
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +126,17 @@ def test_the_logistic_baseline_learns_from_stored_rows_without_shuffling_them(fe
     assert studies.logistic_baseline(features).count() == 27
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "Exchange" not in plan
+
+
+def test_walking_forward_stores_two_training_sets_at_most_and_keeps_only_scores(spark, scratch_dir, monkeypatch):
+    fit, stored = pooled.TrainingSet.fit_forest, []
+
+    def watched(data, settings):
+        stored.append(len(list(scratch_dir.glob("barflow-*/barflow-*"))))
+        return fit(data, settings)
+
+    monkeypatch.setattr(pooled.TrainingSet, "fit_forest", watched)
+    scores = studies.walk_forward(bars_of(spark, a=trending_closes(1500)), replace(FEW_TREES, forest_depth=2))
+    assert len(stored) == 4 and set(stored) <= {1, 2}
+    assert stored_columns(scratch_dir) == set(scores.columns)
+    assert scores.count() == 1500 - 366
