@@ -67,10 +67,10 @@ def train_pooled(
     The models go to a new folder. The table of choices names it and is replaced last, so the earlier models keep
     scoring if this stops halfway or finds nothing to train on.
     """
-    train, test = pooled.split_examples(features)
-    models, release = pooled.fit_both(train, settings), f"pooled_models/{uuid.uuid4().hex}"
-    saves = (partial(it.save, warehouse.spark, warehouse.path(f"{release}/{algo}")) for algo, it in models.items())
-    scores, *_ = run_together(warehouse.spark, lambda: materialize(pooled.score_both(test, models)), *saves)
+    with pooled.cached_examples(features) as (train, test):
+        models, release = pooled.fit_both(train, settings), f"pooled_models/{uuid.uuid4().hex}"
+        saves = (partial(it.save, warehouse.spark, warehouse.path(f"{release}/{algo}")) for algo, it in models.items())
+        scores, *_ = run_together(warehouse.spark, lambda: materialize(pooled.score_both(test, models)), *saves)
     choices = evaluation.compare_algorithms(scores)
     if models:
         warehouse.pooled_choices.replace(choices.withColumn("release", F.lit(release)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,7 +22,7 @@ from barflow.models.pooled_trees import Block
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.models.trees import Trees, sigmoid
 from barflow.operators.features import temporal_split
-from barflow.scratch import materialize, materialize_partitions
+from barflow.scratch import cached, materialize_partitions, scope
 from barflow.session import no_rows, run_together
 
 ALGORITHMS = ("rf", "gb")
@@ -33,6 +34,9 @@ _SCORE_SCHEMA = "symbol string, bar_date date, algo string, target int, predicti
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 30_000, 5_000_000
 _ROWS_PER_BLOCK = 50_000
 
+# The rows are binned by at most this many tasks for each one that then fits on them.
+_PACKING_TASKS = 4
+
 # The bins' bounds are placed by about this many rows. The trees then learn from every row.
 _ROWS_FOR_BOUNDS = 50_000
 
@@ -83,7 +87,9 @@ class TrainingSet:
         cuts = np.stack([_quantile_cuts(column, settings.max_bins) for column in feature_matrix(sample).T])
 
         tasks = min(math.ceil(size / _MIN_ROWS_PER_TASK), cores * math.ceil(size / (cores * _MAX_ROWS_PER_TASK)))
-        packed = keyed.mapInArrow(partial(_pack, cuts), "bins binary, target binary, key binary")
+        # Cached examples may lie in hundreds of small partitions, each of which would start a Python task.
+        merged = keyed.coalesce(_PACKING_TASKS * tasks)
+        packed = merged.mapInArrow(partial(_pack, cuts), "bins binary, target binary, key binary")
         blocks = materialize_partitions(packed.repartition(tasks)).mapPartitions(partial(_unpack, cuts))
         # Weights that are whole multiples of a power of two add up without rounding.
         down, up = (round(size / (2 * counts[label]) * 2**16) / 2**16 for label in (0, 1))
@@ -148,18 +154,33 @@ def _types(cuts: np.ndarray) -> tuple[np.dtype, type, type]:
 
 
 def split_examples(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training and the test rows of a feature table, stored because every fit reads them many times."""
-    examples = materialize(temporal_split(features).selectExpr(*EXAMPLE_COLUMNS, "is_train"))
+    """The training and the test rows of a feature table."""
+    return _sides(_examples(features))
+
+
+@contextmanager
+def cached_examples(features: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """`split_examples`, computed once for the actions of a block. Only what memory cannot hold goes to disk."""
+    with cached(_examples(features)) as examples:
+        yield _sides(examples)
+
+
+def _examples(features: DataFrame) -> DataFrame:
+    return temporal_split(features).selectExpr(*EXAMPLE_COLUMNS, "is_train")
+
+
+def _sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where("is_train").drop("is_train"), examples.where("NOT is_train").drop("is_train")
 
 
 def fit_both(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> dict[str, Model]:
     """The forest and the boosted model by algorithm name; neither if the rows lack a class."""
-    data = TrainingSet.of(train, settings)
-    if data is None:
-        return {}
-    fits = (partial(data.fit_forest, settings), partial(data.fit_boosting, settings))
-    return dict(zip(ALGORITHMS, run_together(train.sparkSession, *fits)))
+    with scope(train.sparkSession):
+        data = TrainingSet.of(train, settings)
+        if data is None:
+            return {}
+        fits = (partial(data.fit_forest, settings), partial(data.fit_boosting, settings))
+        return dict(zip(ALGORITHMS, run_together(train.sparkSession, *fits)))
 
 
 def score(examples: DataFrame, model: Model) -> DataFrame:

@@ -24,10 +24,10 @@ from barflow.models.pooled import (
     EXAMPLE_COLUMNS,
     Model,
     TrainingSet,
+    cached_examples,
     class_counts,
     feature_matrix,
     score,
-    split_examples,
 )
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.operators.features import complete_rows, daily_indicators, temporal_split
@@ -74,17 +74,18 @@ def tune_forest(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Compare forest settings on the newest part of the training rows; the test rows stay unseen."""
-    fit_rows, validation = split_examples(temporal_split(features).where("is_train").selectExpr(*EXAMPLE_COLUMNS))
-    data = TrainingSet.of(fit_rows, settings)
-    if data is None:
-        return no_rows(features.sparkSession, _TUNING_SCHEMA)
+    train = temporal_split(features).where("is_train").selectExpr(*EXAMPLE_COLUMNS)
 
-    def validate(depth: int, leaf_size: int) -> DataFrame:
+    def validate(data: TrainingSet, validation: DataFrame, depth: int, leaf_size: int) -> DataFrame:
         scores = score(validation, data.fit_forest(replace(settings, forest_depth=depth, min_leaf=leaf_size)))
         return materialize(scores.withColumns({"max_depth": F.lit(depth), "min_leaf": F.lit(leaf_size)}))
 
-    trials = (partial(validate, *setting) for setting in product(depths, leaf_sizes))
-    scores = reduce(DataFrame.union, run_together(features.sparkSession, *trials))
+    with cached_examples(train) as (fit_rows, validation):
+        data = TrainingSet.of(fit_rows, settings)
+        if data is None:
+            return no_rows(features.sparkSession, _TUNING_SCHEMA)
+        trials = (partial(validate, data, validation, *setting) for setting in product(depths, leaf_sizes))
+        scores = reduce(DataFrame.union, run_together(features.sparkSession, *trials))
     quality = score_quality(scores, ["max_depth", "min_leaf"]).selectExpr(
         "max_depth", "min_leaf", f"{data.size}L AS n_fit", "n_scores AS n_validate", "accuracy", "auc"
     )
@@ -93,12 +94,18 @@ def tune_forest(
 
 def loss_curve(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The log loss on both sides and the test accuracy of the boosted model, cut after each of its trees."""
-    train, test = split_examples(features)
-    data = TrainingSet.of(train, settings)
-    if data is None:
-        return no_rows(features.sparkSession, _CURVE_SCHEMA)
+    with cached_examples(features) as (train, test):
+        with scope(features.sparkSession):
+            data = TrainingSet.of(train, settings)
+            if data is None:
+                return no_rows(features.sparkSession, _CURVE_SCHEMA)
+            model = data.fit_boosting(settings)
+        return _losses_by_round(train, test, model)
+
+
+def _losses_by_round(train: DataFrame, test: DataFrame, model: Model) -> DataFrame:
     examples = train.withColumn("is_train", F.lit(True)).union(test.withColumn("is_train", F.lit(False)))
-    stages = _staged_totals(examples, data.fit_boosting(settings)).groupBy("round_no")
+    stages = _staged_totals(examples, model).groupBy("round_no")
     curve = stages.agg(
         F.expr("sum(n) FILTER (WHERE is_train) AS n_train"),
         F.expr("sum(n) FILTER (WHERE NOT is_train) AS n_test"),

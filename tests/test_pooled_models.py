@@ -140,3 +140,11 @@ def test_walking_forward_stores_two_training_sets_at_most_and_keeps_only_scores(
     assert len(stored) == 4 and set(stored) <= {1, 2}
     assert stored_columns(scratch_dir) == set(scores.columns)
     assert scores.count() == 1500 - 366
+
+
+def test_pooled_training_leaves_no_features_stored_or_cached(spark, features, warehouse, scratch_dir):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    scores = training.train_pooled(features, warehouse, replace(FEW_TREES, forest_depth=2, boosting_trees=2))
+    assert stored_columns(scratch_dir) == set(scores.columns) - {"chosen"}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert scores.count() == 2 * 180
