@@ -31,6 +31,9 @@ _TOP_LEVELS = 5
 # training set, which keeps the lineage short without writing checkpoints.
 _TREES_PER_CACHE, _TREES_PER_LINEAGE = 3, 24
 
+# Every level of every tree reads the cached blocks, and a serialized cache would decompress them each time.
+_CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+
 # Residuals are rounded to whole multiples of this, which add up alike in any order.
 _RESIDUAL_STEP = 2.0**-28
 
@@ -202,10 +205,10 @@ def fit_boosting(blocks: RDD[Block], cuts: np.ndarray, settings: ModelSettings)
     try:
         for number in range(settings.boosting_trees):
             if number % _TREES_PER_LINEAGE == 0:
-                cached.append(unscored.map(partial(_advanced, trees[:])).persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(unscored.map(partial(_advanced, trees[:])).persist(_CACHE_LEVEL))
             elif number % _TREES_PER_CACHE == 0:
                 advance = partial(_advanced, trees[-_TREES_PER_CACHE:])
-                cached.append(cached[-1].map(advance).persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(cached[-1].map(advance).persist(_CACHE_LEVEL))
             pending = trees[number - number % _TREES_PER_CACHE :]
             tree = _fit_residuals(cached[-1], pending, number == 0, cuts, settings)
             trees.append(tree.scaled(settings.learning_rate if number else 1.0))
@@ -260,21 +263,27 @@ def _sum_residuals(
     """For each of `nodes`, the count and the sum of residuals of a task's rows, by feature and bin.
 
     One addition serves two features, in a grid of both their bins, and both sums, as the parts of a complex number.
+    Only the rows in `nodes` are sent through the `pending` trees.
     """
     half = math.ceil(n_features / 2)
-    grids = np.zeros((len(nodes), half * n_bins**2), complex)
+    grids = np.zeros((half, len(nodes) * n_bins**2), complex)
     cell_type = np.min_scalar_type(grids.shape[1])
-    first_cell = (np.arange(half) * n_bins**2).astype(cell_type)[:, None]
-    for block in map(partial(_advanced, pending), blocks):
-        reached = tree.nodes_of(block.bins)
-        for node, grid in zip(nodes, grids):
-            rows = np.flatnonzero(reached == node)
-            bins, target, margin = (pick(it, rows, axis=-1) for it in block) if node else block
-            sign = 2.0 * target - 1
-            residual = sign if is_first else 4 * sign / (1 + np.exp(2 * sign * margin))
-            amount = np.rint(residual / _RESIDUAL_STEP) * _RESIDUAL_STEP + 1j
-            for cells in bins[:half].astype(cell_type) * n_bins + bins[-half:] + first_cell:
-                np.add.at(grid, cells.astype(int), amount)
-    grids, sums = grids.reshape(-1, half, n_bins, n_bins), np.zeros((len(nodes), n_features, n_bins), complex)
+    first_cells = (np.arange(len(nodes)) * n_bins**2).astype(cell_type)
+    for block in blocks:
+        first_cell = 0
+        if tree.depth:
+            reached = tree.nodes_of(block.bins)
+            by_node = [np.flatnonzero(reached == node) for node in nodes]
+            rows, first_cell = np.concatenate(by_node), first_cells.repeat([len(it) for it in by_node])
+            block = _Scored(*(pick(it, rows, axis=-1) for it in block))
+        bins, target, margin = _advanced(pending, block)
+        sign = 2.0 * target - 1
+        residual = sign if is_first else 4 * sign / (1 + np.exp(2 * sign * margin))
+        amount = np.rint(residual / _RESIDUAL_STEP) * _RESIDUAL_STEP + 1j
+        for grid, first, second in zip(grids, bins[:half], bins[-half:]):
+            cells = first.astype(cell_type) * n_bins + second + first_cell
+            np.add.at(grid, cells.astype(int), amount)
+    grids = grids.reshape(half, -1, n_bins, n_bins).swapaxes(0, 1)
+    sums = np.zeros((len(nodes), n_features, n_bins), complex)
     sums[:, :half], sums[:, -half:] = grids.sum(axis=3), grids.sum(axis=2)
     yield np.stack([sums.imag, sums.real], axis=1)

@@ -64,3 +64,18 @@ def test_rows_find_their_nodes_in_deep_trees(spark, sample):
     margin = fitted.leaf_sums(x, 8) / 2
     assert not np.array_equal(margin, fitted.leaf_sums(x, 6) / 2)
     assert all((2.0 * y[margin == value] - 1).mean() == pytest.approx(value) for value in np.unique(margin))
+
+
+def test_a_level_sends_only_the_rows_that_it_sums_through_earlier_trees(sample, monkeypatch):
+    x, y = sample
+    block = pooled_trees._Scored(x.T.astype(np.uint8, order="C"), y, np.zeros(len(y)))
+    root = pooled_trees._Tree.root(0.0)
+    count, total = next(pooled_trees._sum_residuals([], root, [0], True, 5, 8, [block])).swapaxes(0, 1)
+    stump = root.split(np.arange(5)[None], np.stack([count, count, total]), 20)
+    advanced, sent = pooled_trees._advanced, []
+    monkeypatch.setattr(pooled_trees, "_advanced", lambda *given: sent.append(len(given[1].target)) or advanced(*given))
+    is_left = stump.nodes_of(block.bins) == 1
+    only_right = pooled_trees._Scored(*(it[..., ~is_left] for it in block))
+    ((count, _),) = next(pooled_trees._sum_residuals([stump], stump, [1], False, 5, 8, [block, only_right]))
+    assert sum(sent) == is_left.sum() < len(y)
+    assert np.array_equal(count, [np.bincount(column, minlength=8) for column in x[is_left].T])
