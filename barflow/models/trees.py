@@ -21,6 +21,9 @@ _ROWS_AT_ONCE = 20_000
 # Amounts below this are rounding noise.
 _NOISE = 1e-12
 
+# Gains that differ by less than this share count as tied.
+_TIE = 1e-9
+
 
 class Trees(NamedTuple):
     """Trees as flat arrays over their nodes.
@@ -86,11 +89,13 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
 def fit_forest(x: np.ndarray, y: np.ndarray, class_weight: np.ndarray, settings: ModelSettings) -> Trees:
     """Trees on bootstrap samples, whose leaf values add up to the probability of class 1.
 
-    Each node picks its split among a random square root of the features.
+    Each node picks its split among a random square root of the features. `class_weight` holds the weight of each
+    row's class.
     """
     random = np.random.default_rng(settings.seed)
     binned = _Binned.of(x, settings.max_bins)
     n_rows, n_features = x.shape
+    classes = _Classes.of(y, class_weight)
 
     def draw_features(n_nodes: int) -> np.ndarray:
         return random.random((n_nodes, n_features)).argsort(axis=1)[:, : math.isqrt(n_features)]
@@ -99,12 +104,8 @@ def fit_forest(x: np.ndarray, y: np.ndarray, class_weight: np.ndarray, settings:
     for grown in range(0, settings.forest_trees, group_size):
         n_trees = min(group_size, settings.forest_trees - grown)
         draws = random.integers(n_rows, size=(n_trees, n_rows)) + np.arange(n_trees)[:, None] * n_rows
-        times_drawn = np.bincount(draws.ravel())
-        drawn = np.flatnonzero(times_drawn)
-        tree, row = np.divmod(drawn, n_rows)
-        weight = times_drawn[drawn] * class_weight[row]
-        trees, leaf = _grow(binned, _Samples(row, tree, y[row], weight), settings.forest_depth, settings, draw_features)
-        parts.append(_with_leaf_values(trees, leaf, weight * y[row] / settings.forest_trees, weight))
+        times_drawn = np.bincount(draws.ravel(), minlength=draws.size)
+        parts.append(_grow(binned, classes, times_drawn.reshape(n_trees, n_rows), settings, draw_features))
     return Trees.join(parts)
 
 
@@ -164,13 +165,34 @@ class _Sets(NamedTuple):
         return _Sets(bins, cuts, sizes, owner, cells.astype(np.min_scalar_type(n_features * n_bins)))
 
 
-class _Samples(NamedTuple):
-    """One entry for each row that each tree learns from."""
+class _Classes(NamedTuple):
+    """The weights of both classes, and how a forest counts their rows.
+
+    A tally is one whole number with three fields of ``bits`` each: the number of different rows, the draws of class 0
+    and the draws of class 1. One histogram thus holds all three. Each draw of a row adds its ``one_draw``.
+    """
+
+    weights: np.ndarray
+    bits: int
+    one_draw: np.ndarray
+
+    @staticmethod
+    def of(y: np.ndarray, class_weight: np.ndarray) -> _Classes:
+        bits = len(y).bit_length()
+        if 3 * bits > 63:
+            raise ValueError(f"{len(y)} rows are too many for one task; fit a pooled forest")
+        weights = np.array([class_weight[y == label].max(initial=0) for label in (0, 1)], float)
+        # Doubles are summed faster, but exactly only up to 53 bits.
+        return _Classes(weights, bits, np.where(y, 1 << 2 * bits, 1 << bits).astype(float if 3 * bits <= 53 else int))
+
+    def fields(self, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tally, mask = tally.astype(int, copy=False), (1 << self.bits) - 1
+        return tally & mask, (tally >> self.bits & mask).astype(float), (tally >> 2 * self.bits).astype(float)
 
-    row: np.ndarray
-    tree: np.ndarray
-    target: np.ndarray
-    weight: np.ndarray
+    def weighed(self, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of the draws of class 1, and of all draws."""
+        _, downs, ups = self.fields(tally)
+        return ups * self.weights[1], downs * self.weights[0] + ups * self.weights[1]
 
 
 def _with_leaf_values(trees: Trees, leaf: np.ndarray, numerator: np.ndarray, denominator: np.ndarray) -> Trees:
@@ -209,35 +231,92 @@ class _Nodes:
 
 
 def _grow(
-    binned: _Binned, samples: _Samples, depth: int, settings: ModelSettings, draw_features: Callable[[int], np.ndarray]
-) -> tuple[Trees, np.ndarray]:
-    """Grow the samples' trees, still without leaf values; also return the leaf of each sample."""
-    nodes = _Nodes(samples.tree[-1] + 1, len(samples.row), settings)
-    row_start, amount = samples.row * binned.bins.shape[1], samples.target * samples.weight
-    leaf, weight, level_start = samples.tree.copy(), samples.weight, 0
-    active, node = np.arange(len(leaf)), samples.tree
-    for _ in range(depth):
-        # Open nodes are this level's that are large enough to split. A sample's slot is its node's place among them.
-        sizes = np.bincount(node, minlength=nodes.count)
-        is_open = sizes >= 2 * settings.min_leaf
-        is_open[:level_start] = False
-        open_nodes, level_start = is_open.nonzero()[0], nodes.count
-        if not len(open_nodes):
+    binned: _Binned,
+    classes: _Classes,
+    times_drawn: np.ndarray,
+    settings: ModelSettings,
+    draw_features: Callable[[int], np.ndarray],
+) -> Trees:
+    """Grow one tree of a forest for each row of `times_drawn`.
+
+    Only the samples of open nodes are kept, node after node: `sizes` says how many each of `open_nodes` has.
+    """
+    (n_trees, n_rows), by_feature = times_drawn.shape, np.ascontiguousarray(binned.bins.T)
+    was_drawn = times_drawn > 0
+    drawn, sizes, open_nodes = np.flatnonzero(was_drawn), was_drawn.sum(axis=1), np.arange(n_trees)
+    row = drawn - (open_nodes * n_rows).repeat(sizes)
+    tally = pick(times_drawn, drawn) * pick(classes.one_draw, row) + 1
+    nodes = _Nodes(n_trees, len(row), settings)
+    totals = np.zeros(len(nodes.gain), int)
+    totals[:n_trees] = np.add.reduceat(tally, sizes.cumsum() - sizes)
+    is_open = sizes >= 2 * settings.min_leaf
+    stay = is_open.repeat(sizes).nonzero()[0]
+    for _ in range(settings.forest_depth):
+        if not len(stay):
             break
-        if sizes[open_nodes].sum() < len(node):
-            leaf[active], stay = node, pick(is_open, node).nonzero()[0]
-            active, node, row_start = pick(active, stay), pick(node, stay), pick(row_start, stay)
-            amount, weight = pick(amount, stay), pick(weight, stay)
-        slot, tried = pick(is_open.cumsum() - 1, node), draw_features(len(open_nodes))
-        columns = [pick(binned.bins, pick(feature, slot) + row_start) for feature in tried.T]
-        column, split_bin, gain = _best_splits(columns, slot, amount, weight, settings)
-
-        splits = (gain > _NOISE).nonzero()[0]
-        feature, split_bin = tried[splits, column[splits]], split_bin[splits]
-        nodes.split(open_nodes[splits], feature, split_bin, binned.cuts[feature, split_bin], gain[splits])
-        node = nodes.step(node, binned.bins, row_start)
-    leaf[active] = node
-    return nodes.trees(), leaf
+        open_nodes, sizes, row, tally = open_nodes[is_open], sizes[is_open], pick(row, stay), pick(tally, stay)
+        by_number = open_nodes.argsort()
+        tried = draw_features(len(open_nodes))[by_number.argsort()]
+        columns = [pick(by_feature, start.repeat(sizes) + row) for start in tried.T * n_rows]
+        best, gain, left = _class_splits(columns, sizes, tally, classes, settings)
+
+        splits, first_child = by_number[gain[by_number] > _NOISE], nodes.count
+        parents, (column, split_bin) = open_nodes[splits], np.divmod(best[splits], settings.max_bins)
+        feature = tried[splits, column]
+        nodes.split(parents, feature, split_bin, binned.cuts[feature, split_bin], gain[splits])
+        totals[first_child : nodes.count : 2] = left[splits]
+        totals[first_child + 1 : nodes.count : 2] = totals[parents] - left[splits]
+
+        bins = pick(by_feature, (nodes.feature[open_nodes] * n_rows).repeat(sizes) + row)
+        goes_right = bins > nodes.last_left_bin[open_nodes].astype(bins.dtype).repeat(sizes)
+        children = nodes.left_child[open_nodes] + np.outer((0, 1), gain > _NOISE)
+        child_sizes = totals[children] & (1 << classes.bits) - 1
+        is_open = (child_sizes >= 2 * settings.min_leaf) & (gain > _NOISE)
+        sides = zip((~goes_right, goes_right), is_open)
+        stay = np.concatenate([(side & grows.repeat(sizes)).nonzero()[0] for side, grows in sides])
+        open_nodes, sizes = children, child_sizes
+    ups, weight = classes.weighed(totals[: nodes.count])
+    value = np.divide(ups / settings.forest_trees, weight, out=np.zeros_like(ups), where=weight > 0)
+    return nodes.trees()._replace(node_value=value)
+
+
+def _class_splits(
+    columns: Sequence[np.ndarray], sizes: np.ndarray, tally: np.ndarray, classes: _Classes, settings: ModelSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node the place of its best split among the columns' bins, that split's gain, and the tally left of it."""
+    slots, n_bins = np.arange(len(sizes)), settings.max_bins
+    first_cell = (slots * n_bins).repeat(sizes)
+    left = np.empty((len(slots), len(columns), n_bins), int)
+    for number, column in enumerate(columns):
+        left[:, number] = _histogram(first_cell + column, tally, len(slots) * n_bins).reshape(-1, n_bins)
+    left = left.cumsum(axis=2).reshape(len(slots), -1)
+    count, downs, ups = classes.fields(left)
+    mass = downs * classes.weights[0] + ups * classes.weights[1]
+    gains = ups * downs[:, -1:] - downs * ups[:, -1:]
+    gains *= gains
+    gains *= (count >= settings.min_leaf) & (count <= sizes[:, None] - settings.min_leaf)
+    gains /= mass * (mass[:, -1:] - mass) + _NOISE
+
+    best = gains.argmax(axis=1)
+    top = gains[slots, best]
+    close = (gains > top[:, None] * (1 - _TIE)).ravel().nonzero()[0]
+    slot, other = np.divmod(close, left.shape[1])
+    is_tied = np.zeros(len(slots), bool)
+    is_tied[slot[(other // n_bins != best[slot] // n_bins) | (pick(left, close) != left[slot, best[slot]])]] = True
+    if is_tied.any():
+        # Tallies cannot tell these splits apart, so the sums of the single samples' weights decide.
+        tied, slot = is_tied.repeat(sizes).nonzero()[0], np.arange(is_tied.sum()).repeat(sizes[is_tied])
+        own_columns = np.stack([pick(column, tied) for column in columns], axis=1)
+        best[is_tied] = _best_splits(own_columns, slot, *classes.weighed(pick(tally, tied)), settings)
+    return best, top * classes.weights.prod() ** 2 / mass[:, -1], left[slots, best]
+
+
+def _histogram(cells: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    if amounts.dtype == float:
+        return np.bincount(cells, amounts, size)
+    sums = np.zeros(size, amounts.dtype)
+    np.add.at(sums, cells, amounts)
+    return sums
 
 
 def _grow_each(sets: _Sets, residual: np.ndarray, settings: ModelSettings) -> tuple[Trees, np.ndarray, np.ndarray]:
@@ -332,20 +411,18 @@ def _likely_splits(
 
 
 def _best_splits(
-    columns: Sequence[np.ndarray], slot: np.ndarray, amount: np.ndarray, weight: np.ndarray, settings: ModelSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per slot, the column and bin at which a split lowers the squared error most, and by how much.
+    bins: np.ndarray, slot: np.ndarray, amount: np.ndarray, weight: np.ndarray, settings: ModelSettings
+) -> np.ndarray:
+    """Per slot, the place among the columns' bins at which a split lowers the squared error most.
 
     `amount` is the weighted target. For a target of 0 and 1 the squared error is proportional to the Gini impurity.
     """
-    histograms = np.empty((3, slot.max() + 1, len(columns), settings.max_bins))
-    first_cell = slot * settings.max_bins
-    for number, column in enumerate(columns):
-        cell = first_cell + column
-        for sums, values in zip(histograms[:, :, number], (None, weight, amount)):
-            sums[:] = np.bincount(cell, values, sums.size).reshape(sums.shape)
-    best, gain = _greatest_gains(*histograms.cumsum(axis=3), settings)
-    return *np.divmod(best, settings.max_bins), gain
+    n_columns = bins.shape[1]
+    shape = (slot[-1] + 1, n_columns, settings.max_bins)
+    cells = ((slot[:, None] * n_columns + np.arange(n_columns)) * settings.max_bins + bins).ravel()
+    values = (None, weight.repeat(n_columns), amount.repeat(n_columns))
+    sums = (np.bincount(cells, it, math.prod(shape)).reshape(shape).cumsum(axis=2) for it in values)
+    return _greatest_gains(*sums, settings)[0]
 
 
 def _greatest_gains(

@@ -99,3 +99,37 @@ def test_rounded_residuals_choose_the_same_splits_as_exact_ones_even_among_ties(
     exact = trees.fit_boosting(x, y, settings)[0]
     assert all(map(np.array_equal, quick[:-1], exact[:-1]))
     np.testing.assert_allclose(quick.gain, exact.gain, rtol=1e-6)
+
+
+def test_a_forest_adds_each_sample_to_one_histogram_per_tried_feature(sample, monkeypatch):
+    x, y = sample
+    bincount, added = np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda *args, **named: added.append(len(args[0])) or bincount(*args, **named))
+    trees.fit_forest(x, y, np.ones(len(y)), replace(DEFAULT_SETTINGS, forest_trees=20, forest_depth=1))
+    # Per tree, every draw is counted once, and under 70 % of the rows are drawn and summed for three features.
+    assert sum(added) < 20 * len(y) * (1 + 3 * 0.7)
+
+
+@pytest.mark.parametrize("n_rows", [500, 140_000])
+def test_a_forest_tree_matches_exhaustive_search_on_its_weighted_bootstrap_sample(n_rows):
+    random = np.random.default_rng(2)
+    x = random.integers(8, size=n_rows).astype(float)
+    y = (x + random.normal(0, 3, n_rows) > 1).astype(float)
+    class_weight = np.where(y == 1, 0.7, 1.9)
+    fitted = trees.fit_forest(x[:, None], y, class_weight, replace(DEFAULT_SETTINGS, forest_trees=1))
+    draws = np.random.default_rng(DEFAULT_SETTINGS.seed).integers(n_rows, size=n_rows)
+    weight = np.bincount(draws, minlength=n_rows) * class_weight
+
+    def error(rows):
+        return weight[rows] @ (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2
+
+    def check(node, rows):
+        splits = [(rows & (x <= cut), rows & (x > cut)) for cut in range(7)]
+        gains = [error(rows) - sum(map(error, sides)) for sides in splits if min(map(np.sum, sides)) >= 20]
+        assert fitted.gain[node] == pytest.approx(max(gains, default=0))
+        assert fitted.node_value[node] == pytest.approx(np.average(y[rows], weights=weight[rows]))
+        if fitted.left_child[node] != node:
+            check(fitted.left_child[node], rows & (x <= fitted.threshold[node]))
+            check(fitted.left_child[node] + 1, rows & (x > fitted.threshold[node]))
+
+    check(0, weight > 0)
