@@ -33,22 +33,23 @@ class StageFailed(RuntimeError):
 def save_symbol_models(
     features: DataFrame, warehouse: Warehouse, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Replace the saved models with each symbol's better one. Returns those models with their test scores."""
-    chosen = materialize(per_symbol.fit_best(features, settings))
-    warehouse.models.replace(chosen)
-    return chosen
+    """Replace the saved models with each symbol's better one, and return them as saved."""
+    warehouse.models.replace(per_symbol.fit_best(features, settings))
+    return warehouse.models.read()
 
 
 def train_per_symbol(
     features: DataFrame, universe: DataFrame, warehouse: Warehouse, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Run `save_symbol_models` and report on the outcome.
+    """Save the models as `save_symbol_models` does, and report on the outcome.
 
     The reports give each chosen model's scores per class and its most important features, and list the
     symbols of `universe` that had too little history to train on.
     """
     with scope(warehouse.spark):
-        chosen = save_symbol_models(features, warehouse, settings)
+        # The reports need the test scores, which the saved models lack.
+        chosen = materialize(per_symbol.fit_best(features, settings))
+        warehouse.models.replace(chosen)
         models = warehouse.models.read()
         reports = {
             "class_scores": evaluation.class_report(per_symbol.holdout_scores(chosen)),

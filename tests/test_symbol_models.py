@@ -157,3 +157,9 @@ def test_a_symbol_whose_rows_span_several_batches_is_fitted_once_and_whole(spark
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "73"}):
         assert tuples(per_symbol.holdout_scores(per_symbol.fit_candidates(features, FEW_TREES))) == whole
     assert len(whole) == 6 * 30 * 2
+
+
+def test_saving_models_writes_them_once(bars, warehouse, scratch_dir):
+    saved = training.save_symbol_models(feature_table(bars), warehouse, FEW_TREES)
+    assert tuples(saved, "symbol") == [("reverts",), ("trends",)]
+    assert not list(scratch_dir.rglob("*.parquet"))
