@@ -16,6 +16,7 @@ from barflow.jobs import download
 from barflow.jobs import features as feature_jobs
 from barflow.models import evaluation, per_symbol, pooled
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
+from barflow.operators.partitioning import spread
 from barflow.scratch import materialize, scope
 from barflow.session import run_together
 from barflow.sources import storage
@@ -25,6 +26,9 @@ from barflow.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# With several short tasks each, the cores finish at about the same time.
+_FITTING_TASKS_PER_CORE = 4
+
 
 class StageFailed(RuntimeError):
     """A stage of the retraining failed, and no later stage was started."""
@@ -86,10 +90,16 @@ def retrain(
     Each stage reads what the one before stored, and the earlier models stay in place until the last stage
     replaces them all at once. Restarted under the same `label`, such as the month, it skips finished stages.
     """
+
+    def train() -> None:
+        # Stored features would be dealt out by their bytes, which say little about the work of fitting them.
+        features = spread(warehouse.features.read(), "symbol", tasks_per_core=_FITTING_TASKS_PER_CORE)
+        train_per_symbol(features, warehouse.bars.read(), warehouse, settings)
+
     stages = {
         "bars": lambda: bar_jobs.upsert_files(files, warehouse),
         "features": lambda: feature_jobs.rebuild(warehouse.bars.read(), warehouse),
-        "models": lambda: train_per_symbol(warehouse.features.read(), warehouse.bars.read(), warehouse, settings),
+        "models": train,
     }
     for name, stage in stages.items():
         marker = warehouse.path(f"retrain_progress/{label}/{name}.done")

@@ -163,3 +163,18 @@ def test_saving_models_writes_them_once(bars, warehouse, scratch_dir):
     saved = training.save_symbol_models(feature_table(bars), warehouse, FEW_TREES)
     assert tuples(saved, "symbol") == [("reverts",), ("trends",)]
     assert not list(scratch_dir.rglob("*.parquet"))
+
+
+def test_retraining_fits_stored_features_in_several_tasks_however_few_their_bytes(spark, warehouse, monkeypatch):
+    fit_best, tasks = per_symbol.fit_best, []
+
+    def watched(features, settings):
+        models = fit_best(features, settings)
+        tasks.append(models.rdd.getNumPartitions())
+        return models
+
+    monkeypatch.setattr(per_symbol, "fit_best", watched)
+    files = [csv_file(n, bar_rows(name, trending_closes(120)), FETCHED + timedelta(1)) for n, name in enumerate("AB")]
+    status = training.retrain(frame(spark, schemas.BAR_FILES, files), warehouse, settings=FEW_TREES)
+    assert tuples(status, "symbol", "trained") == [("A", True), ("B", True)]
+    assert tasks[0] > spark.sparkContext.defaultParallelism
