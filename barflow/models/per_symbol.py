@@ -26,7 +26,7 @@ from barflow.sources import schemas
 _CANDIDATE_SCHEMA = f"{schemas.SYMBOL_MODELS}, test_days array<int>, test_targets array<int>, test_p_up array<double>"
 
 # Symbols are fitted together until they have this many rows. On fewer, NumPy's calls cost more than their work.
-_ROWS_TOGETHER = 12_000
+_ROWS_TOGETHER = 36_000
 
 
 class _History(NamedTuple):

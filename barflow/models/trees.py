@@ -8,7 +8,8 @@ histograms of binned features, many trees at a time: a forest's own, or one boos
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,9 @@ _NOISE = 1e-12
 # Gains that differ by less than this share count as tied.
 _TIE = 1e-9
 
+# A few steps in single precision are off by far less than this share of their operands.
+_SINGLE_ERROR = 1e-5
+
 
 class Trees(NamedTuple):
     """Trees as flat arrays over their nodes.
@@ -76,9 +80,19 @@ class Trees(NamedTuple):
         return gains / (gains.sum() or 1.0)
 
 
-def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None, out: np.ndarray | None = None) -> np.ndarray:
     """The values at places known to be in range. Without the check of bounds this is over twice as fast."""
-    return values.take(places, axis, mode="wrap")
+    return values.take(places, axis, out, mode="wrap")
+
+
+@contextmanager
+def _short_buffers() -> Iterator[None]:
+    """Keep NumPy from copying a column into its buffer for every cell of the rows that it is broadcast over."""
+    before = np.setbufsize(256)
+    try:
+        yield
+    finally:
+        np.setbufsize(before)
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -124,7 +138,8 @@ def fit_boosting_each(
     parts, owners = [], []
     for _ in range(settings.boosting_trees):
         p = sigmoid(margin)
-        trees, leaf, owner = _grow_each(sets, y - p, settings)
+        with _short_buffers():
+            trees, leaf, owner = _grow_each(sets, y - p, settings)
         parts.append(_with_leaf_values(trees, leaf, settings.learning_rate * (y - p), p * (1 - p)))
         owners.append(owner)
         margin += pick(parts[-1].node_value, leaf)
@@ -207,7 +222,8 @@ class _Nodes:
     def __init__(self, n_trees: int, n_samples: int, settings: ModelSettings):
         self.n_trees = self.count = n_trees
         capacity = n_trees + 2 * (n_samples // settings.min_leaf)
-        self.feature, self.last_left_bin = np.zeros(capacity, int), np.full(capacity, settings.max_bins)
+        self.feature = np.zeros(capacity, int)
+        self.last_left_bin = np.full(capacity, settings.max_bins, np.min_scalar_type(settings.max_bins))
         self.threshold, self.left_child, self.gain = np.full(capacity, np.inf), np.arange(capacity), np.zeros(capacity)
 
     def split(
@@ -222,7 +238,7 @@ class _Nodes:
     def step(self, node: np.ndarray, bins: np.ndarray, row_start: np.ndarray) -> np.ndarray:
         """Move samples down from `node`, given where their rows start in `bins`."""
         goes_right = pick(bins, pick(self.feature, node) + row_start) > pick(self.last_left_bin, node)
-        return pick(self.left_child, node) + goes_right
+        return pick(self.left_child, node) + goes_right.astype(int)
 
     def trees(self) -> Trees:
         """The trees so far, still without leaf values."""
@@ -268,7 +284,7 @@ def _grow(
         totals[first_child + 1 : nodes.count : 2] = totals[parents] - left[splits]
 
         bins = pick(by_feature, (nodes.feature[open_nodes] * n_rows).repeat(sizes) + row)
-        goes_right = bins > nodes.last_left_bin[open_nodes].astype(bins.dtype).repeat(sizes)
+        goes_right = bins > nodes.last_left_bin[open_nodes].repeat(sizes)
         children = nodes.left_child[open_nodes] + np.outer((0, 1), gain > _NOISE)
         child_sizes = totals[children] & (1 << classes.bits) - 1
         is_open = (child_sizes >= 2 * settings.min_leaf) & (gain > _NOISE)
@@ -319,6 +335,12 @@ def _histogram(cells: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
+def _running_sums(histograms: np.ndarray, n_bins: int) -> np.ndarray:
+    """One row of running sums per `n_bins` whole numbers. For doubles a product is as exact, and much faster."""
+    rows, bins = histograms.reshape(-1, n_bins), np.arange(n_bins)
+    return (rows @ (bins[:, None] <= bins).astype(float)).astype(int) if rows.dtype == float else rows.cumsum(axis=1)
+
+
 def _grow_each(sets: _Sets, residual: np.ndarray, settings: ModelSettings) -> tuple[Trees, np.ndarray, np.ndarray]:
     """Grow one tree per set, still without leaf values; also return the leaf of each row and the set of each node.
 
@@ -331,31 +353,28 @@ def _grow_each(sets: _Sets, residual: np.ndarray, settings: ModelSettings) -> tu
     step = (count_mask + 1.0).repeat(sets.sizes)
     amount = np.rint(residual * unit.repeat(sets.sizes) / step) * step + 1
 
-    def left_of_split(cells: np.ndarray, amounts: np.ndarray, n_slots: int) -> np.ndarray:
-        sums = np.bincount(cells.ravel(), amounts.repeat(n_features), n_slots * n_features * n_bins)
-        return sums.astype(int).reshape(-1, n_bins).cumsum(axis=1).reshape(n_slots, -1)
-
     nodes, node, row_start = _Nodes(n_sets, n_rows, settings), sets.owner, np.arange(0, sets.bins.size, n_features)
     owner = open_nodes = np.arange(n_sets)
-    spans = [slice(end - size, end) for size, end in zip(sets.sizes, sets.sizes.cumsum())]
-    sums = np.concatenate([left_of_split(sets.cells[span], amount[span], 1) for span in spans])
-
-    def rows_in(some_nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots = np.full(nodes.count, -1)
-        slots[some_nodes] = np.arange(len(some_nodes))
-        slot = pick(slots, node)
-        rows = (slot >= 0).nonzero()[0]
-        return rows, pick(slot, rows)
+    width, spans = n_features * n_bins, [slice(end - size, end) for size, end in zip(sets.sizes, sets.sizes.cumsum())]
+    roots = [np.bincount(sets.cells[span].ravel(), amount[span].repeat(n_features), width) for span in spans]
+    sums = _running_sums(np.concatenate(roots), n_bins).reshape(-1, width)
+
+    def histograms(some_nodes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        size = len(some_nodes) * width
+        first_cells = np.full(nodes.count, size, np.min_scalar_type(size))
+        first_cells[some_nodes] = np.arange(0, size, width)
+        first_cell = pick(first_cells, node)
+        rows = (first_cell < size).nonzero()[0]
+        cells = pick(sets.cells, rows, axis=0).ravel().astype(first_cell.dtype, copy=False)
+        cells += pick(first_cell, rows).repeat(n_features)
+        return np.bincount(cells, pick(amounts, rows).repeat(n_features), size)
 
     for levels_left in reversed(range(settings.boosting_depth)):
         owners = owner[open_nodes]
-        count = sums & count_mask[owners, None]
-        best, gain, unsure = _likely_splits(sums, count, unit[owners], count_mask[owners] + 1, settings)
+        best, gain, unsure = _likely_splits(sums, unit[owners], count_mask[owners] + 1, settings)
         if len(unsure):
-            rows, slot = rows_in(open_nodes[unsure])
-            cells = (pick(sets.cells, rows, axis=0) + (slot * sums.shape[1])[:, None]).ravel()
-            total = np.bincount(cells, residual[rows].repeat(n_features), len(unsure) * sums.shape[1])
-            mass = count[unsure].astype(float).reshape(-1, n_features, n_bins)
+            total = histograms(open_nodes[unsure], residual)
+            mass = (sums[unsure] & count_mask[owners[unsure], None]).astype(float).reshape(-1, n_features, n_bins)
             best[unsure], gain[unsure] = _greatest_gains(mass, mass, total.reshape(mass.shape).cumsum(axis=2), settings)
 
         splits, first_child = (gain > _NOISE).nonzero()[0], nodes.count
@@ -364,47 +383,66 @@ def _grow_each(sets: _Sets, residual: np.ndarray, settings: ModelSettings) -> tu
         nodes.split(open_nodes[splits], feature, split_bin, sets.cuts[owners, feature, split_bin], gain[splits])
         node, owner = nodes.step(node, sets.bins, row_start), np.concatenate([owner, owners.repeat(2)])
 
-        n_left = count[splits, best]
-        n_right = count[splits, -1] - n_left
+        n_left = sums[splits, best] & count_mask[owners]
+        n_right = (sums[splits, -1] & count_mask[owners]) - n_left
         growing = (np.maximum(n_left, n_right) >= 2 * settings.min_leaf).nonzero()[0]
         if not levels_left or not len(growing):
             break
         left, right_is_smaller = first_child + 2 * growing, (n_right < n_left)[growing]
         smaller, larger = left + right_is_smaller, left + ~right_is_smaller
-        rows, slot = rows_in(smaller)
-        cells = (slot * sums.shape[1]).repeat(n_features)
-        cells += pick(sets.cells, rows, axis=0).ravel()
-        small_sums = left_of_split(cells, pick(amount, rows), len(smaller))
-        both_grow = np.minimum(n_left, n_right)[growing] >= 2 * settings.min_leaf
+        small_sums = _running_sums(histograms(smaller, amount), n_bins).reshape(-1, width)
+        both_grow = (np.minimum(n_left, n_right)[growing] >= 2 * settings.min_leaf).nonzero()[0]
         open_nodes = np.concatenate([larger, smaller[both_grow]])
-        sums = np.concatenate([sums[splits[growing]] - small_sums, small_sums[both_grow]])
+        parent_sums, sums = sums, np.empty((len(open_nodes), width), int)
+        large_sums = pick(parent_sums, splits[growing], axis=0, out=sums[: len(larger)])
+        large_sums -= small_sums
+        pick(small_sums, both_grow, axis=0, out=sums[len(larger) :])
     return nodes.trees(), node, owner
 
 
+def _contenders(sums: np.ndarray, step: np.ndarray, min_leaf: int) -> np.ndarray:
+    """The flat places in `sums` of all splits that may be best or rival the best; every node has at least one.
+
+    Single precision is enough to rule out the others, in a fraction of the time that ranking them takes.
+    """
+    size, total = sums[:, -1:] & step[:, None] - 1, sums[:, -1:]
+    count = sums.astype(np.int32)
+    count &= (step[:, None] - 1).astype(np.int32)
+    count, gains = count.astype(np.float32), sums.astype(np.float32)
+    gains -= count * (total / size).astype(np.float32)
+    gains *= gains
+    count *= size.astype(np.float32) - count
+    # The product of the sizes of both sides grows with the smaller of them.
+    allowed = count > ((min_leaf - 0.5) * (size - min_leaf + 0.5)).astype(np.float32)
+    gains *= allowed.astype(np.float32)
+    count += _NOISE
+    gains /= count
+    top = np.sqrt(gains[np.arange(len(sums)), gains.argmax(axis=1), None])
+    least = top - _SINGLE_ERROR * (top + np.abs(total) / np.sqrt(size)) - 2 * step[:, None]
+    return (gains >= np.square(np.maximum(least, 0), dtype=np.float32)).ravel().nonzero()[0]
+
+
 def _likely_splits(
-    sums: np.ndarray, count: np.ndarray, unit: np.ndarray, step: np.ndarray, settings: ModelSettings
+    sums: np.ndarray, unit: np.ndarray, step: np.ndarray, settings: ModelSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node the best split and its gain, from targets that were multiplied by `unit` and rounded to `step`.
 
     Also returns the nodes in which that rounding could have changed the choice.
     """
-    size = count[:, -1]
-    inverse = np.zeros(size.max() + 1)
-    inverse[settings.min_leaf :] = 1 / np.arange(settings.min_leaf, len(inverse))
-    gains = count * (sums[:, -1] / size)[:, None]
-    gains -= sums
-    gains *= gains
-    gains *= pick(inverse, count)
-    gains *= pick(inverse, size[:, None] - count)
-
-    best = gains.argmax(axis=1)
-    top, doubt = gains[np.arange(len(sums)), best], 2 * step
-    close = gains >= np.square(np.maximum(np.sqrt(top) - doubt, 0))[:, None]
-    node, other = np.divmod(close.ravel().nonzero()[0], sums.shape[1])
+    places, size = _contenders(sums, step, settings.min_leaf), sums[:, -1] & step - 1
+    (node, split), left = np.divmod(places, sums.shape[1]), pick(sums, places)
+    count = left & step[node] - 1
+    gains = np.square(count * (sums[:, -1] / size)[node] - left)
+    for side in (count, size[node] - count):
+        gains *= (side >= settings.min_leaf) / np.maximum(side, 1)
+
+    winner = np.lexsort((-gains, node))[node.searchsorted(np.arange(len(sums)))]
+    best, top, doubt = split[winner], gains[winner], 2 * step
+    close = gains >= np.square(np.maximum(np.sqrt(top) - doubt, 0))[node]
     # Splits at empty bins just after the best part the rows alike, and are no rivals.
-    same_feature = other // settings.max_bins == best[node] // settings.max_bins
+    same_feature = split // settings.max_bins == best[node] // settings.max_bins
     has_rival = np.zeros(len(sums), bool)
-    has_rival[node[~same_feature | (count[node, other] != count[node, best[node]])]] = True
+    has_rival[node[close & (~same_feature | (count != count[winner][node]))]] = True
     above_noise = np.sqrt(top) - np.sqrt(_NOISE / size) * unit
     unsure = (size >= 2 * settings.min_leaf) & (above_noise > -doubt) & (has_rival | (above_noise < doubt))
     return best, top * size / unit**2, unsure.nonzero()[0]

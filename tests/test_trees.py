@@ -101,6 +101,30 @@ def test_rounded_residuals_choose_the_same_splits_as_exact_ones_even_among_ties(
     np.testing.assert_allclose(quick.gain, exact.gain, rtol=1e-6)
 
 
+def test_boosting_ranks_few_splits_in_double_precision(sample, monkeypatch):
+    contenders, shares = trees._contenders, []
+
+    def watched(sums, *others):
+        places = contenders(sums, *others)
+        shares.append(len(places) / sums.size)
+        return places
+
+    monkeypatch.setattr(trees, "_contenders", watched)
+    trees.fit_boosting(*sample, DEFAULT_SETTINGS)
+    assert np.mean(shares) < 0.05
+
+
+@pytest.mark.parametrize("n_rows, min_leaf", [(39, 20), (40, 20), (300, 1), (400, 20), (20_000, 20)])
+def test_screening_in_single_precision_changes_no_boosted_model(monkeypatch, n_rows, min_leaf):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(n_rows, 4))
+    y = ((x[:, 0] > 0.5) | (random.random(n_rows) < 0.1)).astype(float)
+    x, settings = np.hstack([x, -x, x.round()]), replace(DEFAULT_SETTINGS, boosting_trees=30, min_leaf=min_leaf)
+    screened = trees.fit_boosting(x, y, settings)[0]
+    monkeypatch.setattr(trees, "_contenders", lambda sums, *_: np.arange(sums.size))
+    assert all(map(np.array_equal, screened, trees.fit_boosting(x, y, settings)[0]))
+
+
 def test_a_forest_adds_each_sample_to_one_histogram_per_tried_feature(sample, monkeypatch):
     x, y = sample
     bincount, added = np.bincount, []
