@@ -90,9 +90,9 @@ def _histories(batches: Iterable[pd.DataFrame]) -> Iterator[_History]:
 def _fit_together(histories: list[_History], settings: ModelSettings, keep: int) -> pd.DataFrame:
     """The `keep` more accurate of each symbol's two models."""
     xs, ys = [it.x[: it.n_train] for it in histories], [it.target[: it.n_train].astype(float) for it in histories]
+    forests = trees.fit_forest_each(xs, ys, [it.class_weight[: it.n_train] for it in histories], settings)
     models = []
-    for history, x, y, boosted in zip(histories, xs, ys, trees.fit_boosting_each(xs, ys, settings)):
-        forest = trees.fit_forest(x, y, history.class_weight[: history.n_train], settings)
+    for history, forest, boosted in zip(histories, forests, trees.fit_boosting_each(xs, ys, settings)):
         fits = [_tested(history, "rf", forest, 0.0, settings), _tested(history, "gb", *boosted, settings)]
         accuracies = {f"{model['algo']}_accuracy": model["accuracy"] for model in fits}
         models += [model | accuracies for model in sorted(fits, key=lambda it: -it["accuracy"])[:keep]]

@@ -2,13 +2,13 @@
 
 MLlib spreads a single fit over the cluster and spends a Spark job on every tree level, which suits one large
 model but not thousands of small ones. Here Spark spreads the fits instead. Trees grow level by level from
-histograms of binned features, many trees at a time: a forest's own, or one boosted tree each of several symbols.
+histograms of binned features, for several symbols at a time: some trees of each forest, or one boosted tree each.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -16,9 +16,12 @@ import numpy as np
 
 from barflow.models.settings import ModelSettings
 
-# About this many pairs of a row and a tree are worked on at once, which bounds a task's memory.
+# About this many pairs of a row and a tree of one model are worked on at once, which bounds a task's memory.
 _ROWS_AT_ONCE = 20_000
 
+# This many forests grow side by side. The samples of more would not stay in the processor's cache.
+_FORESTS_AT_ONCE = 4
+
 # Amounts below this are rounding noise.
 _NOISE = 1e-12
 
@@ -106,21 +109,22 @@ def fit_forest(x: np.ndarray, y: np.ndarray, class_weight: np.ndarray, settings:
     Each node picks its split among a random square root of the features. `class_weight` holds the weight of each
     row's class.
     """
-    random = np.random.default_rng(settings.seed)
-    binned = _Binned.of(x, settings.max_bins)
-    n_rows, n_features = x.shape
-    classes = _Classes.of(y, class_weight)
-
-    def draw_features(n_nodes: int) -> np.ndarray:
-        return random.random((n_nodes, n_features)).argsort(axis=1)[:, : math.isqrt(n_features)]
-
-    parts, group_size = [], max(_ROWS_AT_ONCE // n_rows, 1)
-    for grown in range(0, settings.forest_trees, group_size):
-        n_trees = min(group_size, settings.forest_trees - grown)
-        draws = random.integers(n_rows, size=(n_trees, n_rows)) + np.arange(n_trees)[:, None] * n_rows
-        times_drawn = np.bincount(draws.ravel(), minlength=draws.size)
-        parts.append(_grow(binned, classes, times_drawn.reshape(n_trees, n_rows), settings, draw_features))
-    return Trees.join(parts)
+    return fit_forest_each([x], [y], [class_weight], settings)[0]
+
+
+def fit_forest_each(
+    xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], class_weights: Sequence[np.ndarray], settings: ModelSettings
+) -> list[Trees]:
+    """`fit_forest` for several training sets. They share NumPy calls, but each draws its own random numbers."""
+    # Sets of like size take about as many steps.
+    by_size, forests = sorted(range(len(xs)), key=lambda number: len(xs[number])), {}
+    for start in range(0, len(xs), _FORESTS_AT_ONCE):
+        numbers = by_size[start : start + _FORESTS_AT_ONCE]
+        binned = [_Binned.of(xs[number], settings.max_bins) for number in numbers]
+        classes = _Classes.of([ys[number] for number in numbers], [class_weights[number] for number in numbers])
+        with _short_buffers():
+            forests.update(zip(numbers, _grow_forests(binned, classes, settings)))
+    return [forests[number] for number in range(len(xs))]
 
 
 def fit_boosting(x: np.ndarray, y: np.ndarray, settings: ModelSettings) -> tuple[Trees, float]:
@@ -180,8 +184,25 @@ class _Sets(NamedTuple):
         return _Sets(bins, cuts, sizes, owner, cells.astype(np.min_scalar_type(n_features * n_bins)))
 
 
+class _Samples(NamedTuple):
+    """Bootstrap samples end to end: how many different rows each has, those rows, and how often each was drawn."""
+
+    sizes: np.ndarray
+    row: np.ndarray
+    times_drawn: np.ndarray
+
+    @staticmethod
+    def drawn(random: np.random.Generator, n_trees: int, first_row: int, n_rows: int) -> _Samples:
+        starts = np.arange(n_trees + 1) * n_rows
+        draws = random.integers(n_rows, size=(n_trees, n_rows)) + starts[:-1, None]
+        times_drawn = np.bincount(draws.ravel(), minlength=draws.size)
+        places = (times_drawn > 0).nonzero()[0]
+        sizes = np.diff(places.searchsorted(starts))
+        return _Samples(sizes, places - (starts[:-1] - first_row).repeat(sizes), pick(times_drawn, places))
+
+
 class _Classes(NamedTuple):
-    """The weights of both classes, and how a forest counts their rows.
+    """The weights of both classes in each training set, and how forests count the rows of the sets, end to end.
 
     A tally is one whole number with three fields of ``bits`` each: the number of different rows, the draws of class 0
     and the draws of class 1. One histogram thus holds all three. Each draw of a row adds its ``one_draw``.
@@ -192,22 +213,27 @@ class _Classes(NamedTuple):
     one_draw: np.ndarray
 
     @staticmethod
-    def of(y: np.ndarray, class_weight: np.ndarray) -> _Classes:
-        bits = len(y).bit_length()
+    def of(ys: Sequence[np.ndarray], class_weights: Sequence[np.ndarray]) -> _Classes:
+        n_rows, y = max(map(len, ys)), np.concatenate(ys)
+        bits = n_rows.bit_length()
         if 3 * bits > 63:
-            raise ValueError(f"{len(y)} rows are too many for one task; fit a pooled forest")
-        weights = np.array([class_weight[y == label].max(initial=0) for label in (0, 1)], float)
+            raise ValueError(f"{n_rows} rows are too many for one task; fit a pooled forest")
+        sets = list(zip(ys, class_weights))
+        weights = np.array([[weight[own == label].max(initial=0) for own, weight in sets] for label in (0, 1)], float)
         # Doubles are summed faster, but exactly only up to 53 bits.
         return _Classes(weights, bits, np.where(y, 1 << 2 * bits, 1 << bits).astype(float if 3 * bits <= 53 else int))
 
     def fields(self, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tally, mask = tally.astype(int, copy=False), (1 << self.bits) - 1
-        return tally & mask, (tally >> self.bits & mask).astype(float), (tally >> 2 * self.bits).astype(float)
+        draws = tally >> self.bits
+        downs = draws.astype(np.int32) & mask
+        draws >>= self.bits
+        return tally.astype(np.int32) & mask, downs.astype(float), draws.astype(float)
 
-    def weighed(self, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of the draws of class 1, and of all draws."""
-        _, downs, ups = self.fields(tally)
-        return ups * self.weights[1], downs * self.weights[0] + ups * self.weights[1]
+    def weighed(self, tally: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of the draws of class 1, and of all draws, given the set that each tally belongs to."""
+        (_, downs, ups), (down_weight, up_weight) = self.fields(tally), pick(self.weights, owner, axis=1)
+        return ups * up_weight, downs * down_weight + ups * up_weight
 
 
 def _with_leaf_values(trees: Trees, leaf: np.ndarray, numerator: np.ndarray, denominator: np.ndarray) -> Trees:
@@ -246,22 +272,51 @@ class _Nodes:
         return Trees(np.arange(self.n_trees), *(values[: self.count] for values in nodes))
 
 
+def _grow_forests(sets: Sequence[_Binned], classes: _Classes, settings: ModelSettings) -> list[Trees]:
+    """Grow the forests of all sets, a few trees of each at a time."""
+    randoms = [np.random.default_rng(settings.seed) for _ in sets]
+    by_feature = np.ascontiguousarray(np.concatenate([it.bins for it in sets]).T)
+    cuts, n_rows = np.stack([it.cuts for it in sets]), np.array([len(it.bins) for it in sets])
+    parts, owners, missing = [], [], np.full(len(sets), settings.forest_trees)
+    while missing.any():
+        n_trees = np.minimum(np.maximum(_ROWS_AT_ONCE // n_rows, 1), missing)
+        samples = map(_Samples.drawn, randoms, n_trees, n_rows.cumsum() - n_rows, n_rows)
+        joined, tree_owner = _Samples(*map(np.concatenate, zip(*samples))), np.arange(len(sets)).repeat(n_trees)
+        trees, owner = _grow(by_feature, cuts, classes, joined, tree_owner, randoms, settings)
+        parts.append(trees)
+        owners.append(owner)
+        missing -= n_trees
+    forests, owner = Trees.join(parts), np.concatenate(owners)
+    return [forests.only(owner == number) for number in range(len(sets))]
+
+
+def _draw_features(randoms: Sequence[np.random.Generator], owners: np.ndarray, n_features: int) -> np.ndarray:
+    """The features that some nodes try, set after set, each drawn from the random numbers of its own set."""
+    keys = [random.random((n_nodes, n_features)) for random, n_nodes in zip(randoms, np.bincount(owners))]
+    return np.concatenate(keys).argsort(axis=1)[:, : math.isqrt(n_features)]
+
+
 def _grow(
-    binned: _Binned,
+    by_feature: np.ndarray,
+    cuts: np.ndarray,
     classes: _Classes,
-    times_drawn: np.ndarray,
+    samples: _Samples,
+    owner: np.ndarray,
+    randoms: Sequence[np.random.Generator],
     settings: ModelSettings,
-    draw_features: Callable[[int], np.ndarray],
-) -> Trees:
-    """Grow one tree of a forest for each row of `times_drawn`.
+) -> tuple[Trees, np.ndarray]:
+    """Grow a tree on each bootstrap sample, whose set is its `owner`; also return the set of each node.
 
     Only the samples of open nodes are kept, node after node: `sizes` says how many each of `open_nodes` has.
     """
-    (n_trees, n_rows), by_feature = times_drawn.shape, np.ascontiguousarray(binned.bins.T)
-    was_drawn = times_drawn > 0
-    drawn, sizes, open_nodes = np.flatnonzero(was_drawn), was_drawn.sum(axis=1), np.arange(n_trees)
-    row = drawn - (open_nodes * n_rows).repeat(sizes)
-    tally = pick(times_drawn, drawn) * pick(classes.one_draw, row) + 1
+    (sizes, row, times_drawn), n_trees = samples, len(owner)
+    open_nodes, tally = np.arange(n_trees), times_drawn * pick(classes.one_draw, row) + 1
+
+    def bins_of(features: np.ndarray) -> np.ndarray:
+        places = (features * by_feature.shape[1]).repeat(sizes)
+        places += row
+        return pick(by_feature, places)
+
     nodes = _Nodes(n_trees, len(row), settings)
     totals = np.zeros(len(nodes.gain), int)
     totals[:n_trees] = np.add.reduceat(tally, sizes.cumsum() - sizes)
@@ -271,47 +326,58 @@ def _grow(
         if not len(stay):
             break
         open_nodes, sizes, row, tally = open_nodes[is_open], sizes[is_open], pick(row, stay), pick(tally, stay)
-        by_number = open_nodes.argsort()
-        tried = draw_features(len(open_nodes))[by_number.argsort()]
-        columns = [pick(by_feature, start.repeat(sizes) + row) for start in tried.T * n_rows]
-        best, gain, left = _class_splits(columns, sizes, tally, classes, settings)
+        by_number, owners = open_nodes.argsort(), owner[open_nodes]
+        tried = _draw_features(randoms, owners, len(by_feature))[by_number.argsort()]
+        best, gain, left = _class_splits([bins_of(it) for it in tried.T], sizes, owners, tally, classes, settings)
 
         splits, first_child = by_number[gain[by_number] > _NOISE], nodes.count
         parents, (column, split_bin) = open_nodes[splits], np.divmod(best[splits], settings.max_bins)
         feature = tried[splits, column]
-        nodes.split(parents, feature, split_bin, binned.cuts[feature, split_bin], gain[splits])
+        nodes.split(parents, feature, split_bin, cuts[owners[splits], feature, split_bin], gain[splits])
+        owner = np.concatenate([owner, owners[splits].repeat(2)])
         totals[first_child : nodes.count : 2] = left[splits]
         totals[first_child + 1 : nodes.count : 2] = totals[parents] - left[splits]
 
-        bins = pick(by_feature, (nodes.feature[open_nodes] * n_rows).repeat(sizes) + row)
-        goes_right = bins > nodes.last_left_bin[open_nodes].repeat(sizes)
+        goes_right = bins_of(nodes.feature[open_nodes]) > nodes.last_left_bin[open_nodes].repeat(sizes)
         children = nodes.left_child[open_nodes] + np.outer((0, 1), gain > _NOISE)
         child_sizes = totals[children] & (1 << classes.bits) - 1
         is_open = (child_sizes >= 2 * settings.min_leaf) & (gain > _NOISE)
         sides = zip((~goes_right, goes_right), is_open)
         stay = np.concatenate([(side & grows.repeat(sizes)).nonzero()[0] for side, grows in sides])
         open_nodes, sizes = children, child_sizes
-    ups, weight = classes.weighed(totals[: nodes.count])
+    ups, weight = classes.weighed(totals[: nodes.count], owner)
     value = np.divide(ups / settings.forest_trees, weight, out=np.zeros_like(ups), where=weight > 0)
-    return nodes.trees()._replace(node_value=value)
+    return nodes.trees()._replace(node_value=value), owner
 
 
 def _class_splits(
-    columns: Sequence[np.ndarray], sizes: np.ndarray, tally: np.ndarray, classes: _Classes, settings: ModelSettings
+    columns: Sequence[np.ndarray],
+    sizes: np.ndarray,
+    owners: np.ndarray,
+    tally: np.ndarray,
+    classes: _Classes,
+    settings: ModelSettings,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node the place of its best split among the columns' bins, that split's gain, and the tally left of it."""
-    slots, n_bins = np.arange(len(sizes)), settings.max_bins
-    first_cell = (slots * n_bins).repeat(sizes)
-    left = np.empty((len(slots), len(columns), n_bins), int)
+    slots, n_bins, weights = np.arange(len(sizes)), settings.max_bins, pick(classes.weights, owners, axis=1)
+    first_cell = (slots * n_bins).astype(np.min_scalar_type(len(slots) * n_bins)).repeat(sizes)
+    left = np.empty((len(slots), len(columns), n_bins), tally.dtype)
     for number, column in enumerate(columns):
-        left[:, number] = _histogram(first_cell + column, tally, len(slots) * n_bins).reshape(-1, n_bins)
-    left = left.cumsum(axis=2).reshape(len(slots), -1)
+        cells = column.astype(first_cell.dtype) + first_cell
+        left[:, number] = _histogram(cells, tally, len(slots) * n_bins).reshape(-1, n_bins)
+    left = _running_sums(left, n_bins).reshape(len(slots), -1)
     count, downs, ups = classes.fields(left)
-    mass = downs * classes.weights[0] + ups * classes.weights[1]
-    gains = ups * downs[:, -1:] - downs * ups[:, -1:]
+    gains = ups * downs[:, -1:]
+    gains -= downs * ups[:, -1:]
     gains *= gains
-    gains *= (count >= settings.min_leaf) & (count <= sizes[:, None] - settings.min_leaf)
-    gains /= mass * (mass[:, -1:] - mass) + _NOISE
+    most = (sizes[:, None] - settings.min_leaf).astype(count.dtype)
+    gains *= (count >= settings.min_leaf) & (count <= most)
+    mass = np.multiply(downs, weights[0, :, None], out=downs)
+    mass += np.multiply(ups, weights[1, :, None], out=ups)
+    both_sides = np.subtract(mass[:, -1:], mass, out=ups)
+    both_sides *= mass
+    both_sides += _NOISE
+    gains /= both_sides
 
     best = gains.argmax(axis=1)
     top = gains[slots, best]
@@ -323,8 +389,9 @@ def _class_splits(
         # Tallies cannot tell these splits apart, so the sums of the single samples' weights decide.
         tied, slot = is_tied.repeat(sizes).nonzero()[0], np.arange(is_tied.sum()).repeat(sizes[is_tied])
         own_columns = np.stack([pick(column, tied) for column in columns], axis=1)
-        best[is_tied] = _best_splits(own_columns, slot, *classes.weighed(pick(tally, tied)), settings)
-    return best, top * classes.weights.prod() ** 2 / mass[:, -1], left[slots, best]
+        weighed = classes.weighed(pick(tally, tied), owners[is_tied][slot])
+        best[is_tied] = _best_splits(own_columns, slot, *weighed, settings)
+    return best, top * weights.prod(axis=0) ** 2 / mass[:, -1], left[slots, best]
 
 
 def _histogram(cells: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:

@@ -91,6 +91,23 @@ def test_sets_that_are_boosted_together_get_the_models_that_they_get_alone(sampl
         assert bias == own_bias and all(map(np.array_equal, together, alone))
 
 
+def test_sets_whose_forests_grow_together_get_the_models_that_they_get_alone(sample):
+    settings = replace(DEFAULT_SETTINGS, forest_trees=40)
+    xs, ys = (np.split(part, [1200, 1230, 1300, 2000, 2002]) for part in sample)
+    weights = [np.where(y == 1, 0.7 + number, 1.9) for number, y in enumerate(ys)]
+    for x, y, weight, together in zip(xs, ys, weights, trees.fit_forest_each(xs, ys, weights, settings), strict=True):
+        assert len(together.roots) == 40
+        assert all(map(np.array_equal, together, trees.fit_forest(x, y, weight, settings)))
+
+
+def test_forests_that_grow_together_share_the_search_for_splits(sample, monkeypatch):
+    class_splits, calls = trees._class_splits, []
+    monkeypatch.setattr(trees, "_class_splits", lambda *given: calls.append(1) or class_splits(*given))
+    xs, ys = (np.split(part, 4) for part in sample)
+    trees.fit_forest_each(xs, ys, [np.ones(750)] * 4, replace(DEFAULT_SETTINGS, forest_trees=20, forest_depth=3))
+    assert len(calls) == 3
+
+
 def test_rounded_residuals_choose_the_same_splits_as_exact_ones_even_among_ties(sample, monkeypatch):
     x, y = (part[:400] for part in sample)
     x, settings = np.hstack([x, -x, x.round()]), replace(DEFAULT_SETTINGS, boosting_trees=40)
