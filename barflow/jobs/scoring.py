@@ -50,7 +50,7 @@ def _publish(
     """Score the live features and report on every symbol. The history is read once, for its recent bars."""
     columns = ("symbol", "bar_date", "prediction", "p_down", "p_up", "trade_signal")
     reason = "IF(bar_date IS NULL, 'no_complete_bar', unscored_reason) AS unscored_reason"
-    with scratch.cached(recent_bars(bars, rules.LIVE_LOOKBACK_BARS)) as recent:
+    with scratch.scope(warehouse.spark), scratch.cached(recent_bars(bars, rules.LIVE_LOOKBACK_BARS)) as recent:
         signals = with_signal(score(live_features(recent.drop("bars_behind"))), buy_threshold)
         every_symbol = recent.where("bars_behind = 0").select("symbol").join(signals, "symbol", "left")
         report = warehouse.publish("reports/scoring", every_symbol.selectExpr(*columns, reason))

@@ -21,6 +21,7 @@ from barflow.functions.trading import predicted_class
 from barflow.models import trees
 from barflow.models.settings import DEFAULT_SETTINGS, ModelSettings
 from barflow.operators.features import temporal_split, with_class_weights
+from barflow.scratch import materialize
 from barflow.sources import schemas
 
 _CANDIDATE_SCHEMA = f"{schemas.SYMBOL_MODELS}, test_days array<int>, test_targets array<int>, test_p_up array<double>"
@@ -28,6 +29,9 @@ _CANDIDATE_SCHEMA = f"{schemas.SYMBOL_MODELS}, test_days array<int>, test_target
 # Symbols are fitted together until they have this many rows. On fewer, NumPy's calls cost more than their work.
 _ROWS_TOGETHER = 36_000
 
+# A model is hundreds of times as large as a live row, so up to this many rows, about 70 MB, are sent to the models.
+MAX_BROADCAST_ROWS = 250_000
+
 
 class _History(NamedTuple):
     """One symbol's rows by date. The first `n_train` are for training."""
@@ -148,14 +152,17 @@ def top_features(models: DataFrame, count: int = 10) -> DataFrame:
 def score(live: DataFrame, models: DataFrame) -> DataFrame:
     """Score each symbol's live feature row with its own model.
 
-    Every live row is kept. One that cannot be scored says why in ``unscored_reason`` and has null scores.
+    Every live row is kept. One that cannot be scored says why in ``unscored_reason`` and has null scores. The rows
+    are computed into a scratch table first, and the models are shuffled only if there are too many to broadcast.
     """
     available = [name for name in MODEL_FEATURES if name in live.columns]
-    rows = live.selectExpr(
-        "symbol", "bar_date", f"map({', '.join(f'{name!r}, double({name})' for name in available)}) AS live"
+    rows = materialize(live.select("symbol", "bar_date", *available))
+    sent = F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    named = sent.join(models, "symbol").selectExpr(
+        "*", f"map({', '.join(f'{name!r}, double({name})' for name in available)}) AS live"
     )
     # Values are picked by the model's own feature names, so the order of the live columns cannot matter.
-    matched = rows.join(models, "symbol", "left").selectExpr(
+    matched = named.selectExpr(
         "*",
         "transform(feature_names, name -> try_element_at(live, name)) AS x",
         """CASE WHEN algo IS NULL THEN 'no_model'
@@ -168,4 +175,7 @@ def score(live: DataFrame, models: DataFrame) -> DataFrame:
     scored = matched.selectExpr(
         "symbol", "bar_date", f"IF(unscored_reason IS NULL, {p_up}, NULL) AS p_up", "unscored_reason"
     )
-    return scored.withColumn("prediction", predicted_class("p_up"))
+    without_model = rows.join(models.select("symbol"), "symbol", "left_anti").selectExpr(
+        "symbol", "bar_date", "double(NULL) AS p_up", "'no_model' AS unscored_reason"
+    )
+    return scored.union(without_model).withColumn("prediction", predicted_class("p_up"))

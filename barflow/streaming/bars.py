@@ -10,6 +10,7 @@ from barflow.models import per_symbol
 from barflow.operators import bars, features
 from barflow.operators.signals import with_signal
 from barflow.operators.versions import superseding
+from barflow.scratch import materialize
 from barflow.sources.warehouse import Warehouse
 from barflow.streaming.runner import Stream
 
@@ -41,7 +42,7 @@ def model_signals(files: DataFrame, warehouse: Warehouse) -> Stream:
 
     def store(batch: DataFrame) -> None:
         incoming, _ = upsert_files(batch, warehouse)
-        touched = incoming.select("symbol").distinct()
+        touched = materialize(incoming.select("symbol").distinct())
         live = features.live_features(warehouse.bars.read_matching(touched, "symbol"))
         scores = per_symbol.score(live, warehouse.models.read_matching(touched, "symbol"))
         signals = with_signal(touched.join(scores, "symbol", "left")).selectExpr(

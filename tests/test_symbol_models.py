@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -71,6 +73,31 @@ def test_scoring_explains_what_it_cannot_score(spark, bars, trained, warehouse):
         scoring.generate_signals(bars, warehouse)
 
 
+def test_scoring_leaves_the_models_where_they_are_read(bars, trained, as_if_large, capsys):
+    per_symbol.score(live_features(bars), trained.models.read()).explain("formatted")
+    moved = re.findall(r"^\(\d+\) \w*Exchange\n(Input.*)", capsys.readouterr().out, re.MULTILINE)
+    assert moved and not any("node_value" in columns for columns in moved)
+
+
+def test_every_live_row_scores_alike_with_and_without_a_broadcast(bars, trained, as_if_large, monkeypatch):
+    live = live_features(bars)
+    live = live.union(live).union(live.where("symbol = 'trends'").withColumn("symbol", F.lit(None)))
+    broadcast = per_symbol.score(live, trained.models.read()).collect()
+    assert Counter((row.symbol, row.unscored_reason) for row in broadcast) == {
+        ("trends", None): 2,
+        ("reverts", None): 2,
+        ("rising", "no_model"): 2,
+        (None, "no_model"): 1,
+    }
+    monkeypatch.setattr(per_symbol, "MAX_BROADCAST_ROWS", 0)
+    assert Counter(per_symbol.score(live, trained.models.read()).collect()) == Counter(broadcast)
+
+
+def test_scoring_leaves_no_scratch_table_behind(bars, trained, scratch_dir):
+    assert scoring.generate_signals(bars, trained).count() == 2
+    assert not list(scratch_dir.rglob("*.parquet"))
+
+
 def test_scoring_reads_the_history_once(spark, bars, trained):
     rows_read = spark.sparkContext.accumulator(0)
 
