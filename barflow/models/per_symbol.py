@@ -12,9 +12,11 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barflow.columns import MODEL_FEATURES
 from barflow.functions.trading import predicted_class
@@ -56,42 +58,44 @@ def fit_best(features: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
 
 def _fit_symbols(features: DataFrame, settings: ModelSettings, keep: int) -> DataFrame:
     """Fit both models of a symbol in one task. A symbol has one row per day, so the calendar bounds it."""
+    schema = to_arrow_schema(StructType.fromDDL(_CANDIDATE_SCHEMA))
 
-    def fit(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[_History] = []
         for history in _histories(batches):
             if len(np.unique(history.target[: history.n_train])) > 1:
                 waiting.append(history)
             if sum(len(it.x) for it in waiting) >= _ROWS_TOGETHER:
-                yield _fit_together(waiting, settings, keep)
+                yield _as_batch(_fit_together(waiting, settings, keep), schema)
                 waiting = []
         if waiting:
-            yield _fit_together(waiting, settings, keep)
+            yield _as_batch(_fit_together(waiting, settings, keep), schema)
 
     # The windows have already brought each symbol's rows into one partition.
     in_order = with_class_weights(temporal_split(features)).sortWithinPartitions("symbol", "bar_date")
     work = in_order.selectExpr(
         "symbol", "unix_date(bar_date) AS day", "is_train", "class_weight", "target", *MODEL_FEATURES
     )
-    return work.mapInPandas(fit, _CANDIDATE_SCHEMA)
+    return work.mapInArrow(fit, _CANDIDATE_SCHEMA)
 
 
-def _histories(batches: Iterable[pd.DataFrame]) -> Iterator[_History]:
+def _histories(batches: Iterable[pa.RecordBatch]) -> Iterator[_History]:
     """Each symbol of batches that are sorted by symbol, however many of them its rows span."""
 
-    def runs() -> Iterator[tuple[str, pd.DataFrame]]:
+    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
-            symbols = batch["symbol"].to_numpy()
+            symbols = batch["symbol"].to_numpy(zero_copy_only=False)
             for start, end in pairwise([0, *np.flatnonzero(symbols[1:] != symbols[:-1]) + 1, len(batch)]):
-                yield symbols[start], batch.iloc[start:end]
+                yield symbols[start], batch.slice(start, end - start)
 
     for symbol, parts in groupby(runs(), itemgetter(0)):
-        rows = pd.concat([part for _, part in parts])
+        rows = pa.Table.from_batches([part for _, part in parts])
+        x = np.array([rows[name].to_numpy() for name in MODEL_FEATURES], float).T
         others = (rows[name].to_numpy() for name in ("target", "class_weight", "day"))
-        yield _History(symbol, rows["is_train"].sum(), rows[list(MODEL_FEATURES)].to_numpy(float), *others)
+        yield _History(symbol, rows["is_train"].to_numpy().sum(), x, *others)
 
 
-def _fit_together(histories: list[_History], settings: ModelSettings, keep: int) -> pd.DataFrame:
+def _fit_together(histories: list[_History], settings: ModelSettings, keep: int) -> list[dict]:
     """The `keep` more accurate of each symbol's two models."""
     xs, ys = [it.x[: it.n_train] for it in histories], [it.target[: it.n_train].astype(float) for it in histories]
     forests = trees.fit_forest_each(xs, ys, [it.class_weight[: it.n_train] for it in histories], settings)
@@ -100,7 +104,19 @@ def _fit_together(histories: list[_History], settings: ModelSettings, keep: int)
         fits = [_tested(history, "rf", forest, 0.0, settings), _tested(history, "gb", *boosted, settings)]
         accuracies = {f"{model['algo']}_accuracy": model["accuracy"] for model in fits}
         models += [model | accuracies for model in sorted(fits, key=lambda it: -it["accuracy"])[:keep]]
-    return pd.DataFrame(models)
+    return models
+
+
+def _as_batch(models: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """Hand over the models' arrays whole. By way of pandas, each of their numbers would become a Python object."""
+
+    def column(values: list, kind: pa.DataType) -> pa.Array:
+        if not pa.types.is_list(kind):
+            return pa.array(values, kind)
+        elements = pa.array(np.concatenate(values), kind.value_type, from_pandas=True)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype=np.int32), elements, kind)
+
+    return pa.record_batch([column([it[field.name] for it in models], field.type) for field in schema], schema=schema)
 
 
 def _tested(history: _History, algo: str, fitted: trees.Trees, bias: float, settings: ModelSettings) -> dict:

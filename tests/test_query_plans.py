@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from barflow.models import per_symbol
 from barflow.operators import bars, features
 from barflow.plans.catalog import QUERIES
 from barflow.sources.inputs import read_clean_bars
@@ -30,6 +31,12 @@ def test_features_take_one_shuffle_beyond_cleaning_and_no_python(spark, data_dir
     assert not re.search("Python|Pandas|Arrow|Join", plan)
 
 
+def test_fitting_adds_no_shuffle_and_hands_its_models_over_as_arrow(spark, data_dir, plan_of):
+    plan = plan_of(per_symbol.fit_best(features.feature_table(read_clean_bars(spark, data_dir))))
+    assert count("Exchange", plan) == 2
+    assert count("MapInArrow", plan) == 1 and "Pandas" not in plan
+
+
 def test_unused_indicators_cost_no_window(spark, data_dir, plan_of):
     assert count("Window", plan_of(QUERIES["return_features"](spark, data_dir))) == 1
 
